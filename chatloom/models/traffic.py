@@ -1,0 +1,122 @@
+"""Forecasting each room's daily messages a week ahead, by seasonal exponential smoothing.
+
+Two estimates are blended: the room's smoothed count on that weekday, and its smoothed weekly
+total spread over the weekdays like the whole service's. How fast old weeks fade and how the two
+are blended is fitted by forecasting the last few known weeks.
+"""
+
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chatloom.functions.clock import quotient, utc_day
+from chatloom.sources.scratch import materialize
+from chatloom.sources.tables import read_tables
+
+FIRST_DAY = date(2025, 3, 24)
+# The factors tried by which a week counts less than the next, and the weeks they are tried on.
+DISCOUNTS = (1.0, 0.85, 0.6, 0.3)
+TRIAL_WEEKS = 4
+WEEKDAYS = range(7)
+
+
+class Calendar(NamedTuple):
+    """How many past weeks there are, and each weekday's share of their messages."""
+
+    n_weeks: int
+    shares: list[float]
+
+
+class Smoothing(NamedTuple):
+    """The fitted parameters. ``own_weight`` is that of the room's own weekday pattern."""
+
+    discount: float = 1.0
+    own_weight: float = 0.0
+
+
+def weekly_counts(messages: DataFrame, first_day: date) -> DataFrame:
+    """Each room's ``count`` by ``weeks_back`` and ``weekday``, both 0 on ``first_day``."""
+    days = F.datediff(utc_day("date_added"), F.lit(first_day))
+    weeks_back, weekday = -quotient(days, 7), F.pmod(days, F.lit(7))
+    return messages.groupBy("room_id", weeks_back.alias("weeks_back"), weekday.alias("weekday")).count()
+
+
+def read_calendar(history: DataFrame) -> Calendar:
+    """Sum up the past weeks of all rooms."""
+    n_weeks, counts = history.agg(F.max("weeks_back"), _by_weekday(F.col("count"))).first()
+    return Calendar(n_weeks or 0, [count / (sum(counts) or 1) for count in counts])
+
+
+def _by_weekday(value: Column) -> Column:
+    return F.array(*[F.zeroifnull(F.sum(F.when(F.col("weekday") == day, value))) for day in WEEKDAYS])
+
+
+def estimate_weeks(
+    counts: DataFrame, calendar: Calendar, targets: list[int], discounts: tuple[float, ...]
+) -> DataFrame:
+    """Per room, ``discount``, target week and ``weekday``: the ``actual`` count and two estimates.
+
+    The estimates, ``own`` and ``pooled``, use only the weeks before the target.
+    """
+    discount, age = F.col("discount"), F.col("weeks_back") - F.col("target")
+    n_earlier = F.greatest(calendar.n_weeks - F.col("target"), F.lit(1))
+    weights = F.when(discount < 1, (1 - discount**n_earlier) / (1 - discount)).otherwise(n_earlier)
+    smoothed = F.when(age > 0, F.col("count") * discount ** (age - 1) / weights)
+    weeks = (
+        counts.withColumn("target", F.explode(F.lit(targets)))
+        .withColumn("discount", F.explode(F.lit(list(discounts))))
+        .groupBy("room_id", "target", "discount")
+        .agg(
+            _by_weekday(F.when(age == 0, F.col("count"))).alias("actuals"),
+            _by_weekday(smoothed).alias("pattern"),
+            F.zeroifnull(F.sum(smoothed)).alias("level"),
+        )
+    )
+    weekday = F.col("weekday")
+    return weeks.select("*", F.posexplode("actuals").alias("weekday", "actual")).withColumns(
+        {"own": F.col("pattern")[weekday], "pooled": F.col("level") * F.lit(calendar.shares)[weekday]}
+    )
+
+
+def fit_smoothing(history: DataFrame, calendar: Calendar) -> Smoothing:
+    """The parameters with the least squared error over the latest weeks of ``history``."""
+    targets = list(range(1, min(TRIAL_WEEKS, calendar.n_weeks // 2) + 1))
+    if not targets:
+        return Smoothing()
+    miss, pull = F.col("actual") - F.col("pooled"), F.col("own") - F.col("pooled")
+    trials = estimate_weeks(history, calendar, targets, DISCOUNTS).groupBy("discount")
+    fits = []
+    for discount, misses, agreement, pulls in trials.agg(
+        F.sum(miss * miss), F.sum(miss * pull), F.sum(pull * pull)
+    ).collect():
+        weight = min(1.0, max(0.0, agreement / pulls)) if pulls else 0.0
+        fits.append((misses - 2 * weight * agreement + weight**2 * pulls, Smoothing(discount, weight)))
+    return min(fits)[1]
+
+
+def forecast_traffic(messages: DataFrame, rooms: DataFrame, first_day: date) -> DataFrame:
+    """For every room and the seven days from ``first_day``: the forecast and the actual count."""
+    counts = materialize(weekly_counts(messages, first_day))
+    history = counts.where(F.col("weeks_back") > 0)
+    calendar = read_calendar(history)
+    discount, own_weight = fit_smoothing(history, calendar)
+    forecast = own_weight * F.col("own") + (1 - own_weight) * F.col("pooled")
+    days = rooms.select(F.col("id").alias("room_id"), F.explode(F.lit(list(WEEKDAYS))).alias("weekday"))
+    estimates = estimate_weeks(counts, calendar, [0], (discount,))
+    return (
+        days.join(estimates, ["room_id", "weekday"], "left")
+        .select(
+            "room_id",
+            F.date_add(F.lit(first_day), "weekday").alias("day"),
+            "actual",
+            forecast.alias("forecast"),
+        )
+        .fillna(0, ["actual", "forecast"])
+    )
+
+
+def room_traffic_forecast(spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY) -> DataFrame:
+    """Forecast each room's daily message count for a week, from the messages before it."""
+    return forecast_traffic(*read_tables(spark, data_dir, "messages", "rooms"), first_day)

@@ -1,0 +1,63 @@
+"""Registering signups as they arrive."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chatloom.accounts.signups import as_users, check_forms, held_names, settle_names
+from chatloom.operators.ids import highest_id, with_new_ids
+from chatloom.operators.incremental import Period, unseen
+from chatloom.operators.joins import matching
+from chatloom.sources.scratch import materialize
+from chatloom.sources.store import Transaction
+from chatloom.sources.tables import read_tables
+from chatloom.streaming.runner import CATCH_UP, Pace, StreamJob
+
+LEDGER = "signup_verdicts"
+
+
+def register_in_order(store: Transaction, signups: DataFrame, common_passwords: DataFrame) -> None:
+    """Judge a batch of signups and append them to ``users`` or to ``rejected_signups``.
+
+    A name goes to the valid form that was submitted first, not to the one that arrives first. So
+    a late form can take a name over from a younger account, which is then rejected after all.
+    """
+    fresh = unseen(store, LEDGER, signups, ["signup_id"], "submitted_at")
+    users = store.read("users")
+    above = max(highest_id(store.read(table)) for table in ("users", LEDGER) if table in store)
+    forms = with_new_ids(materialize(check_forms(fresh, common_passwords)), "signup_id", above)
+    contenders = forms.withColumn("errors_before", F.lit(None).cast("string"))
+    is_valid = F.col("errors") == ""
+    if LEDGER in store:
+        could_matter = is_valid | Period.of(forms, "submitted_at").onwards().holds("submitted_at")
+        rivals = materialize(matching(store.read(LEDGER).where(could_matter), forms.select("folded_name")))
+        contenders = contenders.unionByName(rivals.withColumnRenamed("errors", "errors_before"))
+        users = users.join(rivals, "id", "left_anti")
+
+    settled = settle_names(contenders, held_names(users), ["submitted_at", "signup_id"])
+    verdicts = materialize(settled.where(~F.col("errors").eqNullSafe(F.col("errors_before"))))
+    if LEDGER in store:
+        overturned = verdicts.where(F.col("errors_before").isNotNull())
+        store.delete(LEDGER, overturned.select("signup_id"))
+        store.delete("rejected_signups", overturned.select("signup_id"))
+        store.delete("users", overturned.select("id"))
+    store.append(LEDGER, verdicts.drop("errors_before"))
+    store.append("users", as_users(verdicts.where(is_valid)))
+    store.append(
+        "rejected_signups",
+        verdicts.where(~is_valid).select("signup_id", "submitted_at", "username", "errors"),
+    )
+
+
+def stream_user_register(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Register signups continuously, giving each name to the first valid form that asks for it."""
+
+    def apply(store: Transaction, signups: DataFrame) -> None:
+        users, common_passwords = read_tables(spark, data_dir, "users", "common_passwords")
+        store.seed("users", users)
+        register_in_order(store, signups, common_passwords)
+
+    job = StreamJob(spark, data_dir, output_dir, pace)
+    verdicts = job.run(job.source("signups"), apply).read(LEDGER)
+    return verdicts.select("signup_id", "username", "errors", (F.col("errors") == "").alias("registered"))
