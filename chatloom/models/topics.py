@@ -5,7 +5,8 @@ terms that gather in particular rooms, as greetings and function words do not.
 """
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,18 +61,19 @@ def choose_vocabulary(counts: DataFrame) -> list[str]:
 
 
 def room_documents(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """A vector of term counts, ``features``, for each room that uses the vocabulary."""
-    places = F.lit(vocabulary)
-    entry = F.struct(F.array_position(places, F.col("term")).cast("int").alias("place"), "count")
-    rooms = (
+    """A sparse vector of ``features`` for each room that uses the vocabulary.
+
+    Counts enter by their logarithm, which bounds a document's size and keeps the busiest room
+    from deciding all topics.
+    """
+    repeats = F.array_repeat("term", F.ceil(F.log2(F.col("count") + 1)).cast("int"))
+    documents = (
         counts.where(F.col("term").isin(vocabulary))
         .groupBy("room_id")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("counts"))
-    )
-    dense = F.transform(
-        F.sequence(F.lit(1), F.lit(len(vocabulary))), lambda place: F.zeroifnull(F.col("counts")[place])
+        .agg(F.flatten(F.collect_list(repeats)).alias("words"))
     )
-    return rooms.select("room_id", array_to_vector(dense).alias("features"))
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    return vectorizer.transform(documents).drop("words")
 
 
 def tag_rooms(messages: DataFrame, rooms: DataFrame, n_topics: int = N_TOPICS) -> DataFrame:

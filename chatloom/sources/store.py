@@ -32,6 +32,7 @@ class _Table:
     schema: dict
     file_format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
+    is_partitioned: bool = False
     linked: list[str] = field(default_factory=list)
     pieces: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
@@ -137,7 +138,8 @@ class Transaction(Snapshot):
         if only is not None and table in self:
             replaced = f"/{column}={only}"
             pieces += [old for old in self._tables[table].pieces if not old.endswith(replaced)]
-        self._tables[table] = _Table(rows.drop(column).schema.jsonValue(), pieces=pieces)
+        schema = rows.drop(column).schema.jsonValue()
+        self._tables[table] = _Table(schema, is_partitioned=True, pieces=pieces)
 
     def new_model_folder(self, name: str) -> str:
         """A path at which to save a fitted model, which ``folders(name)`` gives from now on."""
@@ -148,8 +150,7 @@ class Transaction(Snapshot):
     def compact(self, table: str) -> None:
         """Rewrite a table of several pieces as one, leaving its deleted rows behind for good."""
         entry = self._tables[table]
-        writes = {piece.split("/")[1] for piece in entry.pieces + entry.deletions}
-        if entry.linked or len(writes) > 1 and not any("=" in piece for piece in entry.pieces):
+        if not entry.is_partitioned and len(entry.linked + entry.pieces + entry.deletions) > 1:
             self.replace(table, self.read(table), entry.file_format, **entry.options)
 
     def _new_piece(self, table: str) -> tuple[str, str]:
