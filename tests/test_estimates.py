@@ -228,6 +228,6 @@ def test_models_cope_with_nothing_to_learn(spark, tmp_path, name):
         rooms=[(1, "Dev", "dev")],
         users=[user(1, "ann"), user(2, "bob")],
         messages=[(number, 1, number, "", at(-30 * 86400)) for number in (1, 2)],
-        spam_labels=[(1, True, at(0))],
+        spam_labels=[(1, True, at(0)), (2, True, at(0))],
     )
     assert all(None not in row for row in rows_of(JOBS[name](spark, data_dir)))

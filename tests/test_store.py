@@ -2,12 +2,13 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from chatloom.sources.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_folder
 from chatloom.sources.store import Store
-from tests.support import rows_of, settings
+from tests.support import rows_of
 
 
 def ids(table) -> list[int]:
@@ -64,13 +65,13 @@ def test_a_deletion_spares_rows_added_after_it_and_survives_compaction(spark, ou
     assert len(output.unused_folders()) == 4
 
 
-def test_scratch_tables_go_to_the_shared_folder_and_only_they_are_removed(spark, tmp_path):
-    bystander = tmp_path / "bystander.txt"
-    bystander.write_text("kept")
-    with settings(spark, {CHECKPOINT_DIR: str(tmp_path)}), scratch_scope(spark):
-        files = materialize(spark.range(3)).inputFiles()
-        assert files and all(Path(file.removeprefix("file:")).is_relative_to(tmp_path) for file in files)
-    assert list(tmp_path.iterdir()) == [bystander]
+def test_scratch_tables_go_to_the_shared_folder_and_only_a_scopes_own_are_removed(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        files = [Path(urlparse(file).path) for file in materialize(spark.range(3)).inputFiles()]
+        assert files and all(file.is_relative_to(spark.conf.get(CHECKPOINT_DIR)) for file in files)
+    assert not any(file.exists() for file in files)
+    assert ids(outside) == [0, 1, 2]
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

@@ -68,7 +68,13 @@ def test_batches_and_a_restart_do_not_change_the_result(spark, tmp_path, output_
     result = JOBS[name](spark, data_dir, output_dir, Pace(files_per_batch=1))
 
     assert Store(spark, output_dir).version() == 3
-    assert assert_matches_sql(result, data_dir, getattr(sql, name.upper())) > 0
+    statement = getattr(sql, name.upper())
+    if name == "stream_ingest":
+        # Ids are handed out batch by batch, so their values do depend on the order of arrival.
+        ids = [new_id for (new_id,) in rows_of(result.where("status = 'ok'"), "id")]
+        assert len(set(ids)) == len(ids) and min(ids) > max(tables["messages"])[0]
+        result, statement = result.drop("id"), f"SELECT * EXCLUDE (id) FROM ({statement})"
+    assert assert_matches_sql(result, data_dir, statement) > 0
 
 
 def test_a_crash_on_either_side_of_publishing_stores_each_frame_once(
