@@ -52,8 +52,9 @@ def find_rings(messages: DataFrame) -> DataFrame:
 def find_spam_variants(messages: DataFrame, spam_labels: DataFrame) -> DataFrame:
     """Messages not marked as spam that share most of their terms with one that is."""
     is_known = F.col("label").eqNullSafe(True)
-    # The explode keeps Spark from copying the tokenizer into the filter and running it twice.
-    term_set = F.explode(F.array(F.sort_array(F.array_distinct(terms("content")))))
+    hashes = F.transform(terms("content"), lambda term: F.xxhash64(term))
+    # Behind a generator, the tokenizer is not copied into the filter and run twice.
+    term_set = F.explode(F.array(F.array_distinct(hashes)))
     texts = materialize(
         messages.select("id", "room_id", term_set.alias("terms"))
         .where(F.size("terms") >= VARIANT_MIN_TERMS)

@@ -36,6 +36,7 @@ JOBS = {
         frames.user_lookup,
         frames.ingest_health_daily,
         ingest.message_ingest,
+        ingest.message_append,
         presence.reconnect_losses,
         presence.user_online_time,
         presence.unread_counts,

@@ -4,7 +4,7 @@ The endpoint asks for no login, believes the author and room that a payload name
 browsers show live text unescaped. These jobs measure what came of that.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatloom.messaging.connections import (
@@ -18,9 +18,19 @@ from chatloom.operators.joins import join_summary
 from chatloom.sources.scratch import materialize
 
 
+def is_misrouted() -> Column:
+    """Whether a frame's payload names another room than its socket does."""
+    return F.col("room") != F.col("url_room")
+
+
+def has_markup() -> Column:
+    """Whether a browser would take part of a frame's message for an HTML tag."""
+    return F.col("message").rlike("<[A-Za-z/!]")
+
+
 def find_misrouted(accepted: DataFrame, connections: DataFrame) -> DataFrame:
     """Frames stored in one room and shown in another, with the listeners reached and bypassed."""
-    moments = accepted.where(F.col("room") != F.col("url_room")).select(
+    moments = accepted.where(is_misrouted()).select(
         "frame_id",
         F.col("url_room").alias("shown_in"),
         "room",
@@ -40,8 +50,8 @@ def find_misrouted(accepted: DataFrame, connections: DataFrame) -> DataFrame:
 
 
 def find_markup(accepted: DataFrame, connections: DataFrame) -> DataFrame:
-    """Frames whose text a browser would take for an HTML tag, and the sockets each one reached."""
-    moments = accepted.where(F.col("message").rlike("<[A-Za-z/!]")).select(
+    """Frames with markup, whether it opens a script, and the sockets that each one reached."""
+    moments = accepted.where(has_markup()).select(
         "frame_id",
         "url_room",
         "user_id",
@@ -91,12 +101,14 @@ def anonymous_exposure(accepted: DataFrame, connections: DataFrame) -> DataFrame
 
 def misrouted_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find messages that were stored in one room but shown live in another."""
-    return find_misrouted(read_accepted_frames(spark, data_dir), read_connections(spark, data_dir))
+    misrouted = read_accepted_frames(spark, data_dir, only=is_misrouted())
+    return find_misrouted(misrouted, read_connections(spark, data_dir))
 
 
 def markup_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find live messages holding markup, and count the sockets that each one reached."""
-    return find_markup(read_accepted_frames(spark, data_dir), read_connections(spark, data_dir))
+    with_markup = read_accepted_frames(spark, data_dir, only=has_markup())
+    return find_markup(with_markup, read_connections(spark, data_dir))
 
 
 def impersonation_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,28 +30,23 @@ def pair_connections(conn_events: DataFrame) -> DataFrame:
     It lasts from the socket's earliest connect to its earliest disconnect not before that.
     """
     action, ts = F.col("action"), F.col("ts")
-    sockets = (
-        conn_events.groupBy(SOCKET)
-        .agg(
-            F.min(F.when(action == "connect", ts)).alias("joined_at"),
-            F.min(F.when(action == "disconnect", ts)).alias("first_left_at"),
-            F.min("session_key").alias("session_key"),
-        )
-        .where(F.col("joined_at").isNotNull())
+    sockets = conn_events.groupBy(SOCKET).agg(
+        F.min(F.when(action == "connect", ts)).alias("joined_at"),
+        F.min(F.when(action == "disconnect", ts)).alias("left_at"),
+        F.min("session_key").alias("session_key"),
     )
     # Only the rare sockets whose first disconnect precedes their connect need a second look.
-    is_premature = F.col("first_left_at") < F.col("joined_at")
+    is_in_order = F.col("joined_at") <= or_forever("left_at")
     disconnects = conn_events.where(action == "disconnect").select(*SOCKET, "ts")
-    second_looks = (
-        join_summary(disconnects, sockets.where(is_premature), SOCKET)
+    premature = sockets.where(~is_in_order).drop("left_at")
+    corrected = (
+        join_summary(disconnects, premature, SOCKET)
         .where(ts >= F.col("joined_at"))
-        .groupBy(SOCKET)
-        .agg(F.min(ts).alias("next_left_at"))
-    )
-    left_at = F.when(is_premature, F.col("next_left_at")).otherwise(F.col("first_left_at"))
-    return sockets.join(second_looks, SOCKET, "left").select(
-        *SOCKET, "joined_at", left_at.alias("left_at"), "session_key"
+        .unionByName(premature, allowMissingColumns=True)
+        .groupBy(premature.columns)
+        .agg(F.min(ts).alias("left_at"))
     )
+    return sockets.where(is_in_order).unionByName(corrected)
 
 
 def identify_connections(
@@ -72,26 +67,20 @@ def read_identified_connections(spark: SparkSession, data_dir: str) -> DataFrame
     return identify_connections(*read_tables(spark, data_dir, "conn_events", "sessions", "users"))
 
 
-def audience_steps(connections: DataFrame) -> DataFrame:
-    """For each room and instant ``at``: ``n_joined``, and the ``step`` in its open connections."""
+def _audience_steps(connections: DataFrame) -> DataFrame:
+    """A ``step`` of 1 ``at`` each joining and of -1 at each leaving, cheap to read repeatedly."""
     edges = F.array(
         F.struct(F.col("joined_at").alias("at"), F.lit(1).alias("step")),
         F.struct(F.col("left_at").alias("at"), F.lit(-1).alias("step")),
     )
-    return (
-        connections.select("url_room", F.inline(edges))
-        .where(F.col("at").isNotNull())
-        .groupBy("url_room", "at")
-        .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("n_joined"))
-    )
+    stored = materialize(connections.select(*SOCKET, *OPEN_PERIOD))
+    return stored.select(*SOCKET, F.inline(edges)).where(F.col("at").isNotNull())
 
 
 def with_audience(moments: DataFrame, connections: DataFrame) -> DataFrame:
     """Add ``n_open``, the connections open in ``url_room`` at ``at``, without pairing them up."""
-    steps = materialize(audience_steps(connections).drop("n_joined"))
-    return as_of(
-        materialize(moments), steps, ["url_room"], inclusive=True, n_open=total(F.col("step"))
-    )
+    moments, steps = materialize(moments), _audience_steps(connections)
+    return as_of(moments, steps, ["url_room"], inclusive=True, n_open=total(F.col("step")))
 
 
 def members_at(conn_events: DataFrame, moment: datetime) -> DataFrame:
@@ -106,10 +95,11 @@ def members_at(conn_events: DataFrame, moment: datetime) -> DataFrame:
 
 def peak_concurrency(connections: DataFrame) -> DataFrame:
     """Per room: its connections, the most open at once, the first such instant, the unclosed."""
-    steps = materialize(audience_steps(connections))
-    levels = scan(steps, ["url_room"], ["at"], n_open=total(F.col("step")))
+    # Within an instant the leavings go first, so no level is reached that never existed.
+    order = ["at", "step", "channel_id"]
+    levels = scan(_audience_steps(connections), ["url_room"], order, n_open=total(F.col("step")))
     rooms = levels.groupBy("url_room").agg(
-        F.sum("n_joined").alias("n_connections"),
+        F.count_if(F.col("step") > 0).alias("n_connections"),
         F.max("n_open").alias("peak"),
         F.min_by("at", F.struct(-F.col("n_open"), "at")).alias("peak_at"),
         F.sum("step").alias("n_unclosed"),

@@ -13,7 +13,7 @@ from chatloom.messaging.connections import OPEN_PERIOD, SOCKET, read_connections
 from chatloom.messaging.frames import read_accepted_frames
 from chatloom.messaging.ingest import store_frames
 from chatloom.operators.joins import join_summary
-from chatloom.operators.ordering import highest, total
+from chatloom.operators.ordering import highest, tally, total
 from chatloom.operators.timeline import as_of, at_bounds, join_spans, within_span
 from chatloom.rooms.history import HISTORY_LENGTH, extend_histories, stored_histories
 from chatloom.sources.scratch import materialize
@@ -46,24 +46,22 @@ def deliver(accepted: DataFrame, connections: DataFrame) -> DataFrame:
 
 def delivery_totals(accepted: DataFrame, connections: DataFrame) -> DataFrame:
     """Per connection: the frames it was sent, the visible ones, their bytes and the last time."""
-    frames = accepted.groupBy("url_room", F.col("received_at").alias("at")).agg(
-        F.count("*").alias("n_delivered"),
-        F.count_if(F.col("message") != "").alias("n_visible"),
-        F.sum(F.octet_length("message")).alias("n_bytes"),
-    )
-    figures = ("n_delivered", "n_visible", "n_bytes")
+    size = F.col("size")
+    frames = accepted.select("frame_id", "url_room", "received_at", F.octet_length("message").alias("size"))
     totals = at_bounds(
         materialize(connections.select(*SOCKET, *OPEN_PERIOD)),
-        materialize(frames).withColumn("received_at", F.col("at")),
+        materialize(frames).withColumn("at", F.col("received_at")),
         ["url_room"],
         OPEN_PERIOD,
         latest=highest(F.col("received_at")),
-        **{name: total(F.col(name)) for name in figures},
+        n_delivered=tally(size.isNotNull()),
+        n_visible=tally(size > 0),
+        n_bytes=total(size),
     )
     latest = F.col("latest_at_end")
     return totals.select(
         *SOCKET,
-        *map(within_span, figures),
+        *map(within_span, ["n_delivered", "n_visible", "n_bytes"]),
         F.when(latest >= F.col("joined_at"), latest).alias("last_delivery_at"),
     )
 

@@ -4,7 +4,7 @@ A frame names two rooms. It is stored in the ``room`` of its payload, but delive
 ``url_room`` that its socket was opened on. Its author is whoever the payload claims.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatloom.functions.clock import MINUTE, micros_between, utc_day
@@ -15,31 +15,40 @@ from chatloom.sources.tables import read_table, read_tables
 ON_TIME = 10 * MINUTE
 
 
-def decode_frames(frames: DataFrame) -> DataFrame:
+def decode_frames(frames: DataFrame, only: Column | None = None) -> DataFrame:
     """One row per ``frame_id``, with ``message``, ``username``, ``room`` and ``status`` added.
 
     The status is ``malformed`` unless the payload is one strict JSON object, ``bad_field`` unless
     the three are strings in it, and else ``ok``. The three are null unless it is ``ok``.
+
+    ``only`` filters the decoded rows. Unlike a filter on the result, it acts before the shuffle.
     """
     is_complete = F.col("message").isNotNull() & F.col("username").isNotNull()
     is_complete &= F.col("room").isNotNull()
     status = F.when(is_complete, "ok").when(F.col("is_object"), "bad_field").otherwise("malformed")
     fields = [F.when(is_complete, F.col(name)).alias(name) for name in FIELDS]
-    decoded = with_parsed_payload(frames).select(*frames.columns, *fields, status.alias("status"))
+    # Behind a generator, the parsing is not copied into every term of the filter.
+    outcome = F.inline(F.array(F.struct(*fields, status.alias("status"))))
+    decoded = with_parsed_payload(frames).select(*frames.columns, outcome)
+    if only is not None:
+        decoded = decoded.where(only)
     # Repeats are dropped last, so that only the columns that a caller keeps are shuffled.
     return decoded.dropDuplicates(["frame_id"])
 
 
+def _with_ids(decoded: DataFrame, users: DataFrame, rooms: DataFrame, how: str) -> DataFrame:
+    user_ids = users.select("username", F.col("id").alias("user_id"))
+    room_ids = rooms.select(F.col("slug").alias("room"), F.col("id").alias("room_id"))
+    return decoded.join(user_ids, "username", how).join(room_ids, "room", how)
+
+
 def resolve_frames(frames: DataFrame, users: DataFrame, rooms: DataFrame) -> DataFrame:
     """Decode frames and add the ``user_id`` and ``room_id`` that their payloads name exactly.
 
     A frame that decodes but names nobody gets the status ``unknown_user``, or failing that
     ``unknown_room``. Inactive users count. ``room_id`` is set only where the status stays ``ok``.
     """
-    user_ids = users.select("username", F.col("id").alias("user_id"))
-    room_ids = rooms.select(F.col("slug").alias("room"), F.col("id").alias("room_id"))
-    named = decode_frames(frames).join(user_ids, "username", "left").join(room_ids, "room", "left")
-    return judge_names(named)
+    return judge_names(_with_ids(decode_frames(frames), users, rooms, "left"))
 
 
 def judge_names(frames: DataFrame) -> DataFrame:
@@ -53,16 +62,18 @@ def judge_names(frames: DataFrame) -> DataFrame:
     return frames.withColumns({"status": status, "room_id": F.when(status == "ok", F.col("room_id"))})
 
 
-def accept_frames(frames: DataFrame, users: DataFrame, rooms: DataFrame) -> DataFrame:
-    """The resolved frames that the service stores and delivers."""
-    # Unlike a filter on the status, this one lets Spark turn the lookups into inner joins.
-    is_named = F.col("user_id").isNotNull() & F.col("room_id").isNotNull()
-    return resolve_frames(frames, users, rooms).where(is_named).drop("status")
+def accept_frames(
+    frames: DataFrame, users: DataFrame, rooms: DataFrame, only: Column | None = None
+) -> DataFrame:
+    """The resolved frames whose status is ``ok``: those that the service stores and delivers."""
+    return _with_ids(decode_frames(frames, only), users, rooms, "inner").drop("status")
 
 
-def read_accepted_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accepted frames of an input folder."""
-    return accept_frames(*read_tables(spark, data_dir, "frames", "users", "rooms"))
+def read_accepted_frames(
+    spark: SparkSession, data_dir: str, only: Column | None = None
+) -> DataFrame:
+    """The accepted frames of an input folder, or ``only`` some; see ``decode_frames``."""
+    return accept_frames(*read_tables(spark, data_dir, "frames", "users", "rooms"), only)
 
 
 def with_log_figures(frames: DataFrame) -> DataFrame:

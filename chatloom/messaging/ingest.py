@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from chatloom.functions.wire import FIELDS
 from chatloom.messaging.frames import resolve_frames
-from chatloom.operators.ids import highest_id, with_new_ids
+from chatloom.operators.ids import with_next_ids
 from chatloom.operators.incremental import unseen
 from chatloom.sources.schemas import columns_of
-from chatloom.sources.store import Store, Transaction
-from chatloom.sources.tables import read_tables
+from chatloom.sources.store import Snapshot, Store, Transaction
+from chatloom.sources.tables import read_table, read_tables
 
 
 def as_messages(frames: DataFrame, *extra: str) -> DataFrame:
@@ -27,9 +27,7 @@ def store_frames(
     and ``frame_outcomes``, the ledger with one row per frame and the id of its message.
     """
     fresh = unseen(store, "frame_outcomes", frames, ["frame_id"], "received_at")
-    # Messages that were deleted since are still in the ledger, so their ids are not used again.
-    used = [store.read(table) for table in ("messages", "frame_outcomes") if table in store]
-    numbered = with_new_ids(fresh, "frame_id", above=max(map(highest_id, used), default=0))
+    numbered = with_next_ids(store, "messages", fresh, "frame_id")
 
     is_accepted = F.col("status") == "ok"
     resolved = resolve_frames(numbered, users, rooms).withColumns(
@@ -46,16 +44,23 @@ def store_frames(
     return outcomes.where(is_accepted)
 
 
+def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None) -> Snapshot:
+    with Store(spark, output_dir).transaction() as store:
+        store.seed("messages", read_table(spark, data_dir, "messages"))
+        store_frames(store, *read_tables(spark, data_dir, "frames", "users", "rooms"))
+    return store
+
+
 def message_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the frame log to the message table, setting bad frames aside.
 
     Returns the messages that came from frames. Running again on the same output folder takes up
     only the frames that are new in the log, and keeps all ids.
     """
-    frames, users, rooms, messages = read_tables(
-        spark, data_dir, "frames", "users", "rooms", "messages"
-    )
-    with Store(spark, output_dir).transaction() as store:
-        store.seed("messages", messages)
-        store_frames(store, frames, users, rooms)
-    return as_messages(store.read("frame_outcomes").where(F.col("status") == "ok"), "frame_id")
+    outcomes = _ingest(spark, data_dir, output_dir).read("frame_outcomes")
+    return as_messages(outcomes.where(F.col("status") == "ok"), "frame_id")
+
+
+def message_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Append the frame log to the message table, and return the whole table, old rows and new."""
+    return _ingest(spark, data_dir, output_dir).read("messages")

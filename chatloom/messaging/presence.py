@@ -20,7 +20,7 @@ from chatloom.messaging.connections import (
     read_identified_connections,
 )
 from chatloom.messaging.frames import read_accepted_frames
-from chatloom.operators.ordering import highest, scan, total
+from chatloom.operators.ordering import highest, scan, tally
 from chatloom.operators.timeline import as_of, at_bounds, within_span
 from chatloom.sources.scratch import materialize
 from chatloom.sources.tables import read_table
@@ -38,13 +38,13 @@ def drop_outs(accepted: DataFrame, connections: DataFrame) -> DataFrame:
         .where(micros_between("gap_start", "joined_at").between(1, LONGEST_DROP_OUT))
         .select(*browser, "gap_start", F.col("joined_at").alias("gap_end"))
     )
-    frames = accepted.groupBy("url_room", F.col("received_at").alias("at")).count()
+    frames = accepted.select("frame_id", "url_room", F.col("received_at").alias("at"))
     counted = at_bounds(
         materialize(gaps),
         materialize(frames),
         ["url_room"],
         ("gap_start", "gap_end"),
-        n_missed=total(F.col("count")),
+        n_missed=tally(F.col("frame_id").isNotNull()),
     )
     return counted.select(*gaps.columns, within_span("n_missed"))
 
@@ -89,17 +89,17 @@ def count_unread(accepted: DataFrame, connections: DataFrame, rooms: DataFrame)
         .groupBy("user_id", "room_id")
         .agg(last_left_at.alias("last_left_at"))
     )
-    posts = materialize(accepted.groupBy("room_id", "user_id", "received_at").count())
+    posts = materialize(accepted.select("frame_id", "room_id", "user_id", "received_at"))
 
     # Each row is on two timelines: the room's, with a null author, and its user's in that room.
     author = F.explode(F.array(F.lit(None), "user_id")).alias("author")
     since_leaving = as_of(
         visitors.select("*", author, or_forever("last_left_at").alias("at")),
-        posts.select("room_id", author, F.col("received_at").alias("at"), "count"),
+        posts.select("room_id", author, F.col("received_at").alias("at"), "frame_id"),
         ["room_id", "author"],
         inclusive=True,
         descending=True,
-        n_posts=total(F.col("count")),
+        n_posts=tally(F.col("frame_id").isNotNull()),
     )
     sign = F.when(F.col("author").isNull(), 1).otherwise(-1)
     return since_leaving.groupBy(visitors.columns).agg(

@@ -104,6 +104,8 @@ SELECT frame_id, {NEW_MESSAGE_ID} AS id,
        room_id, user_id, message AS content, received_at AS date_added
 FROM accepted"""
 
+MESSAGE_APPEND = f"FROM messages UNION ALL SELECT * EXCLUDE (frame_id) FROM ({MESSAGE_INGEST})"
+
 MEMBERSHIP_INTERVALS = f"""WITH {CONNECTIONS}
 SELECT channel_id, url_room, joined_at, left_at FROM connections"""
 

@@ -1,6 +1,6 @@
 """Checking whether a frame reads like its claimed author.
 
-A user's habits are how often they use each term and each mark of style. A text's score is the log
+A user's habits are how often they use each term and post in each room. A frame's score is the log
 of how much likelier it is under those habits than under everybody's. The habits are smoothed
 towards everybody's (Zhai and Lafferty, 2001), so an author of whom little is known scores near 0
 and is not flagged for lack of evidence.
@@ -15,57 +15,68 @@ from chatloom.operators.joins import join_summary
 from chatloom.sources.scratch import materialize
 from chatloom.sources.tables import read_table
 
-STYLE_MARKS = {
-    "<capitalized>": r"\A\p{Lu}",
-    "<shouting>": r"\p{Lu}{3}",
-    "<full stop>": r"\.\z",
-    "<exclamation>": "!",
-    "<question>": r"\?",
-    "<comma>": ",",
-    "<emoji>": r"\p{So}",
-}
-# Everybody's habits weigh as much as this many observations of the author's own.
-PRIOR_WEIGHT = 2000
-# A frame is flagged if its score is below this.
-FLAG_BELOW = -0.7
+# Everybody's habits weigh as much as this many of the author's own terms, and of their messages.
+TERM_PRIOR = 2000
+ROOM_PRIOR = 10
+# A frame is flagged if it is about seven times likelier to come from anybody than from its author.
+FLAG_BELOW = -2
 
 
-def traits(text: Column | str) -> Column:
-    """The distinct terms and marks of style of a text."""
-    marks = [F.when(F.regexp_like(text, F.lit(pattern)), mark) for mark, pattern in STYLE_MARKS.items()]
-    return F.array_union(terms(text), F.array_compact(F.array(*marks)))
+def likeness(past: DataFrame, present: DataFrame, prior: int) -> DataFrame:
+    """The log-likelihood ratio, ``score``, of each frame's traits under its user's habits.
 
-
-def learn_habits(messages: DataFrame) -> DataFrame:
-    """The ``count`` of each user's messages with a ``trait``."""
-    used = messages.select("user_id", F.explode(traits("content")).alias("trait"))
-    return used.groupBy("user_id", "trait").count()
-
-
-def score_authorship(accepted: DataFrame, habits: DataFrame) -> DataFrame:
-    """Per frame: its claimed ``user_id``, the ``n_traits`` seen before, ``score`` and ``flagged``.
-
-    ``habits`` is read several times and should be a stored table.
+    ``past`` has a row of ``user_id, trait`` per observation, with a null user if it is only to
+    count for everybody. ``present`` also has a ``frame_id``. A trait never seen tells nothing.
     """
-    everybody = habits.groupBy("trait").agg(F.sum("count").alias("overall"))
+    habits = materialize(past.groupBy("user_id", "trait").count())
+    everybody = materialize(habits.groupBy("trait").agg(F.sum("count").alias("overall")))
     authors = habits.groupBy("user_id").agg(F.sum("count").alias("n_observed"))
-    expected = PRIOR_WEIGHT * F.col("overall") / habits.agg(F.sum("count")).scalar()
-    used = accepted.select("frame_id", "user_id", F.explode_outer(traits("message")).alias("trait"))
+    expected = prior * F.col("overall") / everybody.agg(F.sum("overall")).scalar()
     evidence = (
-        join_summary(used, everybody, "trait", "left")
+        present.join(everybody, "trait")
         .join(habits, ["user_id", "trait"], "left")
-        .withColumn("familiarity", F.log1p(F.col("count") / expected))
+        .withColumn("familiarity", F.log1p(F.zeroifnull("count") / expected))
         .groupBy("frame_id", "user_id")
-        .agg(F.count("overall").alias("n_traits"), F.sum("familiarity").alias("familiarity"))
+        .agg(F.count("*").alias("n_traits"), F.sum("familiarity").alias("familiarity"))
+    )
+    surprise = F.col("n_traits") * F.log1p(F.col("n_observed") / prior)
+    return join_summary(evidence, authors, "user_id").select(
+        "frame_id", (F.col("familiarity") - surprise).alias("score")
+    )
+
+
+def _each_term(text: str) -> Column:
+    return F.explode(F.array_distinct(terms(text))).alias("trait")
+
+
+def score_authorship(accepted: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per frame: its claimed ``user_id``, how well its text and its room fit them, and a flag."""
+    frames = materialize(accepted.select("frame_id", "user_id", "room_id", "message"))
+    # Only claimed authors need habits of their own. The others add up before the shuffle.
+    claimed = materialize(frames.select("user_id").distinct())
+    past = messages.withColumnRenamed("user_id", "author_id").join(
+        claimed, F.col("author_id") == F.col("user_id"), "left"
+    )
+    room = F.col("room_id").alias("trait")
+    by_text = likeness(
+        past.select("user_id", _each_term("content")),
+        frames.select("frame_id", "user_id", _each_term("message")),
+        TERM_PRIOR,
+    )
+    by_room = likeness(
+        past.select("user_id", room), frames.select("frame_id", "user_id", room), ROOM_PRIOR
     )
-    surprise = F.col("n_traits") * F.log1p(F.zeroifnull("n_observed") / PRIOR_WEIGHT)
-    score = F.zeroifnull("familiarity") - surprise
-    return join_summary(evidence, authors, "user_id", "left").select(
-        "frame_id", "user_id", "n_traits", score.alias("score"), (score < FLAG_BELOW).alias("flagged")
+    score = F.col("text_score") + F.col("room_score")
+    return (
+        frames.select("frame_id", "user_id")
+        .join(by_text.toDF("frame_id", "text_score"), "frame_id", "left")
+        .join(by_room.toDF("frame_id", "room_score"), "frame_id", "left")
+        .fillna(0.0, ["text_score", "room_score"])
+        .withColumns({"score": score, "flagged": score < FLAG_BELOW})
     )
 
 
 def authorship_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each user's writing habits, and flag accepted frames that do not read like them."""
-    habits = materialize(learn_habits(read_table(spark, data_dir, "messages")))
-    return score_authorship(read_accepted_frames(spark, data_dir), habits)
+    messages = read_table(spark, data_dir, "messages")
+    return score_authorship(read_accepted_frames(spark, data_dir), messages)

@@ -17,10 +17,12 @@ from chatloom.rooms.history import with_slugs
 from chatloom.sources.scratch import materialize
 from chatloom.sources.tables import read_tables
 
-N_TOPICS = 50
-MAX_ITERATIONS = 15
+N_TOPICS = 32
+# Online learning takes so many steps, each on at least so many rooms, and on all rooms in total.
+N_STEPS = 15
+ROOMS_PER_STEP = 1000
 # A term of the vocabulary is used in so many rooms, and is so much more clustered than by chance.
-VOCABULARY_SIZE = 2000
+VOCABULARY_SIZE = 4096
 MIN_ROOMS = 3
 MIN_CLUSTERING = 4
 # A room is tagged with its leading topic, and with further ones that have this share of its talk.
@@ -81,14 +83,17 @@ def tag_rooms(messages: DataFrame, rooms: DataFrame, n_topics: int = N_TOPICS) -
 
     A room that has used no term of the vocabulary gets no tags.
     """
+    spark = messages.sparkSession
     counts = materialize(count_room_terms(messages))
     vocabulary = choose_vocabulary(counts)
     if not vocabulary:
-        return messages.sparkSession.createDataFrame([], TAGS)
+        return spark.createDataFrame([], TAGS)
     documents = materialize(room_documents(counts, vocabulary))
-    model = LDA(
-        k=n_topics, maxIter=MAX_ITERATIONS, subsamplingRate=1.0, learningOffset=1.0, seed=0
-    ).fit(documents)
+    step_share = min(1.0, max(1 / N_STEPS, ROOMS_PER_STEP / documents.count()))
+    # The documents are small but costly, so their size on disk would give too few tasks.
+    documents = documents.repartition(spark.sparkContext.defaultParallelism)
+    lda = LDA(k=n_topics, maxIter=N_STEPS, subsamplingRate=step_share, learningOffset=1.0, seed=0)
+    model = lda.fit(documents)
     keywords = [
         " ".join(vocabulary[index] for index in topic.termIndices)
         for topic in sorted(model.describeTopics(KEYWORDS_PER_TOPIC).collect())

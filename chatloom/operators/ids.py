@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chatloom.operators.ordering import position, scan
 from chatloom.sources.scratch import materialize
+from chatloom.sources.store import Transaction
 
 # The most ids that one batch may use up for the sake of saving a shuffle.
 MAX_ID_SPREAD = 2**40
@@ -26,12 +27,28 @@ def highest_id(table: DataFrame, *mentions: DataFrame) -> int:
 
 
 def with_new_ids(rows: DataFrame, key: str, above: int, name: str = "id") -> DataFrame:
-    """Add unique ids greater than ``above`` that rise with ``key``, a unique integer column.
+    """Add unique ids greater than ``above`` that rise with ``key``, a unique integer column."""
+    return _numbered(rows, key, above, name)[0]
 
-    Keys that lie close together are just shifted, gaps included. Others are ranked.
+
+def with_next_ids(store: Transaction, table: str, rows: DataFrame, key: str) -> DataFrame:
+    """Like ``with_new_ids``, above every id that a table of the store has ever had.
+
+    Only the first call reads the table. From then on the store remembers the last id.
     """
+    if table not in store.last_ids:
+        store.last_ids[table] = highest_id(store.read(table)) if table in store else 0
+    numbered, store.last_ids[table] = _numbered(rows, key, store.last_ids[table], "id")
+    return numbered
+
+
+def _numbered(rows: DataFrame, key: str, above: int, name: str) -> tuple[DataFrame, int]:
+    """The rows with ids, and the last id. Keys that lie close are just shifted, others ranked."""
     low, high = rows.agg(F.min(key), F.max(key)).first()
-    if low is None or high - low < min(MAX_ID_SPREAD, OUT_OF_REACH - above):
-        return rows.withColumn(name, F.col(key) - (low or 0) + (above + 1))
-    ranked = scan(materialize(rows), [], [key], **{name: position()})
-    return ranked.withColumn(name, F.col(name) + above)
+    if low is None:
+        return rows.withColumn(name, F.col(key)), above
+    if high - low < min(MAX_ID_SPREAD, OUT_OF_REACH - above):
+        return rows.withColumn(name, F.col(key) - low + (above + 1)), high - low + above + 1
+    stored = materialize(rows)
+    ranked = scan(stored, [], [key], **{name: position()})
+    return ranked.withColumn(name, F.col(name) + above), above + stored.count()

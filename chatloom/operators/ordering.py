@@ -47,6 +47,11 @@ def total(value: Column) -> Running:
     return Running(value, F.sum, _add, Window.currentRow)
 
 
+def tally(condition: Column) -> Running:
+    """The number of rows that meet ``condition``, up to and including the row."""
+    return total(condition.cast("int"))
+
+
 def position() -> Running:
     """The row's number in its group, from 1, as a bigint."""
     return total(F.lit(1))

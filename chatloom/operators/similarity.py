@@ -44,8 +44,7 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_shared: int) -> Da
     ranked = materialize(ranked.where(F.col("frequency") > 1).select("item", "set_id", "size", "tail"))
 
     def suffices(shared: Column, sizes: Column) -> Column:
-        weight = threshold.numerator + threshold.denominator
-        return (shared >= min_shared) & (shared * weight >= sizes * threshold.numerator)
+        return (shared >= min_shared) & _reaches(threshold, shared, sizes)
 
     tail, size = F.col("tail"), F.col("size")
     both_sizes = F.col("small_size") + F.col("large_size")
@@ -77,19 +76,19 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_shared: int) -> Da
 def match_any(texts: DataFrame, known: DataFrame, threshold: Fraction) -> DataFrame:
     """For each text that is similar enough to a known one: one ``known_id`` and the ``similarity``.
 
-    Both inputs are stored tables of ``id, terms``, a sorted, non-empty array without repeats.
+    Both inputs are stored tables of ``id, terms``, a non-empty array of distinct 64-bit hashes.
     Every match is verified, so none is false, but MinHash banding may miss a few.
 
     A campaign puts countless variants into the same bucket. So a text is compared with a bucket's
     known members in growing waves, and stops at its first match; one without a match sees them all.
     """
-    known = materialize(known.groupBy("terms").agg(F.min("id").alias("known_id")))
+    known = materialize(known.groupBy(F.sort_array("terms").alias("terms")).agg(F.min("id").alias("known_id")))
     bucket = F.explode(_band_keys(F.col("terms"), threshold, known.count())).alias("bucket")
     filed = known.select("known_id", bucket).withColumn("draw", F.xxhash64("known_id", "bucket"))
     buckets = materialize(
         scan(materialize(filed), ["bucket"], ["draw"], place=position(), size=group_size())
     )
-    sizes = buckets.where(F.col("place") == 1).select("bucket", "size")
+    sizes = materialize(buckets.where(F.col("place") == 1).select("bucket", "size"))
     pending = materialize(texts.select("id", bucket).join(sizes, "bucket"))
 
     matches, tried, reach = None, 0, FIRST_WAVE
@@ -105,17 +104,24 @@ def match_any(texts: DataFrame, known: DataFrame, threshold: Fraction) -> DataFr
 
 def _closest(pairs: DataFrame, texts: DataFrame, known: DataFrame, threshold: Fraction) -> DataFrame:
     shared = F.size(F.array_intersect("terms", "known_terms"))
-    similarity = shared / (F.size("terms") + F.size("known_terms") - shared)
+    sizes = F.size("terms") + F.size("known_terms")
+    match = F.struct((shared / (sizes - shared)).alias("similarity"), "known_id")
     return (
-        pairs.join(known.withColumnRenamed("terms", "known_terms"), "known_id")
-        .join(texts, "id")
+        pairs.join(texts, "id")
+        .join(known.withColumnRenamed("terms", "known_terms"), "known_id")
+        .where(_reaches(threshold, shared, sizes))
         .groupBy("id")
-        .agg(F.max(F.struct(similarity.alias("similarity"), "known_id")).alias("best"))
+        .agg(F.max(match).alias("best"))
         .select("id", "best.known_id", "best.similarity")
-        .where(F.col("similarity") >= float(threshold))
     )
 
 
+def _reaches(threshold: Fraction, shared: Column, sizes: Column) -> Column:
+    """Whether two sets are similar enough, given their overlap and the sum of their sizes."""
+    weight = threshold.numerator + threshold.denominator
+    return shared.cast("long") * weight >= sizes.cast("long") * threshold.numerator
+
+
 def _band_keys(terms: Column, threshold: Fraction, n_known: int) -> Column:
     """One hash per band of MinHash values.
 
@@ -139,4 +145,4 @@ def _band_keys(terms: Column, threshold: Fraction, n_known: int) -> Column:
         offsets = np.arange(0, keys.size + 1, n_bands, dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
 
-    return band_keys(F.transform(terms, lambda term: F.xxhash64(term)))
+    return band_keys(terms)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatloom.functions.clock import or_forever, quotient
-from chatloom.operators.ordering import Running, scan, total
+from chatloom.operators.ordering import Running, scan, tally
 from chatloom.session import shuffle_partitions
 from chatloom.sources.scratch import materialize
 
@@ -24,6 +24,7 @@ BLOCKS_PER_BUNDLE = 4096
 
 _IS_PROBE = "_is_probe"
 _IS_END = "_is_end"
+_ORDER = ["at", "_side", "_tie"]
 
 
 def as_of(
@@ -38,10 +39,11 @@ def as_of(
     """Add to each probe aggregates over the events of its key that come before it.
 
     With ``descending`` they cover the events after it instead. ``inclusive`` says whether events
-    at the probe's very instant count. The aggregates' values must be null on probes, as any
-    expression over the events' own columns is.
+    at the probe's very instant count. The aggregates also run over the probes, on which the
+    events' own columns are null.
     """
-    timeline = _timeline(probes, events, by, inclusive, descending, aggregates)
+    merged = _merged(probes, events, inclusive != descending, F.xxhash64(*events.columns))
+    timeline = scan(merged, by, _ORDER, descending=descending, **aggregates)
     return timeline.where(_IS_PROBE).select(*probes.columns, *aggregates)
 
 
@@ -76,10 +78,8 @@ def join_spans(
     small blocks of numbers, so a busy key spreads over many tasks and a span meets at most two
     blocks of events that it does not cover.
     """
-    counted = {"_seen": total(F.col(event_id).isNotNull().cast("int"))}
-    timeline = materialize(
-        _timeline(_edges(spans, bounds), events, by, False, False, counted, [event_id])
-    )
+    merged = _merged(_edges(spans, bounds), events, events_first=False, event_order=F.col(event_id))
+    timeline = materialize(scan(merged, by, _ORDER, _seen=tally(~F.col(_IS_PROBE))))
     seen, skipped, last = F.col("_seen"), F.col("_seen_at_start"), F.col("_seen_at_end")
     numbered = timeline.where(~F.col(_IS_PROBE)).select(
         *events.columns, seen, quotient(seen - 1, EVENTS_PER_BLOCK).alias("_block")
@@ -93,23 +93,17 @@ def join_spans(
     return pairs.select(*spans.columns, *event_columns, (seen - skipped).alias("nth"))
 
 
-def _timeline(
-    probes: DataFrame,
-    events: DataFrame,
-    by: Sequence[str],
-    inclusive: bool,
-    descending: bool,
-    aggregates: dict[str, Running],
-    tie_break: Sequence[str] = (),
+def _merged(
+    probes: DataFrame, events: DataFrame, events_first: bool, event_order: Column
 ) -> DataFrame:
-    merged = probes.withColumn(_IS_PROBE, F.lit(True)).unionByName(
-        events.withColumn(_IS_PROBE, F.lit(False)), allowMissingColumns=True
+    """Both sides as one table with a full sort order, so that a crowded instant can be sliced."""
+    is_probe = F.col(_IS_PROBE)
+    tie = F.when(is_probe, F.xxhash64(*probes.columns)).otherwise(event_order)
+    return (
+        probes.withColumn(_IS_PROBE, F.lit(True))
+        .unionByName(events.withColumn(_IS_PROBE, F.lit(False)), allowMissingColumns=True)
+        .withColumns({"_side": is_probe == events_first, "_tie": tie})
     )
-    sorts_second = F.col(_IS_PROBE) == (inclusive != descending)
-    # Any fixed order among simultaneous rows will do; it lets a crowded instant be sliced too.
-    tie = F.coalesce(*tie_break, F.xxhash64(*merged.columns))
-    ordered = merged.withColumns({"_side": sorts_second, "_tie": tie})
-    return scan(ordered, by, ["at", "_side", "_tie"], descending=descending, **aggregates)
 
 
 def _edges(spans: DataFrame, bounds: tuple[str, str]) -> DataFrame:

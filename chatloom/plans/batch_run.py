@@ -67,10 +67,10 @@ def check_before_publishing(before: Snapshot, after: Snapshot) -> None:
     require_none(orphans(after).subtract(orphans(before)), "newly orphaned messages")
 
 
-def apply_pending_logs(output: Store, data_dir: str) -> Snapshot:
+def apply_pending_logs(output: Store, data_dir: str, attempt: str) -> Snapshot:
     """Run the stages that are still to do, and publish the result as the store's next version."""
     version = output.version() + 1
-    draft = output.draft()
+    draft = output.draft(attempt)
     # A draft's first version is the store as published; each finished stage has added one.
     for stage in STAGES[draft.version() - 1 :]:
         with draft.transaction() as store:
@@ -98,13 +98,16 @@ def room_report(rooms: DataFrame, messages: DataFrame, new_messages: DataFrame)
     )
 
 
-def chat_batch_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def chat_batch_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, attempt: str = "first"
+) -> DataFrame:
     """Apply all pending signups, room changes, frames and deletions, and report on the rooms.
 
     The first run starts from the exports in the input folder, later ones from the output folder.
+    A run that did not publish is resumed, unless a new name for the ``attempt`` starts it afresh.
     """
     check_schemas(spark, data_dir, *STORE_TABLES, *LOGS)
-    store = apply_pending_logs(Store(spark, output_dir), data_dir)
+    store = apply_pending_logs(Store(spark, output_dir), data_dir, attempt)
     messages = store.read("messages")
     first_new_id = store.read("frame_outcomes").agg(F.min("id")).scalar()
     return room_report(store.read("rooms"), messages, messages.where(F.col("id") >= first_new_id))

@@ -42,8 +42,11 @@ def apply_defaults(spark: SparkSession) -> None:
 
 
 def slice_rows(spark: SparkSession) -> int:
-    """The size below which a group is not worth splitting over several tasks."""
-    return int(spark.conf.get(SLICE_ROWS, "50000"))
+    """The size below which a group is not worth splitting over several tasks.
+
+    The default is about a megabyte of narrow rows, under which Spark merges partitions anyway.
+    """
+    return int(spark.conf.get(SLICE_ROWS, "20000"))
 
 
 def task_rows(spark: SparkSession) -> int:

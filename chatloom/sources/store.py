@@ -40,13 +40,17 @@ class _Table:
 
 
 class Snapshot:
-    """The tables of a store as of one version. Version 0 is the empty store."""
+    """The tables of a store as of one version. Version 0 is the empty store.
 
-    def __init__(self, spark: SparkSession, root: str, version: int, tables: dict[str, _Table]):
+    ``last_ids`` holds, by table, the highest id that has been handed out for a new row.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, version: int, manifest: dict):
         self.spark = spark
         self.root = root
         self.version = version
-        self._tables = tables
+        self.last_ids: dict[str, int] = manifest["last_ids"]
+        self._tables = {table: _Table(**entry) for table, entry in manifest["tables"].items()}
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
@@ -74,9 +78,10 @@ class Snapshot:
         came_later = F.coalesce(f"rows.{_EPOCH}", F.lit(0)) <= F.col(f"deleted.{_EPOCH}")
         return rows.join(deleted, [*same_key, came_later], "left_anti").drop(_EPOCH)
 
-    def manifest(self) -> dict[str, dict]:
-        """What the tables consist of, as plain data."""
-        return {table: asdict(entry) for table, entry in self._tables.items()}
+    def manifest(self) -> dict:
+        """What this version consists of, as plain data."""
+        tables = {table: asdict(entry) for table, entry in self._tables.items()}
+        return {"tables": tables, "last_ids": self.last_ids}
 
     def _paths(self, pieces: list[str]) -> list[str]:
         return [f"{self.root}/{piece}" for piece in pieces]
@@ -179,7 +184,7 @@ class Store:
     def snapshot(self, version: int | None = None) -> Snapshot:
         """One version, by default the newest. It stays as it is whatever is published later."""
         version = self.version() if version is None else version
-        return Snapshot(self.spark, self.root, version, self._tables_at(version))
+        return Snapshot(self.spark, self.root, version, self._manifest(version))
 
     def read(self, table: str, **options: str) -> DataFrame:
         """The newest version of one table."""
@@ -189,7 +194,7 @@ class Store:
     def transaction(self) -> Iterator[Transaction]:
         """Publish everything written inside the block as one version, unless the block raises."""
         version = self.version()
-        transaction = Transaction(self.spark, self.root, version + 1, self._tables_at(version))
+        transaction = Transaction(self.spark, self.root, version + 1, self._manifest(version))
         yield transaction
         self.publish(transaction, transaction.version)
 
@@ -197,14 +202,14 @@ class Store:
         """Make ``snapshot`` that version. Raises ``FileExistsError`` if another writer has."""
         self._log.create_text(f"{version}.json", json.dumps(snapshot.manifest()))
 
-    def draft(self) -> "Store":
+    def draft(self, name: str) -> "Store":
         """A line of versions that starts from the newest one and that readers do not see.
 
-        A long job commits its stages there and publishes the last. Until then, asking again
+        A long job commits its stages there and publishes the last. Until then, the same name
         gives the same draft with the stages committed so far.
         """
         base = self.snapshot()
-        draft = Store(self.spark, self.root, log=f"_drafts/after-{base.version}")
+        draft = Store(self.spark, self.root, log=f"_drafts/{name}-after-{base.version}")
         if draft.version() == 0:
             draft.publish(base, 1)
         return draft
@@ -214,14 +219,14 @@ class Store:
 
         They can be removed while no job is running or waiting to be resumed.
         """
-        manifest = self.snapshot().manifest()
         unused = []
-        for table, entry in manifest.items():
+        for table, entry in self._manifest(self.version())["tables"].items():
             needed = {piece.split("/")[1] for piece in entry["pieces"] + entry["deletions"]}
             present = Folder(self.spark, f"{self.root}/{table}").names()
             unused += [f"{self.root}/{table}/{name}" for name in present if name not in needed]
         return unused
 
-    def _tables_at(self, version: int) -> dict[str, _Table]:
-        manifest = json.loads(self._log.read_text(f"{version}.json")) if version else {}
-        return {table: _Table(**entry) for table, entry in manifest.items()}
+    def _manifest(self, version: int) -> dict:
+        if version == 0:
+            return {"tables": {}, "last_ids": {}}
+        return json.loads(self._log.read_text(f"{version}.json"))

@@ -4,48 +4,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatloom.accounts.signups import as_users, check_forms, held_names, settle_names
-from chatloom.operators.ids import highest_id, with_new_ids
+from chatloom.operators.ids import with_next_ids
 from chatloom.operators.incremental import Period, unseen
 from chatloom.operators.joins import matching
 from chatloom.sources.scratch import materialize
-from chatloom.sources.store import Transaction
+from chatloom.sources.store import Snapshot, Transaction
 from chatloom.sources.tables import read_tables
 from chatloom.streaming.runner import CATCH_UP, Pace, StreamJob
 
 LEDGER = "signup_verdicts"
 
 
-def register_in_order(store: Transaction, signups: DataFrame, common_passwords: DataFrame) -> None:
-    """Judge a batch of signups and append them to ``users`` or to ``rejected_signups``.
+def judge_in_order(store: Snapshot, forms: DataFrame) -> DataFrame:
+    """The verdicts on new, checked forms, and the earlier verdicts that these overturn.
 
     A name goes to the valid form that was submitted first, not to the one that arrives first. So
     a late form can take a name over from a younger account, which is then rejected after all.
+    ``errors_before`` is null for the new forms.
     """
-    fresh = unseen(store, LEDGER, signups, ["signup_id"], "submitted_at")
-    users = store.read("users")
-    above = max(highest_id(store.read(table)) for table in ("users", LEDGER) if table in store)
-    forms = with_new_ids(materialize(check_forms(fresh, common_passwords)), "signup_id", above)
+    names = forms.select("folded_name")
+    holders = matching(store.read("users").withColumn("folded_name", F.lower("username")), names)
     contenders = forms.withColumn("errors_before", F.lit(None).cast("string"))
-    is_valid = F.col("errors") == ""
     if LEDGER in store:
-        could_matter = is_valid | Period.of(forms, "submitted_at").onwards().holds("submitted_at")
-        rivals = materialize(matching(store.read(LEDGER).where(could_matter), forms.select("folded_name")))
+        is_younger = Period.of(forms, "submitted_at").onwards().holds("submitted_at")
+        earlier = store.read(LEDGER).where((F.col("errors") == "") | is_younger)
+        rivals = materialize(matching(earlier, names))
         contenders = contenders.unionByName(rivals.withColumnRenamed("errors", "errors_before"))
-        users = users.join(rivals, "id", "left_anti")
+        holders = holders.join(rivals, "id", "left_anti")
+    settled = settle_names(contenders, held_names(holders), ["submitted_at", "signup_id"])
+    return settled.where(~F.col("errors").eqNullSafe(F.col("errors_before")))
+
 
-    settled = settle_names(contenders, held_names(users), ["submitted_at", "signup_id"])
-    verdicts = materialize(settled.where(~F.col("errors").eqNullSafe(F.col("errors_before"))))
+def register_in_order(store: Transaction, signups: DataFrame, common_passwords: DataFrame) -> None:
+    """Judge a batch of signups and append them to ``users`` or to ``rejected_signups``."""
+    fresh = unseen(store, LEDGER, signups, ["signup_id"], "submitted_at")
+    forms = materialize(check_forms(fresh, common_passwords))
+    verdicts = materialize(judge_in_order(store, with_next_ids(store, "users", forms, "signup_id")))
     if LEDGER in store:
         overturned = verdicts.where(F.col("errors_before").isNotNull())
         store.delete(LEDGER, overturned.select("signup_id"))
         store.delete("rejected_signups", overturned.select("signup_id"))
         store.delete("users", overturned.select("id"))
+
+    is_valid = F.col("errors") == ""
+    rejected = verdicts.where(~is_valid).select("signup_id", "submitted_at", "username", "errors")
     store.append(LEDGER, verdicts.drop("errors_before"))
     store.append("users", as_users(verdicts.where(is_valid)))
-    store.append(
-        "rejected_signups",
-        verdicts.where(~is_valid).select("signup_id", "submitted_at", "username", "errors"),
-    )
+    store.append("rejected_signups", rejected)
 
 
 def stream_user_register(

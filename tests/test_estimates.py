@@ -196,7 +196,7 @@ def test_frames_sent_under_another_login_read_less_like_their_author(spark, larg
     forged = impersonation_audit(spark, large_dir).where("verdict = 'other_user'")
     result = authorship_check(spark, large_dir).join(forged, "frame_id", "left")
     result = result.withColumn("is_genuine", F.col("verdict").isNull())
-    assert area_under_curve(result, "is_genuine") > 0.7
+    assert area_under_curve(result, "is_genuine") > 0.8
     flag_rates = dict(rows_of(result.groupBy("is_genuine").agg(F.avg(F.col("flagged").cast("int")))))
     assert flag_rates[True] < 0.05 and flag_rates[False] > 3 * flag_rates[True]
 

@@ -137,14 +137,13 @@ def test_similar_sets_are_found_exactly_despite_ubiquitous_items(spark):
 
 def test_the_one_match_in_a_crowded_bucket_is_not_cut_off(spark):
     """Each text shares buckets with hundreds of near misses, and reaches 0.7 with just one."""
-    common = [f"common{number}" for number in range(13)]
 
-    def texts(side: str):
-        own = ["pair{}", side + "1-{}", side + "2-{}", side + "3-{}"]
-        rows = [(n, sorted(common + [term.format(n) for term in own])) for n in range(300)]
-        return spark.createDataFrame(rows, "id bigint, terms array<string>")
+    def texts(side: int):
+        rows = [(n, [*range(-13, 0), n, *range(side + 3 * n, side + 3 * n + 3)]) for n in range(300)]
+        hashes = F.transform("terms", lambda term: F.xxhash64(term))
+        return spark.createDataFrame(rows, ["id", "terms"]).withColumn("terms", hashes)
 
-    matches = rows_of(match_any(texts("new"), texts("known"), Fraction(7, 10)))
+    matches = rows_of(match_any(texts(1000), texts(2000), Fraction(7, 10)))
     assert all(row == (row[0], row[0], 0.7) for row in matches)
     assert len(matches) >= 285
 
