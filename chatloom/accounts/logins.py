@@ -41,7 +41,7 @@ def gate_requests(requests: DataFrame, sessions: DataFrame, users: DataFrame) ->
 
 
 def merge_logins(users: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The users with ``last_login`` moved up to their latest session, and whether it ``changed``."""
+    """The users with ``last_login`` moved up to their latest session, and if it ``changed``."""
     logins = sessions.groupBy(F.col("user_id").alias("id")).agg(F.max("valid_from").alias("login"))
     latest = F.greatest("last_login", "login")
     return (
@@ -56,7 +56,9 @@ def request_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return gate_requests(*read_tables(spark, data_dir, "requests", "sessions", "users"))
 
 
-def last_login_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def last_login_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the user table with each account's latest login, and flag the accounts that changed.
 
     An output folder that has a user table already is merged into, so a second run changes nothing.

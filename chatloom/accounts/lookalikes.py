@@ -16,10 +16,12 @@ def one_edit_apart(names: DataFrame) -> DataFrame:
     """
     name, place = F.col("name"), F.col("place")
     rest = F.concat(F.left(name, place - 1), F.substr(name, place + 1))
+    # Spark's size estimates ignore explodes, so without the hint it might broadcast these rows.
     shortened = (
         names.where(name != "")
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(name))))
         .withColumn("rest", F.xxhash64(rest))
+        .hint("merge")
     )
     others = shortened.withColumnRenamed("name", "other")
     replaced = shortened.join(others, ["rest", "place"]).where(name < F.col("other"))

@@ -96,6 +96,12 @@ def validate_signups(
     return settled.select("signup_id", "submitted_at", "username", "errors")
 
 
+def as_outcomes(settled: DataFrame) -> DataFrame:
+    """The record of settled forms that were each given an ``id``. Only the valid ones keep it."""
+    user_id = F.when(F.col("errors") == "", F.col("id")).alias("id")
+    return settled.select("signup_id", "submitted_at", "username", "errors", user_id)
+
+
 def as_users(registered: DataFrame, *extra: str) -> DataFrame:
     """Valid forms that have been given an ``id``, as active users who have just logged in."""
     return registered.select(
@@ -128,10 +134,10 @@ def store_signups(
     Appends to ``users``, ``sessions``, ``rejected_signups`` and the ledger ``signup_outcomes``.
     """
     fresh = unseen(store, "signup_outcomes", signups, ["signup_id"], "submitted_at")
-    judged = validate_signups(fresh, store.read("users"), common_passwords)
+    forms = with_new_ids(materialize(check_forms(fresh, common_passwords)), "signup_id", ids_above)
+    settled = settle_names(forms, held_names(store.read("users")), ["signup_id"])
+    outcomes = store.append("signup_outcomes", as_outcomes(settled))
     is_valid = F.col("errors") == ""
-    numbered = with_new_ids(judged, "signup_id", ids_above)
-    outcomes = store.append("signup_outcomes", numbered.withColumn("id", F.when(is_valid, F.col("id"))))
     store.append("users", as_users(outcomes.where(is_valid)))
     store.append("sessions", first_sessions(outcomes.where(is_valid)))
     store.append("rejected_signups", outcomes.where(~is_valid).drop("id"))

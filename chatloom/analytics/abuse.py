@@ -20,7 +20,9 @@ VARIANT_SIMILARITY = Fraction(7, 10)
 
 def spam_verdicts(spam_labels: DataFrame) -> DataFrame:
     """One ``label`` per labelled message ``id``: true if any moderator called it spam."""
-    return spam_labels.groupBy(F.col("message_id").alias("id")).agg(F.bool_or("is_spam").alias("label"))
+    return spam_labels.groupBy(F.col("message_id").alias("id")).agg(
+        F.bool_or("is_spam").alias("label")
+    )
 
 
 def find_rings(messages: DataFrame) -> DataFrame:

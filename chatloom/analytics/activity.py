@@ -72,7 +72,9 @@ def rolling_active_users(messages: DataFrame) -> DataFrame:
 
 def weekly_retention(users: DataFrame, messages: DataFrame) -> DataFrame:
     """Per week of joining and number of weeks since: how many of that week's users posted."""
-    members = users.select(F.col("id").alias("user_id"), utc_week("date_joined").alias("cohort_week"))
+    members = users.select(
+        F.col("id").alias("user_id"), utc_week("date_joined").alias("cohort_week")
+    )
     sizes = members.groupBy("cohort_week").agg(F.count("*").alias("cohort_size"))
     week_offset = (F.datediff("week", "cohort_week") / 7).cast("int")
     return (

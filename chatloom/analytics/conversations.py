@@ -35,14 +35,19 @@ def response_delays(messages: DataFrame) -> DataFrame:
     responses = followed.where(F.col("before.user_id") != F.col("user_id")).select(
         "room_id", "id", micros_between("before.date_added", "date_added").alias("delay")
     )
-    ranked = scan(materialize(responses), ["room_id"], ["delay", "id"], rank=position(), n=group_size())
+    ranked = scan(
+        materialize(responses), ["room_id"], ["delay", "id"], rank=position(), n=group_size()
+    )
 
     def percentile(percent: int) -> Column:
         is_far_enough = F.col("rank") * 100 >= F.col("n") * percent
         return F.min(F.when(is_far_enough, F.col("delay"))).alias(f"p{percent}_us")
 
     return ranked.groupBy("room_id").agg(
-        F.count("*").alias("n_responses"), percentile(50), percentile(90), F.max("delay").alias("max_us")
+        F.count("*").alias("n_responses"),
+        percentile(50),
+        percentile(90),
+        F.max("delay").alias("max_us"),
     )
 
 
@@ -50,7 +55,10 @@ def find_double_sends(messages: DataFrame) -> DataFrame:
     """Messages that repeat their author's text in the same room within five seconds."""
     keyed = messages.select("room_id", "user_id", digest("content").alias("text"), *MESSAGE_ORDER)
     repeats = scan(
-        keyed, ["room_id", "user_id", "text"], MESSAGE_ORDER, before=previous(F.struct(*MESSAGE_ORDER))
+        keyed,
+        ["room_id", "user_id", "text"],
+        MESSAGE_ORDER,
+        before=previous(F.struct(*MESSAGE_ORDER)),
     )
     return repeats.select(
         "id",

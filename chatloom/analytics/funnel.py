@@ -24,14 +24,16 @@ def _next_step(reached: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def daily_funnel(requests: DataFrame, conn_events: DataFrame, accepted: DataFrame) -> DataFrame:
-    """By the day of their first look at the directory: the browsers that reach each further step."""
+    """By the day of their first look at the directory: the browsers that reach each step."""
     connects = conn_events.where((F.col("action") == "connect") & F.col("session_key").isNotNull())
     at_directory = (
         requests.where((F.col("path") == DIRECTORY_PATH) & F.col("session_key").isNotNull())
         .groupBy("session_key")
         .agg(utc_day(F.min("ts")).alias("day"), F.min("ts").alias("reached_at"))
     )
-    at_room = materialize(_next_step(at_directory, requests.where(requested_slug("path").isNotNull())))
+    at_room = materialize(
+        _next_step(at_directory, requests.where(requested_slug("path").isNotNull()))
+    )
     connected = materialize(_next_step(at_room, connects))
 
     # The last step needs only some late enough frame, so each socket's latest stands for all.

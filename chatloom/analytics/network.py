@@ -67,7 +67,7 @@ def find_communities(messages: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def find_related_rooms(messages: DataFrame, rooms: DataFrame) -> DataFrame:
-    """All pairs of existing rooms with three or more common authors, a quarter of those of either."""
+    """All pairs of existing rooms that share at least three, and a quarter, of their authors."""
     authors = messages.select(F.col("room_id").alias("set_id"), F.col("user_id").alias("item"))
     existing = authors.join(rooms.select(F.col("id").alias("set_id")), "set_id", "left_semi")
     pairs = similar_sets(existing, RELATED_SIMILARITY, RELATED_MIN_AUTHORS)

@@ -49,7 +49,9 @@ def duration_percentiles(connections: DataFrame) -> DataFrame:
     """Per UTC day of joining: the closed connections, and percentiles of how long they lasted."""
     shares = [percent / 100 for percent in PERCENTILES]
     estimates = F.percentile_approx(micros_between(*OPEN_PERIOD), shares, RANK_ACCURACY)
-    columns = [estimates[index].alias(f"p{percent}_us") for index, percent in enumerate(PERCENTILES)]
+    columns = [
+        estimates[index].alias(f"p{percent}_us") for index, percent in enumerate(PERCENTILES)
+    ]
     return (
         connections.where(F.col("left_at").isNotNull())
         .groupBy(utc_day("joined_at").alias("day"))

@@ -1,6 +1,7 @@
 """What people write: search, trends and the most used terms. There is no stop list."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatloom.functions.clock import utc_week
@@ -17,6 +18,10 @@ TRENDING_MIN_MESSAGES = 5
 FREQUENT_ONE_IN = 1000
 
 
+def _shard() -> Column:
+    return F.pmod(F.hash("term"), F.lit(INDEX_SHARDS))
+
+
 def build_term_index(messages: DataFrame) -> DataFrame:
     """One row per occurrence of a term, laid out so that a search reads few row groups.
 
@@ -25,29 +30,34 @@ def build_term_index(messages: DataFrame) -> DataFrame:
     """
     return (
         messages.select(F.explode(terms("content")).alias("term"), "id", "date_added")
-        .withColumn("shard", F.pmod(F.hash("term"), F.lit(INDEX_SHARDS)))
+        .withColumn("shard", _shard())
         .hint("rebalance", "shard")
         .sortWithinPartitions("shard")
     )
 
 
 def search_index(index: DataFrame, messages: DataFrame, query: str, limit: int) -> DataFrame:
-    """The best messages with any term of ``query``: by terms found, then hits, then newest."""
-    wanted = index.sparkSession.range(1).select(F.explode(terms(F.lit(query))).alias("term"))
-    wanted = wanted.select("term", F.pmod(F.hash("term"), F.lit(INDEX_SHARDS))).collect()
+    """The best messages with any term of ``query``: by terms found, then hits, then newest.
+
+    The query's terms and the ``limit`` best ids become literals, which reach the Parquet scans.
+    """
+    spark = index.sparkSession
+    query_terms = spark.tvf.explode(terms(F.lit(query))).toDF("term")
+    wanted = query_terms.withColumn("shard", _shard()).collect()
     ranking = [F.desc(name) for name in ("n_terms", "n_hits", "date_added", "id")]
-    best = materialize(
-        index.where(F.col("shard").isin([shard for _, shard in wanted]))
-        .where(F.col("term").isin([term for term, _ in wanted]))
+    best = (
+        index.where(F.col("shard").isin([row.shard for row in wanted]))
+        .where(F.col("term").isin([row.term for row in wanted]))
         .groupBy("id", "date_added")
-        .agg(F.size(F.collect_set("term")).alias("n_terms"), F.count("*").alias("n_hits"))
+        .agg(F.count_distinct("term").cast("int").alias("n_terms"), F.count("*").alias("n_hits"))
         .orderBy(ranking)
         .limit(limit)
-        .withColumn("position", F.row_number().over(Window.orderBy(ranking)))
+        .toArrow()
     )
+    best = best.append_column("position", pa.array(range(1, len(best) + 1), pa.int32()))
     return (
-        messages.select("id", "room_id", "content")
-        .join(best, "id")
+        messages.where(F.col("id").isin(best["id"].to_pylist()))
+        .join(spark.createDataFrame(best), ["id", "date_added"])
         .select("position", "id", "room_id", "content", "date_added", "n_terms", "n_hits")
         .orderBy("position")
         .limit(limit)

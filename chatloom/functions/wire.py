@@ -10,22 +10,27 @@ FIELDS = ("message", "username", "room")
 _PLAIN_FRAME = (
     r"\A\{" + ", ?".join(rf'"{name}": ?"[^"\\\x00-\x1f]*+"' for name in FIELDS) + r"\}\z"
 )
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_NOTHING_TO_ESCAPE = r'\A[ -~&&[^"\\]]*+\z'
 # Cuts JSON text into runs of \uXXXX escapes, other escapes, and the text between them.
 _ESCAPE_RUNS = r"(?:\\u[0-9A-F]{4})++|\\.|[^\\]++"
 
 
-def _is_single_value(payload: Column) -> Column:
+def _is_one_object(payload: Column) -> Column:
     """Spark's JSON parsers ignore text after the first value, but not inside an array.
 
     The second array catches a payload that closes the first one itself.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]")))
+    alone = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<struct<>>", _STRICT)
     followed = F.json_array_length(F.concat(F.lit("["), payload, F.lit(",0]")))
-    return alone.eqNullSafe(1) & (~payload.contains("]") | followed.eqNullSafe(2))
+    return (
+        payload.rlike(r"\A[ \t\r\n]*+\{")
+        & F.array_size(alone).eqNullSafe(1)
+        & (~payload.contains("]") | followed.eqNullSafe(2))
+    )
 
 
-def _string_member(document: Column, name: str) -> Column:
-    member = F.try_variant_get(document, f"$.{name}", "variant")
+def _if_string(member: Column) -> Column:
     return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
 
 
@@ -33,35 +38,35 @@ def with_parsed_payload(frames: DataFrame) -> DataFrame:
     """Add ``is_object`` and the three fields, each null unless ``payload`` holds it as a string.
 
     ``is_object`` is true if the payload is exactly one strict JSON object. A key given twice
-    takes its last value. Plain frames are simply split at their quotes, which is several times
-    cheaper than the parser that handles the others.
+    takes its last value. Plain frames are simply split at their quotes. The others go through the
+    parser, as variants, because it would turn any value into a string if asked for one.
     """
-    frames.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    payload, pieces, document = F.col("payload"), F.col("_pieces"), F.col("_document")
-    needs_parser = pieces.isNull() & payload.rlike(r"\A[ \t\r\n]*+\{") & _is_single_value(payload)
+    payload, pieces, members = F.col("payload"), F.col("_pieces"), F.col("_members")
+    parsed = F.from_json(payload, ", ".join(f"{name} variant" for name in FIELDS))
     fields = {
-        name: F.coalesce(pieces[4 * index + 3], _string_member(document, name))
+        name: F.coalesce(pieces[4 * index + 3], _if_string(members[name]))
         for index, name in enumerate(FIELDS)
     }
     return (
         frames.withColumn("_pieces", F.when(payload.rlike(_PLAIN_FRAME), F.split(payload, '"')))
-        .withColumn("_document", F.when(needs_parser, F.try_parse_json(payload)))
-        .withColumns({"is_object": pieces.isNotNull() | document.isNotNull(), **fields})
-        .drop("_pieces", "_document")
+        .withColumn("_members", F.when(pieces.isNull() & _is_one_object(payload), parsed))
+        .withColumns({"is_object": pieces.isNotNull() | members.isNotNull(), **fields})
+        .drop("_pieces", "_members")
     )
 
 
+def _with_lower_case_hex(run: Column) -> Column:
+    return F.when(run.startswith("\\u"), F.translate(run, "ABCDEF", "abcdef")).otherwise(run)
+
+
 def json_string(text: Column) -> Column:
     """``text`` as a JSON string of printable ASCII, with lower-case hex digits in its escapes."""
     in_array = F.to_json(F.array(text), {"writeNonAsciiCharacterAsCodePoint": "true"})
     runs = F.regexp_extract_all(F.btrim(in_array, F.lit("[]")), F.lit(_ESCAPE_RUNS), 0)
-    lowered = F.transform(
-        runs,
-        lambda run: F.when(run.startswith("\\u"), F.translate(run, "ABCDEF", "abcdef")).otherwise(run),
-    )
-    escaped = F.replace(F.array_join(lowered, ""), F.lit("\x7f"), F.lit("\\u007f"))
+    lowered = F.array_join(F.transform(runs, _with_lower_case_hex), "")
+    escaped = F.replace(lowered, F.lit("\x7f"), F.lit("\\u007f"))
     quoted = F.concat(F.lit('"'), text, F.lit('"'))
-    return F.when(text.rlike(r'\A[ !#-\[\]-~]*+\z'), quoted).otherwise(escaped)
+    return F.when(text.rlike(_NOTHING_TO_ESCAPE), quoted).otherwise(escaped)
 
 
 def outbound_payload() -> Column:

@@ -58,7 +58,9 @@ def find_markup(accepted: DataFrame, connections: DataFrame) -> DataFrame:
         F.col("message").rlike("(?i)<script").alias("has_script"),
         F.col("received_at").alias("at"),
     )
-    return with_audience(moments, connections).drop("at").withColumnRenamed("n_open", "n_recipients")
+    return (
+        with_audience(moments, connections).drop("at").withColumnRenamed("n_open", "n_recipients")
+    )
 
 
 def find_impersonations(accepted: DataFrame, connections: DataFrame) -> DataFrame:

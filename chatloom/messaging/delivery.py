@@ -47,7 +47,9 @@ def deliver(accepted: DataFrame, connections: DataFrame) -> DataFrame:
 def delivery_totals(accepted: DataFrame, connections: DataFrame) -> DataFrame:
     """Per connection: the frames it was sent, the visible ones, their bytes and the last time."""
     size = F.col("size")
-    frames = accepted.select("frame_id", "url_room", "received_at", F.octet_length("message").alias("size"))
+    frames = accepted.select(
+        "frame_id", "url_room", "received_at", F.octet_length("message").alias("size")
+    )
     totals = at_bounds(
         materialize(connections.select(*SOCKET, *OPEN_PERIOD)),
         materialize(frames).withColumn("at", F.col("received_at")),
@@ -96,7 +98,9 @@ def screen_lines(
     )
     live = join_spans(materialize(listeners), visible, ["url_room"], OPEN_PERIOD, "frame_id")
     return on_joining.union(
-        live.select(*SOCKET, F.col("n_history") + F.col("nth"), F.lit("live"), "username", "message")
+        live.select(
+            *SOCKET, F.col("n_history") + F.col("nth"), F.lit("live"), "username", "message"
+        )
     )
 
 

@@ -59,7 +59,9 @@ def judge_names(frames: DataFrame) -> DataFrame:
         .when(F.col("room_id").isNull(), "unknown_room")
         .otherwise("ok")
     )
-    return frames.withColumns({"status": status, "room_id": F.when(status == "ok", F.col("room_id"))})
+    return frames.withColumns(
+        {"status": status, "room_id": F.when(status == "ok", F.col("room_id"))}
+    )
 
 
 def accept_frames(

@@ -40,7 +40,9 @@ def weekly_counts(messages: DataFrame, first_day: date) -> DataFrame:
     """Each room's ``count`` by ``weeks_back`` and ``weekday``, both 0 on ``first_day``."""
     days = F.datediff(utc_day("date_added"), F.lit(first_day))
     weeks_back, weekday = -quotient(days, 7), F.pmod(days, F.lit(7))
-    return messages.groupBy("room_id", weeks_back.alias("weeks_back"), weekday.alias("weekday")).count()
+    return messages.groupBy(
+        "room_id", weeks_back.alias("weeks_back"), weekday.alias("weekday")
+    ).count()
 
 
 def read_calendar(history: DataFrame) -> Calendar:
@@ -50,7 +52,9 @@ def read_calendar(history: DataFrame) -> Calendar:
 
 
 def _by_weekday(value: Column) -> Column:
-    return F.array(*[F.zeroifnull(F.sum(F.when(F.col("weekday") == day, value))) for day in WEEKDAYS])
+    return F.array(
+        *[F.zeroifnull(F.sum(F.when(F.col("weekday") == day, value))) for day in WEEKDAYS]
+    )
 
 
 def estimate_weeks(
@@ -76,7 +80,10 @@ def estimate_weeks(
     )
     weekday = F.col("weekday")
     return weeks.select("*", F.posexplode("actuals").alias("weekday", "actual")).withColumns(
-        {"own": F.col("pattern")[weekday], "pooled": F.col("level") * F.lit(calendar.shares)[weekday]}
+        {
+            "own": F.col("pattern")[weekday],
+            "pooled": F.col("level") * F.lit(calendar.shares)[weekday],
+        }
     )
 
 
@@ -92,7 +99,9 @@ def fit_smoothing(history: DataFrame, calendar: Calendar) -> Smoothing:
         F.sum(miss * miss), F.sum(miss * pull), F.sum(pull * pull)
     ).collect():
         weight = min(1.0, max(0.0, agreement / pulls)) if pulls else 0.0
-        fits.append((misses - 2 * weight * agreement + weight**2 * pulls, Smoothing(discount, weight)))
+        fits.append(
+            (misses - 2 * weight * agreement + weight**2 * pulls, Smoothing(discount, weight))
+        )
     return min(fits)[1]
 
 
@@ -103,7 +112,9 @@ def forecast_traffic(messages: DataFrame, rooms: DataFrame, first_day: date) ->
     calendar = read_calendar(history)
     discount, own_weight = fit_smoothing(history, calendar)
     forecast = own_weight * F.col("own") + (1 - own_weight) * F.col("pooled")
-    days = rooms.select(F.col("id").alias("room_id"), F.explode(F.lit(list(WEEKDAYS))).alias("weekday"))
+    days = rooms.select(
+        F.col("id").alias("room_id"), F.explode(F.lit(list(WEEKDAYS))).alias("weekday")
+    )
     estimates = estimate_weeks(counts, calendar, [0], (discount,))
     return (
         days.join(estimates, ["room_id", "weekday"], "left")
@@ -117,6 +128,8 @@ def forecast_traffic(messages: DataFrame, rooms: DataFrame, first_day: date) ->
     )
 
 
-def room_traffic_forecast(spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY) -> DataFrame:
+def room_traffic_forecast(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY
+) -> DataFrame:
     """Forecast each room's daily message count for a week, from the messages before it."""
     return forecast_traffic(*read_tables(spark, data_dir, "messages", "rooms"), first_day)

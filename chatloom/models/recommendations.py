@@ -45,7 +45,9 @@ def neighbouring_rooms(usage: DataFrame, audiences: DataFrame) -> DataFrame:
     votes = ranked.join(nearby, ["user_id", "rank"]).groupBy("room_id", "neighbour").count()
     nearest = first_rows(votes, ["room_id"], [F.desc("count"), "neighbour"], N_NEIGHBOURS)
     affinity = F.col("count") / F.col("n_authors")
-    return nearest.join(audiences, "room_id").select("room_id", "neighbour", affinity.alias("affinity"))
+    return nearest.join(audiences, "room_id").select(
+        "room_id", "neighbour", affinity.alias("affinity")
+    )
 
 
 def popular_rooms(usage: DataFrame, audiences: DataFrame, limit: int) -> DataFrame:
@@ -81,7 +83,9 @@ def recommend_rooms(
     )
     # Narrowed, sums that differ only by the order of their terms count as tied.
     order = [F.col("score").cast("float").desc(), "room_id"]
-    return first_rows(candidates, ["user_id"], order, limit).select("user_id", "position", "room_id")
+    return first_rows(candidates, ["user_id"], order, limit).select(
+        "user_id", "position", "room_id"
+    )
 
 
 def room_recommendations(

@@ -30,7 +30,9 @@ def segment_users(messages: DataFrame, n_segments: int = N_SEGMENTS) -> DataFram
     """Every author's habits and ``segment``, by k-means on their standardized logarithms."""
     habits = materialize(posting_habits(messages))
     logs = [F.log1p(name) for name in HABITS]
-    means, spreads = habits.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    means, spreads = habits.agg(
+        F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
+    ).first()
     if not any(spreads):
         return habits.withColumn("segment", F.lit(0))
     scaled = [(log - mean) / (spread or 1.0) for log, mean, spread in zip(logs, means, spreads)]

@@ -105,7 +105,12 @@ def tag_rooms(messages: DataFrame, rooms: DataFrame, n_topics: int = N_TOPICS) -
         (F.col("position") == 1) | (F.col("share") >= MIN_SHARE)
     )
     return with_slugs(tags, rooms).select(
-        "room_id", "slug", "position", "topic", "share", F.lit(keywords)[F.col("topic")].alias("keywords")
+        "room_id",
+        "slug",
+        "position",
+        "topic",
+        "share",
+        F.lit(keywords)[F.col("topic")].alias("keywords"),
     )
 
 

@@ -22,7 +22,10 @@ def find_roots(parents: DataFrame) -> DataFrame:
     root, depth, is_done = F.col("root"), F.col("depth"), F.col("is_done")
     state = materialize(
         parents.select(
-            "node", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.lit(False).alias("is_done")
+            "node",
+            F.col("parent").alias("root"),
+            F.lit(1).alias("depth"),
+            F.lit(False).alias("is_done"),
         )
     )
     done = state.where(is_done)
@@ -158,7 +161,12 @@ def _laid_out(links: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     n_partitions = min(shuffle_partitions(spark), max(1, math.ceil(links.count() / lane_size)))
     edges = (
         links.join(nodes.toDF("src", "src_lanes"), "src")
-        .select("src", F.pmod(F.hash("dst"), "src_lanes").alias("lane"), F.col("dst").alias("node"), "weight")
+        .select(
+            "src",
+            F.pmod(F.hash("dst"), "src_lanes").alias("lane"),
+            F.col("dst").alias("node"),
+            "weight",
+        )
         .join(nodes, "node")
         .repartition(n_partitions, "src", "lane")
         .persist()

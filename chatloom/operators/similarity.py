@@ -41,15 +41,20 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_shared: int) -> Da
         tail=position(),
         size=group_size(),
     )
-    ranked = materialize(ranked.where(F.col("frequency") > 1).select("item", "set_id", "size", "tail"))
+    ranked = materialize(
+        ranked.where(F.col("frequency") > 1).select("item", "set_id", "size", "tail")
+    )
 
     def suffices(shared: Column, sizes: Column) -> Column:
         return (shared >= min_shared) & _reaches(threshold, shared, sizes)
 
-    tail, size = F.col("tail"), F.col("size")
+    def side(name: str, least_partner: Column) -> DataFrame:
+        prefixes = ranked.where(suffices(F.col("tail"), F.col("size") + least_partner))
+        return prefixes.toDF("item", name, f"{name}_size", f"{name}_tail")
+
+    # A set's partner is at least as large as the set if that is the smaller, else as the overlap.
+    smaller, larger = side("small", F.col("size")), side("large", F.col("tail"))
     both_sizes = F.col("small_size") + F.col("large_size")
-    smaller = ranked.where(suffices(tail, 2 * size)).toDF("item", "small", "small_size", "small_tail")
-    larger = ranked.where(suffices(tail, size + tail)).toDF("item", "large", "large_size", "large_tail")
     candidates = (
         smaller.join(larger, "item")
         .where(F.array("small_size", "small") < F.array("large_size", "large"))
@@ -82,7 +87,9 @@ def match_any(texts: DataFrame, known: DataFrame, threshold: Fraction) -> DataFr
     A campaign puts countless variants into the same bucket. So a text is compared with a bucket's
     known members in growing waves, and stops at its first match; one without a match sees them all.
     """
-    known = materialize(known.groupBy(F.sort_array("terms").alias("terms")).agg(F.min("id").alias("known_id")))
+    known = materialize(
+        known.groupBy(F.sort_array("terms").alias("terms")).agg(F.min("id").alias("known_id"))
+    )
     bucket = F.explode(_band_keys(F.col("terms"), threshold, known.count())).alias("bucket")
     filed = known.select("known_id", bucket).withColumn("draw", F.xxhash64("known_id", "bucket"))
     buckets = materialize(
@@ -102,7 +109,9 @@ def match_any(texts: DataFrame, known: DataFrame, threshold: Fraction) -> DataFr
     return matches
 
 
-def _closest(pairs: DataFrame, texts: DataFrame, known: DataFrame, threshold: Fraction) -> DataFrame:
+def _closest(
+    pairs: DataFrame, texts: DataFrame, known: DataFrame, threshold: Fraction
+) -> DataFrame:
     shared = F.size(F.array_intersect("terms", "known_terms"))
     sizes = F.size("terms") + F.size("known_terms")
     match = F.struct((shared / (sizes - shared)).alias("similarity"), "known_id")
@@ -131,7 +140,9 @@ def _band_keys(terms: Column, threshold: Fraction, n_known: int) -> Column:
     selective = (width for width in BAND_WIDTHS if n_known * CHANCE_SIMILARITY**width <= 1)
     width = next(selective, BAND_WIDTHS[-1])
     n_bands = math.ceil(math.log(MISS_CHANCE, 1 - float(threshold) ** width))
-    multipliers = np.random.default_rng(0).integers(2**64, size=(n_bands, width), dtype=np.uint64) | 1
+    multipliers = (
+        np.random.default_rng(0).integers(2**64, size=(n_bands, width), dtype=np.uint64) | 1
+    )
 
     @F.arrow_udf("array<bigint>")
     def band_keys(term_hashes: pa.Array) -> pa.Array:

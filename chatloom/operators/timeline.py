@@ -88,7 +88,10 @@ def join_spans(
     blocks = _each_block(
         ranges, quotient(skipped, EVENTS_PER_BLOCK), quotient(last - 1, EVENTS_PER_BLOCK)
     )
-    pairs = blocks.join(numbered, [*by, "_block"]).where((seen > skipped) & (seen <= last))
+    # Spark's size estimates ignore explodes, so without the hint it might broadcast the blocks.
+    pairs = (
+        blocks.hint("merge").join(numbered, [*by, "_block"]).where(seen.between(skipped + 1, last))
+    )
     event_columns = [name for name in events.columns if name not in by]
     return pairs.select(*spans.columns, *event_columns, (seen - skipped).alias("nth"))
 

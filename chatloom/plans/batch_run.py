@@ -57,7 +57,7 @@ STAGES = (_start, _register_users, _change_rooms, _ingest_frames, _delete)
 
 
 def check_before_publishing(before: Snapshot, after: Snapshot) -> None:
-    """Raise ``IntegrityError`` if ``after`` repeats a key, or has orphans that ``before`` had not."""
+    """Raise ``IntegrityError`` if ``after`` repeats a key, or has orphans that are new."""
 
     def orphans(store: Snapshot) -> DataFrame:
         return find_orphans(store.read("messages"), store.read("rooms"), store.read("users"))

@@ -7,7 +7,6 @@ id that is missing already leaves that id's messages alone.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatloom.sources.scratch import materialize
 from chatloom.sources.store import Store, Transaction
 from chatloom.sources.tables import link_tables, read_table, read_tables
 
@@ -17,11 +16,12 @@ KINDS = ("room", "user")
 def doomed(delete_requests: DataFrame, parents: DataFrame, kind: str) -> DataFrame:
     """The ``<kind>_id`` of each existing parent that is to go, and its earliest ``deleted_at``.
 
-    The result is materialized, so Spark knows its size and broadcasts it only while it is small.
+    Write the result out before joining it to the messages. Spark then knows its size, and while
+    it is small broadcasts it instead of shuffling them.
     """
     key = f"{kind}_id"
     asked = delete_requests.groupBy(key).agg(F.min("requested_at").alias("deleted_at"))
-    return materialize(asked.join(parents.select(F.col("id").alias(key)), key))
+    return asked.join(parents.select(F.col("id").alias(key)), key)
 
 
 def without(rows: DataFrame, column: str, gone: DataFrame) -> DataFrame:
@@ -30,31 +30,33 @@ def without(rows: DataFrame, column: str, gone: DataFrame) -> DataFrame:
     return rows.join(ids, column, "left_anti").select(rows.columns)
 
 
-def futile_requests(delete_requests: DataFrame, gone: DataFrame, kind: str) -> DataFrame:
-    """The distinct requests that name a ``<kind>_id`` which is not among the ``doomed``."""
-    key = f"{kind}_id"
-    named = delete_requests.where(F.col(key).isNotNull()).distinct()
-    return without(named, key, gone).withColumn("status", F.lit(f"unknown_{kind}"))
+def record_requests(store: Transaction, delete_requests: DataFrame, kind: str) -> DataFrame:
+    """Append the store's ``doomed`` parents to ``deleted_<kind>s``, and return them.
+
+    Requests for an id that the store has never had go to ``rejected_<kind>_deletions``, once.
+    """
+    key, deleted, rejected = f"{kind}_id", f"deleted_{kind}s", f"rejected_{kind}_deletions"
+    gone = store.append(deleted, doomed(delete_requests, store.read(f"{kind}s"), kind))
+    named = delete_requests.where(F.col(key).isNotNull())
+    futile = without(
+        unseen(store, rejected, named, ["delete_id"], "requested_at"), key, store.read(deleted)
+    )
+    store.append(rejected, futile.withColumn("status", F.lit(f"unknown_{kind}")))
+    return gone
 
 
 def store_deletions(store: Transaction, delete_requests: DataFrame, *kinds: str) -> None:
     """Rewrite the store's parent tables and messages without what the requests delete.
 
-    Appends the deleted ids to ``deleted_<kind>s``, and lists in ``rejected_<kind>_deletions`` the
-    requests for ids that the store has never had. Parents and messages are published in the same
-    version, so neither is ever seen without the other.
+    They are published in the same version, so a parent is never seen to go before its messages.
     """
+    gone = {kind: record_requests(store, delete_requests, kind) for kind in kinds}
     messages = store.read("messages")
     for kind in kinds:
-        parents = store.read(f"{kind}s")
-        gone = store.append(f"deleted_{kind}s", doomed(delete_requests, parents, kind))
-        messages = without(messages, f"{kind}_id", gone)
-        store.replace(f"{kind}s", without(parents, "id", gone))
-        store.replace(
-            f"rejected_{kind}_deletions",
-            futile_requests(delete_requests, store.read(f"deleted_{kind}s"), kind),
-        )
+        messages = without(messages, f"{kind}_id", gone[kind])
     store.replace("messages", messages)
+    for kind in kinds:
+        store.replace(f"{kind}s", without(store.read(f"{kind}s"), "id", gone[kind]))
 
 
 def preview_deletions(

@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatloom.accounts.signups import as_users, check_forms, held_names, settle_names
+from chatloom.accounts.signups import as_outcomes, as_users, check_forms, held_names, settle_names
 from chatloom.functions.clock import END_OF_TIME, instant, or_forever
 from chatloom.messaging.frames import decode_frames, judge_names
 from chatloom.messaging.ingest import as_messages
@@ -24,13 +24,14 @@ from chatloom.operators.timeline import as_of
 from chatloom.plans.batch_run import room_report
 from chatloom.plans.deletion import doomed, without
 from chatloom.rooms.replay import replay_room_changes, rooms_after
-from chatloom.sources.schemas import STORE_TABLES
 from chatloom.sources.scratch import materialize
 from chatloom.sources.store import Store, Transaction
 from chatloom.sources.tables import read_table, read_tables
 
-# The logs that are replayed, each with the column that holds its events' time.
+# The tables whose rows happened at some time, each with the column that holds it.
 EVENT_TIMES = {
+    "users": "date_joined",
+    "messages": "date_added",
     "signups": "submitted_at",
     "room_changes": "changed_at",
     "frames": "received_at",
@@ -45,17 +46,11 @@ def replay_signups(
     lifetimes = users.join(gone_users.toDF("id", "deleted_at"), "id", "left")
     held = held_names(lifetimes, until=or_forever("deleted_at"))
     numbered = with_new_ids(materialize(forms), "signup_id", ids_above)
-    return settle_names(numbered, held, ["submitted_at", "signup_id"]).select(
-        "signup_id",
-        "submitted_at",
-        "username",
-        "errors",
-        F.when(F.col("errors") == "", F.col("id")).alias("id"),
-    )
+    return as_outcomes(settle_names(numbered, held, ["submitted_at", "signup_id"]))
 
 
 def username_tenures(users: DataFrame, gone_users: DataFrame, new_users: DataFrame) -> DataFrame:
-    """Who held which ``name``: the ``holder``, from ``at`` and ``until`` a time, null if for good."""
+    """Each ``name`` with its ``holder`` from ``at`` ``until`` a time, which is null if for good."""
     exported = users.join(gone_users.toDF("id", "deleted_at"), "id", "left")
     return (
         exported.select("username", "id", instant(-END_OF_TIME), "deleted_at")
@@ -104,10 +99,10 @@ def replay_frames(
 def replay_logs(
     store: Transaction,
     rooms: DataFrame,
-    users: DataFrame,
-    messages: DataFrame,
     common_passwords: DataFrame,
     *,
+    users: DataFrame,
+    messages: DataFrame,
     signups: DataFrame,
     room_changes: DataFrame,
     frames: DataFrame,
@@ -118,7 +113,7 @@ def replay_logs(
     def ids_above(parents: DataFrame, key: str) -> int:
         return highest_id(parents, messages.select(key), delete_requests.select(key))
 
-    gone_users = doomed(delete_requests, users, "user")
+    gone_users = materialize(doomed(delete_requests, users, "user"))
     forms = check_forms(signups, common_passwords)
     signups = store.replace(
         "replayed_signups", replay_signups(forms, users, gone_users, ids_above(users, "user_id"))
@@ -126,7 +121,7 @@ def replay_logs(
     new_users = as_users(signups.where(F.col("errors") == ""))
     store.replace("users", without(users, "id", gone_users).union(new_users))
 
-    gone_rooms = doomed(delete_requests, rooms, "room")
+    gone_rooms = materialize(doomed(delete_requests, rooms, "room"))
     changes = store.replace(
         "replayed_room_changes",
         replay_room_changes(
@@ -141,7 +136,9 @@ def replay_logs(
         "replayed_frames", replay_frames(frames, usernames, slugs, highest_id(messages))
     )
     stored = messages.union(as_messages(frames.where(F.col("status") == "ok")))
-    store.replace("messages", without(without(stored, "room_id", gone_rooms), "user_id", gone_users))
+    store.replace(
+        "messages", without(without(stored, "room_id", gone_rooms), "user_id", gone_users)
+    )
 
 
 def chat_event_replay(
@@ -149,14 +146,15 @@ def chat_event_replay(
 ) -> DataFrame:
     """Rebuild the store from the exports and the events up to an instant, and report on its rooms.
 
-    Events at ``until`` itself count. Without it, all logged events do.
+    Events at ``until`` itself count; without it, all do. An instant before the export leaves out
+    the users and messages that came later, but cannot undo the edits and deletions it hides.
     """
-    logs = {
-        log: read_table(spark, data_dir, log).where(F.col(time) <= or_forever(F.lit(until)))
-        for log, time in EVENT_TIMES.items()
+    so_far = {
+        table: read_table(spark, data_dir, table).where(F.col(time) <= or_forever(F.lit(until)))
+        for table, time in EVENT_TIMES.items()
     }
     with Store(spark, output_dir).transaction() as store:
-        replay_logs(store, *read_tables(spark, data_dir, *STORE_TABLES, "common_passwords"), **logs)
+        replay_logs(store, *read_tables(spark, data_dir, "rooms", "common_passwords"), **so_far)
     messages = store.read("messages")
     first_new_id = store.read("replayed_frames").agg(F.min("id")).scalar()
     return room_report(store.read("rooms"), messages, messages.where(F.col("id") >= first_new_id))

@@ -91,14 +91,18 @@ def frame_encode(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return encoded
 
 
-def transcript_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def transcript_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export every room's history as an HTML-escaped transcript."""
     transcripts = render_transcripts(*read_tables(spark, data_dir, "messages", "rooms", "users"))
     with Store(spark, output_dir).transaction() as store:
         return store.replace("transcripts", transcripts)
 
 
-def user_data_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def user_data_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export every user's own messages as CSV, for data access requests.
 
     The files are sorted by user and position; a very active user continues in the next file.

@@ -65,6 +65,6 @@ def history_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
     with output.transaction() as store:
         store.seed(HISTORIES, oldest_per_room(messages).join(room_ids, "room_id", "left_semi"))
     with output.transaction() as store:
-        gone_rooms = doomed(delete_requests, rooms, "room")
-        gone_users = doomed(delete_requests, users, "user")
+        gone_rooms = materialize(doomed(delete_requests, rooms, "room"))
+        gone_users = materialize(doomed(delete_requests, users, "user"))
         return refresh_histories(store, messages, gone_rooms, gone_users)

@@ -112,7 +112,9 @@ def extend_histories(histories: DataFrame, accepted: DataFrame) -> DataFrame:
     return first_rows(candidates, ["slug"], order, HISTORY_LENGTH).select(histories.columns)
 
 
-def scrollback_pages(messages: DataFrame, rooms: DataFrame, size: int = HISTORY_LENGTH) -> DataFrame:
+def scrollback_pages(
+    messages: DataFrame, rooms: DataFrame, size: int = HISTORY_LENGTH
+) -> DataFrame:
     """The bounds of the pages of each existing room, counted from its newest message."""
     keys = messages.select("room_id", *MESSAGE_ORDER)
     numbered = scan(keys, ["room_id"], MESSAGE_ORDER, descending=True, rank=position())

@@ -10,7 +10,11 @@ from chatloom.sources.tables import read_tables
 
 
 def serve_pages(
-    requests: DataFrame, sessions: DataFrame, users: DataFrame, rooms: DataFrame, messages: DataFrame
+    requests: DataFrame,
+    sessions: DataFrame,
+    users: DataFrame,
+    rooms: DataFrame,
+    messages: DataFrame,
 ) -> DataFrame:
     """One row per request for the directory or a room, with its ``outcome`` and what it showed.
 

@@ -76,8 +76,8 @@ def _decide(open_claims: DataFrame) -> DataFrame:
 
     # Rooms and slugs share one space of hashed node ids. A collision only merges two groups.
     slug_node = F.xxhash64("slug")
-    rooms = F.explode(F.array_compact(F.array(room_id, "holder.room_id")))
-    ties = open_claims.select(slug_node.alias("a"), rooms.alias("b")).withColumn("b", F.xxhash64("b"))
+    room_nodes = F.array(F.xxhash64(room_id), F.xxhash64(F.coalesce("holder.room_id", room_id)))
+    ties = open_claims.select(slug_node.alias("a"), F.explode(room_nodes).alias("b"))
     grouped = materialize(
         open_claims.withColumn("node", slug_node)
         .join(connected_components(ties), "node", "left")

@@ -10,6 +10,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default, INT96, carries no statistics, so time filters could not skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # JSON allows a key twice in one object, also in one nested inside a frame.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 SLICE_ROWS = "spark.chatloom.sliceRows"

@@ -44,7 +44,7 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A new, uniquely named folder in ``parent``, removed when the application ends if not before."""
+    """A new, uniquely named folder in ``parent``, removed at the latest with the application."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/chatloom-{uuid.uuid4().hex}")

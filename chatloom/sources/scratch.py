@@ -30,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder, valid until the application or ``scratch_scope`` ends."""
+    """An unused path in the shared folder, valid until the application or the scope ends."""
     folder = _scoped_folder.get()
     if folder is None:
         parent = shared_folder(spark)

@@ -15,12 +15,16 @@ from chatloom.streaming.runner import CATCH_UP, Pace, StreamJob
 
 VISIT_GAP = 30 * MINUTE
 CONNECT_WAIT = MINUTE
+# What a page load and the connect of its socket have in common.
+PAGE = ["session_key", "slug"]
 
 
 def visits_of(requests: DataFrame) -> DataFrame:
     """Cut each browser's distinct requests into visits at pauses of more than half an hour."""
     visits = sessionize(requests, "session_key", "ts", "request_id", "path", VISIT_GAP)
-    return visits.drop("first_id").withColumnsRenamed({"n_events": "n_requests", "n_items": "n_paths"})
+    return visits.drop("first_id").withColumnsRenamed(
+        {"n_events": "n_requests", "n_items": "n_paths"}
+    )
 
 
 def update_visits(store: Transaction, requests: DataFrame) -> None:
@@ -46,9 +50,7 @@ def update_visits(store: Transaction, requests: DataFrame) -> None:
 def match_page_loads(loads: DataFrame, connects: DataFrame) -> DataFrame:
     """Each page load with the first socket that its browser opened to its room within a minute."""
     connect = F.when(F.col("channel_id").isNotNull(), F.struct("at", "channel_id"))
-    followed = as_of(
-        loads, connects, ["session_key", "slug"], inclusive=True, descending=True, next=lowest(connect)
-    )
+    followed = as_of(loads, connects, PAGE, inclusive=True, descending=True, next=lowest(connect))
     wait = micros_between("at", "next.at")
     return followed.select(
         *loads.columns,
@@ -61,10 +63,12 @@ def update_page_matches(store: Transaction, batch: DataFrame) -> None:
     """Add a batch of page loads and connects to ``page_sockets``; either may come first."""
     is_load = F.col("request_id").isNotNull()
     connect_rows = batch.where(~is_load).drop("request_id")
-    loads = Arrivals(store, "page_loads", batch.where(is_load).drop("channel_id"), ["request_id"], "at")
+    loads = Arrivals(
+        store, "page_loads", batch.where(is_load).drop("channel_id"), ["request_id"], "at"
+    )
     connects = Arrivals(store, "connects", connect_rows, connect_rows.columns, "at")
 
-    pages = loads.rows.select("session_key", "slug").union(connects.rows.select("session_key", "slug"))
+    pages = loads.rows.select(PAGE).union(connects.rows.select(PAGE))
     load_times = loads.period | connects.period.widened(before=CONNECT_WAIT)
     matches = match_page_loads(
         loads.in_context(load_times, pages),
@@ -91,7 +95,7 @@ def stream_site_visits(
 def stream_page_to_socket(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Match room page loads with the sockets they open, to spot pages whose chat never connected."""
+    """Match room page loads with the sockets they open, to spot chats that never connected."""
     job = StreamJob(spark, data_dir, output_dir, pace)
     at = F.col("ts").alias("at")
     loads = job.source("requests").select(

@@ -38,7 +38,9 @@ def stays_from(events: DataFrame) -> DataFrame:
 
 def events_of(stays: DataFrame) -> DataFrame:
     """The connect and, if it has ended, the disconnect of each stay."""
-    named = stays.select(*SOCKET, F.col("joined_at").alias("connect"), F.col("left_at").alias("disconnect"))
+    named = stays.select(
+        *SOCKET, F.col("joined_at").alias("connect"), F.col("left_at").alias("disconnect")
+    )
     return named.unpivot(SOCKET, ["connect", "disconnect"], "action", "ts").dropna().select(EVENT)
 
 
@@ -102,7 +104,11 @@ def correct_deliveries(
 
 
 def store_and_deliver(
-    store: Transaction, frames: DataFrame, conn_events: DataFrame, users: DataFrame, rooms: DataFrame
+    store: Transaction,
+    frames: DataFrame,
+    conn_events: DataFrame,
+    users: DataFrame,
+    rooms: DataFrame,
 ) -> None:
     """Apply one batch of socket events and frames to the messages and the ``deliveries``."""
     stays_before = store.read("stays") if "stays" in store else None

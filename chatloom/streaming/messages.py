@@ -7,7 +7,7 @@ from chatloom.messaging.frames import accept_frames
 from chatloom.messaging.ingest import as_messages, store_frames
 from chatloom.operators.incremental import revise
 from chatloom.operators.joins import matching
-from chatloom.plans.deletion import KINDS, doomed, store_deletions
+from chatloom.plans.deletion import KINDS, record_requests, store_deletions
 from chatloom.rooms.directory import with_room_activity
 from chatloom.rooms.history import extend_histories, stored_histories
 from chatloom.sources.schemas import STORE_TABLES, columns_of
@@ -22,21 +22,22 @@ def merge_into_histories(store: Transaction, accepted: DataFrame) -> None:
 
     No ledger is needed: a repeated frame is either in the view already or too young for it again.
     """
-    accepted = materialize(accepted.select("frame_id", "room", "username", "message", "received_at"))
+    accepted = materialize(
+        accepted.select("frame_id", "room", "username", "message", "received_at")
+    )
     slugs = accepted.select(F.col("room").alias("slug"))
     current = materialize(matching(store.read("history_view"), slugs))
-    unseen = accepted.join(current, "frame_id", "left_anti")
-    revise(store, "history_view", ["slug", "position"], extend_histories(current, unseen), lambda _: current)
+    merged = extend_histories(current, accepted.join(current, "frame_id", "left_anti"))
+    revise(store, "history_view", ["slug", "position"], merged, outdated=lambda _: current)
 
 
 def apply_deletions(store: Transaction, delete_requests: DataFrame) -> None:
     """Mark the requested rooms and users and their messages as deleted, rewriting nothing else."""
     messages = store.read("messages")
     for kind in KINDS:
-        gone = doomed(delete_requests, store.read(f"{kind}s"), kind)
+        gone = record_requests(store, delete_requests, kind)
         store.delete("messages", messages.join(gone, f"{kind}_id", "left_semi").select("id"))
         store.delete(f"{kind}s", gone.select(F.col(f"{kind}_id").alias("id")))
-        store.append(f"deleted_{kind}s", gone)
 
 
 def stream_ingest(
@@ -53,7 +54,9 @@ def stream_ingest(
 
     job = StreamJob(spark, data_dir, output_dir, pace)
     outcomes = job.run(job.source("frames"), apply).read("frame_outcomes")
-    if_stored = {name: F.when(F.col("status") == "ok", F.col(name)) for name in columns_of("messages")}
+    if_stored = {
+        name: F.when(F.col("status") == "ok", F.col(name)) for name in columns_of("messages")
+    }
     return as_messages(outcomes, "frame_id", "status").withColumns(if_stored)
 
 

@@ -65,4 +65,6 @@ def stream_user_register(
 
     job = StreamJob(spark, data_dir, output_dir, pace)
     verdicts = job.run(job.source("signups"), apply).read(LEDGER)
-    return verdicts.select("signup_id", "username", "errors", (F.col("errors") == "").alias("registered"))
+    return verdicts.select(
+        "signup_id", "username", "errors", (F.col("errors") == "").alias("registered")
+    )

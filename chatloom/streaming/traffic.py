@@ -33,7 +33,8 @@ def flood_windows(frames: DataFrame) -> DataFrame:
 
     Frames are counted per slide first, so only those counts are copied into overlapping windows.
     """
-    slides = frames.groupBy("channel_id", window_start("received_at", FLOOD_SLIDE).alias("slide")).agg(
+    slide = window_start("received_at", FLOOD_SLIDE).alias("slide")
+    slides = frames.groupBy("channel_id", slide).agg(
         F.count("*").alias("n_frames"),
         F.min("received_at").alias("first_at"),
         F.max("received_at").alias("last_at"),

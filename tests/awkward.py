@@ -126,9 +126,13 @@ def _traffic_logs(draw: random.Random) -> dict[str, list[tuple]]:
     conn_events = []
     for channel_id, url_room in sockets:
         opened, key = moment(), _skewed(draw, keys)
-        script = [("connect", opened), ("disconnect", opened + timedelta(minutes=draw.randrange(4)))]
+        script = [
+            ("connect", opened), ("disconnect", opened + timedelta(minutes=draw.randrange(4)))
+        ]
         if draw.random() < 0.4:
-            actions = draw.choices(["connect", "disconnect", "ping"], [3, 3, 1], k=draw.randint(1, 6))
+            actions = draw.choices(
+                ["connect", "disconnect", "ping"], [3, 3, 1], k=draw.randint(1, 6)
+            )
             script = [(action, moment()) for action in actions]
         for action, ts in script:
             sent_key = key if draw.random() < 0.9 else draw.choice(keys)
@@ -144,7 +148,9 @@ def _traffic_logs(draw: random.Random) -> dict[str, list[tuple]]:
 
     paths = ["/rooms/lobby/", "/", "/rooms/", "/rooms/", "/rooms/dev", "/rooms/dev/\n", "/Rooms/"]
     paths += [f"/rooms/{slug}/" for slug in [*SLUGS, "nowhere"]]
-    requests = [(number, _skewed(draw, keys), moment(), _skewed(draw, paths)) for number in range(300)]
+    requests = [
+        (number, _skewed(draw, keys), moment(), _skewed(draw, paths)) for number in range(300)
+    ]
     return {"conn_events": conn_events, "frames": frames, "requests": requests}
 
 

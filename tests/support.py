@@ -33,7 +33,12 @@ def at(seconds: float) -> datetime:
 
 
 def frame(
-    frame_id: int, second: float, text: str, username: str = "ann", room: str = "lobby", **other: str
+    frame_id: int,
+    second: float,
+    text: str,
+    username: str = "ann",
+    room: str = "lobby",
+    **other: str,
 ) -> tuple:
     """A row of ``frames`` with a good payload, logged at once."""
     payload = json.dumps({"message": text, "username": username, "room": room})
@@ -57,7 +62,9 @@ def add_file(folder: Path | str, table: str, rows: Sequence[tuple]) -> None:
     path = Path(folder, f"{table}.parquet")
     path.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), path / f"{len(list(path.iterdir()))}.parquet")
+    pq.write_table(
+        pa.Table.from_pylist(records, schema), path / f"{len(list(path.iterdir()))}.parquet"
+    )
 
 
 def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:

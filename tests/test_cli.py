@@ -17,14 +17,22 @@ def data_dir(tmp_path) -> str:
         rooms=[(number, "Room", f"room{number}") for number in range(1, 8)],
         users=[user(1, "ann")],
         messages=[(9, 2, 1, "Tea?", at(0)), (4, 2, 5, "tea, TEA", at(0)), (1, 2, 1, "teas", at(1))],
-        conn_events=[event("a", "connect", 0), event("a", "disconnect", 60), event("b", "connect", 60)],
+        conn_events=[
+            event("a", "connect", 0),
+            event("a", "disconnect", 60),
+            event("b", "connect", 60),
+        ],
     )
 
 
 @pytest.mark.parametrize(
     ("command", "columns", "expected"),
     [
-        ("room_history --slug room2 --limit 2", "position id username", [(1, 4, None), (2, 9, "ann")]),
+        (
+            "room_history --slug room2 --limit 2",
+            "position id username",
+            [(1, 4, None), (2, 9, "ann")],
+        ),
         ("room_history --slug Room2", "id", []),
         ("room_page --page 3 --size 3", "page position id", [(3, 1, 1)]),
         ("user_messages --username ann", "position id", [(1, 9), (2, 1)]),
@@ -61,5 +69,7 @@ def test_a_stream_goes_on_after_its_folder_is_compacted(spark, data_dir, output_
 
     add_file(data_dir, "conn_events", [event("c", "disconnect", 80)])
     main(command)
-    changes = rows_of(Store(spark, output_dir).read("membership_changes"), "ts", "action", "n_members")
+    changes = rows_of(
+        Store(spark, output_dir).read("membership_changes"), "ts", "action", "n_members"
+    )
     assert [change[-1] for change in changes] == [1, 2, 1, 2, 1, 0]

@@ -64,7 +64,11 @@ def test_duration_percentiles_have_nearly_the_right_rank(spark, request, folder)
     exact = f"""WITH {CONNECTIONS}
         SELECT {sql.day("joined_at")}, list_sort(list(epoch_us(left_at) - epoch_us(joined_at)))
         FROM connections WHERE left_at IS NOT NULL GROUP BY ALL"""
-    days = zip(rows_of(approx_connection_durations(spark, data_dir)), rows_of(run_sql(data_dir, exact)), strict=True)
+    days = zip(
+        rows_of(approx_connection_durations(spark, data_dir)),
+        rows_of(run_sql(data_dir, exact)),
+        strict=True,
+    )
     for (day, n_closed, *estimates), (exact_day, durations) in days:
         assert (day, n_closed) == (exact_day, len(durations))
         for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
@@ -147,7 +151,8 @@ USAGE = """
 
 def test_recommendations_beat_the_most_popular_rooms(spark, large_dir):
     hits = "(SELECT count(DISTINCT user_id) FROM {} JOIN usage USING (user_id, room_id))"
-    both = f"{USAGE} SELECT {hits.format('result')}, {hits.format('(FROM candidates WHERE rank <= 10)')}"
+    popular = "(FROM candidates WHERE rank <= 10)"
+    both = f"{USAGE} SELECT {hits.format('result')}, {hits.format(popular)}"
     result = recommendations.room_recommendations(spark, large_dir)
     [(model_hits, popularity_hits)] = rows_of(run_sql(large_dir, both, result=result))
     assert model_hits > 2 * popularity_hits
@@ -181,14 +186,17 @@ def test_the_forecast_beats_last_week_and_zero(spark, large_dir):
 
 def test_rooms_are_tagged_with_words_that_they_use(spark, small_dir):
     fit = f"""
-        WITH used AS (SELECT DISTINCT room_id, unnest({sql.terms("content")}) AS term FROM messages),
+        WITH used AS (SELECT DISTINCT room_id, unnest({sql.terms("content")}) AS term
+                      FROM messages),
         tags AS (SELECT room_id, unnest(string_split(keywords, ' ')) AS term
                  FROM result WHERE position = 1)
         SELECT avg((used.term IS NOT NULL)::INT), avg(n_rooms) / (SELECT count(*) FROM rooms),
                count(DISTINCT room_id) / (SELECT count(DISTINCT room_id) FROM messages)
         FROM tags LEFT JOIN used USING (room_id, term)
         JOIN (SELECT term, count(*) AS n_rooms FROM used GROUP BY ALL) USING (term)"""
-    [(in_own_room, in_any_room, tagged)] = rows_of(run_sql(small_dir, fit, result=room_topics(spark, small_dir)))
+    [(in_own_room, in_any_room, tagged)] = rows_of(
+        run_sql(small_dir, fit, result=room_topics(spark, small_dir))
+    )
     assert in_own_room > 0.6 and in_any_room < 0.15 and tagged > 0.85
 
 
@@ -197,7 +205,9 @@ def test_frames_sent_under_another_login_read_less_like_their_author(spark, larg
     result = authorship_check(spark, large_dir).join(forged, "frame_id", "left")
     result = result.withColumn("is_genuine", F.col("verdict").isNull())
     assert area_under_curve(result, "is_genuine") > 0.8
-    flag_rates = dict(rows_of(result.groupBy("is_genuine").agg(F.avg(F.col("flagged").cast("int")))))
+    flag_rates = dict(
+        rows_of(result.groupBy("is_genuine").agg(F.avg(F.col("flagged").cast("int"))))
+    )
     assert flag_rates[True] < 0.05 and flag_rates[False] > 3 * flag_rates[True]
 
 
@@ -214,7 +224,9 @@ def test_held_out_data_has_no_influence(spark, awkward_dir, tmp_path, name, cuto
     tables = awkward_tables()
     tables["messages"] = [row for row in tables["messages"] if row[-1].date() < cutoff]
     tables["spam_labels"] = [row for row in tables["spam_labels"] if row[0] % spam.TEST_ONE_IN]
-    tables["users"] = [(key, login, True, joined, None) for key, login, _, joined, _ in tables["users"]]
+    tables["users"] = [
+        (key, login, True, joined, None) for key, login, _, joined, _ in tables["users"]
+    ]
     with_all = rows_of(JOBS[name](spark, awkward_dir), *output)
     without = rows_of(JOBS[name](spark, write_tables(tmp_path, **tables)), *output)
     np.testing.assert_allclose(with_all, without, rtol=1e-6)

@@ -102,7 +102,9 @@ def test_spans_meet_exactly_their_events(spark, monkeypatch):
     )
     expected = []
     for key, span, start, end in spans:
-        inside = [row for row in sorted(events) if row[0] == key and start <= row[1] < (end or at(99))]
+        inside = [
+            row for row in sorted(events) if row[0] == key and start <= row[1] < (end or at(99))
+        ]
         expected += [(span, nth, row[2]) for nth, row in enumerate(inside, 1)]
     assert rows_of(joined, "span", "nth", "event") == expected
 
@@ -127,7 +129,9 @@ def test_similar_sets_are_found_exactly_despite_ubiquitous_items(spark):
     draw = random.Random(3)
     sets = {number: {-1, -2, *draw.sample(range(25), draw.randrange(14))} for number in range(70)}
     members = [(number, item) for number, items in sets.items() for item in items]
-    pairs = similar_sets(spark.createDataFrame(members, "set_id bigint, item bigint"), Fraction(1, 3), 3)
+    pairs = similar_sets(
+        spark.createDataFrame(members, "set_id bigint, item bigint"), Fraction(1, 3), 3
+    )
     assert rows_of(pairs) == [
         (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
         for a, b in itertools.combinations(sets, 2)
@@ -139,7 +143,9 @@ def test_the_one_match_in_a_crowded_bucket_is_not_cut_off(spark):
     """Each text shares buckets with hundreds of near misses, and reaches 0.7 with just one."""
 
     def texts(side: int):
-        rows = [(n, [*range(-13, 0), n, *range(side + 3 * n, side + 3 * n + 3)]) for n in range(300)]
+        rows = [
+            (n, [*range(-13, 0), n, *range(side + 3 * n, side + 3 * n + 3)]) for n in range(300)
+        ]
         hashes = F.transform("terms", lambda term: F.xxhash64(term))
         return spark.createDataFrame(rows, ["id", "terms"]).withColumn("terms", hashes)
 

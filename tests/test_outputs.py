@@ -45,7 +45,10 @@ OLD_MESSAGE = (50, 1, 1, "old", at(-99))
 @pytest.fixture
 def data_dir(tmp_path) -> str:
     return write_tables(
-        tmp_path / "input", rooms=[(1, "Lobby", "lobby")], users=[user(1, "ann")], messages=[OLD_MESSAGE]
+        tmp_path / "input",
+        rooms=[(1, "Lobby", "lobby")],
+        users=[user(1, "ann")],
+        messages=[OLD_MESSAGE],
     )
 
 
@@ -135,7 +138,9 @@ def test_callers_can_add_password_rules(spark, data_dir):
 
 
 def test_a_slug_freed_by_a_batch_is_free_only_for_the_next(spark, data_dir, output_dir):
-    add_file(data_dir, "room_changes", [(1, 1, "Hall", "hall", at(0)), (2, None, "A", "lobby", at(1))])
+    add_file(
+        data_dir, "room_changes", [(1, 1, "Hall", "hall", at(0)), (2, None, "A", "lobby", at(1))]
+    )
     room_upsert(spark, data_dir, output_dir)
     add_file(data_dir, "room_changes", [(3, None, "B", "lobby", at(2))])
     room_upsert(spark, data_dir, output_dir)
@@ -149,7 +154,9 @@ def test_a_slug_freed_by_a_batch_is_free_only_for_the_next(spark, data_dir, outp
 def test_a_cascade_reports_unknown_ids_and_spares_their_messages(spark, data_dir, output_dir, kind):
     orphan = (51, 9, 9, "orphan", at(0))
     add_file(data_dir, "messages", [orphan])
-    add_file(data_dir, "delete_requests", [(1, 1, 1, at(0)), (2, 9, 9, at(0)), (3, None, None, at(0))])
+    add_file(
+        data_dir, "delete_requests", [(1, 1, 1, at(0)), (2, 9, 9, at(0)), (3, None, None, at(0))]
+    )
     JOBS[f"{kind}_delete_cascade"](spark, data_dir, output_dir)
 
     tables = contents(spark, output_dir)
@@ -161,7 +168,8 @@ def test_refreshed_histories_equal_histories_built_afresh(spark, awkward_dir, ou
     history_refresh(spark, awkward_dir, output_dir)
     afresh = f"""
         SELECT id, row_number() OVER (PARTITION BY room_id ORDER BY date_added, id) AS position
-        FROM ({REMAINING_MESSAGES}) WHERE room_id IN (SELECT id FROM rooms) QUALIFY position <= 25"""
+        FROM ({REMAINING_MESSAGES}) WHERE room_id IN (SELECT id FROM rooms)
+        QUALIFY position <= 25"""
     stored = Store(spark, output_dir).read("room_histories")
     assert rows_of(stored, "id", "position") == rows_of(run_sql(awkward_dir, afresh))
 
@@ -175,8 +183,12 @@ def test_a_load_puts_every_row_unchanged_into_one_of_two_tables(spark, awkward_d
 
 
 def test_a_load_names_the_missing_and_mistyped_columns(spark, data_dir, output_dir):
-    pq.write_table(pa.table({"id": ["1"], "name": ["Lobby"]}), f"{data_dir}/rooms.parquet/0.parquet")
-    with pytest.raises(SchemaError, match="rooms.id is string, expected bigint; rooms.slug is missing"):
+    pq.write_table(
+        pa.table({"id": ["1"], "name": ["Lobby"]}), f"{data_dir}/rooms.parquet/0.parquet"
+    )
+    with pytest.raises(
+        SchemaError, match="rooms.id is string, expected bigint; rooms.slug is missing"
+    ):
         chat_store_load(spark, data_dir, output_dir)
     assert not Path(output_dir).exists()
 
@@ -236,7 +248,7 @@ def test_wire_frames_are_written_one_per_line(spark, awkward_dir, output_dir):
 
 
 def test_any_text_survives_the_csv_export(spark, tmp_path, output_dir):
-    specials = ["", "a", " ", ",", '"', "\\", "\n", "\r", "\x00", "#", "﻿"]
+    specials = ["", "a", " ", ",", '"', "\\", "\n", "\r", "\x00", "#", "\ufeff"]
     texts = sorted({"".join(parts) for parts in itertools.product(specials, repeat=3)})
     data_dir = write_tables(
         tmp_path / "input",

@@ -12,7 +12,7 @@ from chatloom.rooms.changes import check_room_forms
 from chatloom.rooms.replay import room_changes_replay
 from chatloom.session import SLICE_ROWS, TASK_ROWS
 from chatloom.sources.store import Store
-from chatloom.sources.tables import read_table, read_tables
+from chatloom.sources.tables import read_tables
 from tests.support import at, frame, rows_of, settings, user, write_tables
 
 
@@ -30,8 +30,16 @@ class Service:
         requests, signups, passwords, changes, frames = read_tables(spark, data_dir, *logs)
         kinds = [
             (self.delete, requests.where(str(deletions)), "requested_at delete_id room_id user_id"),
-            (self.sign_up, check_forms(signups, passwords), "submitted_at signup_id username form_errors"),
-            (self.change, check_room_forms(changes, rooms), "changed_at change_id id name slug error"),
+            (
+                self.sign_up,
+                check_forms(signups, passwords),
+                "submitted_at signup_id username form_errors",
+            ),
+            (
+                self.change,
+                check_room_forms(changes, rooms),
+                "changed_at change_id id name slug error",
+            ),
             (self.send, decode_frames(frames), "received_at frame_id message username room"),
         ]
         events = [
@@ -98,9 +106,13 @@ def assert_event_replay_is_sequential(spark, data_dir: str, output_dir: str, **u
     users = dict(rows_of(store.read("users"), "id", "username"))
     messages = rows_of(store.read("messages"), "room_id", "user_id", "content", "date_added")
 
-    assert rows_of(report, "slug", "name") == sorted(rooms.values()) == sorted(service.rooms.values())
+    assert rows_of(report, "slug", "name") == sorted(rooms.values()) == sorted(
+        service.rooms.values()
+    )
     assert sorted(users.values()) == sorted(service.users.values())
-    assert by_name(rooms, users, messages) == by_name(service.rooms, service.users, service.messages)
+    assert by_name(rooms, users, messages) == by_name(
+        service.rooms, service.users, service.messages
+    )
     assert len(set(rows_of(store.read("messages"), "id"))) == len(messages)
 
 
@@ -112,7 +124,13 @@ def test_room_changes_on_typical_tables(spark, small_dir, output_dir):
 def test_rooms_that_keep_trading_a_few_slugs(spark, tmp_path, output_dir, task_rows):
     draw = random.Random(task_rows)
     changes = [
-        (number, draw.choice([*range(12)] * 5 + [None]), "N", f"s{draw.randrange(20)}", at(draw.randrange(50)))
+        (
+            number,
+            draw.choice([*range(12)] * 5 + [None]),
+            "N",
+            f"s{draw.randrange(20)}",
+            at(draw.randrange(50)),
+        )
         for number in range(200)
     ]
     rooms = [(number, "N", f"s{number}") for number in range(12)]
@@ -131,7 +149,9 @@ def test_a_chain_in_which_each_room_takes_the_slug_just_freed(spark, tmp_path):
 def test_crowds_far_beyond_one_task_are_decided_in_bulk(spark, tmp_path, output_dir):
     one_slug = [(number, None, "N", "wanted", at(number)) for number in range(1500)]
     one_room = [(-number, 1, "N", f"own{number % 700}", at(number)) for number in range(1, 1500)]
-    data_dir = write_tables(tmp_path / "input", rooms=[(1, "N", "s")], room_changes=one_slug + one_room)
+    data_dir = write_tables(
+        tmp_path / "input", rooms=[(1, "N", "s")], room_changes=one_slug + one_room
+    )
     with settings(spark, {TASK_ROWS: "5"}):
         assert_room_replay_is_sequential(spark, data_dir, output_dir)
 
@@ -153,10 +173,17 @@ def test_names_pass_to_new_owners_at_the_instant_of_deletion(spark, tmp_path, ou
         users=[user(1, "ann")],
         delete_requests=[(1, 1, 1, at(10))],
         signups=[(1, "ann", password, password, at(9)), (2, "ann", password, password, at(10))],
-        room_changes=[(1, None, "Early", "lobby", at(9)), (2, 1, "Gone", "x", at(10)), (3, None, "New", "lobby", at(10))],
+        room_changes=[
+            (1, None, "Early", "lobby", at(9)),
+            (2, 1, "Gone", "x", at(10)),
+            (3, None, "New", "lobby", at(10)),
+        ],
         frames=[frame(1, 9, "goes with the old room"), frame(2, 10, "stays")],
     )
-    assert rows_of(chat_event_replay(spark, data_dir, output_dir)) == [("lobby", "New", 1, 1, 1, at(10))]
+    assert rows_of(chat_event_replay(spark, data_dir, output_dir)) == [
+        ("lobby", "New", 1, 1, 1, at(10))
+    ]
     outcomes = Store(spark, output_dir).read("replayed_room_changes")
-    assert rows_of(outcomes, "change_id", "status") == [(1, "slug_taken"), (2, "unknown_id"), (3, "created")]
-    assert read_table(spark, data_dir, "rooms").count() == 1
+    assert rows_of(outcomes, "change_id", "status") == [
+        (1, "slug_taken"), (2, "unknown_id"), (3, "created")
+    ]

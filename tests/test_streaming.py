@@ -19,7 +19,16 @@ from chatloom.streaming.messages import stream_ingest
 from chatloom.streaming.registration import stream_user_register
 from chatloom.streaming.runner import Pace
 from tests.awkward import awkward_tables
-from tests.support import add_file, assert_matches_sql, at, event, frame, rows_of, user, write_tables
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    at,
+    event,
+    frame,
+    rows_of,
+    user,
+    write_tables,
+)
 
 STREAMS = [name for name in JOBS if hasattr(sql, name.upper())]
 LOG_TIMES = {
@@ -105,7 +114,9 @@ def test_later_frames_see_users_and_rooms_added_meanwhile(spark, data_dir, outpu
     stream_ingest(spark, data_dir, output_dir)
     add_file(data_dir, "users", [user(2, "bob")])
     add_file(data_dir, "rooms", [(2, "Dev", "dev")])
-    add_file(data_dir, "frames", [frame(2, 0, "early", "bob", "dev"), frame(1, 5, "later", "bob", "dev")])
+    add_file(
+        data_dir, "frames", [frame(2, 0, "early", "bob", "dev"), frame(1, 5, "later", "bob", "dev")]
+    )
     result = stream_ingest(spark, data_dir, output_dir)
     assert rows_of(result, "frame_id", "status") == [(1, "ok"), (2, "unknown_user")]
 
@@ -114,7 +125,10 @@ def test_members_survive_a_restart_and_nothing_is_written_twice(spark, data_dir,
     changes_dir, deliveries_dir = str(tmp_path / "changes"), str(tmp_path / "deliveries")
     batches = [
         ([event("a", "connect", 0), event("b", "connect", 1)], [frame(1, 1, "é")]),
-        ([event("a", "connect", 0), event("b", "disconnect", 5)], [frame(1, 1, "é"), frame(2, 5, "")]),
+        (
+            [event("a", "connect", 0), event("b", "disconnect", 5)],
+            [frame(1, 1, "é"), frame(2, 5, "")],
+        ),
     ]
     for events, frames in batches:
         add_file(data_dir, "conn_events", events)
@@ -125,7 +139,9 @@ def test_members_survive_a_restart_and_nothing_is_written_twice(spark, data_dir,
     assert rows_of(changes, "ts", "n_members") == [(at(0), 1), (at(1), 2), (at(5), 1)]
     assert written_rows(spark, changes_dir, "membership_changes") == 3
     deliveries = Store(spark, deliveries_dir).read("deliveries")
-    first, second = (json.dumps({"message": m, "username": "ann", "room": "lobby"}) for m in ("é", ""))
+    first, second = (
+        json.dumps({"message": m, "username": "ann", "room": "lobby"}) for m in ("é", "")
+    )
     assert rows_of(deliveries, "frame_id", "channel_id", "payload") == [
         (1, "a", first),
         (1, "b", first),
@@ -146,7 +162,9 @@ def test_a_late_request_unites_two_visits(spark, data_dir, output_dir):
 
 def test_a_name_stays_with_exactly_one_account_across_restarts(spark, data_dir, output_dir):
     password = "vault-Kiwi-77"
-    for signup_id, username, second, holder in [(1, "Cat", 5, "Cat"), (2, "CAT", 9, "Cat"), (3, "cat", 1, "cat")]:
+    for signup_id, username, second, holder in [
+        (1, "Cat", 5, "Cat"), (2, "CAT", 9, "Cat"), (3, "cat", 1, "cat")
+    ]:
         add_file(data_dir, "signups", [(signup_id, username, password, password, at(second))])
         stream_user_register(spark, data_dir, output_dir)
         store = Store(spark, output_dir)

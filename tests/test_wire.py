@@ -34,7 +34,9 @@ def damaged_payloads(count: int) -> list[str]:
         '{"message": "a\\n\\"\\u00e9]", "username": "", "room": "dev", "n": [1, {"room": null}]}',
         ' {"room":1,"message":{"a":1,"a":2},"username":"b","message":"7","room":"x","k":-1.5e3}\n',
     ]
-    insertions = [*"{}[]\",:'\\ \n\t\x00\x0c0e.-+/é", ",0]", "null", "NaN", "﻿", " ", "//"]
+    insertions = [
+        *"{}[]\",:'\\ \n\t\x00\x0c0e.-+/é", ",0]", "null", "NaN", "\ufeff", "\u00a0", "//"
+    ]
     draw = random.Random(0)
     payloads = []
     for _ in range(count):
