@@ -17,9 +17,8 @@ MISS_CHANCE = 0.01
 # About the highest similarity that unrelated texts reach through everyday words.
 CHANCE_SIMILARITY = 0.2
 BAND_WIDTHS = range(4, 13)
-# How many members of a bucket are tried first, and the factor by which that grows.
-FIRST_WAVE = 4
-WAVE_GROWTH = 16
+# Each wave of comparisons reaches this many times further into the buckets.
+WAVE_GROWTH = 32
 
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_shared: int) -> DataFrame:
@@ -84,8 +83,9 @@ def match_any(texts: DataFrame, known: DataFrame, threshold: Fraction) -> DataFr
     Both inputs are stored tables of ``id, terms``, a non-empty array of distinct 64-bit hashes.
     Every match is verified, so none is false, but MinHash banding may miss a few.
 
-    A campaign puts countless variants into the same bucket. So a text is compared with a bucket's
-    known members in growing waves, and stops at its first match; one without a match sees them all.
+    A campaign puts countless variants into the same bucket. So a text is first compared with a
+    single known one, from its smallest bucket, and then with the others in growing waves. It stops
+    at its first match; a text without a match sees them all.
     """
     known = materialize(
         known.groupBy(F.sort_array("terms").alias("terms")).agg(F.min("id").alias("known_id"))
@@ -95,18 +95,24 @@ def match_any(texts: DataFrame, known: DataFrame, threshold: Fraction) -> DataFr
     buckets = materialize(
         scan(materialize(filed), ["bucket"], ["draw"], place=position(), size=group_size())
     )
-    sizes = materialize(buckets.where(F.col("place") == 1).select("bucket", "size"))
-    pending = materialize(texts.select("id", bucket).join(sizes, "bucket"))
+    heads = buckets.where(F.col("place") == 1).select(
+        "bucket", "size", F.col("known_id").alias("head")
+    )
+    pending = materialize(texts.select("id", bucket).join(materialize(heads), "bucket"))
 
-    matches, tried, reach = None, 0, FIRST_WAVE
-    while matches is None or not pending.isEmpty():
+    likeliest = pending.groupBy("id").agg(
+        F.min_by("head", F.struct("size", "head")).alias("known_id")
+    )
+    matches = materialize(_closest(likeliest, texts, known, threshold))
+    tried, reach = 0, WAVE_GROWTH
+    while True:
+        unmatched = pending.where(F.col("size") > tried).join(matches, "id", "left_anti")
+        if unmatched.isEmpty():
+            return matches
         wave = buckets.where(F.col("place").between(tried + 1, reach))
-        pairs = pending.join(wave, "bucket").select("id", "known_id").distinct()
-        found = materialize(_closest(pairs, texts, known, threshold))
-        matches = found if matches is None else matches.union(found)
-        pending = pending.where(F.col("size") > reach).join(found, "id", "left_anti")
+        pairs = unmatched.join(wave, "bucket").select("id", "known_id").distinct()
+        matches = matches.union(materialize(_closest(pairs, texts, known, threshold)))
         tried, reach = reach, reach * WAVE_GROWTH
-    return matches
 
 
 def _closest(

@@ -39,6 +39,11 @@ class _Table:
     deletions: list[str] = field(default_factory=list)
 
 
+def _version_of(piece: str) -> int:
+    """The version that wrote a piece, which is named ``<table>/v<version>-<random>``."""
+    return int(piece.split("/")[1].removeprefix("v").partition("-")[0])
+
+
 class Snapshot:
     """The tables of a store as of one version. Version 0 is the empty store.
 
@@ -158,6 +163,17 @@ class Transaction(Snapshot):
         if not entry.is_partitioned and len(entry.linked + entry.pieces + entry.deletions) > 1:
             self.replace(table, self.read(table), entry.file_format, **entry.options)
 
+    def merge_pieces(self, after_version: int) -> None:
+        """Merge what each Parquet table has gained since a version, so reads open fewer folders."""
+        for table, entry in self._tables.items():
+            for pieces in (entry.pieces, entry.deletions):
+                recent = [piece for piece in pieces if _version_of(piece) > after_version]
+                if len(recent) > 1 and not entry.is_partitioned:
+                    merged, path = self._new_piece(table)
+                    rows = self.spark.read.parquet(*self._paths(recent), mergeSchema=True)
+                    rows.write.parquet(path)
+                    pieces[-len(recent) :] = [merged]
+
     def _new_piece(self, table: str) -> tuple[str, str]:
         piece = f"{table}/v{self.version}-{uuid.uuid4().hex[:12]}"
         return piece, f"{self.root}/{piece}"

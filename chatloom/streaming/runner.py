@@ -15,6 +15,9 @@ from chatloom.sources.scratch import scratch_scope
 from chatloom.sources.store import Snapshot, Store, Transaction
 from chatloom.sources.tables import stream_table
 
+# After each of these numbers of batches, the small pieces that they wrote are merged into one.
+MERGE_EVERY = (16, 256, 4096)
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -50,6 +53,9 @@ class StreamJob:
         def commit(batch: DataFrame, _batch_id: int) -> None:
             with scratch_scope(self._spark), self.output.transaction() as store:
                 apply(store, batch)
+                if due := [span for span in MERGE_EVERY if store.version % span == 0]:
+                    # The first version is left alone, as it holds the exports and the backlog.
+                    store.merge_pieces(after_version=max(1, store.version - max(due)))
 
         every = self._pace.every
         query = (

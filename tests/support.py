@@ -62,9 +62,10 @@ def add_file(folder: Path | str, table: str, rows: Sequence[tuple]) -> None:
     path = Path(folder, f"{table}.parquet")
     path.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(
-        pa.Table.from_pylist(records, schema), path / f"{len(list(path.iterdir()))}.parquet"
-    )
+    # A running stream ignores the file until it is complete and loses its underscore.
+    unfinished = path / f"_{len(list(path.iterdir()))}.parquet"
+    pq.write_table(pa.Table.from_pylist(records, schema), unfinished)
+    unfinished.rename(path / unfinished.name.removeprefix("_"))
 
 
 def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:

@@ -4,6 +4,8 @@ Chat texts and passwords are made up for the tests.
 """
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from chatloom.jobs import JOBS
 from chatloom.sources.schemas import columns_of
 from chatloom.sources.store import Store
-from chatloom.streaming import sql
+from chatloom.streaming import runner, sql
 from chatloom.streaming.browsing import stream_site_visits
 from chatloom.streaming.membership import stream_fanout, stream_membership
 from chatloom.streaming.messages import stream_ingest
@@ -59,10 +61,10 @@ def written_rows(spark, output_dir: str, table: str) -> int:
 @pytest.mark.parametrize("name", STREAMS)
 def test_batches_and_a_restart_do_not_change_the_result(spark, tmp_path, output_dir, name, arrival):
     tables, deliveries = awkward_tables(seed=1), [{}, {}, {}]
-    for log, time in LOG_TIMES.items():
+    for log, column in LOG_TIMES.items():
         rows = tables.pop(log)
         if arrival == "middle last":
-            rows.sort(key=lambda row: row[columns_of(log).index(time)])
+            rows.sort(key=lambda row: row[columns_of(log).index(column)])
         third = len(rows) // 3
         # The parts overlap, so that some rows come again in a later batch.
         parts = rows[: third + 1], rows[2 * third :], rows[third : 2 * third + 1]
@@ -150,6 +152,38 @@ def test_members_survive_a_restart_and_nothing_is_written_twice(spark, data_dir,
     assert written_rows(spark, deliveries_dir, "deliveries") == 3
 
 
+def test_merging_pieces_between_batches_changes_no_row(spark, data_dir, output_dir, monkeypatch):
+    monkeypatch.setattr(runner, "MERGE_EVERY", (2, 4))
+    for number in range(5):
+        add_file(data_dir, "frames", [frame(0, 0, "again"), frame(number + 1, 100 * number, "new")])
+    rates = JOBS["stream_room_rates"](spark, data_dir, output_dir, Pace(files_per_batch=1))
+    assert assert_matches_sql(rates, data_dir, sql.STREAM_ROOM_RATES) == 2
+    store = Store(spark, output_dir).snapshot()
+    assert (store.version, len(store.folders("counted_frames"))) == (6, 3)
+
+
+def test_a_stream_with_an_interval_keeps_taking_up_new_files(spark, data_dir, output_dir):
+    output = Store(spark, output_dir)
+
+    def wait_for(version: int) -> None:
+        deadline = time.monotonic() + 120
+        while output.version() < version and not running.done():
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_ingest, spark, data_dir, output_dir, Pace(every="1 second"))
+        try:
+            wait_for(1)
+            add_file(data_dir, "frames", [frame(1, 0, "live")])
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows_of(running.result(), "id", "content") == [(51, "live")]
+
+
 def test_a_late_request_unites_two_visits(spark, data_dir, output_dir):
     add_file(data_dir, "requests", [(n, "k", at(n * 1800), "/") for n in (-9, -2, -1, 0, 2)])
     assert stream_site_visits(spark, data_dir, output_dir).count() == 3
