@@ -17,9 +17,10 @@ from chatloom.sources.tables import read_tables
 
 CUTOFF = datetime(2025, 3, 17, tzinfo=UTC)
 N_RECOMMENDATIONS = 10
-# The model: how far apart in a ranking rooms still vote, and the neighbours kept for each room.
+# The model: how far apart in a ranking rooms still vote for each other, and how many votes per
+# author of a room make another its neighbour. Together they allow for 300 neighbours at most.
 VOTE_REACH = 3
-N_NEIGHBOURS = 30
+MIN_AFFINITY = 0.02
 
 
 def room_usage(messages: DataFrame, rooms: DataFrame, users: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def room_usage(messages: DataFrame, rooms: DataFrame, users: DataFrame) -> DataF
 
 
 def neighbouring_rooms(usage: DataFrame, audiences: DataFrame) -> DataFrame:
-    """Each room's nearest rooms as ``neighbour``, with its votes per author as ``affinity``."""
+    """Every ``neighbour`` of each room, with its votes per author of the room as ``affinity``."""
     ranked = materialize(scan(usage, ["user_id"], ["count", "room_id"], rank=position()))
     offsets = [offset for offset in range(-VOTE_REACH, VOTE_REACH + 1) if offset]
     nearby = ranked.select(
@@ -43,10 +44,11 @@ def neighbouring_rooms(usage: DataFrame, audiences: DataFrame) -> DataFrame:
         F.explode(F.array(*[F.col("rank") + offset for offset in offsets])).alias("rank"),
     )
     votes = ranked.join(nearby, ["user_id", "rank"]).groupBy("room_id", "neighbour").count()
-    nearest = first_rows(votes, ["room_id"], [F.desc("count"), "neighbour"], N_NEIGHBOURS)
-    affinity = F.col("count") / F.col("n_authors")
-    return nearest.join(audiences, "room_id").select(
-        "room_id", "neighbour", affinity.alias("affinity")
+    affinity = (F.col("count") / F.col("n_authors")).alias("affinity")
+    return (
+        votes.join(audiences, "room_id")
+        .select("room_id", "neighbour", affinity)
+        .where(F.col("affinity") >= MIN_AFFINITY)
     )
 
 

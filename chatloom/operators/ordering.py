@@ -167,12 +167,12 @@ def _with_slice(
 ) -> DataFrame:
     """Number each row by the cuts at or before it, found by an unrolled binary search."""
     rows = _attach(rows, cuts, by, how) if by else rows.withColumn(_CUTS, cuts.scalar())
-    rows = rows.withColumn(_SLICE, F.lit(0))
+    rows = rows.withColumns({_SLICE: F.lit(0), "_sort_key": F.struct(*order)})
     for bit in reversed(range(most_cuts.bit_length())):
         further = F.col(_SLICE) + 2**bit
-        is_past = F.get(_CUTS, further - 1) <= F.struct(*order)
+        is_past = F.get(_CUTS, further - 1) <= F.col("_sort_key")
         rows = rows.withColumn(_SLICE, F.when(is_past, further).otherwise(F.col(_SLICE)))
-    return rows.drop(_CUTS)
+    return rows.drop(_CUTS, "_sort_key")
 
 
 def _carries(

@@ -10,7 +10,7 @@ from chatloom.plans.integrity import missing_parents
 from chatloom.sources.schemas import STORE_TABLES
 from chatloom.sources.scratch import materialize
 from chatloom.sources.store import Snapshot, Store, Transaction
-from chatloom.sources.tables import check_schemas, read_tables
+from chatloom.sources.tables import check_schemas, read_table, require_values
 
 
 def load_exports(
@@ -61,9 +61,11 @@ def load_report(store: Snapshot) -> DataFrame:
 def chat_store_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the exported rooms, users and messages, quarantining rows that break a constraint.
 
-    Stops with ``SchemaError`` on a missing or mistyped column. A rerun replaces the load.
+    A missing or mistyped column stops the load with an error that names it. A rerun replaces the
+    load.
     """
     check_schemas(spark, data_dir, *STORE_TABLES)
+    exports = [require_values(read_table(spark, data_dir, table), table) for table in STORE_TABLES]
     with Store(spark, output_dir).transaction() as store:
-        load_exports(store, *read_tables(spark, data_dir, *STORE_TABLES))
+        load_exports(store, *exports)
     return load_report(store)

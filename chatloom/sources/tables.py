@@ -1,6 +1,7 @@
 """Reads the input folder, which holds one Parquet file or folder ``<table>.parquet`` per table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chatloom.session import apply_defaults
 from chatloom.sources.schemas import SCHEMAS
@@ -32,7 +33,8 @@ def stream_table(
 ) -> DataFrame:
     """Read a log as a stream of the files that appear in it, with its declared schema."""
     apply_defaults(spark)
-    reader = spark.readStream.schema(SCHEMAS[table])
+    # By default Spark skips a file whose modification time is a week behind the newest one's.
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path only for a folder; a glob may also name a single file.
@@ -61,3 +63,15 @@ def check_schemas(spark: SparkSession, data_dir: str, *tables: str) -> None:
                 problems.append(f"{table}.{column.name} is {actual}, expected {declared}")
     if problems:
         raise SchemaError("; ".join(problems))
+
+
+def require_values(rows: DataFrame, table: str) -> DataFrame:
+    """The rows of a table, which fail the job that reads them if a required column holds a null.
+
+    This also catches a column that only some of the table's files lack.
+    """
+    for column in SCHEMAS[table]:
+        if not column.nullable:
+            complaint = f"{table}.{column.name} is missing in some rows"
+            rows = rows.where(F.assert_true(F.col(column.name).isNotNull(), complaint).isNull())
+    return rows

@@ -18,6 +18,14 @@ def statement_for(name: str) -> str | None:
 STATED = [name for name in JOBS if statement_for(name)]
 
 
+def test_only_replays_estimates_and_models_lack_a_statement():
+    assert set(JOBS) - set(STATED) == {
+        *("room_changes_replay", "chat_event_replay"),
+        *("approx_connection_durations", "approx_room_authors", "approx_spam_variants"),
+        *(name for name, job in JOBS.items() if job.__module__.startswith("chatloom.models")),
+    }
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_typical_tables(spark, small_dir, name):
     assert_matches_sql(JOBS[name](spark, small_dir), small_dir, statement_for(name))

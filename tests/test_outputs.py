@@ -11,6 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from chatloom.accounts.signups import signup_validate, user_register
@@ -193,6 +194,14 @@ def test_a_load_names_the_missing_and_mistyped_columns(spark, data_dir, output_d
     assert not Path(output_dir).exists()
 
 
+def test_a_load_notices_a_column_that_only_one_file_lacks(spark, data_dir, output_dir):
+    rows = pq.read_table(f"{data_dir}/messages.parquet/0.parquet")
+    pq.write_table(rows.drop_columns("content"), f"{data_dir}/messages.parquet/1.parquet")
+    with pytest.raises(SparkRuntimeException, match="messages.content is missing in some rows"):
+        chat_store_load(spark, data_dir, output_dir)
+    assert contents(spark, output_dir) == {}
+
+
 def test_a_stopped_batch_run_shows_nothing_and_resumes_where_it_was(
     spark, awkward_dir, output_dir, monkeypatch
 ):
@@ -222,11 +231,14 @@ def test_a_stopped_batch_run_shows_nothing_and_resumes_where_it_was(
 def test_a_batch_run_does_not_publish_broken_tables(
     spark, data_dir, output_dir, monkeypatch, fault, complaint
 ):
-    monkeypatch.setattr(batch_run, "store_deletions", fault)
-    with pytest.raises(IntegrityError, match=complaint):
+    with monkeypatch.context() as patch, pytest.raises(IntegrityError, match=complaint):
+        patch.setattr(batch_run, "store_deletions", fault)
         batch_run.chat_batch_run(spark, data_dir, output_dir)
     assert contents(spark, output_dir) == {}
 
+    afresh = batch_run.chat_batch_run(spark, data_dir, output_dir, attempt="repaired")
+    assert rows_of(afresh) == [("lobby", "Lobby", 1, 0, 1, at(-99))]
+
 
 def test_rewriting_one_day_of_the_archive_leaves_the_others_alone(spark, data_dir, output_dir):
     add_file(data_dir, "messages", [(51, 1, 1, "next day", at(86400))])

@@ -4,6 +4,7 @@ Chat texts and passwords are made up for the tests.
 """
 
 import json
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -208,6 +209,13 @@ def test_a_name_stays_with_exactly_one_account_across_restarts(spark, data_dir,
     assert all(password not in str(rows_of(store.read(table))) for table in store.snapshot())
 
 
+def test_a_file_that_is_shipped_weeks_late_is_still_read(spark, data_dir, output_dir):
+    stream_site_visits(spark, data_dir, output_dir)
+    add_file(data_dir, "requests", [(1, "k", at(0), "/")])
+    os.utime(f"{data_dir}/requests.parquet/1.parquet", (0, 0))
+    assert stream_site_visits(spark, data_dir, output_dir).count() == 1
+
+
 def test_a_log_without_files_gives_empty_tables(spark, tmp_path):
     Path(tmp_path, "conn_events.parquet").mkdir()
     assert stream_membership(spark, str(tmp_path)).collect() == []
