@@ -21,6 +21,11 @@ def instant(text: str) -> datetime:
 
 
 _PARSERS = {str: str, int: int, date: date.fromisoformat, datetime: instant}
+_SHARED_OPTIONS = {
+    "output_dir": "where to keep the job's tables; without it they are discarded at the end",
+    "files_per_batch": "the most files of a log in one batch; by default all that are waiting",
+    "every": "keep running and look for files at this interval, such as '1 minute'",
+}
 
 
 def _optional_parameters(function: Callable) -> list[inspect.Parameter]:
@@ -38,7 +43,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
                 "--" + parameter.name.replace("_", "-"),
                 type=_PARSERS[kind],
                 default=parameter.default,
-                help="default: %(default)s",
+                help=_SHARED_OPTIONS.get(parameter.name, "default: %(default)s"),
             )
 
 
@@ -63,7 +68,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder that holds <table>.parquet")
         _add_options(command, job)
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder")
-        command.add_argument("--show", metavar="ROWS", type=int, default=25, help="or print some")
+        command.add_argument("--show", metavar="ROWS", type=int, default=25, help="rows to print")
     upkeep = commands.add_parser("compact", help=compact.__doc__)
     upkeep.add_argument("output_dir", help="a job's output folder, while the job is not running")
     return parser

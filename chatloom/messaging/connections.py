@@ -1,7 +1,8 @@
 """Connections: which socket was a member of which room, when, and under whose login.
 
 A connection is open from ``joined_at`` up to, not including, ``left_at``, which is null if it
-never closed. Its room need not exist.
+never closed. Its room need not exist. Functions that take connections may read them several times,
+so they should be stored rows, as those from ``pair_connections`` are.
 """
 
 from datetime import UTC, datetime
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 from chatloom.accounts.logins import check_logins
 from chatloom.functions.clock import or_forever
 from chatloom.functions.routes import group_name
-from chatloom.operators.joins import join_summary
 from chatloom.operators.ordering import scan, total
 from chatloom.operators.timeline import as_of
 from chatloom.sources.scratch import materialize
@@ -27,26 +27,34 @@ EVENING_PEAK = datetime(2025, 4, 8, 19, tzinfo=UTC)
 def pair_connections(conn_events: DataFrame) -> DataFrame:
     """One connection per socket that connected, with the smallest ``session_key`` it sent.
 
-    It lasts from the socket's earliest connect to its earliest disconnect not before that.
+    It lasts from the socket's earliest connect to its earliest disconnect not before that. The
+    result is materialized.
     """
-    action, ts = F.col("action"), F.col("ts")
-    sockets = conn_events.groupBy(SOCKET).agg(
-        F.min(F.when(action == "connect", ts)).alias("joined_at"),
-        F.min(F.when(action == "disconnect", ts)).alias("left_at"),
-        F.min("session_key").alias("session_key"),
-    )
-    # Only the rare sockets whose first disconnect precedes their connect need a second look.
-    is_in_order = F.col("joined_at") <= or_forever("left_at")
-    disconnects = conn_events.where(action == "disconnect").select(*SOCKET, "ts")
-    premature = sockets.where(~is_in_order).drop("left_at")
-    corrected = (
-        join_summary(disconnects, premature, SOCKET)
-        .where(ts >= F.col("joined_at"))
-        .unionByName(premature, allowMissingColumns=True)
-        .groupBy(premature.columns)
+    ts, joined_at = F.col("ts"), F.col("joined_at")
+    is_disconnect = F.col("action") == "disconnect"
+    sockets = materialize(
+        conn_events.groupBy(SOCKET).agg(
+            F.min(F.when(F.col("action") == "connect", ts)).alias("joined_at"),
+            F.min(F.when(is_disconnect, ts)).alias("first_left_at"),
+            F.max(F.when(is_disconnect, ts)).alias("last_left_at"),
+            F.min("session_key").alias("session_key"),
+        )
+    ).where(joined_at.isNotNull())
+
+    # Only the rare sockets with disconnects on both sides of their connect need a second look.
+    is_unclear = (or_forever("first_left_at") < joined_at) & (joined_at <= F.col("last_left_at"))
+    left_at = F.when(F.col("first_left_at") >= joined_at, F.col("first_left_at")).alias("left_at")
+    clear = sockets.where(~is_unclear).select(*SOCKET, joined_at, left_at, "session_key")
+    if sockets.where(is_unclear).isEmpty():
+        return clear
+    clarified = (
+        materialize(sockets.where(is_unclear))
+        .join(conn_events.where(is_disconnect).select(*SOCKET, ts), SOCKET)
+        .where(ts >= joined_at)
+        .groupBy(*SOCKET, joined_at, "session_key")
         .agg(F.min(ts).alias("left_at"))
     )
-    return sockets.where(is_in_order).unionByName(corrected)
+    return clear.unionByName(materialize(clarified))
 
 
 def identify_connections(
@@ -68,13 +76,12 @@ def read_identified_connections(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _audience_steps(connections: DataFrame) -> DataFrame:
-    """A ``step`` of 1 ``at`` each joining and of -1 at each leaving, cheap to read repeatedly."""
+    """A ``step`` of 1 ``at`` each joining and of -1 at each leaving."""
     edges = F.array(
         F.struct(F.col("joined_at").alias("at"), F.lit(1).alias("step")),
         F.struct(F.col("left_at").alias("at"), F.lit(-1).alias("step")),
     )
-    stored = materialize(connections.select(*SOCKET, *OPEN_PERIOD))
-    return stored.select(*SOCKET, F.inline(edges)).where(F.col("at").isNotNull())
+    return connections.select(*SOCKET, F.inline(edges)).where(F.col("at").isNotNull())
 
 
 def with_audience(moments: DataFrame, connections: DataFrame) -> DataFrame:

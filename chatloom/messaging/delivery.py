@@ -29,16 +29,10 @@ def deliver(accepted: DataFrame, connections: DataFrame) -> DataFrame:
     ``payload`` is the outbound frame, encoded once per message. ``visible`` is false for an empty
     message, which clients do not show. Both inputs should be stored or materialized tables.
     """
-    frames = accepted.select(
-        "frame_id",
-        "url_room",
-        F.col("received_at").alias("at"),
-        *FIELDS,
-        outbound_payload().alias("payload"),
-    )
-    listeners = connections.select(*SOCKET, *OPEN_PERIOD)
+    frames = accepted.select("frame_id", "url_room", F.col("received_at").alias("at"), *FIELDS)
+    listeners, payload = connections.select(*SOCKET, *OPEN_PERIOD), outbound_payload()
     return (
-        join_spans(listeners, frames, ["url_room"], OPEN_PERIOD, "frame_id")
+        join_spans(listeners, frames, ["url_room"], OPEN_PERIOD, "frame_id", payload=payload)
         .withColumnRenamed("at", "received_at")
         .select(*DELIVERY_COLUMNS, (F.col("message") != "").alias("visible"), "payload")
     )
@@ -51,7 +45,7 @@ def delivery_totals(accepted: DataFrame, connections: DataFrame) -> DataFrame:
         "frame_id", "url_room", "received_at", F.octet_length("message").alias("size")
     )
     totals = at_bounds(
-        materialize(connections.select(*SOCKET, *OPEN_PERIOD)),
+        connections.select(*SOCKET, *OPEN_PERIOD),
         materialize(frames).withColumn("at", F.col("received_at")),
         ["url_room"],
         OPEN_PERIOD,
@@ -77,7 +71,7 @@ def screen_lines(
 ) -> DataFrame:
     """The lines that each connection showed: its room's history on joining, then live messages."""
     accepted = materialize(accepted.select("frame_id", "url_room", "received_at", *FIELDS))
-    connections = materialize(connections.select(*SOCKET, *OPEN_PERIOD))
+    connections = connections.select(*SOCKET, *OPEN_PERIOD)
     histories = materialize(
         extend_histories(stored_histories(messages, rooms, users), accepted)
     ).withColumnRenamed("slug", "url_room")
@@ -138,7 +132,7 @@ def message_fanout(spark: SparkSession, data_dir: str, output_dir: str | None =
     The ``deliveries`` table is published together with the messages, so no delivery is ever seen
     without its message. Running again handles only the frames that are new in the log.
     """
-    connections = materialize(read_connections(spark, data_dir).drop("session_key"))
+    connections = read_connections(spark, data_dir)
     with Store(spark, output_dir).transaction() as store:
         accepted = store_frames(store, *read_tables(spark, data_dir, "frames", "users", "rooms"))
         store.append("deliveries", deliver(accepted, connections))
@@ -150,7 +144,7 @@ def visible_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = read_accepted_frames(spark, data_dir).where(F.col("message") != "")
     deliveries = deliver(
         materialize(shown.select("frame_id", "url_room", "received_at", *FIELDS)),
-        materialize(read_connections(spark, data_dir).drop("session_key")),
+        read_connections(spark, data_dir),
     )
     return deliveries.select(DELIVERY_COLUMNS)
 

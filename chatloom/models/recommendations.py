@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatloom.operators.joins import explode_range
 from chatloom.operators.ordering import first_rows, position, scan
 from chatloom.rooms.history import LOBBY
 from chatloom.sources.scratch import materialize
@@ -58,8 +59,9 @@ def popular_rooms(usage: DataFrame, audiences: DataFrame, limit: int) -> DataFra
     Their ``score`` is negative, so they only fill up what the model leaves open.
     """
     chart = scan(audiences, [], ["n_authors", "room_id"], descending=True, rank=position())
-    ranks = F.explode(F.sequence(F.lit(1), F.col("count") + limit))
-    wanted = usage.groupBy("user_id").count().select("user_id", ranks.alias("rank"))
+    wanted = explode_range(
+        usage.groupBy("user_id").count(), "rank", F.lit(1), F.col("count") + limit
+    )
     return wanted.join(materialize(chart), "rank").select(
         "user_id", "room_id", (-F.col("rank")).alias("score")
     )

@@ -91,7 +91,8 @@ def tag_rooms(messages: DataFrame, rooms: DataFrame, n_topics: int = N_TOPICS) -
     documents = materialize(room_documents(counts, vocabulary))
     step_share = min(1.0, max(1 / N_STEPS, ROOMS_PER_STEP / documents.count()))
     # The documents are small but costly, so their size on disk would give too few tasks.
-    documents = documents.repartition(spark.sparkContext.defaultParallelism)
+    n_tasks = spark.sparkContext.defaultParallelism
+    documents = documents.repartition(n_tasks, "room_id").sortWithinPartitions("room_id")
     lda = LDA(k=n_topics, maxIter=N_STEPS, subsamplingRate=step_share, learningOffset=1.0, seed=0)
     model = lda.fit(documents)
     keywords = [

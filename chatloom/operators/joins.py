@@ -1,6 +1,11 @@
-"""Joins that adaptive execution can split when one key is hot."""
+"""Joins, and the making of join keys, that stay parallel when one key is hot."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chatloom.session import shuffle_partitions
+
+NUMBERS_PER_BUNDLE = 4096
 
 
 def join_summary(
@@ -18,3 +23,19 @@ def join_summary(
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The ``rows`` that agree with a row of ``keys`` in all its columns. Keys may repeat."""
     return join_summary(rows, keys.distinct(), keys.columns, "left_semi").select(rows.columns)
+
+
+def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
+    """Repeat each row for every whole number from ``first`` up to ``last``, as column ``name``.
+
+    The numbers are dealt out in bundles first, so that one very long range occupies many tasks.
+    """
+    bundle = F.col("_bundle")
+    bundle_end = F.least(bundle + (NUMBERS_PER_BUNDLE - 1), last)
+    return (
+        rows.withColumn("_bundle", F.explode(F.sequence(first, last, F.lit(NUMBERS_PER_BUNDLE))))
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, bundle)
+        .select(*rows.columns, F.explode(F.sequence(bundle, bundle_end)).alias(name))
+        # Spark's size estimates ignore explodes, so without the hint it might broadcast these rows.
+        .hint("merge")
+    )

@@ -14,13 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatloom.functions.clock import or_forever, quotient
+from chatloom.operators.joins import explode_range
 from chatloom.operators.ordering import Running, scan, tally
-from chatloom.session import shuffle_partitions
 from chatloom.sources.scratch import materialize
 
-# ``join_spans`` pairs spans with blocks of consecutive events, and deals blocks out in bundles.
+# ``join_spans`` pairs spans with blocks of so many consecutive events.
 EVENTS_PER_BLOCK = 32
-BLOCKS_PER_BUNDLE = 4096
 
 _IS_PROBE = "_is_probe"
 _IS_END = "_is_end"
@@ -69,7 +68,12 @@ def within_span(name: str) -> Column:
 
 
 def join_spans(
-    spans: DataFrame, events: DataFrame, by: Sequence[str], bounds: tuple[str, str], event_id: str
+    spans: DataFrame,
+    events: DataFrame,
+    by: Sequence[str],
+    bounds: tuple[str, str],
+    event_id: str,
+    **derived: Column,
 ) -> DataFrame:
     """Pair each span with the events of its key from its start up to, not including, its end.
 
@@ -77,23 +81,26 @@ def join_spans(
     each key's events and tells each span which range of numbers it covers. The join is then on
     small blocks of numbers, so a busy key spreads over many tasks and a span meets at most two
     blocks of events that it does not cover.
+
+    The ``derived`` columns are computed once per event, after the sort and before the join.
     """
     merged = _merged(_edges(spans, bounds), events, events_first=False, event_order=F.col(event_id))
     timeline = materialize(scan(merged, by, _ORDER, _seen=tally(~F.col(_IS_PROBE))))
     seen, skipped, last = F.col("_seen"), F.col("_seen_at_start"), F.col("_seen_at_end")
-    numbered = timeline.where(~F.col(_IS_PROBE)).select(
-        *events.columns, seen, quotient(seen - 1, EVENTS_PER_BLOCK).alias("_block")
+    numbered = (
+        timeline.where(~F.col(_IS_PROBE))
+        .select(*events.columns, seen)
+        .withColumns({"_block": _block_of(seen), **derived})
     )
     ranges = _paired(timeline.where(_IS_PROBE), spans.columns, ["_seen"]).where(last > skipped)
-    blocks = _each_block(
-        ranges, quotient(skipped, EVENTS_PER_BLOCK), quotient(last - 1, EVENTS_PER_BLOCK)
-    )
-    # Spark's size estimates ignore explodes, so without the hint it might broadcast the blocks.
-    pairs = (
-        blocks.hint("merge").join(numbered, [*by, "_block"]).where(seen.between(skipped + 1, last))
-    )
+    blocks = explode_range(ranges, "_block", _block_of(skipped + 1), _block_of(last))
+    pairs = blocks.join(numbered, [*by, "_block"]).where(seen.between(skipped + 1, last))
     event_columns = [name for name in events.columns if name not in by]
-    return pairs.select(*spans.columns, *event_columns, (seen - skipped).alias("nth"))
+    return pairs.select(*spans.columns, *event_columns, *derived, (seen - skipped).alias("nth"))
+
+
+def _block_of(number: Column) -> Column:
+    return quotient(number - 1, EVENTS_PER_BLOCK)
 
 
 def _merged(
@@ -124,14 +131,3 @@ def _paired(edges: DataFrame, span_columns: list[str], names: list[str]) -> Data
         for side, is_side in sides.items()
     ]
     return edges.groupBy(*span_columns).agg(*values)
-
-
-def _each_block(ranges: DataFrame, first: Column, last: Column) -> DataFrame:
-    """One row per block of each range. A shuffle half way spreads out the very long ranges."""
-    bundle = F.col("_bundle")
-    bundle_end = F.least(bundle + (BLOCKS_PER_BUNDLE - 1), last)
-    return (
-        ranges.withColumn("_bundle", F.explode(F.sequence(first, last, F.lit(BLOCKS_PER_BUNDLE))))
-        .repartition(shuffle_partitions(ranges.sparkSession), *ranges.columns, bundle)
-        .withColumn("_block", F.explode(F.sequence(bundle, bundle_end)))
-    )

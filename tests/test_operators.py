@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from chatloom.operators import timeline
+from chatloom.operators import joins, timeline
 from chatloom.operators.graphs import connected_components, find_roots
 from chatloom.operators.ids import highest_id, with_new_ids
 from chatloom.operators.joins import join_summary
@@ -84,7 +84,7 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
 
 def test_spans_meet_exactly_their_events(spark, monkeypatch):
     monkeypatch.setattr(timeline, "EVENTS_PER_BLOCK", 3)
-    monkeypatch.setattr(timeline, "BLOCKS_PER_BUNDLE", 4)
+    monkeypatch.setattr(joins, "NUMBERS_PER_BUNDLE", 4)
     draw = random.Random(1)
     events = [(draw.choice("aab"), at(draw.randrange(30)), -number) for number in range(150)]
     spans = []

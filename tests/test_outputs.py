@@ -39,7 +39,7 @@ from tests.support import (
     write_tables,
 )
 
-PASSWORD = "vault-Kiwi-77"
+PASSWORD = "vault-Kiwi-77"  # Made up for the tests.
 OLD_MESSAGE = (50, 1, 1, "old", at(-99))
 
 

@@ -166,7 +166,7 @@ def test_awkward_events_up_to_an_instant(spark, awkward_dir, output_dir):
 
 
 def test_names_pass_to_new_owners_at_the_instant_of_deletion(spark, tmp_path, output_dir):
-    password = "vault-Kiwi-77"
+    password = "vault-Kiwi-77"  # Made up for the test.
     data_dir = write_tables(
         tmp_path / "input",
         rooms=[(1, "Old", "lobby")],

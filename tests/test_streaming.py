@@ -196,7 +196,7 @@ def test_a_late_request_unites_two_visits(spark, data_dir, output_dir):
 
 
 def test_a_name_stays_with_exactly_one_account_across_restarts(spark, data_dir, output_dir):
-    password = "vault-Kiwi-77"
+    password = "vault-Kiwi-77"  # Made up for the test.
     for signup_id, username, second, holder in [
         (1, "Cat", 5, "Cat"), (2, "CAT", 9, "Cat"), (3, "cat", 1, "cat")
     ]:
