@@ -27,7 +27,11 @@ _EPOCH = "_epoch"
 
 @dataclass
 class _Table:
-    """A manifest entry. ``pieces`` and ``deletions`` are relative to the store's root."""
+    """A manifest entry.
+
+    The rows are in the outside folders ``linked`` and in the store's own ``pieces``, less those
+    whose ``key`` is in one of the pieces ``deletions``.
+    """
 
     schema: dict
     file_format: str = "parquet"
@@ -37,6 +41,7 @@ class _Table:
     pieces: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     deletions: list[str] = field(default_factory=list)
+    epoch: int = 0
 
 
 def _version_of(piece: str) -> int:
@@ -77,7 +82,8 @@ class Snapshot:
         reader = self.spark.read.format(entry.file_format).options(**entry.options | options)
         if not entry.deletions:
             return reader.schema(schema).load(self.folders(table))
-        rows = reader.schema(schema.add(_EPOCH, "integer")).load(self.folders(table)).alias("rows")
+        reader = reader.schema(schema.add(_EPOCH, "integer"))
+        rows = reader.load(self.folders(table)).alias("rows")
         deleted = reader.load(self._paths(entry.deletions)).alias("deleted")
         same_key = [F.col(f"rows.{name}") == F.col(f"deleted.{name}") for name in entry.key]
         came_later = F.coalesce(f"rows.{_EPOCH}", F.lit(0)) <= F.col(f"deleted.{_EPOCH}")
@@ -117,7 +123,7 @@ class Transaction(Snapshot):
         schema = StructType.fromJson(entry.schema)
         rows = rows.select(schema.fieldNames())
         if entry.deletions:
-            rows = rows.withColumn(_EPOCH, F.lit(len(entry.deletions)))
+            rows = rows.withColumn(_EPOCH, F.lit(entry.epoch))
         piece, path = self._new_piece(table)
         rows.write.save(path, entry.file_format, **entry.options)
         entry.pieces.append(piece)
@@ -129,10 +135,11 @@ class Transaction(Snapshot):
         if entry.key not in ([], keys.columns):
             raise ValueError(f"rows of {table} are deleted by {entry.key}, not {keys.columns}")
         piece, path = self._new_piece(table)
-        keys.withColumn(_EPOCH, F.lit(len(entry.deletions))).write.parquet(path)
+        keys.withColumn(_EPOCH, F.lit(entry.epoch)).write.parquet(path)
         if not self.spark.read.schema(keys.schema).parquet(path).isEmpty():
             entry.key = keys.columns
             entry.deletions.append(piece)
+            entry.epoch += 1
 
     def replace_partitions(
         self, table: str, rows: DataFrame, column: str, only: str | None = None

@@ -65,6 +65,20 @@ def test_a_deletion_spares_rows_added_after_it_and_survives_compaction(spark, ou
     assert len(output.unused_folders()) == 4
 
 
+def test_deletions_keep_their_order_when_pieces_are_merged(spark, output_dir):
+    output, expected = Store(spark, output_dir), set()
+    for step, (deleted, added) in enumerate([(9, 1), (1, 2), (2, 1), (1, 3), (3, 1), (9, 2)]):
+        with output.transaction() as store:
+            store.seed("a", spark.range(0))
+            store.delete("a", spark.range(deleted, deleted + 1))
+            store.append("a", spark.range(added, added + 1))
+            if step % 2:
+                store.merge_pieces(after_version=0)
+        expected = expected - {deleted} | {added}
+        assert ids(output.read("a")) == sorted(expected)
+    assert len(store.folders("a")) == 1
+
+
 def test_scratch_tables_go_to_the_shared_folder_and_only_a_scopes_own_are_removed(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):
