@@ -7,52 +7,53 @@ from chatloom.sources.scratch import materialize
 from chatloom.sources.tables import read_table
 
 
-def one_edit_apart(names: DataFrame) -> DataFrame:
-    """The pairs ``name, other`` among distinct names that differ by one code point, each once.
+def _one_edit_apart(names: DataFrame) -> DataFrame:
+    """The hashes ``key, other_key`` of the distinct names that differ by one code point.
 
     Each name is filed under what is left when one code point is cut out. Names with the same
     rest at the same place differ by a replacement, and a rest that is a name by an insertion.
     So the joins meet no pairs but those of the result, short of a hash collision.
     """
     name, place = F.col("name"), F.col("place")
-    rest = F.concat(F.left(name, place - 1), F.substr(name, place + 1))
-    # Spark's size estimates ignore explodes, so without the hint it might broadcast these rows.
+    rest = F.xxhash64(F.concat(F.left(name, place - 1), F.substr(name, place + 1)))
     shortened = (
         names.where(name != "")
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(name))))
-        .withColumn("rest", F.xxhash64(rest))
+        .select("key", place, rest.alias("rest"))
+        # Spark's size estimates ignore explodes, so without the hint it might broadcast these rows.
         .hint("merge")
     )
-    others = shortened.withColumnRenamed("name", "other")
-    replaced = shortened.join(others, ["rest", "place"]).where(name < F.col("other"))
-    inserted = names.withColumn("rest", F.xxhash64(name)).join(others, "rest")
-    return (
-        replaced.select("name", "other")
-        .union(inserted.select("name", "other").distinct())
-        .where(F.levenshtein("name", "other", 1) == 1)
-    )
+    others = shortened.withColumnRenamed("key", "other_key")
+    replaced = shortened.join(others, ["rest", "place"]).where(F.col("key") < F.col("other_key"))
+    inserted = names.withColumn("rest", F.col("key")).join(others, "rest")
+    return replaced.select("key", "other_key").union(inserted.select("key", "other_key"))
 
 
 def find_lookalikes(users: DataFrame) -> DataFrame:
     """Every pair of users whose lower-cased names are equal or one edit apart."""
-    accounts = materialize(
-        users.select(F.lower("username").alias("name"), F.struct("id", "username").alias("user"))
+    name = F.lower("username")
+    accounts = users.select(F.xxhash64(name).alias("key"), F.struct("id", "username").alias("user"))
+    names = materialize(users.groupBy(name.alias("name")).count()).withColumn(
+        "key", F.xxhash64("name")
     )
-    names = materialize(accounts.groupBy("name").count())
-    shared = names.where(F.col("count") > 1).select("name", F.col("name").alias("other"))
-    is_edit = F.col("name") != F.col("other")
+    shared = names.where(F.col("count") > 1).select("key", "key")
+
     first, second = F.least("user", "other_user"), F.greatest("user", "other_user")
+    distance = F.levenshtein(F.lower("user.username"), F.lower("other_user.username"), 1)
     return (
-        shared.union(one_edit_apart(names.select("name")))
-        .join(accounts, "name")
-        .join(accounts.toDF("other", "other_user"), "other")
-        .where(is_edit | (F.col("user.id") < F.col("other_user.id")))
+        _one_edit_apart(names)
+        .union(shared)
+        .distinct()
+        .join(accounts, "key")
+        .join(accounts.toDF("other_key", "other_user"), "other_key")
+        .where((F.col("key") != F.col("other_key")) | (F.col("user.id") < F.col("other_user.id")))
+        .where(distance.isin(0, 1))
         .select(
             first["id"].alias("id_a"),
             second["id"].alias("id_b"),
             first["username"].alias("username_a"),
             second["username"].alias("username_b"),
-            is_edit.cast("int").alias("distance"),
+            distance.alias("distance"),
         )
     )
 

@@ -9,6 +9,7 @@ from chatloom.operators.ordering import position, scan
 from chatloom.sources.scratch import materialize
 from chatloom.sources.store import Transaction
 
+MAX_ID = 2**63 - 1
 # The most ids that one batch may use up for the sake of saving a shuffle.
 MAX_ID_SPREAD = 2**40
 # Counting up from real ids never gets this far, so stray ids beyond it need no avoiding.
@@ -50,5 +51,8 @@ def _numbered(rows: DataFrame, key: str, above: int, name: str) -> tuple[DataFra
     if high - low < min(MAX_ID_SPREAD, OUT_OF_REACH - above):
         return rows.withColumn(name, F.col(key) - low + (above + 1)), high - low + above + 1
     stored = materialize(rows)
+    last = above + stored.count()
+    if last > MAX_ID:
+        raise OverflowError(f"there are not enough ids left above {above}")
     ranked = scan(stored, [], [key], **{name: position()})
-    return ranked.withColumn(name, F.col(name) + above), above + stored.count()
+    return ranked.withColumn(name, F.col(name) + above), last

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatloom.functions.clock import or_forever
+from chatloom.functions.wire import FIELDS
 from chatloom.messaging.frames import accept_frames
 from chatloom.messaging.ingest import as_messages, store_frames
 from chatloom.operators.incremental import revise
 from chatloom.operators.joins import matching
 from chatloom.plans.deletion import KINDS, record_requests, store_deletions
 from chatloom.rooms.directory import with_room_activity
-from chatloom.rooms.history import extend_histories, stored_histories
+from chatloom.rooms.history import HISTORY_LENGTH, extend_histories, stored_histories
 from chatloom.sources.schemas import STORE_TABLES, columns_of
 from chatloom.sources.scratch import materialize
 from chatloom.sources.store import Transaction
@@ -22,11 +24,17 @@ def merge_into_histories(store: Transaction, accepted: DataFrame) -> None:
 
     No ledger is needed: a repeated frame is either in the view already or too young for it again.
     """
+    view = store.read("history_view")
+    # Most frames go to rooms whose history filled up long ago, and can be set aside unsorted.
+    full_rooms = view.where(F.col("position") == HISTORY_LENGTH).select(
+        F.col("slug").alias("room"), F.col("date_added").alias("filled_at")
+    )
     accepted = materialize(
-        accepted.select("frame_id", "room", "username", "message", "received_at")
+        accepted.join(full_rooms, "room", "left")
+        .where(F.col("received_at") <= or_forever("filled_at"))
+        .select("frame_id", "received_at", *FIELDS)
     )
-    slugs = accepted.select(F.col("room").alias("slug"))
-    current = materialize(matching(store.read("history_view"), slugs))
+    current = materialize(matching(view, accepted.select(F.col("room").alias("slug"))))
     merged = extend_histories(current, accepted.join(current, "frame_id", "left_anti"))
     revise(store, "history_view", ["slug", "position"], merged, outdated=lambda _: current)
 

@@ -1,5 +1,6 @@
 """Helpers for building input folders and comparing results."""
 
+import importlib
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -13,6 +14,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from chatloom.jobs import JOBS
 from chatloom.session import SLICE_ROWS, TASK_ROWS
 from chatloom.sources.schemas import SCHEMAS
 
@@ -75,6 +77,14 @@ def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
     return str(folder)
 
 
+def statement_for(job: str) -> str | None:
+    """The SQL for a job's result, from the ``sql`` module of its package, if there is any."""
+    package = JOBS[job].__module__.rpartition(".")[0]
+    if package == "chatloom.models":
+        return None
+    return getattr(importlib.import_module(f"{package}.sql"), job.upper(), None)
+
+
 def run_sql(data_dir: str, sql: str, **results: DataFrame) -> pa.Table:
     """Run DuckDB over an input folder and, under their keywords, over results of jobs."""
     with duckdb.connect(config={"temp_directory": ""}) as database:

@@ -1,19 +1,9 @@
 """Every job against the plain SQL statement of its result, on three kinds of input."""
 
-import importlib
-
 import pytest
 
 from chatloom.jobs import JOBS
-from tests.support import assert_matches_sql
-
-
-def statement_for(name: str) -> str | None:
-    package = JOBS[name].__module__.rpartition(".")[0]
-    if package == "chatloom.models":
-        return None
-    return getattr(importlib.import_module(f"{package}.sql"), name.upper(), None)
-
+from tests.support import assert_matches_sql, statement_for
 
 STATED = [name for name in JOBS if statement_for(name)]
 

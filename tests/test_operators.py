@@ -161,6 +161,11 @@ def test_new_ids_are_unique_and_rise_with_the_keys(spark, keys):
     assert 40 < low < middle < high
 
 
+def test_running_out_of_ids_is_an_error(spark):
+    with pytest.raises(OverflowError, match="not enough ids"):
+        with_new_ids(spark.range(2), "id", 2**63 - 2, "new_id")
+
+
 def test_new_ids_avoid_dangling_pointers_within_reach(spark):
     pointers = spark.createDataFrame([(70,), (None,), (2**63 - 1,)], "user_id bigint")
     assert highest_id(spark.range(10), pointers) == 70
