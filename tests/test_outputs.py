@@ -101,7 +101,8 @@ def test_ingest_takes_up_only_what_is_new_in_a_grown_log(spark, data_dir, output
     message_ingest(spark, data_dir, output_dir)
 
     tables = contents(spark, output_dir)
-    assert tables["messages"] == [OLD_MESSAGE, (51, 1, 1, "hi", at(0)), (52, 1, 1, "hi", at(1))]
+    # The unreadable frame has used up id 52.
+    assert tables["messages"] == [OLD_MESSAGE, (51, 1, 1, "hi", at(0)), (53, 1, 1, "hi", at(1))]
     assert tables["rejected_frames"] == [(*unreadable, "malformed")]
 
 
