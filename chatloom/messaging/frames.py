@@ -4,6 +4,9 @@ A frame names two rooms. It is stored in the ``room`` of its payload, but delive
 ``url_room`` that its socket was opened on. Its author is whoever the payload claims.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +26,7 @@ def decode_frames(frames: DataFrame, only: Column | None = None) -> DataFrame:
 
     ``only`` filters the decoded rows. Unlike a filter on the result, it acts before the shuffle.
     """
-    is_complete = F.col("message").isNotNull() & F.col("username").isNotNull()
-    is_complete &= F.col("room").isNotNull()
+    is_complete = reduce(and_, [F.col(name).isNotNull() for name in FIELDS])
     status = F.when(is_complete, "ok").when(F.col("is_object"), "bad_field").otherwise("malformed")
     fields = [F.when(is_complete, F.col(name)).alias(name) for name in FIELDS]
     # Behind a generator, the parsing is not copied into every term of the filter.

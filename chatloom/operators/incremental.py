@@ -62,7 +62,7 @@ def unseen(store: Snapshot, ledger: str, rows: DataFrame, key: list[str], time:
 
 
 class Arrivals:
-    """The rows of one delivery that a ledger had not seen. Creating this appends them to it."""
+    """The rows of one batch that a ledger had not seen. Creating this appends them to it."""
 
     def __init__(self, store: Transaction, ledger: str, rows: DataFrame, key: list[str], time: str):
         self._is_first = ledger not in store

@@ -47,12 +47,14 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_shared: int) -> Da
     def suffices(shared: Column, sizes: Column) -> Column:
         return (shared >= min_shared) & _reaches(threshold, shared, sizes)
 
-    def side(name: str, least_partner: Column) -> DataFrame:
-        prefixes = ranked.where(suffices(F.col("tail"), F.col("size") + least_partner))
+    def side(name: str, partner_size: Column) -> DataFrame:
+        """The items on which a set could first meet a similar one of the most favourable size."""
+        prefixes = ranked.where(suffices(F.col("tail"), F.col("size") + partner_size))
         return prefixes.toDF("item", name, f"{name}_size", f"{name}_tail")
 
-    # A set's partner is at least as large as the set if that is the smaller, else as the overlap.
-    smaller, larger = side("small", F.col("size")), side("large", F.col("tail"))
+    # Sets that first meet on an item share at most its ``tail``: it and the commoner items.
+    smaller = side("small", partner_size=F.col("size"))
+    larger = side("large", partner_size=F.col("tail"))
     both_sizes = F.col("small_size") + F.col("large_size")
     candidates = (
         smaller.join(larger, "item")
