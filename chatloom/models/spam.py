@@ -16,7 +16,7 @@ from chatloom.sources.tables import read_tables
 # Labelled messages whose id is divisible by this are held out of training.
 TEST_ONE_IN = 5
 N_FEATURES = 2**16
-REGULARIZATION = 0.05
+REGULARIZATION = 0.005
 MAX_ITERATIONS = 20
 
 
