@@ -23,7 +23,7 @@ WEEKDAYS = range(7)
 
 
 class Calendar(NamedTuple):
-    """How many past weeks there are, and each weekday's share of their messages."""
+    """How many past weeks have messages, and each weekday's share of those."""
 
     n_weeks: int
     shares: list[float]
@@ -39,16 +39,16 @@ class Smoothing(NamedTuple):
 def weekly_counts(messages: DataFrame, first_day: date) -> DataFrame:
     """Each room's ``count`` by ``weeks_back`` and ``weekday``, both 0 on ``first_day``."""
     days = F.datediff(utc_day("date_added"), F.lit(first_day))
-    weeks_back, weekday = -quotient(days, 7), F.pmod(days, F.lit(7))
-    return messages.groupBy(
-        "room_id", weeks_back.alias("weeks_back"), weekday.alias("weekday")
-    ).count()
+    weeks_back = (-quotient(days, 7)).alias("weeks_back")
+    weekday = F.pmod(days, F.lit(7)).alias("weekday")
+    return messages.groupBy("room_id", weeks_back, weekday).count()
 
 
 def read_calendar(history: DataFrame) -> Calendar:
     """Sum up the past weeks of all rooms."""
-    n_weeks, counts = history.agg(F.max("weeks_back"), _by_weekday(F.col("count"))).first()
-    return Calendar(n_weeks or 0, [count / (sum(counts) or 1) for count in counts])
+    totals = history.agg(F.count_distinct("weeks_back"), _by_weekday(F.col("count")))
+    n_weeks, counts = totals.first()
+    return Calendar(n_weeks, [count / (sum(counts) or 1) for count in counts])
 
 
 def _by_weekday(value: Column) -> Column:
@@ -92,17 +92,18 @@ def fit_smoothing(history: DataFrame, calendar: Calendar) -> Smoothing:
     targets = list(range(1, min(TRIAL_WEEKS, calendar.n_weeks // 2) + 1))
     if not targets:
         return Smoothing()
-    miss, pull = F.col("actual") - F.col("pooled"), F.col("own") - F.col("pooled")
-    trials = estimate_weeks(history, calendar, targets, DISCOUNTS).groupBy("discount")
-    fits = []
-    for discount, misses, agreement, pulls in trials.agg(
-        F.sum(miss * miss), F.sum(miss * pull), F.sum(pull * pull)
-    ).collect():
-        weight = min(1.0, max(0.0, agreement / pulls)) if pulls else 0.0
-        fits.append(
-            (misses - 2 * weight * agreement + weight**2 * pulls, Smoothing(discount, weight))
-        )
-    return min(fits)[1]
+    # For each discount, the weight is a regression of the pooled estimate's error y on x.
+    x, y = F.col("own") - F.col("pooled"), F.col("actual") - F.col("pooled")
+    trials = (
+        estimate_weeks(history, calendar, targets, DISCOUNTS)
+        .groupBy("discount")
+        .agg(F.sum(x * x), F.sum(x * y), F.sum(y * y))
+    )
+    errors = {}
+    for discount, xx, xy, yy in sorted(trials.collect()):
+        weight = min(1.0, max(0.0, xy / xx)) if xx else 0.0
+        errors[Smoothing(discount, weight)] = yy - 2 * weight * xy + weight**2 * xx
+    return min(errors, key=errors.get)
 
 
 def forecast_traffic(messages: DataFrame, rooms: DataFrame, first_day: date) -> DataFrame:

@@ -75,8 +75,8 @@ def apply_pending_logs(output: Store, data_dir: str, attempt: str) -> Snapshot:
     for stage in STAGES[draft.version() - 1 :]:
         with draft.transaction() as store:
             stage(store, data_dir)
-    result = draft.snapshot()
-    check_before_publishing(before=draft.snapshot(2), after=result)
+    after_start, result = draft.snapshot(2), draft.snapshot()
+    check_before_publishing(before=after_start, after=result)
     output.publish(result, version)
     return result
 

@@ -1,6 +1,7 @@
 """Approximate reports against exact answers, and models against data that they have not seen."""
 
-from datetime import date
+import itertools
+from datetime import UTC, date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -184,6 +185,22 @@ def test_the_forecast_beats_last_week_and_zero(spark, large_dir):
     assert is_complete and model < min(last_week, zero)
 
 
+def test_a_fixed_weekly_pattern_is_forecast_exactly(spark, tmp_path):
+    """One room talks on Mondays only and one on Tuesdays, unlike the service as a whole."""
+    monday = datetime(2025, 3, 24, 12, tzinfo=UTC)
+    posts = itertools.product(range(1, 9), [(1, 0), (1, 0), (2, 1)])
+    data_dir = write_tables(
+        tmp_path,
+        rooms=[(number, "Room", f"room{number}") for number in (1, 2, 3)],
+        messages=[
+            (number, room_id, 1, "", monday + timedelta(weekday, weeks=-weeks_back))
+            for number, (weeks_back, (room_id, weekday)) in enumerate(posts)
+        ],
+    )
+    forecasts = [row[-1] for row in rows_of(forecast.room_traffic_forecast(spark, data_dir))]
+    assert forecasts == pytest.approx([2, 0, 0, 0, 0, 0, 0] + [0, 1, 0, 0, 0, 0, 0] + [0] * 7)
+
+
 def test_rooms_are_tagged_with_words_that_they_use(spark, small_dir):
     fit = f"""
         WITH used AS (SELECT DISTINCT room_id, unnest({sql.terms("content")}) AS term

@@ -222,6 +222,22 @@ def test_a_stopped_batch_run_shows_nothing_and_resumes_where_it_was(
     assert all(folder.startswith(output_dir) for table in store for folder in store.folders(table))
 
 
+def test_the_next_batch_run_builds_on_the_last_and_reuses_no_id(spark, data_dir, output_dir):
+    add_file(data_dir, "signups", [(1, "bob", PASSWORD, PASSWORD, at(0))])
+    add_file(data_dir, "frames", [frame(1, 1, "from the first bob", "bob")])
+    batch_run.chat_batch_run(spark, data_dir, output_dir)
+    add_file(data_dir, "delete_requests", [(1, None, 2, at(2))])
+    batch_run.chat_batch_run(spark, data_dir, output_dir)
+    add_file(data_dir, "signups", [(2, "bob", PASSWORD, PASSWORD, at(3))])
+    add_file(data_dir, "frames", [frame(2, 4, "from the second bob", "bob")])
+    batch_run.chat_batch_run(spark, data_dir, output_dir)
+
+    tables = contents(spark, output_dir)
+    assert [account[:2] for account in tables["users"]] == [(1, "ann"), (3, "bob")]
+    assert tables["messages"] == [OLD_MESSAGE, (52, 1, 3, "from the second bob", at(4))]
+    assert tables["rejected_user_deletions"] == []
+
+
 @pytest.mark.parametrize(
     ("fault", "complaint"),
     [

@@ -28,8 +28,10 @@ class Service:
 
         logs = ("delete_requests", "signups", "common_passwords", "room_changes", "frames")
         requests, signups, passwords, changes, frames = read_tables(spark, data_dir, *logs)
+        if not deletions:
+            requests = requests.limit(0)
         kinds = [
-            (self.delete, requests.where(str(deletions)), "requested_at delete_id room_id user_id"),
+            (self.delete, requests, "requested_at delete_id room_id user_id"),
             (
                 self.sign_up,
                 check_forms(signups, passwords),
