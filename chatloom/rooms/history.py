@@ -4,7 +4,7 @@ Messages are ordered by ``date_added``, ties by lower id. A room's page shows it
 which is called its history; later messages are only ever seen live, or by scrolling back.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatloom.functions.clock import quotient
@@ -60,18 +60,20 @@ def oldest_per_room(messages: DataFrame) -> DataFrame:
 def history_of_room(
     messages: DataFrame, rooms: DataFrame, users: DataFrame, slug: str, limit: int = HISTORY_LENGTH
 ) -> DataFrame:
-    """One room's oldest messages with their authors, sorted oldest first."""
-    in_order = Window.partitionBy("room_id").orderBy(*MESSAGE_ORDER)
-    oldest = (
-        messages_in_room(messages, rooms, slug)
-        .orderBy(MESSAGE_ORDER)
-        .limit(limit)
-        .withColumn("position", F.row_number().over(in_order))
+    """One room's oldest messages with their authors, sorted oldest first.
+
+    The ``limit`` messages are picked without reading any text. Their keys then reach the scans as
+    literals, which skips most row groups of a table that is roughly in order of time or id.
+    """
+    in_room = messages_in_room(messages, rooms, slug)
+    keys = in_room.select("user_id", *MESSAGE_ORDER)
+    picked = keys.orderBy(MESSAGE_ORDER).limit(limit).toArrow().to_pydict()
+    oldest = in_room.where(
+        F.col("id").isin(picked["id"]) & F.col("date_added").isin(picked["date_added"])
     )
-    # Narrowed to the few authors first, the user table need not be shuffled for the outer join.
-    authors = users.join(oldest.select(F.col("user_id").alias("id")), "id", "left_semi")
+    authors = users.where(F.col("id").isin(picked["user_id"]))
     return (
-        with_authors(oldest, authors)
+        first_rows(with_authors(oldest, authors), ["room_id"], MESSAGE_ORDER, limit)
         .select("position", "id", "username", "content", "date_added")
         .orderBy("position")
         .limit(limit)

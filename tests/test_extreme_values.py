@@ -72,6 +72,7 @@ def data_dir(tmp_path_factory) -> str:
         "reply_threads",
         "room_change_validate",
         "room_feed",
+        "room_history",
         "room_page_serve",
         "stream_page_to_socket",
         "stream_site_visits",

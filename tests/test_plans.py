@@ -26,6 +26,7 @@ def plan_of(capsys):
 def test_one_rooms_history_is_a_top_k_over_a_filtered_scan(spark, awkward_dir, plan_of):
     plan = plan_of(JOBS["room_history"](spark, awkward_dir))
     assert "EqualTo(room_id,-3)" in plan and "TakeOrderedAndProject" in plan
+    assert plan.count("In(id,") == 2
 
 
 @pytest.mark.parametrize("name", ["room_history_all", "room_page_serve", "room_summary"])
