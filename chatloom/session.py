@@ -1,6 +1,7 @@
 """The Spark settings that the jobs depend on, and the library's own tuning knobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # JSON allows a key twice in one object, also in one nested inside a frame.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # NumPy needs tens of bytes of working memory for each byte of text in a batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 SLICE_ROWS = "spark.chatloom.sliceRows"
@@ -19,7 +22,7 @@ TASK_ROWS = "spark.chatloom.taskRows"
 
 
 def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+    master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session for the jobs. Without ``master``, spark-submit chooses the cluster."""
     builder = SparkSession.builder.appName("chatloom").config(
@@ -28,7 +31,7 @@ def build_session(
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **(settings or {}),
+            **(overrides or {}),
         }
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
@@ -43,6 +46,22 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session inside the block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def slice_rows(spark: SparkSession) -> int:
     """The size below which a group is not worth splitting over several tasks.
 

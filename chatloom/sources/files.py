@@ -33,14 +33,19 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a small file appear all at once. Raises ``FileExistsError`` if the name is taken."""
-        draft = self._as_path(self._path, f".{name}.{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f".{name}.{uuid.uuid4().hex}"
+        stream = self._fs.create(self._as_path(self._path, draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.holds(name) or not self._fs.rename(draft, self._as_path(self._path, name)):
-            raise FileExistsError(f"{self._path.toString()}/{name}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file another name. Raises ``FileExistsError`` if that is taken."""
+        source, target = (self._as_path(self._path, each) for each in (name, new_name))
+        if self.holds(new_name) or not self._fs.rename(source, target):
+            raise FileExistsError(target.toString())
 
 
 class TemporaryFolder(Folder):

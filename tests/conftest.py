@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from chatloom.session import build_session
+from chatloom.session import build_session, settings
 from tests.awkward import awkward_tables
-from tests.support import AS_IF_HUGE, settings, write_tables
+from tests.support import AS_IF_HUGE, write_tables
 
 
 @pytest.fixture(scope="session")

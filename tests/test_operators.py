@@ -14,7 +14,7 @@ from chatloom.operators.ids import highest_id, with_new_ids
 from chatloom.operators.joins import join_summary
 from chatloom.operators.ordering import group_size, highest, lowest, position, previous, scan, total
 from chatloom.operators.similarity import match_any, similar_sets
-from tests.support import at, rows_of, settings
+from tests.support import at, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 

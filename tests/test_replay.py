@@ -10,10 +10,10 @@ from chatloom.messaging.frames import decode_frames
 from chatloom.plans.event_replay import chat_event_replay
 from chatloom.rooms.changes import check_room_forms
 from chatloom.rooms.replay import room_changes_replay
-from chatloom.session import SLICE_ROWS, TASK_ROWS
+from chatloom.session import SLICE_ROWS, TASK_ROWS, settings
 from chatloom.sources.store import Store
 from chatloom.sources.tables import read_tables
-from tests.support import at, frame, rows_of, settings, user, write_tables
+from tests.support import at, frame, rows_of, user, write_tables
 
 
 class Service:
