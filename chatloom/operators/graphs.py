@@ -4,13 +4,11 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatloom.session import shuffle_partitions, slice_rows, task_rows
-from chatloom.sources.scratch import materialize
+from chatloom.session import shuffle_partitions, slice_rows
+from chatloom.sources.scratch import materialize, materialize_result
 
 
 def find_roots(parents: DataFrame) -> DataFrame:
@@ -45,52 +43,35 @@ def find_roots(parents: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected edges between the bigints ``a`` and ``b``, each ``node``'s ``component``.
+    """For undirected edges between ``a`` and ``b``, each ``node``'s ``component``.
 
-    A component is named after its smallest node; a node with only loops gets no row. Each node
-    merges into its smallest neighbour, and the edges between the merged groups form the next,
-    smaller graph. Once a count shows that this fits one task, it is finished there.
+    Nodes may be of any type that sorts. A component is named after its smallest node; a node with
+    only loops gets no row. Each node merges into its smallest neighbour, and the edges between the
+    merged groups form the next, smaller graph, until no edge is left.
     """
-    edges = materialize(
-        edges.where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
-    if edges.count() <= task_rows(edges.sparkSession):
-        return materialize(_components_of_remainder(edges))
+    return materialize_result(edges.sparkSession, lambda: _contract(_simple_edges(edges)))
 
-    roots = find_roots(edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent")))
-    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    groups = materialize(
-        nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("group"))
-    )
-    between_groups = (
-        edges.join(groups.toDF("a", "group_a"), "a")
-        .join(groups.toDF("b", "group_b"), "b")
-        .select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
-    )
-    merged = connected_components(between_groups).toDF("group", "component")
-    return materialize(
-        groups.join(merged, "group", "left").select(
-            "node", F.coalesce("component", "group").alias("component")
-        )
-    )
+
+def _simple_edges(edges: DataFrame) -> DataFrame:
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return materialize(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
 
 
-def _components_of_remainder(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [np.stack([batch["a"], batch["b"]]) for batch in batches]
-        if not ends:
-            return
-        nodes, (a, b) = np.unique(np.hstack(ends), return_inverse=True)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
+def _contract(edges: DataFrame) -> DataFrame:
+    parents = edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent"))
+    below = find_roots(parents).select("node", "root")
+    groups = below.union(below.select("root", "root").distinct())
+    between_groups = _simple_edges(
+        edges.join(groups.toDF("a", "root_a"), "a")
+        .join(groups.toDF("b", "root_b"), "b")
+        .select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+    )
+    if between_groups.isEmpty():
+        return groups.toDF("node", "component")
+    merged = _contract(between_groups).toDF("root", "component")
+    return groups.join(merged, "root", "left").select(
+        "node", F.coalesce("component", "root").alias("component")
+    )
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:

@@ -138,15 +138,14 @@ def _cut_points(
 
     stride = min(SAMPLES_PER_SLICE, per_slice)
     sample = rows.select(*by, F.struct(*order).alias("cut")).sample(stride / per_slice, seed=0)
-    cuts = (
+    cuts = materialize(
         sample.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy("cut")))
         .where(F.col("rank") % stride == 0)
         .groupBy(*by)
         .agg(F.sort_array(F.collect_set("cut")).alias(_CUTS))
-        .toArrow()
     )
-    most_cuts = max(map(len, cuts[_CUTS]), default=0)
-    return (spark.createDataFrame(cuts) if most_cuts else None), most_cuts
+    longest = cuts.select(F.size(_CUTS).alias("n_cuts")).orderBy(F.desc("n_cuts")).first()
+    return (cuts, longest.n_cuts) if longest else (None, 0)
 
 
 def _attach(rows: DataFrame, bounded: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
