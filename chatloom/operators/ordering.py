@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatloom.session import shuffle_partitions, slice_rows
+from chatloom.sources.scratch import materialize
 
 # These bound the sample, the cut points and the broadcast carries, whatever the input's size.
 MAX_SLICES = 65_536
@@ -99,15 +100,16 @@ def scan(
     order: Sequence[str],
     *,
     descending: bool = False,
+    n_rows: int | None = None,
     **aggregates: Running,
 ) -> DataFrame:
     """Add one column per running aggregate, computed within the groups ``by`` along ``order``.
 
-    ``by`` may be empty, and ``order`` must tell a group's rows apart. The input is counted and
-    sampled at once and read again later, so pass a stored or materialized table.
+    ``by`` may be empty, and ``order`` must tell a group's rows apart. The input is counted, unless
+    ``n_rows`` is given, and sampled at once and read again later, so it should be a stored table.
     """
     columns = [name for name in rows.columns if name not in aggregates]
-    cuts, most_cuts = _cut_points(rows, by, order)
+    cuts, most_cuts = _cut_points(rows, by, order, rows.count() if n_rows is None else n_rows)
     if cuts is None:
         groups, carried = by, dict.fromkeys(aggregates, F.lit(None))
     else:
@@ -126,11 +128,10 @@ def scan(
 
 
 def _cut_points(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str]
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], n_rows: int
 ) -> tuple[DataFrame | None, int]:
     """The sort keys at which to cut each large group, and the most cuts that any group has."""
     spark = rows.sparkSession
-    n_rows = rows.count()
     n_slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark))
     per_slice = max(slice_rows(spark), n_rows // n_slices)
     if n_rows <= per_slice:
