@@ -59,8 +59,13 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 def _contract(edges: DataFrame) -> DataFrame:
     parents = edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent"))
-    below = find_roots(parents).select("node", "root")
-    groups = below.union(below.select("root", "root").distinct())
+    groups = materialize(
+        find_roots(parents)
+        .select("node", "root")
+        .union(edges.select("a", "a"))
+        .groupBy("node")
+        .agg(F.min("root").alias("root"))
+    )
     between_groups = _simple_edges(
         edges.join(groups.toDF("a", "root_a"), "a")
         .join(groups.toDF("b", "root_b"), "b")
