@@ -7,7 +7,6 @@ model is serialised straight from the vocabulary; nothing is trained. Neither di
 
 import struct
 from collections.abc import Iterator, Sequence
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -17,6 +16,8 @@ import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from chatloom.llm.arrays import flat_bytes, offsets_of
 from chatloom.llm.documents import valid_text
@@ -24,6 +25,9 @@ from chatloom.llm.documents import valid_text
 # The split pattern that the public 50k byte-level vocabularies were made with.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# A character that Arrow's Unicode tables do not know yet.
+_RECENT_CHARACTER = r"[^\pL\pM\pN\pP\pS\pZ\pC]"
+
 # U+0100 to U+01FF are all plain letters, which SentencePiece treats in no special way.
 _FIRST_CHARACTER = 0x100
 _BYTE_TO_CHARACTER = {byte: _FIRST_CHARACTER + byte for byte in range(256)}
@@ -47,9 +51,8 @@ def encode(docs: DataFrame, pieces: Sequence[bytes], pattern: str = SPLIT_PATTER
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        split = partial(regex.compile(pattern).findall, concurrent=False)
         for texts in batches:
-            pre_tokens = [pa.array(split(text), pa.string()) for text in texts.to_pylist()]
+            pre_tokens = [pa.array(matches, pa.string()) for matches in _split(texts, pattern)]
             distinct = pa.concat_arrays(pre_tokens).dictionary_encode()
             ids = _encode_pre_tokens(processor, distinct.dictionary).take(distinct.indices)
             offsets = ids.offsets.take(offsets_of([len(row) for row in pre_tokens]))
@@ -101,6 +104,21 @@ def serialize_model(pieces: Sequence[bytes]) -> bytes:
     )
 
 
+def _split(texts: pa.Array, pattern: str) -> Iterator[list[str]]:
+    """The matches of ``pattern`` in each text.
+
+    The fast ``regex`` module counts recently added characters as letters before tokenizers do, so
+    the rare text that has one is split by a tokenizer's own engine.
+    """
+    fast, exact = regex.compile(pattern), Split(Regex(pattern), "removed", invert=True)
+    are_recent = pc.match_substring_regex(texts, _RECENT_CHARACTER)
+    for text, is_recent in zip(texts.to_pylist(), are_recent.to_pylist()):
+        if is_recent:
+            yield [match for match, _ in exact.pre_tokenize_str(text)]
+        else:
+            yield fast.findall(text, concurrent=False)
+
+
 def _encode_pre_tokens(
     processor: sentencepiece.SentencePieceProcessor, pre_tokens: pa.Array
 ) -> pa.Array:
