@@ -21,6 +21,9 @@ from chatloom.llm.vocabulary import read_ranks, vocabulary_file
 from chatloom.session import apply_defaults
 from chatloom.sources.scratch import materialize_result
 
+# About fifty words. A repeat of this length is a copied passage and not a turn of phrase.
+PASSAGE_BYTES = 250
+
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, and the boilerplate lines of the others."""
@@ -39,8 +42,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     apply_defaults(spark)
     rest = F.col("kept").cast("string")
     is_untouched = F.size("spans") == 0
-    cut = remove_repeats(docs, whole_characters=True).where(is_untouched | rest.rlike(WORD_CHARACTER))
-    return _as_documents(cut, F.when(is_untouched, F.col("text")).otherwise(rest))
+    cut = remove_repeats(docs, PASSAGE_BYTES, whole_characters=True)
+    left = cut.where(is_untouched | rest.rlike(WORD_CHARACTER))
+    return _as_documents(left, F.when(is_untouched, F.col("text")).otherwise(rest))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
