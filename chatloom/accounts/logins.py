@@ -27,8 +27,13 @@ def check_logins(rows: DataFrame, time: str, sessions: DataFrame, users: DataFra
         .otherwise("ok")
     )
     identity = [F.when(reason == "ok", F.col(name)).alias(name) for name in ("user_id", "username")]
-    return rows.join(logins, "session_key", "left").select(
-        *rows.columns, reason.alias("reason"), *identity
+    # Many rows have no key. They match nothing, so they may go to any task.
+    spread = F.when(F.col("session_key").isNull(), F.hash(time)).otherwise(0)
+    keyed = logins.withColumn("_spread", F.col("session_key").isNull().cast("int"))
+    return (
+        rows.withColumn("_spread", spread)
+        .join(keyed, ["session_key", "_spread"], "left")
+        .select(*rows.columns, reason.alias("reason"), *identity)
     )
 
 
@@ -61,11 +66,14 @@ def last_login_merge(
 ) -> DataFrame:
     """Write the user table with each account's latest login, and flag the accounts that changed.
 
-    An output folder that has a user table already is merged into, so a second run changes nothing.
+    Logins that an earlier run wrote to the output folder count as stored, and change nothing.
     """
     users, sessions = read_tables(spark, data_dir, "users", "sessions")
-    with Store(spark, output_dir).transaction() as store:
-        current = store.read("users") if "users" in store else users
-        merged = materialize(merge_logins(current, sessions))
+    output = Store(spark, output_dir)
+    if "users" in output.snapshot():
+        written = output.read("users").select("id", "last_login").toDF("user_id", "valid_from")
+        users = merge_logins(users, written)
+    merged = materialize(merge_logins(users, sessions))
+    with output.transaction() as store:
         store.replace("users", merged.drop("changed"))
     return merged

@@ -1,6 +1,6 @@
 """The results of the account jobs in DuckDB SQL. See ``chatloom.functions.sql``."""
 
-from chatloom.functions.sql import stripped
+from chatloom.functions.sql import new_ids, stripped
 
 
 def verdicts_by(order: str) -> str:
@@ -55,10 +55,10 @@ SIGNUP_VALIDATE = f"""WITH {verdicts_by("signup_id")}
 SELECT signup_id, username, errors FROM verdicts"""
 
 USER_REGISTER = f"""WITH {verdicts_by("signup_id")}
-SELECT signup_id, signup_id - (SELECT min(signup_id) FROM signups)
-                  + (SELECT greatest(max(id), 0) + 1 FROM users) AS id,
+SELECT signup_id, new_id AS id,
        username, true AS is_active, submitted_at AS date_joined, submitted_at AS last_login
-FROM verdicts WHERE errors = ''"""
+FROM verdicts JOIN {new_ids("signups", "signup_id", "users")} USING (signup_id)
+WHERE errors = ''"""
 
 REQUEST_GATE = """
 SELECT request_id, reason = 'ok' AS allowed, reason, CASE WHEN reason = 'ok' THEN id END AS user_id

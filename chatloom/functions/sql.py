@@ -10,6 +10,12 @@ ROOM_PATH = "'/rooms/[A-Za-z0-9_-]+/'"
 _SPACE = r"[\t-\r\x{85}\p{Z}]+"
 
 
+def new_ids(log: str, key: str, table: str) -> str:
+    """Each ``key`` of a log, and the ``new_id`` that a row made from it gets in ``table``."""
+    return f"""(SELECT {key}, row_number() OVER (ORDER BY {key})
+        + (SELECT greatest(max(id), 0) FROM {table}) AS new_id FROM {log} GROUP BY {key})"""
+
+
 def day(time: str) -> str:
     """The UTC date of a timestamp."""
     return f"CAST(make_timestamp(epoch_us({time})) AS DATE)"

@@ -9,6 +9,7 @@ from chatloom.plans import (
     deletion,
     event_replay,
     exports,
+    frame_retry,
     history_refresh,
     integrity,
     load,
@@ -68,6 +69,7 @@ JOBS = {
         exports.transcript_export,
         exports.user_data_export,
         exports.message_archive,
+        frame_retry.rejected_frame_retry,
         history_refresh.history_refresh,
         integrity.duplicate_keys,
         integrity.orphan_messages,

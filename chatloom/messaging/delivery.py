@@ -11,7 +11,7 @@ from chatloom.functions.clock import shifted
 from chatloom.functions.wire import FIELDS, outbound_payload
 from chatloom.messaging.connections import OPEN_PERIOD, SOCKET, read_connections
 from chatloom.messaging.frames import read_accepted_frames
-from chatloom.messaging.ingest import store_frames
+from chatloom.messaging.ingest import store_frames, unseen_frames
 from chatloom.operators.joins import join_summary
 from chatloom.operators.ordering import highest, tally, total
 from chatloom.operators.timeline import as_of, at_bounds, join_spans, within_span
@@ -20,6 +20,7 @@ from chatloom.sources.scratch import materialize
 from chatloom.sources.store import Store
 from chatloom.sources.tables import read_tables
 
+SENT_COLUMNS = ["frame_id", "url_room", "received_at", *FIELDS]
 DELIVERY_COLUMNS = ["frame_id", "channel_id", "received_at", *FIELDS]
 
 
@@ -70,7 +71,7 @@ def screen_lines(
     users: DataFrame,
 ) -> DataFrame:
     """The lines that each connection showed: its room's history on joining, then live messages."""
-    accepted = materialize(accepted.select("frame_id", "url_room", "received_at", *FIELDS))
+    accepted = materialize(accepted.select(SENT_COLUMNS))
     connections = connections.select(*SOCKET, *OPEN_PERIOD)
     histories = materialize(
         extend_histories(stored_histories(messages, rooms, users), accepted)
@@ -130,22 +131,21 @@ def message_fanout(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store each accepted frame and deliver it to every connection open in its socket's room.
 
     The ``deliveries`` table is published together with the messages, so no delivery is ever seen
-    without its message. Running again handles only the frames that are new in the log.
+    without its message. Running again stores only the frames that are new in the log. Deliveries
+    are derived anew from all ``sent_frames``, since late socket events can change any of them.
     """
-    connections = read_connections(spark, data_dir)
+    frames, users, rooms = read_tables(spark, data_dir, "frames", "users", "rooms")
     with Store(spark, output_dir).transaction() as store:
-        accepted = store_frames(store, *read_tables(spark, data_dir, "frames", "users", "rooms"))
-        store.append("deliveries", deliver(accepted, connections))
-    return store.read("deliveries").drop("payload")
+        accepted = store_frames(store, unseen_frames(store, frames), users, rooms)
+        store.append("sent_frames", accepted.select(SENT_COLUMNS))
+        deliveries = deliver(store.read("sent_frames"), read_connections(spark, data_dir))
+        return store.replace("deliveries", deliveries).drop("payload")
 
 
 def visible_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the deliveries that clients put on screen, which are those of non-empty messages."""
     shown = read_accepted_frames(spark, data_dir).where(F.col("message") != "")
-    deliveries = deliver(
-        materialize(shown.select("frame_id", "url_room", "received_at", *FIELDS)),
-        read_connections(spark, data_dir),
-    )
+    deliveries = deliver(materialize(shown.select(SENT_COLUMNS)), read_connections(spark, data_dir))
     return deliveries.select(DELIVERY_COLUMNS)
 
 

@@ -18,20 +18,26 @@ from chatloom.sources.tables import read_table, read_tables
 ON_TIME = 10 * MINUTE
 
 
-def decode_frames(frames: DataFrame, only: Column | None = None) -> DataFrame:
-    """One row per ``frame_id``, with ``message``, ``username``, ``room`` and ``status`` added.
+def with_decoded_fields(frames: DataFrame) -> DataFrame:
+    """Add ``message``, ``username``, ``room`` and ``status`` to raw frames.
 
     The status is ``malformed`` unless the payload is one strict JSON object, ``bad_field`` unless
     the three are strings in it, and else ``ok``. The three are null unless it is ``ok``.
-
-    ``only`` filters the decoded rows. Unlike a filter on the result, it acts before the shuffle.
     """
     is_complete = reduce(and_, [F.col(name).isNotNull() for name in FIELDS])
     status = F.when(is_complete, "ok").when(F.col("is_object"), "bad_field").otherwise("malformed")
     fields = [F.when(is_complete, F.col(name)).alias(name) for name in FIELDS]
-    # Behind a generator, the parsing is not copied into every term of the filter.
+    # Behind a generator, the parsing is not copied into every term of a later filter.
     outcome = F.inline(F.array(F.struct(*fields, status.alias("status"))))
-    decoded = with_parsed_payload(frames).select(*frames.columns, outcome)
+    return with_parsed_payload(frames).select(*frames.columns, outcome)
+
+
+def decode_frames(frames: DataFrame, only: Column | None = None) -> DataFrame:
+    """One decoded row per ``frame_id`` of a log.
+
+    ``only`` filters the decoded rows. Unlike a filter on the result, it acts before the shuffle.
+    """
+    decoded = with_decoded_fields(frames)
     if only is not None:
         decoded = decoded.where(only)
     # Repeats are dropped last, so that only the columns that a caller keeps are shuffled.
@@ -44,13 +50,18 @@ def _with_ids(decoded: DataFrame, users: DataFrame, rooms: DataFrame, how: str)
     return decoded.join(user_ids, "username", how).join(room_ids, "room", how)
 
 
-def resolve_frames(frames: DataFrame, users: DataFrame, rooms: DataFrame) -> DataFrame:
-    """Decode frames and add the ``user_id`` and ``room_id`` that their payloads name exactly.
+def resolve_names(decoded: DataFrame, users: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Add the ``user_id`` and ``room_id`` that decoded frames name exactly.
 
     A frame that decodes but names nobody gets the status ``unknown_user``, or failing that
     ``unknown_room``. Inactive users count. ``room_id`` is set only where the status stays ``ok``.
     """
-    return judge_names(_with_ids(decode_frames(frames), users, rooms, "left"))
+    return judge_names(_with_ids(decoded, users, rooms, "left"))
+
+
+def resolve_frames(frames: DataFrame, users: DataFrame, rooms: DataFrame) -> DataFrame:
+    """One decoded row per ``frame_id`` of a log, with its names resolved."""
+    return resolve_names(decode_frames(frames), users, rooms)
 
 
 def judge_names(frames: DataFrame) -> DataFrame:

@@ -1,54 +1,74 @@
-"""Storing frames as messages, exactly once. Batch and streaming jobs share this step."""
+"""Storing frames as messages, exactly once. Batch and streaming jobs share this step.
 
-from pyspark.sql import DataFrame, SparkSession
+The ledger ``frame_outcomes`` has a row for every frame, with ids, a time and a status but no text.
+An accepted frame's text is in ``messages`` alone, and a rejected one's in ``rejected_frames``.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatloom.functions.wire import FIELDS
-from chatloom.messaging.frames import resolve_frames
+from chatloom.messaging.frames import resolve_names, with_decoded_fields
 from chatloom.operators.ids import with_next_ids
 from chatloom.operators.incremental import unseen
 from chatloom.sources.schemas import columns_of
+from chatloom.sources.scratch import materialize
 from chatloom.sources.store import Snapshot, Store, Transaction
-from chatloom.sources.tables import read_table, read_tables
+from chatloom.sources.tables import read_tables
+
+LEDGER = "frame_outcomes"
+QUARANTINE = "rejected_frames"
 
 
-def as_messages(frames: DataFrame, *extra: str) -> DataFrame:
+def as_messages(frames: DataFrame) -> DataFrame:
     """Accepted frames that have been given an ``id``, in the shape of the message table."""
     renamed = frames.withColumnsRenamed({"message": "content", "received_at": "date_added"})
-    return renamed.select(*extra, *columns_of("messages"))
+    return renamed.select(columns_of("messages"))
+
+
+def unseen_frames(store: Snapshot, frames: DataFrame) -> DataFrame:
+    """One copy of each frame of a log that the store's ledger lacks."""
+    return unseen(store, LEDGER, frames, ["frame_id"], "received_at")
 
 
 def store_frames(
-    store: Transaction, frames: DataFrame, users: DataFrame, rooms: DataFrame
+    store: Transaction, frames: DataFrame, users: DataFrame, rooms: DataFrame, ledger: str = LEDGER
 ) -> DataFrame:
-    """Store the frames that the store has not seen yet, and return those of them it accepted.
+    """Append distinct, new frames to the ledger, and each to the messages or the quarantine.
 
-    Appends to three tables: ``messages``; ``rejected_frames``, the raw rows with their status;
-    and ``frame_outcomes``, the ledger with one row per frame and the id of its message.
+    Names are resolved and ids given on narrow rows, and the text is attached last. Returns the
+    accepted frames, decoded.
     """
-    fresh = unseen(store, "frame_outcomes", frames, ["frame_id"], "received_at")
-    numbered = with_next_ids(store, "messages", fresh, "frame_id")
-
+    decoded = materialize(with_decoded_fields(frames))
+    claims = decoded.select("frame_id", "received_at", "status", "username", "room")
+    resolved = resolve_names(with_next_ids(store, "messages", claims, "frame_id"), users, rooms)
     is_accepted = F.col("status") == "ok"
-    resolved = resolve_frames(numbered, users, rooms).withColumns(
-        {"id": F.when(is_accepted, F.col("id")), "payload": F.when(~is_accepted, F.col("payload"))}
-    )
-    outcomes = store.append(
-        "frame_outcomes",
-        resolved.select(*columns_of("frames"), "status", *FIELDS, "id", "room_id", "user_id"),
-    )
-    store.append("messages", as_messages(outcomes.where(is_accepted)))
-    store.append(
-        "rejected_frames", outcomes.where(~is_accepted).select(*columns_of("frames"), "status")
-    )
-    return outcomes.where(is_accepted)
+    ids = [F.when(is_accepted, F.col(name)).alias(name) for name in ("id", "room_id", "user_id")]
+    outcomes = store.append(ledger, resolved.select("frame_id", "received_at", "status", *ids))
 
+    def frames_where(condition: Column) -> DataFrame:
+        return outcomes.where(condition).join(decoded.drop("received_at", "status"), "frame_id")
+
+    store.append("messages", as_messages(frames_where(is_accepted)))
+    store.append(QUARANTINE, frames_where(~is_accepted).select(*columns_of("frames"), "status"))
+    return frames_where(is_accepted)
+
+
+def frames_as_stored(store: Snapshot, ledger: str = LEDGER) -> DataFrame:
+    """Each ``frame_id`` of a ledger with its ``status`` and, if it was accepted, its message."""
+    outcomes = store.read(ledger)
+    newer = store.read("messages").where(F.col("id") >= outcomes.agg(F.min("id")).first()[0])
+    verdicts, is_accepted = outcomes.select("frame_id", "status", "id"), F.col("status") == "ok"
+    stored = verdicts.where(is_accepted).join(newer, "id")
+    return verdicts.where(~is_accepted).unionByName(stored, allowMissingColumns=True)
 
-def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None) -> Snapshot:
-    with Store(spark, output_dir).transaction() as store:
-        store.seed("messages", read_table(spark, data_dir, "messages"))
-        store_frames(store, *read_tables(spark, data_dir, "frames", "users", "rooms"))
-    return store
+
+def ingest_log(store: Transaction, data_dir: str) -> None:
+    """Start the message table from the export if need be, and store the log's new frames."""
+    messages, frames, users, rooms = read_tables(
+        store.spark, data_dir, "messages", "frames", "users", "rooms"
+    )
+    store.seed("messages", messages)
+    store_frames(store, unseen_frames(store, frames), users, rooms)
 
 
 def message_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,10 +77,13 @@ def message_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     Returns the messages that came from frames. Running again on the same output folder takes up
     only the frames that are new in the log, and keeps all ids.
     """
-    outcomes = _ingest(spark, data_dir, output_dir).read("frame_outcomes")
-    return as_messages(outcomes.where(F.col("status") == "ok"), "frame_id")
+    with Store(spark, output_dir).transaction() as store:
+        ingest_log(store, data_dir)
+    return frames_as_stored(store).where(F.col("status") == "ok").drop("status")
 
 
 def message_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the frame log to the message table, and return the whole table, old rows and new."""
-    return _ingest(spark, data_dir, output_dir).read("messages")
+    with Store(spark, output_dir).transaction() as store:
+        ingest_log(store, data_dir)
+    return store.read("messages")

@@ -1,6 +1,6 @@
 """The results of the messaging jobs in DuckDB SQL. See ``chatloom.functions.sql``."""
 
-from chatloom.functions.sql import day
+from chatloom.functions.sql import day, new_ids
 
 # DuckDB's parser allows trailing commas, NaN and Infinity, so these are looked for outside strings.
 DECODED = r"""
@@ -43,8 +43,7 @@ accepted AS (SELECT * FROM resolved WHERE status = 'ok')"""
 
 RESOLVED = resolved_against("users", "rooms")
 
-NEW_MESSAGE_ID = """frame_id - (SELECT min(frame_id) FROM frames)
-    + (SELECT greatest(max(id), 0) + 1 FROM messages)"""
+NEW_MESSAGE_IDS = new_ids("frames", "frame_id", "messages")
 
 CONNECTIONS = """
 opened AS (
@@ -100,9 +99,9 @@ FROM resolved JOIN (SELECT frame_id, count(*) AS copies FROM frames GROUP BY ALL
 GROUP BY ALL"""
 
 MESSAGE_INGEST = f"""WITH {RESOLVED}
-SELECT frame_id, {NEW_MESSAGE_ID} AS id,
+SELECT frame_id, new_id AS id,
        room_id, user_id, message AS content, received_at AS date_added
-FROM accepted"""
+FROM accepted JOIN {NEW_MESSAGE_IDS} USING (frame_id)"""
 
 MESSAGE_APPEND = f"FROM messages UNION ALL SELECT * EXCLUDE (frame_id) FROM ({MESSAGE_INGEST})"
 

@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatloom.operators.ordering import position, scan
-from chatloom.sources.scratch import materialize
 from chatloom.sources.store import Transaction
 
 MAX_ID = 2**63 - 1
-# The most ids that one batch may use up for the sake of saving a shuffle.
-MAX_ID_SPREAD = 2**40
 # Counting up from real ids never gets this far, so stray ids beyond it need no avoiding.
 OUT_OF_REACH = 2**62
 
@@ -28,7 +25,7 @@ def highest_id(table: DataFrame, *mentions: DataFrame) -> int:
 
 
 def with_new_ids(rows: DataFrame, key: str, above: int, name: str = "id") -> DataFrame:
-    """Add unique ids greater than ``above`` that rise with ``key``, a unique integer column."""
+    """Number the rows of a stored table from ``above + 1``, in the order of the unique ``key``."""
     return _numbered(rows, key, above, name)[0]
 
 
@@ -37,22 +34,17 @@ def with_next_ids(store: Transaction, table: str, rows: DataFrame, key: str) ->
 
     Only the first call reads the table. From then on the store remembers the last id.
     """
-    if table not in store.last_ids:
-        store.last_ids[table] = highest_id(store.read(table)) if table in store else 0
-    numbered, store.last_ids[table] = _numbered(rows, key, store.last_ids[table], "id")
+    counter = f"{table}.id"
+    if counter not in store.counters:
+        store.counters[counter] = highest_id(store.read(table)) if table in store else 0
+    numbered, store.counters[counter] = _numbered(rows, key, store.counters[counter], "id")
     return numbered
 
 
 def _numbered(rows: DataFrame, key: str, above: int, name: str) -> tuple[DataFrame, int]:
-    """The rows with ids, and the last id. Keys that lie close are just shifted, others ranked."""
-    low, high = rows.agg(F.min(key), F.max(key)).first()
-    if low is None:
-        return rows.withColumn(name, F.col(key)), above
-    if high - low < min(MAX_ID_SPREAD, OUT_OF_REACH - above):
-        return rows.withColumn(name, F.col(key) - low + (above + 1)), high - low + above + 1
-    stored = materialize(rows)
-    last = above + stored.count()
-    if last > MAX_ID:
+    """The rows with their ids, and the last id."""
+    n_rows = rows.count()
+    if above + n_rows > MAX_ID:
         raise OverflowError(f"there are not enough ids left above {above}")
-    ranked = scan(stored, [], [key], **{name: position()})
-    return ranked.withColumn(name, F.col(name) + above), last
+    ranked = scan(rows, [], [key], n_rows=n_rows, **{name: position()})
+    return ranked.withColumn(name, F.col(name) + above), above + n_rows

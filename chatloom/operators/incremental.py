@@ -1,7 +1,7 @@
 """Keeping tables current while a log is delivered late, out of order or more than once.
 
-A job keeps a ledger of the log rows that it has handled. Repeats are recognised there, however
-late they come, and a late row makes the job recompute just the stretch of time that it touches.
+Tables that state how things are get their touched partitions rewritten. Tables that record what
+was sent out are only added to, and a row that proves wrong gets a correction in a table beside it.
 """
 
 from collections.abc import Callable
@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatloom.functions.clock import END_OF_TIME, instant
-from chatloom.operators.joins import matching
-from chatloom.sources.scratch import materialize
+from chatloom.session import shuffle_partitions
 from chatloom.sources.store import Snapshot, Transaction
 
 
@@ -29,21 +28,10 @@ class Period:
         first, last = rows.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
         return cls(END_OF_TIME, -END_OF_TIME) if first is None else cls(first, last)
 
-    def widened(self, before: int = 0, after: int = 0) -> "Period":
-        """This period with margins added."""
-        return Period(self.first - before, self.last + after)
-
-    def __or__(self, other: "Period") -> "Period":
-        return Period(min(self.first, other.first), max(self.last, other.last))
-
     def onwards(self) -> "Period":
         """All time from this period's start."""
         return Period(self.first, END_OF_TIME)
 
-    def in_whole(self, width: int) -> "Period":
-        """This period extended to whole, epoch-aligned windows."""
-        return self.widened(self.first % width, width - 1 - self.last % width)
-
     def holds(self, time: str) -> Column:
         """A filter on the column ``time`` that reaches the Parquet scan."""
         return F.col(time).between(instant(self.first), instant(self.last))
@@ -61,41 +49,65 @@ def unseen(store: Snapshot, ledger: str, rows: DataFrame, key: list[str], time:
     return distinct.join(seen, key, "left_anti").select(rows.columns)
 
 
-class Arrivals:
-    """The rows of one batch that a ledger had not seen. Creating this appends them to it."""
-
-    def __init__(self, store: Transaction, ledger: str, rows: DataFrame, key: list[str], time: str):
-        self._is_first = ledger not in store
-        self._time = time
-        self.rows = store.append(ledger, unseen(store, ledger, rows, key, time))
-        self.period = Period.of(self.rows, time)
-        self._ledger = store.read(ledger)
+def shard_of(store: Transaction, key: str) -> Column:
+    """A partition by hash, out of as many as the session shuffled into when the store was new."""
+    n_shards = store.counters.setdefault("shards", shuffle_partitions(store.spark))
+    return F.pmod(F.xxhash64(key), F.lit(n_shards)).alias("shard")
 
-    def in_context(self, period: Period, keys: DataFrame) -> DataFrame:
-        """The ledger's rows, old and new, within ``period`` and with a key among ``keys``.
 
-        The two must cover the arrivals themselves.
-        """
-        if self._is_first:
-            return self.rows
-        return materialize(matching(self._ledger.where(period.holds(self._time)), keys))
+def rewrite_partitions(
+    store: Transaction,
+    table: str,
+    partition: Column,
+    touched: DataFrame,
+    change: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Apply ``change`` to the partitions that ``touched`` falls into, and to no others."""
+    values = [value for (value,) in touched.select(partition.cast("string")).distinct().collect()]
+    if values:
+        store.replace_partitions(table, change(store.read(table, values)), partition, values)
 
 
-def revise(
+def upsert(
     store: Transaction,
     table: str,
+    partition: Column,
     key: list[str],
     rows: DataFrame,
-    outdated: Callable[[DataFrame], DataFrame],
+    outdated: DataFrame | None = None,
 ) -> None:
-    """Put ``rows`` in place of the part of a table that ``outdated`` selects from it.
-
-    Only the difference is written, so a row that has not changed is never written twice.
-    """
+    """Put ``rows`` in place of the table's rows of the same ``key`` and of the ``outdated``."""
     if table not in store:
-        store.append(table, rows)
+        store.replace_partitions(table, rows, partition)
         return
-    new = materialize(rows)
-    old = outdated(store.read(table)).select(new.columns)
-    store.delete(table, old.subtract(new).select(key))
-    store.append(table, new.subtract(old))
+    touched = rows if outdated is None else rows.unionByName(outdated)
+
+    def merged(stored: DataFrame) -> DataFrame:
+        return rows.unionByName(stored.join(touched, key, "left_anti"))
+
+    rewrite_partitions(store, table, partition, touched, merged)
+
+
+def correct(
+    store: Transaction, table: str, key: list[str], due: DataFrame, void: DataFrame
+) -> None:
+    """Record that late input has made some rows of an outgoing table ``due`` and others ``void``.
+
+    No row is written twice. ``<table>_corrections`` gets the key with a ``step`` of -1 for a void
+    row, and of 1 for one that was void and is due again. The key ends with the row's time.
+    """
+    sent = store.read(table).where(Period.of(due, key[-1]).holds(key[-1]))
+    restored = due.join(sent, key, "left_semi").select(*key, F.lit(1).alias("step"))
+    store.append(f"{table}_corrections", restored.union(void.select(*key, F.lit(-1))))
+    store.append(table, due.join(sent, key, "left_anti"))
+
+
+def corrected(store: Snapshot, table: str) -> DataFrame:
+    """The rows of an outgoing table that stand after all its corrections."""
+    rows = store.read(table)
+    if f"{table}_corrections" not in store:
+        return rows
+    corrections = store.read(f"{table}_corrections")
+    key = corrections.drop("step").columns
+    void = corrections.groupBy(key).agg(F.sum("step").alias("step")).where(F.col("step") < 0)
+    return rows.join(void, key, "left_anti").select(rows.columns)

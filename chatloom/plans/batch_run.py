@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatloom.accounts.signups import store_signups
-from chatloom.messaging.ingest import store_frames
+from chatloom.messaging.ingest import store_frames, unseen_frames
 from chatloom.operators.ids import highest_id
 from chatloom.plans.deletion import KINDS, store_deletions
-from chatloom.plans.integrity import find_duplicate_keys, find_orphans, require_none
+from chatloom.plans.integrity import find_duplicate_keys, missing_parents, require_none
 from chatloom.rooms.changes import store_room_changes
 from chatloom.rooms.directory import with_room_activity
 from chatloom.sources.schemas import STORE_TABLES
@@ -45,7 +45,7 @@ def _change_rooms(store: Transaction, data_dir: str) -> None:
 
 
 def _ingest_frames(store: Transaction, data_dir: str) -> None:
-    frames = read_table(store.spark, data_dir, "frames")
+    frames = unseen_frames(store, read_table(store.spark, data_dir, "frames"))
     store_frames(store, frames, store.read("users"), store.read("rooms"))
 
 
@@ -57,14 +57,20 @@ STAGES = (_start, _register_users, _change_rooms, _ingest_frames, _delete)
 
 
 def check_before_publishing(before: Snapshot, after: Snapshot) -> None:
-    """Raise ``IntegrityError`` if ``after`` repeats a key, or has orphans that are new."""
-
-    def orphans(store: Snapshot) -> DataFrame:
-        return find_orphans(store.read("messages"), store.read("rooms"), store.read("users"))
+    """Raise ``IntegrityError`` if ``after`` repeats a key, or has orphans that are new.
 
+    An orphan is new if its parent has been removed, or if the message itself has been added.
+    """
     tables = {table: after.read(table) for table in STORE_TABLES}
     require_none(find_duplicate_keys(tables), "duplicate keys")
-    require_none(orphans(after).subtract(orphans(before)), "newly orphaned messages")
+    messages = tables["messages"]
+    added = messages.where(F.col("id") > highest_id(before.read("messages")))
+    for kind in KINDS:
+        key, parents = f"{kind}_id", tables[f"{kind}s"]
+        removed = before.read(f"{kind}s").join(parents, "id", "left_anti").select("id").toDF(key)
+        abandoned = messages.select(key).join(removed, key, "left_semi")
+        orphaned = abandoned.union(missing_parents(added, key, parents))
+        require_none(orphaned, "newly orphaned messages")
 
 
 def apply_pending_logs(output: Store, data_dir: str, attempt: str) -> Snapshot:

@@ -4,6 +4,8 @@ A ``kind`` is ``room`` or ``user``. Only existing rooms and users can be deleted
 id that is missing already leaves that id's messages alone.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from chatloom.sources.store import Store, Transaction
 from chatloom.sources.tables import link_tables, read_table, read_tables
 
 KINDS = ("room", "user")
+# Besides the messages, the tables whose rows go with a parent, and the column that names it there.
+_TRACES = {"room": {"rooms": "id"}, "user": {"users": "id", "sessions": "user_id"}}
 
 
 def doomed(delete_requests: DataFrame, parents: DataFrame, kind: str) -> DataFrame:
@@ -46,18 +50,39 @@ def record_requests(store: Transaction, delete_requests: DataFrame, kind: str) -
     return gone
 
 
+def surviving(messages: DataFrame, gone: Mapping[str, DataFrame]) -> DataFrame:
+    """The messages that belong to none of the parents that are ``gone``, given by kind."""
+    for kind, ids in gone.items():
+        messages = without(messages, f"{kind}_id", ids)
+    return messages
+
+
+def remove_parents(store: Transaction, gone: Mapping[str, DataFrame]) -> None:
+    """Take rooms and users out of their tables, and users out of their sessions and signups."""
+    for kind, ids in gone.items():
+        if not store.is_linked(f"{kind}s") and ids.isEmpty():
+            continue
+        for table, column in _TRACES[kind].items():
+            if table in store:
+                store.replace(table, without(store.read(table), column, ids))
+        if kind == "user" and "signup_outcomes" in store:
+            # The row has to stay, or a rerun would register the same form again.
+            outcomes = store.read("signup_outcomes")
+            name = F.when(F.col("deleted_at").isNull(), F.col("username"))
+            marked = outcomes.join(ids.toDF("id", "deleted_at"), "id", "left")
+            store.replace("signup_outcomes", marked.withColumn("username", name)[outcomes.columns])
+
+
 def store_deletions(store: Transaction, delete_requests: DataFrame, *kinds: str) -> None:
     """Rewrite the store's parent tables and messages without what the requests delete.
 
     They are published in the same version, so a parent is never seen to go before its messages.
+    Tables that the store has written before stay as they are if there is nothing to delete.
     """
     gone = {kind: record_requests(store, delete_requests, kind) for kind in kinds}
-    messages = store.read("messages")
-    for kind in kinds:
-        messages = without(messages, f"{kind}_id", gone[kind])
-    store.replace("messages", messages)
-    for kind in kinds:
-        store.replace(f"{kind}s", without(store.read(f"{kind}s"), "id", gone[kind]))
+    if store.is_linked("messages") or not all(ids.isEmpty() for ids in gone.values()):
+        store.replace("messages", surviving(store.read("messages"), gone))
+    remove_parents(store, gone)
 
 
 def preview_deletions(

@@ -14,7 +14,6 @@ from chatloom.functions.text import html_escaped
 from chatloom.functions.wire import outbound_payload
 from chatloom.operators.ordering import position, scan
 from chatloom.rooms.history import MESSAGE_ORDER, oldest_per_room, with_authors, with_slugs
-from chatloom.sources.scratch import materialize
 from chatloom.sources.store import Store
 from chatloom.sources.tables import read_table, read_tables
 
@@ -60,10 +59,15 @@ def render_transcripts(messages: DataFrame, rooms: DataFrame, users: DataFrame)
 
 
 def own_messages(messages: DataFrame, users: DataFrame, rooms: DataFrame) -> DataFrame:
-    """Each existing user's messages, with their ``position`` among them and their room's slug."""
-    numbered = scan(messages, ["user_id"], MESSAGE_ORDER, position=position())
+    """Each existing user's messages, with their ``position`` among them and their room's slug.
+
+    The numbering and the names are worked out on narrow rows, and the text is attached last.
+    """
+    numbered = scan(messages.drop("content"), ["user_id"], MESSAGE_ORDER, position=position())
     named = with_slugs(with_authors(numbered, users, "inner"), rooms, "left")
-    return named.select("username", "position", "id", "slug", "content", "date_added")
+    return named.join(messages.select("id", "content"), "id").select(
+        "username", "position", "id", "slug", "content", "date_added"
+    )
 
 
 def archive_manifest(archive: DataFrame) -> DataFrame:
@@ -107,8 +111,7 @@ def user_data_export(
 
     The files are sorted by user and position; a very active user continues in the next file.
     """
-    # Materialized, so that the sort's sampling pass does not run the numbering and joins again.
-    rows = materialize(own_messages(*read_tables(spark, data_dir, "messages", "users", "rooms")))
+    rows = own_messages(*read_tables(spark, data_dir, "messages", "users", "rooms"))
     with Store(spark, output_dir).transaction() as store:
         store.replace("user_messages", rows.orderBy("username", "position"), "csv", **CSV_OPTIONS)
     # Spark reads a quoted empty text as null unless some text that cannot occur stands for null.
@@ -126,8 +129,7 @@ def message_archive(
     if day is not None:
         start = midnight(F.lit(day))
         messages = messages.where(F.col("date_added").between(start, shifted(start, DAY - 1)))
-    # Rebalancing gathers each day into few files, but still splits a day too large for one task.
-    daily = messages.withColumn("day", utc_day("date_added")).hint("rebalance", "day")
+    by_day, only = utc_day("date_added").alias("day"), day and [day.isoformat()]
     with Store(spark, output_dir).transaction() as store:
-        store.replace_partitions("message_archive", daily, "day", only=day and day.isoformat())
+        store.replace_partitions("message_archive", messages, by_day, only)
     return archive_manifest(store.read("message_archive"))

@@ -1,9 +1,12 @@
 """Repairing the stored room histories after deletions, in the affected rooms only."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatloom.plans.deletion import doomed, without
+from chatloom.operators.incremental import shard_of, upsert
+from chatloom.plans.deletion import doomed, surviving
 from chatloom.rooms.history import oldest_per_room
 from chatloom.sources.scratch import materialize
 from chatloom.sources.store import Store, Transaction
@@ -28,27 +31,35 @@ def position_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def rebuilt_histories(
+    messages: DataFrame, room_ids: DataFrame, gone: Mapping[str, DataFrame]
+) -> DataFrame:
+    """The histories of some rooms without the messages of the parents that are ``gone``."""
+    keys = messages.drop("content").join(room_ids, "room_id", "left_semi")
+    # Written out, the keys no longer lie by room, so each task cuts its share of a large one.
+    picked = oldest_per_room(materialize(surviving(keys, gone)))
+    return picked.join(messages.select("id", "content"), "id").select(*messages.columns, "position")
+
+
 def refresh_histories(
-    store: Transaction, messages: DataFrame, gone_rooms: DataFrame, gone_users: DataFrame
+    store: Transaction, messages: DataFrame, gone: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Merge the effect of deletions into the store's histories, and return what changed.
 
-    Only a room whose history holds a deleted message is worked out again, and only the rows that
-    differ are written.
+    Only a room whose history holds a deleted message is worked out again, and only its shard of
+    the table is written. The changes are also added to ``history_changes``.
     """
     histories = store.read(HISTORIES)
     affected = materialize(
-        histories.join(gone_users, "user_id", "left_semi")
+        histories.join(gone["user"], "user_id", "left_semi")
         .select("room_id")
-        .union(gone_rooms.select("room_id"))
+        .union(gone["room"].select("room_id"))
         .distinct()
     )
-    remaining = without(without(messages, "room_id", gone_rooms), "user_id", gone_users)
-    new = materialize(oldest_per_room(remaining.join(affected, "room_id", "left_semi")))
-    changes = materialize(position_changes(histories.join(affected, "room_id", "left_semi"), new))
-    store.delete(HISTORIES, changes.where(F.col("change") != "added").select("id"))
-    store.append(HISTORIES, new.join(changes, "id", "left_semi"))
-    return changes
+    old = materialize(histories.join(affected, "room_id", "left_semi"))
+    new = materialize(rebuilt_histories(messages, affected, gone))
+    upsert(store, HISTORIES, shard_of(store, "room_id"), ["room_id"], new, old)
+    return store.append("history_changes", position_changes(old, new))
 
 
 def history_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,8 +74,10 @@ def history_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
     output = Store(spark, output_dir)
     room_ids = rooms.select(F.col("id").alias("room_id"))
     with output.transaction() as store:
-        store.seed(HISTORIES, oldest_per_room(messages).join(room_ids, "room_id", "left_semi"))
+        if HISTORIES not in store:
+            histories = oldest_per_room(messages).join(room_ids, "room_id", "left_semi")
+            store.replace_partitions(HISTORIES, histories, shard_of(store, "room_id"))
     with output.transaction() as store:
-        gone_rooms = materialize(doomed(delete_requests, rooms, "room"))
-        gone_users = materialize(doomed(delete_requests, users, "user"))
-        return refresh_histories(store, messages, gone_rooms, gone_users)
+        parents = {"room": rooms, "user": users}
+        gone = {kind: materialize(doomed(delete_requests, parents[kind], kind)) for kind in parents}
+        return refresh_histories(store, messages, gone)

@@ -2,7 +2,7 @@
 
 from chatloom.accounts.sql import USER_REGISTER
 from chatloom.functions.sql import SLUG, day, html_escaped, json_string
-from chatloom.messaging.sql import resolved_against
+from chatloom.messaging.sql import FRAME_RESOLVE, NEW_MESSAGE_IDS, resolved_against
 from chatloom.rooms.sql import ROOM_HISTORY_ALL, ROOM_UPSERT
 
 DELETED_ROOMS = "(SELECT id FROM rooms WHERE id IN (SELECT room_id FROM delete_requests))"
@@ -94,6 +94,24 @@ SELECT slug, name, count(room_id) AS n_messages, count(*) FILTER (is_new) AS n_n
 FROM all_rooms LEFT JOIN posts ON room_id = id
 WHERE id NOT IN (SELECT id::VARCHAR FROM {DELETED_ROOMS}) GROUP BY ALL"""
 
+REJECTED_FRAME_RETRY = f"""
+WITH all_users AS (
+    SELECT id, username FROM users UNION ALL SELECT id, username FROM ({USER_REGISTER})
+),
+all_rooms AS ({ROOM_UPSERT}),
+{resolved_against("all_users", "all_rooms")},
+rejected AS (
+    SELECT frame_id, status AS old_status, row_number() OVER (ORDER BY frame_id)
+           + (SELECT max(new_id) FROM {NEW_MESSAGE_IDS}) AS id
+    FROM ({FRAME_RESOLVE}) WHERE status <> 'ok'
+)
+SELECT frame_id, old_status, status, id, username, room AS slug, message AS content,
+       received_at AS date_added
+FROM rejected JOIN accepted USING (frame_id)
+UNION ALL BY NAME
+SELECT frame_id, old_status, status FROM rejected JOIN resolved USING (frame_id)
+WHERE status <> 'ok'"""
+
 FRAME_ENCODE = f"""
 SELECT m.id, '{{"message": ' || {json_string("content")}
           || ', "username": ' || {json_string("username")}

@@ -75,7 +75,8 @@ def store_room_changes(
     ``room_change_outcomes``, whose ``room_id`` is the room that a change edited or created.
     """
     fresh = unseen(store, "room_change_outcomes", room_changes, ["change_id"], "changed_at")
-    judged = with_new_ids(validate_room_changes(fresh, rooms), "change_id", ids_above, "room_id")
+    verdicts = materialize(validate_room_changes(fresh, rooms))
+    judged = with_new_ids(verdicts, "change_id", ids_above, "room_id")
     is_applied = F.col("status") == "ok"
     outcomes = store.append(
         "room_change_outcomes",

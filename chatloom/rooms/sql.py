@@ -1,7 +1,7 @@
 """The results of the room jobs in DuckDB SQL. See ``chatloom.functions.sql``."""
 
 from chatloom.accounts.sql import REQUEST_GATE
-from chatloom.functions.sql import ROOM_PATH, SLUG, stripped
+from chatloom.functions.sql import ROOM_PATH, SLUG, new_ids, stripped
 
 ROOM_HISTORY_ALL = """
 SELECT slug, row_number() OVER (PARTITION BY slug ORDER BY date_added, m.id)::INT AS position,
@@ -86,7 +86,8 @@ FROM judged j"""
 
 ROOM_UPSERT = f"""
 SELECT coalesce(c.slug, r.slug) AS slug, coalesce(c.name, r.name) AS name,
-       coalesce(r.id, change_id - (SELECT min(change_id) FROM room_changes)
-                      + (SELECT greatest(max(id), 0) + 1 FROM rooms)) AS id,
-       r.id AS old_id, change_id
-FROM rooms r FULL JOIN (FROM ({ROOM_CHANGE_VALIDATE}) WHERE status = 'ok') c ON c.id = r.id"""
+       coalesce(r.id, new_id) AS id, r.id AS old_id, change_id
+FROM rooms r FULL JOIN (
+    FROM ({ROOM_CHANGE_VALIDATE})
+    JOIN {new_ids("room_changes", "change_id", "rooms")} USING (change_id) WHERE status = 'ok'
+) c ON c.id = r.id"""

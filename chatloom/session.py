@@ -15,6 +15,11 @@ RUNTIME_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # NumPy needs tens of bytes of working memory for each byte of text in a batch.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # The streams never forget a key, so their state belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 SLICE_ROWS = "spark.chatloom.sliceRows"
@@ -65,9 +70,9 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 def slice_rows(spark: SparkSession) -> int:
     """The size below which a group is not worth splitting over several tasks.
 
-    The default is about a megabyte of narrow rows, under which Spark merges partitions anyway.
+    One task sorts the default number of rows in less time than it takes to plan their slices.
     """
-    return int(spark.conf.get(SLICE_ROWS, "20000"))
+    return int(spark.conf.get(SLICE_ROWS, "200000"))
 
 
 def task_rows(spark: SparkSession) -> int:

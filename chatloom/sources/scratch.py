@@ -62,23 +62,23 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return that table.
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, and read that in their own or another session.
 
     This cuts the lineage, like a checkpoint. Being Parquet, the result also prunes columns,
     is counted from its footers, and tells the planner its true size.
     """
-    return _written(rows, scratch_path(rows.sparkSession))
+    return _written(rows, scratch_path(rows.sparkSession), reader or rows.sparkSession)
 
 
 def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what ``compute`` returns, and free the scratch tables that it made on the way."""
     path = scratch_path(spark)
     with scratch_scope(spark):
-        return _written(compute(), path)
+        return _written(compute(), path, spark)
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def _written(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
     with settings(rows.sparkSession, _FREE_SHUFFLES):
         rows.write.options(**_WRITE_OPTIONS).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)

@@ -3,35 +3,28 @@
 Spark writes every piece of a table to a new folder, ``<root>/<table>/<piece>``. A small numbered
 manifest in ``<root>/_versions`` then lists the pieces that make up each table. Readers go by the
 newest manifest, so they see all of a job's writes or none, and a job that stops half way has
-published nothing. Nothing is ever overwritten or removed; see ``Store.unused_folders``.
+published nothing. The listed folders hold exactly a table's rows, so any Parquet reader can use
+them. Nothing is ever overwritten or removed; see ``Store.unused_folders``.
 
 A store takes one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chatloom.sources.files import Folder
-from chatloom.sources.scratch import scratch_path
-
-# How many deletions a table had seen when a row was written. Only later ones can hit the row.
-_EPOCH = "_epoch"
+from chatloom.sources.scratch import scratch_path, scratch_scope
 
 
 @dataclass
 class _Table:
-    """A manifest entry.
-
-    The rows are in the outside folders ``linked`` and in the store's own ``pieces``, less those
-    whose ``key`` is in one of the pieces ``deletions``.
-    """
+    """A manifest entry. The rows are in the outside folders ``linked`` and in own ``pieces``."""
 
     schema: dict
     file_format: str = "parquet"
@@ -39,27 +32,23 @@ class _Table:
     is_partitioned: bool = False
     linked: list[str] = field(default_factory=list)
     pieces: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-    deletions: list[str] = field(default_factory=list)
-    epoch: int = 0
 
 
-def _version_of(piece: str) -> int:
-    """The version that wrote a piece, which is named ``<table>/v<version>-<random>``."""
-    return int(piece.split("/")[1].removeprefix("v").partition("-")[0])
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
 
 
 class Snapshot:
     """The tables of a store as of one version. Version 0 is the empty store.
 
-    ``last_ids`` holds, by table, the highest id that has been handed out for a new row.
+    ``counters`` are numbers that are published with the tables, such as the last id handed out.
     """
 
     def __init__(self, spark: SparkSession, root: str, version: int, manifest: dict):
         self.spark = spark
         self.root = root
         self.version = version
-        self.last_ids: dict[str, int] = manifest["last_ids"]
+        self.counters: dict[str, int] = manifest["counters"]
         self._tables = {table: _Table(**entry) for table, entry in manifest["tables"].items()}
 
     def __contains__(self, table: str) -> bool:
@@ -73,26 +62,26 @@ class Snapshot:
         entry = self._tables[table]
         return entry.linked + self._paths(entry.pieces)
 
-    def read(self, table: str, **options: str) -> DataFrame:
-        """A table's rows, read with the schema that they were written with."""
+    def is_linked(self, table: str) -> bool:
+        """Whether some of a table's rows still lie outside the store."""
+        return bool(self._tables[table].linked)
+
+    def read(
+        self, table: str, partitions: Collection[str] | None = None, **options: str
+    ) -> DataFrame:
+        """The rows of a table, or of some of its partitions, with the schema as written."""
         if table not in self:
             raise KeyError(f"{self.root} has no table {table!r}, only {list(self)}")
-        entry = self._tables[table]
+        entry, folders = self._tables[table], self.folders(table)
+        if partitions is not None:
+            folders = [folder for folder in folders if _partition_of(folder) in partitions]
         schema = StructType.fromJson(entry.schema)
-        reader = self.spark.read.format(entry.file_format).options(**entry.options | options)
-        if not entry.deletions:
-            return reader.schema(schema).load(self.folders(table))
-        reader = reader.schema(schema.add(_EPOCH, "integer"))
-        rows = reader.load(self.folders(table)).alias("rows")
-        deleted = reader.load(self._paths(entry.deletions)).alias("deleted")
-        same_key = [F.col(f"rows.{name}") == F.col(f"deleted.{name}") for name in entry.key]
-        came_later = F.coalesce(f"rows.{_EPOCH}", F.lit(0)) <= F.col(f"deleted.{_EPOCH}")
-        return rows.join(deleted, [*same_key, came_later], "left_anti").drop(_EPOCH)
+        return self.spark.read.load(folders, entry.file_format, schema, **entry.options | options)
 
     def manifest(self) -> dict:
         """What this version consists of, as plain data."""
         tables = {table: asdict(entry) for table, entry in self._tables.items()}
-        return {"tables": tables, "last_ids": self.last_ids}
+        return {"tables": tables, "counters": self.counters}
 
     def _paths(self, pieces: list[str]) -> list[str]:
         return [f"{self.root}/{piece}" for piece in pieces]
@@ -121,42 +110,28 @@ class Transaction(Snapshot):
         """Add ``rows`` to a table, which is created if need be, and return them as written."""
         entry = self._tables.setdefault(table, _Table(rows.schema.jsonValue()))
         schema = StructType.fromJson(entry.schema)
-        rows = rows.select(schema.fieldNames())
-        if entry.deletions:
-            rows = rows.withColumn(_EPOCH, F.lit(entry.epoch))
         piece, path = self._new_piece(table)
-        rows.write.save(path, entry.file_format, **entry.options)
+        rows.select(schema.fieldNames()).write.save(path, entry.file_format, **entry.options)
         entry.pieces.append(piece)
         return self.spark.read.load(path, entry.file_format, schema, **entry.options)
 
-    def delete(self, table: str, keys: DataFrame) -> None:
-        """Take out the rows that match ``keys`` in all its columns, without rewriting the rest."""
-        entry = self._tables[table]
-        if entry.key not in ([], keys.columns):
-            raise ValueError(f"rows of {table} are deleted by {entry.key}, not {keys.columns}")
-        piece, path = self._new_piece(table)
-        keys.withColumn(_EPOCH, F.lit(entry.epoch)).write.parquet(path)
-        if not self.spark.read.schema(keys.schema).parquet(path).isEmpty():
-            entry.key = keys.columns
-            entry.deletions.append(piece)
-            entry.epoch += 1
-
     def replace_partitions(
-        self, table: str, rows: DataFrame, column: str, only: str | None = None
+        self, table: str, rows: DataFrame, partition: Column, only: Collection[str] | None = None
     ) -> None:
-        """Write one folder per value of ``column``, which is kept in the folder's name alone.
+        """Write one folder per value of the named expression ``partition``, a date or a number.
 
-        The new folders replace the whole table or, with ``only``, just the folder of that value.
+        The new folders replace the whole table or, with ``only``, just the folders of those values.
         """
         piece, path = self._new_piece(table)
-        rows.write.partitionBy(column).parquet(path)
+        dealt = rows.select("*", partition)
+        column = dealt.columns[-1]
+        # Rebalancing gathers each value into few files, but still splits one too large for a task.
+        dealt.hint("rebalance", column).write.partitionBy(column).parquet(path)
         names = Folder(self.spark, path).names()
         pieces = [f"{piece}/{name}" for name in names if name.startswith(f"{column}=")]
         if only is not None and table in self:
-            replaced = f"/{column}={only}"
-            pieces += [old for old in self._tables[table].pieces if not old.endswith(replaced)]
-        schema = rows.drop(column).schema.jsonValue()
-        self._tables[table] = _Table(schema, is_partitioned=True, pieces=pieces)
+            pieces += [old for old in self._tables[table].pieces if _partition_of(old) not in only]
+        self._tables[table] = _Table(rows.schema.jsonValue(), is_partitioned=True, pieces=pieces)
 
     def new_model_folder(self, name: str) -> str:
         """A path at which to save a fitted model, which ``folders(name)`` gives from now on."""
@@ -165,22 +140,11 @@ class Transaction(Snapshot):
         return path
 
     def compact(self, table: str) -> None:
-        """Rewrite a table of several pieces as one, leaving its deleted rows behind for good."""
+        """Rewrite an unpartitioned table of several pieces as one."""
         entry = self._tables[table]
-        if not entry.is_partitioned and len(entry.linked + entry.pieces + entry.deletions) > 1:
+        if not entry.is_partitioned and len(self.folders(table)) > 1:
             self.replace(table, self.read(table), entry.file_format, **entry.options)
 
-    def merge_pieces(self, after_version: int) -> None:
-        """Merge what each Parquet table has gained since a version, so reads open fewer folders."""
-        for table, entry in self._tables.items():
-            for pieces in (entry.pieces, entry.deletions):
-                recent = [piece for piece in pieces if _version_of(piece) > after_version]
-                if len(recent) > 1 and not entry.is_partitioned:
-                    merged, path = self._new_piece(table)
-                    rows = self.spark.read.parquet(*self._paths(recent), mergeSchema=True)
-                    rows.write.parquet(path)
-                    pieces[-len(recent) :] = [merged]
-
     def _new_piece(self, table: str) -> tuple[str, str]:
         piece = f"{table}/v{self.version}-{uuid.uuid4().hex[:12]}"
         return piece, f"{self.root}/{piece}"
@@ -215,10 +179,14 @@ class Store:
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Publish everything written inside the block as one version, unless the block raises."""
+        """Publish everything written inside the block as one version, unless the block raises.
+
+        Scratch tables made inside the block end with it.
+        """
         version = self.version()
         transaction = Transaction(self.spark, self.root, version + 1, self._manifest(version))
-        yield transaction
+        with scratch_scope(self.spark):
+            yield transaction
         self.publish(transaction, transaction.version)
 
     def publish(self, snapshot: Snapshot, version: int) -> None:
@@ -244,12 +212,12 @@ class Store:
         """
         unused = []
         for table, entry in self._manifest(self.version())["tables"].items():
-            needed = {piece.split("/")[1] for piece in entry["pieces"] + entry["deletions"]}
+            needed = {piece.split("/")[1] for piece in entry["pieces"]}
             present = Folder(self.spark, f"{self.root}/{table}").names()
             unused += [f"{self.root}/{table}/{name}" for name in present if name not in needed]
         return unused
 
     def _manifest(self, version: int) -> dict:
         if version == 0:
-            return {"tables": {}, "last_ids": {}}
+            return {"tables": {}, "counters": {}}
         return json.loads(self._log.read_text(f"{version}.json"))

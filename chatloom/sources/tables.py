@@ -28,6 +28,12 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return [read_table(spark, data_dir, table) for table in tables]
 
 
+def files_fingerprint(spark: SparkSession, data_dir: str, table: str) -> int:
+    """A hash of the names, sizes and times of a table's files. It reads none of their content."""
+    listing = spark.read.format("binaryFile").load(table_path(data_dir, table))
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -1,15 +1,14 @@
 """Live views of what browsers do: their visits, and whether their room pages got connected."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatloom.functions.clock import MINUTE, micros_between
+from chatloom.functions.clock import MINUTE, micros_between, shifted, utc_day, window_start
 from chatloom.functions.routes import requested_slug
-from chatloom.operators.incremental import Arrivals, Period, revise
-from chatloom.operators.joins import join_summary, matching
-from chatloom.operators.ordering import lowest
+from chatloom.operators.incremental import Period, upsert
+from chatloom.operators.joins import join_summary
 from chatloom.operators.sessions import sessionize
-from chatloom.operators.timeline import as_of
+from chatloom.sources.scratch import materialize
 from chatloom.sources.store import Transaction
 from chatloom.streaming.runner import CATCH_UP, Pace, StreamJob
 
@@ -27,60 +26,69 @@ def visits_of(requests: DataFrame) -> DataFrame:
     )
 
 
-def update_visits(store: Transaction, requests: DataFrame) -> None:
-    """Add a batch of requests to ``visits``, cutting anew the visits they could extend or unite."""
-    arrivals = Arrivals(store, "visit_requests", requests, ["request_id"], "ts")
-    browsers = arrivals.rows.select("session_key")
-    in_reach = arrivals.period.widened(before=VISIT_GAP).onwards()
+def _overlapping(rows: DataFrame, start: str, end: str, reach: DataFrame) -> DataFrame:
+    """The rows that touch the time from their browser's first ``since`` to its last ``until``."""
+    stretches = reach.groupBy("session_key").agg(
+        F.min("since").alias("since"), F.max("until").alias("until")
+    )
+    recent = rows.where(Period.of(reach, "since").onwards().holds(end))
+    return (
+        join_summary(recent, stretches, "session_key")
+        .where((F.col(end) >= F.col("since")) & (F.col(start) <= F.col("until")))
+        .select(rows.columns)
+    )
+
 
-    def outdated(visits: DataFrame) -> DataFrame:
-        return matching(visits.where(in_reach.holds("ended_at")), browsers)
+def update_visits(store: Transaction, requests: DataFrame) -> None:
+    """Add new requests to ``visits``, cutting anew just the visits they could extend or unite.
 
-    requests = arrivals.rows
+    The requests go to a table and not to the state store, where all those of a cookie that many
+    browsers send, such as the empty one, would be a single row.
+    """
+    requests, reopened = store.append("visit_requests", requests), None
     if "visits" in store:
-        reopened = outdated(store.read("visits"))
-        starts = reopened.groupBy("session_key").agg(F.min("started_at").alias("reopened_at"))
-        context = arrivals.in_context(in_reach | Period.of(reopened, "started_at"), browsers)
-        requests = join_summary(context, starts, "session_key", "left").where(
-            in_reach.holds("ts") | (F.col("ts") >= F.col("reopened_at"))
+        reach = requests.select(
+            "session_key",
+            shifted("ts", -VISIT_GAP).alias("since"),
+            shifted("ts", VISIT_GAP).alias("until"),
         )
-    revise(store, "visits", ["session_key", "started_at"], visits_of(requests), outdated)
+        reopened = materialize(_overlapping(store.read("visits"), "started_at", "ended_at", reach))
+        reach = reach.union(reopened.select("session_key", "started_at", "ended_at"))
+        requests = _overlapping(store.read("visit_requests"), "ts", "ts", reach)
+    day, key = utc_day("started_at").alias("day"), ["session_key", "started_at"]
+    upsert(store, "visits", day, key, materialize(visits_of(requests)), reopened)
 
 
 def match_page_loads(loads: DataFrame, connects: DataFrame) -> DataFrame:
-    """Each page load with the first socket that its browser opened to its room within a minute."""
-    connect = F.when(F.col("channel_id").isNotNull(), F.struct("at", "channel_id"))
-    followed = as_of(loads, connects, PAGE, inclusive=True, descending=True, next=lowest(connect))
-    wait = micros_between("at", "next.at")
-    return followed.select(
-        *loads.columns,
-        F.when(wait <= CONNECT_WAIT, F.col("next.channel_id")).alias("channel_id"),
-        F.when(wait <= CONNECT_WAIT, wait).alias("wait_us"),
+    """Each page load with the first socket that its browser opened to its room within a minute.
+
+    The state is one row per browser, room and minute. A connect also joins the minute before its
+    own, so it meets every load that it can match, whichever of the two arrives first.
+    """
+    minute = window_start("at", CONNECT_WAIT)
+    minutes = F.explode(F.array(minute, shifted(minute, -CONNECT_WAIT)))
+    load, connect = F.struct("at", "request_id"), F.struct("at", "channel_id")
+    both = loads.select(*PAGE, minute.alias("minute"), load.alias("load")).unionByName(
+        connects.select(*PAGE, minutes.alias("minute"), connect.alias("connect")),
+        allowMissingColumns=True,
     )
 
+    def is_in_time(candidate: Column) -> Column:
+        return micros_between("at", candidate["at"]).between(0, CONNECT_WAIT)
 
-def update_page_matches(store: Transaction, batch: DataFrame) -> None:
-    """Add a batch of page loads and connects to ``page_sockets``; either may come first."""
-    is_load = F.col("request_id").isNotNull()
-    connect_rows = batch.where(~is_load).drop("request_id")
-    loads = Arrivals(
-        store, "page_loads", batch.where(is_load).drop("channel_id"), ["request_id"], "at"
+    return (
+        both.groupBy(*PAGE, "minute")
+        .agg(F.collect_set("load").alias("loads"), F.collect_set("connect").alias("connects"))
+        .select(*PAGE, "connects", F.inline("loads"))
+        .withColumn("first", F.array_min(F.filter("connects", is_in_time)))
+        .withColumn("wait_us", micros_between("at", "first.at"))
+        .select(*loads.columns, "first.channel_id", "wait_us")
     )
-    connects = Arrivals(store, "connects", connect_rows, connect_rows.columns, "at")
 
-    pages = loads.rows.select(PAGE).union(connects.rows.select(PAGE))
-    load_times = loads.period | connects.period.widened(before=CONNECT_WAIT)
-    matches = match_page_loads(
-        loads.in_context(load_times, pages),
-        connects.in_context(load_times.widened(after=CONNECT_WAIT), pages),
-    )
-    revise(
-        store,
-        "page_sockets",
-        ["request_id"],
-        matches,
-        lambda stored: matching(stored.where(load_times.holds("at")), pages),
-    )
+
+def update_page_matches(store: Transaction, matches: DataFrame) -> None:
+    """Write new page loads to ``page_sockets``, and the better matches of earlier ones."""
+    upsert(store, "page_sockets", utc_day("at").alias("day"), ["request_id"], matches)
 
 
 def stream_site_visits(
@@ -89,7 +97,7 @@ def stream_site_visits(
     """Group the live request stream into visits per browser."""
     job = StreamJob(spark, data_dir, output_dir, pace)
     requests = job.source("requests").where(F.col("session_key").isNotNull())
-    return job.run(requests, update_visits).read("visits")
+    return job.run(requests.dropDuplicates(["request_id"]), update_visits).read("visits")
 
 
 def stream_page_to_socket(
@@ -106,6 +114,5 @@ def stream_page_to_socket(
         .where(F.col("action") == "connect")
         .select("session_key", F.col("url_room").alias("slug"), at, "channel_id")
     )
-    both = loads.dropna().unionByName(connects.dropna(), allowMissingColumns=True)
-    matches = job.run(both, update_page_matches).read("page_sockets")
-    return matches.select("request_id", "slug", "channel_id", "wait_us")
+    store = job.run(match_page_loads(loads.dropna(), connects.dropna()), update_page_matches)
+    return store.read("page_sockets").select("request_id", "slug", "channel_id", "wait_us")

@@ -2,18 +2,20 @@
 
 A socket is a member from a connect up to its next disconnect, and may join again later; each such
 stretch is a *stay*. At equal times connects take effect first, then disconnects, then frames. The
-state is one row per stay, not one set per room, so a crowded room spreads over many tasks.
+state is one row per socket, not one set per room. A crowded room thus spreads over many tasks, and
+a late event concerns only its own socket.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatloom.messaging.connections import OPEN_PERIOD, SOCKET
-from chatloom.messaging.delivery import DELIVERY_COLUMNS, deliver
+from chatloom.functions.clock import or_forever, utc_day
+from chatloom.messaging.connections import SOCKET
+from chatloom.messaging.delivery import DELIVERY_COLUMNS, SENT_COLUMNS, deliver
 from chatloom.messaging.ingest import store_frames
-from chatloom.operators.incremental import Arrivals, Period, revise
-from chatloom.operators.joins import join_summary, matching
-from chatloom.operators.ordering import lowest, scan, total
+from chatloom.operators.incremental import Period, correct, corrected, upsert
+from chatloom.operators.joins import join_summary
+from chatloom.operators.ordering import scan, total
 from chatloom.sources.schemas import columns_of
 from chatloom.sources.scratch import materialize
 from chatloom.sources.store import Transaction
@@ -21,117 +23,125 @@ from chatloom.sources.tables import read_tables
 from chatloom.streaming.runner import CATCH_UP, Pace, StreamJob
 
 EVENT = ["url_room", "channel_id", "action", "ts"]
+DELIVERY = ["frame_id", "channel_id", "received_at"]
 
 
-def stays_from(events: DataFrame) -> DataFrame:
-    """The stays that a stored table of distinct connects and disconnects describes."""
-    is_connect = F.col("action") == "connect"
-    next_disconnect = lowest(F.when(~is_connect, F.col("ts")))
+def track_sockets(conn_events: DataFrame) -> DataFrame:
+    """A stream of the sockets that have news: all their ``events``, and those known ``before``."""
+    arrival = F.struct(F.struct("ts", "action").alias("event"), "batch")
+    earlier = F.filter("arrivals", lambda each: each["batch"] != F.col("batch"))
     return (
-        scan(events, SOCKET, ["ts", "action"], descending=True, left_at=next_disconnect)
-        .where(is_connect)
-        .groupBy(*SOCKET, "left_at")
-        .agg(F.min("ts").alias("joined_at"))
-        .select(*SOCKET, *OPEN_PERIOD)
+        conn_events.where(F.col("action").isin("connect", "disconnect"))
+        .select(EVENT)
+        .dropDuplicates()
+        # In a stream this is the batch's own time, which stays the same if the batch is repeated.
+        .withColumn("batch", F.current_timestamp())
+        .groupBy(SOCKET)
+        .agg(F.sort_array(F.collect_list(arrival)).alias("arrivals"))
+        .withColumn("batch", F.current_timestamp())
+        .select(*SOCKET, F.col("arrivals.event").alias("events"), earlier["event"].alias("before"))
     )
 
 
-def events_of(stays: DataFrame) -> DataFrame:
-    """The connect and, if it has ended, the disconnect of each stay."""
-    named = stays.select(
-        *SOCKET, F.col("joined_at").alias("connect"), F.col("left_at").alias("disconnect")
-    )
-    return named.unpivot(SOCKET, ["connect", "disconnect"], "action", "ts").dropna().select(EVENT)
+def _changes(events: str) -> Column:
+    """Those of a socket's sorted events that change its membership. They alternate."""
 
+    def has_effect(event: Column, place: Column) -> Column:
+        last_action = F.get(events, place - 1)["action"]
+        return event["action"] != F.coalesce(last_action, F.lit("disconnect"))
 
-def lasting_into(stays: DataFrame, period: Period) -> DataFrame:
-    """The stays that had not ended before ``period`` began."""
-    return stays.where(F.col("left_at").isNull() | period.onwards().holds("left_at"))
+    return F.filter(events, has_effect)
 
 
-def update_stays(store: Transaction, conn_events: DataFrame) -> Arrivals:
-    """Bring the table ``stays`` up to date with a batch, and return its new events.
+def _stays(changes: str) -> Column:
+    def stay(change: Column, place: Column) -> Column:
+        bounds = change["ts"].alias("joined_at"), F.get(changes, place + 1)["ts"].alias("left_at")
+        return F.when(place % 2 == 0, F.struct(*bounds))
 
-    The sockets in the batch are replayed from its earliest event, which may lie in the past.
-    """
-    effective = conn_events.where(F.col("action").isin("connect", "disconnect")).select(EVENT)
-    arrivals = Arrivals(store, "socket_events", effective, EVENT, "ts")
-    since, sockets = arrivals.period.onwards(), arrivals.rows.select(SOCKET)
-
-    def outdated(stays: DataFrame) -> DataFrame:
-        return matching(lasting_into(stays, since), sockets)
-
-    events = arrivals.in_context(since, sockets)
-    if "stays" in store:
-        earlier_joins = events_of(outdated(store.read("stays"))).where(~since.holds("ts"))
-        events = events.union(materialize(earlier_joins))
-    revise(store, "stays", [*SOCKET, "joined_at"], stays_from(events), outdated)
-    return arrivals
-
-
-def report_membership_changes(store: Transaction, conn_events: DataFrame) -> None:
-    """Keep ``membership_changes``: each event that changed a room's members, and their number."""
-    arrivals = update_stays(store, conn_events)
-    since, rooms = arrivals.period.onwards(), arrivals.rows.select("url_room")
-    changes = materialize(events_of(matching(lasting_into(store.read("stays"), since), rooms)))
+    return F.array_compact(F.transform(changes, stay))
+
+
+def _with_changes(sockets: DataFrame) -> DataFrame:
+    return sockets.withColumns({"new": _changes("events"), "old": _changes("before")})
+
+
+def report_membership_changes(store: Transaction, sockets: DataFrame) -> None:
+    """Add to ``membership_changes`` each event, once, that changes a room's members."""
+    sockets, gained = _with_changes(sockets), F.array_except("new", "old")
+
+    def listed(events: Column) -> DataFrame:
+        return sockets.select(*SOCKET, F.inline(events)).select(EVENT)
+
+    store.append("membership_changes", listed(F.array_except(gained, "before")))
+    revived = listed(F.array_intersect(gained, "before"))
+    void = listed(F.array_except("old", "new"))
+    if not revived.union(void).isEmpty():
+        correct(store, "membership_changes", EVENT, revived, void)
+
+
+def with_member_counts(changes: DataFrame) -> DataFrame:
+    """Add ``n_members``, the size of the room's set just after each of its changes."""
     step = F.when(F.col("action") == "connect", 1).otherwise(-1)
-    counted = scan(changes, ["url_room"], ["ts", "action", "channel_id"], n_members=total(step))
-    revise(
-        store,
-        "membership_changes",
-        EVENT,
-        counted.where(since.holds("ts")),
-        lambda reported: matching(reported.where(since.holds("ts")), rooms),
-    )
+    return scan(changes, ["url_room"], ["ts", "action", "channel_id"], n_members=total(step))
 
 
-def correct_deliveries(
-    store: Transaction, frames: DataFrame, stays_before: DataFrame, events: DataFrame
-) -> None:
-    """Add and withdraw deliveries of earlier ``frames`` where late ``events`` changed the stays."""
-    changed_from = events.groupBy(SOCKET).agg(F.min("ts").alias("changed_from"))
+def update_stays(store: Transaction, sockets: DataFrame) -> None:
+    """Bring ``stays`` up to date, and with them the deliveries of frames that were sent already."""
+    changed_from = F.array_min(F.array_except("events", "before"))["ts"].alias("changed_from")
+
+    def only_in(side: str, other: str) -> DataFrame:
+        stays = F.array_except(_stays(side), _stays(other))
+        return _with_changes(sockets).select(*SOCKET, changed_from, F.inline(stays))
+
+    gained, lost = only_in("new", "old"), only_in("old", "new")
+    ended = F.coalesce(utc_day("left_at").cast("string"), F.lit("open")).alias("ended")
+    rows, outdated = gained.drop("changed_from"), lost.drop("changed_from")
+    upsert(store, "stays", ended, [*SOCKET, "joined_at"], rows, outdated)
+    if "sent_frames" in store:
+        _correct_deliveries(store, gained, lost)
+
+
+def _correct_deliveries(store: Transaction, gained: DataFrame, lost: DataFrame) -> None:
+    rooms = gained.union(lost).groupBy("url_room").agg(F.min("changed_from").alias("changed_from"))
+    since = Period.of(rooms, "changed_from").onwards()
+    sent = store.read("sent_frames").where(since.holds("received_at"))
+    overtaken = materialize(
+        join_summary(sent, rooms, "url_room").where(F.col("received_at") >= F.col("changed_from"))
+    )
+    if overtaken.isEmpty():
+        return
 
     def deliveries_during(stays: DataFrame) -> DataFrame:
-        affected = join_summary(stays, changed_from, SOCKET)
-        affected = affected.where(F.coalesce(F.col("left_at") > F.col("changed_from"), F.lit(True)))
-        clipped = affected.withColumn("joined_at", F.greatest("joined_at", "changed_from"))
-        return materialize(deliver(frames, materialize(clipped)))
+        clipped = stays.withColumn("joined_at", F.greatest("joined_at", "changed_from"))
+        lasting = clipped.where(F.col("joined_at") < or_forever("left_at"))
+        return materialize(deliver(overtaken, lasting))
 
-    key = ["frame_id", "channel_id"]
-    made, due = deliveries_during(stays_before), deliveries_during(store.read("stays"))
-    store.delete("deliveries", made.join(due, key, "left_anti").select(key))
-    store.append("deliveries", due.join(made, key, "left_anti"))
+    made, due = deliveries_during(lost), deliveries_during(gained)
+    missed, wrong = due.join(made, DELIVERY, "left_anti"), made.join(due, DELIVERY, "left_anti")
+    correct(store, "deliveries", DELIVERY, missed, wrong)
 
 
 def store_and_deliver(
-    store: Transaction,
-    frames: DataFrame,
-    conn_events: DataFrame,
-    users: DataFrame,
-    rooms: DataFrame,
+    store: Transaction, frames: DataFrame, users: DataFrame, rooms: DataFrame
 ) -> None:
-    """Apply one batch of socket events and frames to the messages and the ``deliveries``."""
-    stays_before = store.read("stays") if "stays" in store else None
-    arrivals = update_stays(store, conn_events)
-    if stays_before is not None:
-        overtaken = store.read("frame_outcomes").where(
-            (F.col("status") == "ok") & arrivals.period.onwards().holds("received_at")
-        )
-        if not overtaken.isEmpty():
-            correct_deliveries(store, overtaken, stays_before, arrivals.rows)
-
+    """Store new frames as messages, and add their ``deliveries`` to the members at their time."""
     accepted = store_frames(store, frames, users, rooms)
-    members = lasting_into(store.read("stays"), Period.of(accepted, "received_at"))
-    store.append("deliveries", deliver(accepted, members))
+    sent = store.append("sent_frames", accepted.select(SENT_COLUMNS))
+    since = Period.of(sent, "received_at").onwards()
+    members = store.read("stays").where(F.col("left_at").isNull() | since.holds("left_at"))
+    store.append("deliveries", deliver(sent, members))
 
 
 def stream_membership(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each room's live set of connections, and report every change with the set's size."""
+    """Keep each room's live set of connections, and report every change with the set's size.
+
+    Sizes are counted when the changes are read, so a late event rewrites no other socket's rows.
+    """
     job = StreamJob(spark, data_dir, output_dir, pace)
-    events = job.source("conn_events").select(EVENT)
-    return job.run(events, report_membership_changes).read("membership_changes")
+    store = job.run(track_sockets(job.source("conn_events")), report_membership_changes)
+    return with_member_counts(corrected(store, "membership_changes"))
 
 
 def stream_fanout(
@@ -141,12 +151,11 @@ def stream_fanout(
 
     def apply(store: Transaction, batch: DataFrame) -> None:
         is_frame = F.col("frame_id").isNotNull()
+        update_stays(store, batch.where(~is_frame))
         frames = batch.where(is_frame).select(columns_of("frames"))
-        users, rooms = read_tables(spark, data_dir, "users", "rooms")
-        store_and_deliver(store, frames, batch.where(~is_frame), users, rooms)
+        store_and_deliver(store, frames, *read_tables(spark, data_dir, "users", "rooms"))
 
     job = StreamJob(spark, data_dir, output_dir, pace)
-    both = job.source("frames").unionByName(
-        job.source("conn_events").select(EVENT), allowMissingColumns=True
-    )
-    return job.run(both, apply).read("deliveries").select(DELIVERY_COLUMNS)
+    frames = job.source("frames").dropDuplicates(["frame_id"])
+    both = frames.unionByName(track_sockets(job.source("conn_events")), allowMissingColumns=True)
+    return corrected(job.run(both, apply), "deliveries").select(DELIVERY_COLUMNS)

@@ -1,28 +1,29 @@
 """Streams that keep the message table and the room histories current."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatloom.functions.clock import or_forever
+from chatloom.functions.clock import or_forever, utc_day
 from chatloom.functions.wire import FIELDS
 from chatloom.messaging.frames import accept_frames
-from chatloom.messaging.ingest import as_messages, store_frames
-from chatloom.operators.incremental import revise
+from chatloom.messaging.ingest import frames_as_stored, store_frames
+from chatloom.operators.incremental import rewrite_partitions, shard_of, upsert
 from chatloom.operators.joins import matching
-from chatloom.plans.deletion import KINDS, record_requests, store_deletions
+from chatloom.plans.deletion import KINDS, record_requests, remove_parents, surviving
 from chatloom.rooms.directory import with_room_activity
 from chatloom.rooms.history import HISTORY_LENGTH, extend_histories, stored_histories
-from chatloom.sources.schemas import STORE_TABLES, columns_of
 from chatloom.sources.scratch import materialize
 from chatloom.sources.store import Transaction
-from chatloom.sources.tables import link_tables, read_tables
+from chatloom.sources.tables import link_tables, read_table, read_tables
 from chatloom.streaming.runner import CATCH_UP, Pace, StreamJob
 
 
 def merge_into_histories(store: Transaction, accepted: DataFrame) -> None:
     """Let accepted frames into ``history_view``, displacing younger lines if they come late.
 
-    No ledger is needed: a repeated frame is either in the view already or too young for it again.
+    No state is needed: a repeated frame is either in the view already or too young for it again.
     """
     view = store.read("history_view")
     # Most frames go to rooms whose history filled up long ago, and can be set aside unsorted.
@@ -36,16 +37,24 @@ def merge_into_histories(store: Transaction, accepted: DataFrame) -> None:
     )
     current = materialize(matching(view, accepted.select(F.col("room").alias("slug"))))
     merged = extend_histories(current, accepted.join(current, "frame_id", "left_anti"))
-    revise(store, "history_view", ["slug", "position"], merged, outdated=lambda _: current)
+    upsert(store, "history_view", shard_of(store, "slug"), ["slug"], materialize(merged))
+
 
+def apply_deletions(store: Transaction, delete_requests: DataFrame, exported: DataFrame) -> None:
+    """Remove the requested rooms and users, and rewrite the days that hold messages of theirs.
 
-def apply_deletions(store: Transaction, delete_requests: DataFrame) -> None:
-    """Mark the requested rooms and users and their messages as deleted, rewriting nothing else."""
-    messages = store.read("messages")
-    for kind in KINDS:
-        gone = record_requests(store, delete_requests, kind)
-        store.delete("messages", messages.join(gone, f"{kind}_id", "left_semi").select("id"))
-        store.delete(f"{kind}s", gone.select(F.col(f"{kind}_id").alias("id")))
+    The first call lays out by day what remains of the ``exported`` messages.
+    """
+    gone = {kind: record_requests(store, delete_requests, kind) for kind in KINDS}
+    day = utc_day("date_added").alias("day")
+    if "messages" in store:
+        keys = store.read("messages").select("room_id", "user_id", "date_added")
+        hit = [keys.join(ids, f"{kind}_id", "left_semi") for kind, ids in gone.items()]
+        touched = reduce(DataFrame.unionByName, hit)
+        rewrite_partitions(store, "messages", day, touched, lambda rows: surviving(rows, gone))
+    else:
+        store.replace_partitions("messages", surviving(exported, gone), day)
+    remove_parents(store, gone)
 
 
 def stream_ingest(
@@ -61,11 +70,7 @@ def stream_ingest(
         store_frames(store, frames, *read_tables(spark, data_dir, "users", "rooms"))
 
     job = StreamJob(spark, data_dir, output_dir, pace)
-    outcomes = job.run(job.source("frames"), apply).read("frame_outcomes")
-    if_stored = {
-        name: F.when(F.col("status") == "ok", F.col(name)) for name in columns_of("messages")
-    }
-    return as_messages(outcomes, "frame_id", "status").withColumns(if_stored)
+    return frames_as_stored(job.run(job.source("frames").dropDuplicates(["frame_id"]), apply))
 
 
 def stream_history_view(
@@ -75,7 +80,9 @@ def stream_history_view(
 
     def apply(store: Transaction, frames: DataFrame) -> None:
         messages, rooms, users = read_tables(spark, data_dir, "messages", "rooms", "users")
-        store.seed("history_view", stored_histories(messages, rooms, users))
+        if "history_view" not in store:
+            histories = stored_histories(messages, rooms, users)
+            store.replace_partitions("history_view", histories, shard_of(store, "slug"))
         merge_into_histories(store, accept_frames(frames, users, rooms))
 
     job = StreamJob(spark, data_dir, output_dir, pace)
@@ -85,17 +92,11 @@ def stream_history_view(
 def stream_delete_cascade(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Apply room and account deletions as they are ordered, and report on the remaining rooms.
-
-    The first batch writes what remains of the exports. Later ones write only what they delete.
-    """
+    """Apply room and account deletions as they are ordered, and report on the remaining rooms."""
 
     def apply(store: Transaction, delete_requests: DataFrame) -> None:
-        if "messages" in store:
-            apply_deletions(store, delete_requests)
-        else:
-            link_tables(store, data_dir, *STORE_TABLES)
-            store_deletions(store, delete_requests, *KINDS)
+        link_tables(store, data_dir, "rooms", "users")
+        apply_deletions(store, delete_requests, read_table(spark, data_dir, "messages"))
 
     job = StreamJob(spark, data_dir, output_dir, pace)
     store = job.run(job.source("delete_requests"), apply)

@@ -3,68 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatloom.accounts.signups import as_users, check_forms, held_names, settle_names
+from chatloom.accounts.signups import as_outcomes, as_users, check_forms, held_names, settle_names
 from chatloom.operators.ids import with_next_ids
-from chatloom.operators.incremental import Period, unseen
-from chatloom.operators.joins import matching
 from chatloom.sources.scratch import materialize
-from chatloom.sources.store import Snapshot, Transaction
+from chatloom.sources.store import Transaction
 from chatloom.sources.tables import read_tables
 from chatloom.streaming.runner import CATCH_UP, Pace, StreamJob
 
-LEDGER = "signup_verdicts"
-
-
-def judge_in_order(store: Snapshot, forms: DataFrame) -> DataFrame:
-    """The verdicts on new, checked forms, and the earlier verdicts that these overturn.
-
-    A name goes to the valid form that was submitted first, not to the one that arrives first. So
-    a late form can take a name over from a younger account, which is then rejected after all.
-    ``errors_before`` is null for the new forms.
-    """
-    names = forms.select("folded_name")
-    holders = matching(store.read("users").withColumn("folded_name", F.lower("username")), names)
-    contenders = forms.withColumn("errors_before", F.lit(None).cast("string"))
-    if LEDGER in store:
-        is_younger = Period.of(forms, "submitted_at").onwards().holds("submitted_at")
-        earlier = store.read(LEDGER).where((F.col("errors") == "") | is_younger)
-        rivals = materialize(matching(earlier, names))
-        contenders = contenders.unionByName(rivals.withColumnRenamed("errors", "errors_before"))
-        holders = holders.join(rivals, "id", "left_anti")
-    settled = settle_names(contenders, held_names(holders), ["submitted_at", "signup_id"])
-    return settled.where(~F.col("errors").eqNullSafe(F.col("errors_before")))
-
 
 def register_in_order(store: Transaction, signups: DataFrame, common_passwords: DataFrame) -> None:
-    """Judge a batch of signups and append them to ``users`` or to ``rejected_signups``."""
-    fresh = unseen(store, LEDGER, signups, ["signup_id"], "submitted_at")
-    forms = materialize(check_forms(fresh, common_passwords))
-    verdicts = materialize(judge_in_order(store, with_next_ids(store, "users", forms, "signup_id")))
-    if LEDGER in store:
-        overturned = verdicts.where(F.col("errors_before").isNotNull())
-        store.delete(LEDGER, overturned.select("signup_id"))
-        store.delete("rejected_signups", overturned.select("signup_id"))
-        store.delete("users", overturned.select("id"))
-
+    """Judge new signups in order of submission, and add each to the users or the rejects."""
+    forms = materialize(check_forms(signups, common_passwords))
+    settled = settle_names(
+        with_next_ids(store, "users", forms, "signup_id"),
+        held_names(store.read("users")),
+        ["submitted_at", "signup_id"],
+    )
+    outcomes = store.append("signup_outcomes", as_outcomes(settled))
     is_valid = F.col("errors") == ""
-    rejected = verdicts.where(~is_valid).select("signup_id", "submitted_at", "username", "errors")
-    store.append(LEDGER, verdicts.drop("errors_before"))
-    store.append("users", as_users(verdicts.where(is_valid)))
-    store.append("rejected_signups", rejected)
+    store.append("users", as_users(outcomes.where(is_valid)))
+    store.append("rejected_signups", outcomes.where(~is_valid).drop("id"))
 
 
 def stream_user_register(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Register signups continuously, giving each name to the first valid form that asks for it."""
+    """Register signups continuously, giving each name to the first valid form that asks for it.
+
+    All waiting forms compete, so a batch takes every waiting file whatever the pace. An account is
+    never withdrawn: a form that arrives after its name was given is too late, however old it is.
+    """
 
     def apply(store: Transaction, signups: DataFrame) -> None:
         users, common_passwords = read_tables(spark, data_dir, "users", "common_passwords")
         store.seed("users", users)
         register_in_order(store, signups, common_passwords)
 
-    job = StreamJob(spark, data_dir, output_dir, pace)
-    verdicts = job.run(job.source("signups"), apply).read(LEDGER)
-    return verdicts.select(
+    job = StreamJob(spark, data_dir, output_dir, Pace(every=pace.every))
+    store = job.run(job.source("signups").dropDuplicates(["signup_id"]), apply)
+    return store.read("signup_outcomes").select(
         "signup_id", "username", "errors", (F.col("errors") == "").alias("registered")
     )

@@ -1,9 +1,9 @@
 """Runs a stream of log files into a store.
 
-The logs have no limit on how late or how often a row may arrive, so a watermark would lose rows
-and Spark's state store could never forget any. The jobs keep their state in the store's tables
-instead. Every micro-batch is one transaction and skips the rows that the tables have seen, which
-makes a batch that Spark repeats after a crash harmless, like any other repeat.
+Spark's state store drops repeats and holds the running aggregates, under narrow keys. There is no
+watermark, because the logs have no limit on how late or how often a row may arrive. Each batch
+brings the keys that changed, and is written in one transaction that also records its number. A
+batch that Spark repeats after a crash is therefore written once.
 """
 
 from collections.abc import Callable
@@ -11,13 +11,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatloom.sources.scratch import scratch_scope
+from chatloom.sources.scratch import materialize, scratch_scope
 from chatloom.sources.store import Snapshot, Store, Transaction
 from chatloom.sources.tables import stream_table
 
-# After each of these numbers of batches, the small pieces that they wrote are merged into one.
-MERGE_EVERY = (16, 256, 4096)
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -50,16 +47,20 @@ class StreamJob:
     def run(self, stream: DataFrame, apply: Callable[[Transaction, DataFrame], object]) -> Snapshot:
         """Call ``apply`` on each micro-batch, and return the store once the stream has stopped."""
 
-        def commit(batch: DataFrame, _batch_id: int) -> None:
-            with scratch_scope(self._spark), self.output.transaction() as store:
-                apply(store, batch)
-                if due := [span for span in MERGE_EVERY if store.version % span == 0]:
-                    # The first version is left alone, as it holds the exports and the backlog.
-                    store.merge_pieces(after_version=max(1, store.version - max(due)))
+        def commit(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self._spark):
+                # Even a repeated batch must be computed, for its state. The rest runs in the
+                # caller's session, since the stream's own has adaptive execution turned off.
+                updates = materialize(batch, self._spark)
+                if batch_id != self.output.snapshot().counters.get("batch"):
+                    with self.output.transaction() as store:
+                        apply(store, updates)
+                        store.counters["batch"] = batch_id
 
         every = self._pace.every
         query = (
-            stream.writeStream.foreachBatch(commit)
+            stream.writeStream.outputMode("update")
+            .foreachBatch(commit)
             .option("checkpointLocation", f"{self.output.root}/_checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
@@ -70,5 +71,6 @@ class StreamJob:
             query.stop()
         if self.output.version() == 0:
             # Spark starts no batch on a log without files, but readers expect the tables.
-            commit(self._spark.createDataFrame([], stream.schema), 0)
+            with self.output.transaction() as store:
+                apply(store, self._spark.createDataFrame([], stream.schema))
         return self.output.snapshot()

@@ -2,7 +2,7 @@
 
 from chatloom.accounts.sql import verdicts_by
 from chatloom.functions.sql import ROOM_PATH
-from chatloom.messaging.sql import NEW_MESSAGE_ID, RESOLVED, ROOM_LINES
+from chatloom.messaging.sql import NEW_MESSAGE_IDS, RESOLVED, ROOM_LINES
 from chatloom.plans.sql import DELETED_ROOMS, REMAINING_MESSAGES
 
 _BY_SOCKET = "PARTITION BY url_room, channel_id ORDER BY ts, action"
@@ -15,9 +15,9 @@ changes AS (
 )"""
 
 STREAM_INGEST = f"""WITH {RESOLVED}
-SELECT frame_id, status, {NEW_MESSAGE_ID} AS id,
+SELECT frame_id, status, new_id AS id,
        room_id, user_id, message AS content, received_at AS date_added
-FROM accepted
+FROM accepted JOIN {NEW_MESSAGE_IDS} USING (frame_id)
 UNION ALL BY NAME SELECT frame_id, status FROM resolved WHERE status <> 'ok'"""
 
 STREAM_HISTORY_VIEW = f"""WITH {RESOLVED}, {ROOM_LINES}

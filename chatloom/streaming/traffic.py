@@ -1,87 +1,66 @@
-"""Windowed counts of frames. Each batch recounts just the windows that its frames can touch."""
+"""Windowed counts of frames. The state is one row per room or socket and window."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatloom.functions.clock import MINUTE, SECOND, shifted, window_start
+from chatloom.functions.clock import utc_day
 from chatloom.messaging.frames import with_log_figures
-from chatloom.operators.incremental import Arrivals, revise, unseen
-from chatloom.operators.joins import matching
+from chatloom.operators.incremental import upsert
 from chatloom.sources.schemas import columns_of
 from chatloom.sources.store import Transaction
 from chatloom.streaming.runner import CATCH_UP, Pace, StreamJob
 
-RATE_WINDOW = 5 * MINUTE
+RATE_WINDOW = "5 minutes"
 # A socket floods if it sends so many frames within a window; a new window opens at every slide.
 FLOOD_FRAMES = 15
-FLOOD_WINDOW = 60 * SECOND
-FLOOD_SLIDE = 10 * SECOND
+FLOOD_WINDOW = "60 seconds"
+FLOOD_SLIDE = "10 seconds"
 
 
 def room_rates(frames: DataFrame) -> DataFrame:
-    """Per room and five-minute window of distinct frames: their number, sockets and bytes."""
-    window = window_start("received_at", RATE_WINDOW).alias("window_start")
-    return frames.groupBy("url_room", window).agg(
-        F.count("*").alias("n_frames"),
-        F.count_distinct("channel_id").alias("n_channels"),
-        F.sum("n_bytes").alias("n_bytes"),
-    )
-
+    """Per room and five-minute window of distinct frames: their number, sockets and bytes.
 
-def flood_windows(frames: DataFrame) -> DataFrame:
-    """The sliding windows in which one socket sent too many of the distinct frames.
-
-    Frames are counted per slide first, so only those counts are copied into overlapping windows.
+    A stream cannot count distinct values. So each frame gives one row for itself and one for its
+    socket, and a single deduplication leaves both kinds ready to be counted.
     """
-    slide = window_start("received_at", FLOOD_SLIDE).alias("slide")
-    slides = frames.groupBy("channel_id", slide).agg(
-        F.count("*").alias("n_frames"),
-        F.min("received_at").alias("first_at"),
-        F.max("received_at").alias("last_at"),
-    )
+    is_socket = F.col("is_socket")
     return (
-        slides.withColumn("lead", F.explode(F.lit(list(range(0, FLOOD_WINDOW, FLOOD_SLIDE)))))
-        .groupBy("channel_id", shifted("slide", -F.col("lead")).alias("window_start"))
+        frames.withColumn("is_socket", F.explode(F.lit([False, True])))
+        .select(
+            "url_room",
+            F.window("received_at", RATE_WINDOW)["start"].alias("window_start"),
+            F.when(is_socket, F.col("channel_id")).alias("channel_id"),
+            F.when(~is_socket, F.col("frame_id")).alias("frame_id"),
+            F.when(~is_socket, F.col("n_bytes")).alias("n_bytes"),
+        )
+        .dropDuplicates()
+        .groupBy("url_room", "window_start")
         .agg(
-            F.sum("n_frames").alias("n_frames"),
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
+            F.count("frame_id").alias("n_frames"),
+            F.count("channel_id").alias("n_channels"),
+            F.sum("n_bytes").alias("n_bytes"),
         )
-        .where(F.col("n_frames") >= FLOOD_FRAMES)
     )
 
 
-def update_room_rates(store: Transaction, frames: DataFrame) -> None:
-    """Add a batch of raw frames to ``room_rates`` or, if they were logged late, ``late_frames``."""
-    frames = with_log_figures(frames)
-    late = frames.where("is_late").select(columns_of("frames"))
-    store.append("late_frames", unseen(store, "late_frames", late, ["frame_id"], "received_at"))
-
-    on_time = frames.where(~F.col("is_late")).drop("payload", "logged_at", "is_late")
-    arrivals = Arrivals(store, "counted_frames", on_time, ["frame_id"], "received_at")
-    windows, rooms = arrivals.period.in_whole(RATE_WINDOW), arrivals.rows.select("url_room")
-    revise(
-        store,
-        "room_rates",
-        ["url_room", "window_start"],
-        room_rates(arrivals.in_context(windows, rooms)),
-        lambda rates: matching(rates.where(windows.holds("window_start")), rooms),
+def flood_windows(frames: DataFrame) -> DataFrame:
+    """The sliding windows in which one socket sent too many distinct frames."""
+    window = F.window("received_at", FLOOD_WINDOW, FLOOD_SLIDE)
+    return (
+        frames.select("frame_id", "channel_id", "received_at")
+        .dropDuplicates(["frame_id"])
+        .groupBy("channel_id", window["start"].alias("window_start"))
+        .agg(
+            F.count("*").alias("n_frames"),
+            F.min("received_at").alias("first_at"),
+            F.max("received_at").alias("last_at"),
+        )
+        .where(F.col("n_frames") >= FLOOD_FRAMES)
     )
 
 
-def update_flood_alerts(store: Transaction, frames: DataFrame) -> None:
-    """Raise or update the ``flood_alerts`` for a batch of frames."""
-    arrivals = Arrivals(store, "counted_frames", frames, ["frame_id"], "received_at")
-    sockets = arrivals.rows.select("channel_id")
-    starts = arrivals.period.widened(before=FLOOD_WINDOW)
-    floods = flood_windows(arrivals.in_context(starts.widened(after=FLOOD_WINDOW), sockets))
-    revise(
-        store,
-        "flood_alerts",
-        ["channel_id", "window_start"],
-        floods.where(starts.holds("window_start")),
-        lambda alerts: matching(alerts.where(starts.holds("window_start")), sockets),
-    )
+def _upsert_windows(store: Transaction, table: str, key: str, windows: DataFrame) -> None:
+    upsert(store, table, utc_day("window_start").alias("day"), [key, "window_start"], windows)
 
 
 def stream_room_rates(
@@ -89,13 +68,26 @@ def stream_room_rates(
 ) -> DataFrame:
     """Keep live five-minute traffic counts per room, setting aside frames that were logged late."""
     job = StreamJob(spark, data_dir, output_dir, pace)
-    return job.run(job.source("frames"), update_room_rates).read("room_rates")
+    frames, is_late = with_log_figures(job.source("frames")), F.col("is_late")
+    rates = room_rates(frames.where(~is_late))
+    late = frames.where(is_late).select(columns_of("frames")).dropDuplicates(["frame_id"])
+
+    def apply(store: Transaction, batch: DataFrame) -> None:
+        is_frame = F.col("frame_id").isNotNull()
+        store.append("late_frames", batch.where(is_frame).select(late.columns))
+        windows = batch.where(~is_frame).select(rates.columns)
+        _upsert_windows(store, "room_rates", "url_room", windows)
+
+    return job.run(rates.unionByName(late, allowMissingColumns=True), apply).read("room_rates")
 
 
 def stream_flood_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Raise live alerts on sockets that send too many frames within a minute."""
+
+    def apply(store: Transaction, floods: DataFrame) -> None:
+        _upsert_windows(store, "flood_alerts", "channel_id", floods)
+
     job = StreamJob(spark, data_dir, output_dir, pace)
-    frames = job.source("frames").select("frame_id", "channel_id", "received_at")
-    return job.run(frames, update_flood_alerts).read("flood_alerts")
+    return job.run(flood_windows(job.source("frames")), apply).read("flood_alerts")

@@ -7,6 +7,7 @@ import pytest
 from chatloom.cli import main
 from chatloom.rooms.history import room_history
 from chatloom.sources.store import Store
+from chatloom.streaming.membership import with_member_counts
 from tests.support import add_file, at, event, rows_of, user, write_tables
 
 
@@ -61,11 +62,9 @@ def test_a_stream_goes_on_after_its_folder_is_compacted(spark, data_dir, output_
     main(["compact", output_dir])
     unused = capsys.readouterr().out.split()
     assert unused and all(Path(folder).is_dir() for folder in unused)
-    assert len(Store(spark, output_dir).snapshot().folders("stays")) == 1
+    assert len(Store(spark, output_dir).snapshot().folders("membership_changes")) == 1
 
     add_file(data_dir, "conn_events", [event("c", "disconnect", 80)])
     main(command)
-    changes = rows_of(
-        Store(spark, output_dir).read("membership_changes"), "ts", "action", "n_members"
-    )
-    assert [change[-1] for change in changes] == [1, 2, 1, 2, 1, 0]
+    changes = with_member_counts(Store(spark, output_dir).read("membership_changes"))
+    assert [row[-1] for row in rows_of(changes, "ts", "action", "n_members")] == [1, 2, 1, 2, 1, 0]

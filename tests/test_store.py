@@ -5,7 +5,9 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
+from chatloom.operators.incremental import upsert
 from chatloom.sources.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_folder
 from chatloom.sources.store import Store
 from tests.support import rows_of
@@ -49,34 +51,29 @@ def test_the_newest_version_is_found(spark, output_dir):
         output.publish(output.snapshot(), version + 1)
 
 
-def test_a_deletion_spares_rows_added_after_it_and_survives_compaction(spark, output_dir):
+def test_compaction_leaves_one_folder_with_the_same_rows(spark, output_dir):
     output = Store(spark, output_dir)
     with output.transaction() as store:
-        store.append("a", spark.range(4))
-        store.delete("a", spark.range(1, 4))
-        store.append("a", spark.range(2, 5))
-        store.delete("a", spark.range(3, 4))
-    assert ids(output.read("a")) == [0, 2, 4]
+        store.append("a", spark.range(2))
+        store.append("a", spark.range(2, 3))
     assert output.unused_folders() == []
 
     with output.transaction() as store:
         store.compact("a")
-    assert ids(spark.read.parquet(*store.folders("a"))) == ids(output.read("a")) == [0, 2, 4]
-    assert len(output.unused_folders()) == 4
-
-
-def test_deletions_keep_their_order_when_pieces_are_merged(spark, output_dir):
-    output, expected = Store(spark, output_dir), set()
-    for step, (deleted, added) in enumerate([(9, 1), (1, 2), (2, 1), (1, 3), (3, 1), (9, 2)]):
-        with output.transaction() as store:
-            store.seed("a", spark.range(0))
-            store.delete("a", spark.range(deleted, deleted + 1))
-            store.append("a", spark.range(added, added + 1))
-            if step % 2:
-                store.merge_pieces(after_version=0)
-        expected = expected - {deleted} | {added}
-        assert ids(output.read("a")) == sorted(expected)
-    assert len(store.folders("a")) == 1
+    [folder] = store.folders("a")
+    assert ids(spark.read.parquet(folder)) == [0, 1, 2]
+    assert len(output.unused_folders()) == 2
+
+
+def test_an_upsert_rewrites_only_its_partitions_and_any_reader_sees_the_result(spark, output_dir):
+    decade = F.floor(F.col("id") / 10).alias("decade")
+    with Store(spark, output_dir).transaction() as store:
+        upsert(store, "a", decade, ["id"], spark.range(5, 35, 5))
+        before = set(store.folders("a"))
+        upsert(store, "a", decade, ["id"], spark.range(15, 17), outdated=spark.range(30, 31))
+    assert ids(spark.read.parquet(*store.folders("a"))) == [5, 10, 15, 16, 20, 25]
+    kept = before & set(store.folders("a"))
+    assert {Path(folder).name for folder in kept} == {"decade=0", "decade=2"}
 
 
 def test_scratch_tables_go_to_the_shared_folder_and_only_a_scopes_own_are_removed(spark):

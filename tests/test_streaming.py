@@ -14,11 +14,12 @@ from pyspark.errors import StreamingQueryException
 
 from chatloom.jobs import JOBS
 from chatloom.sources.schemas import columns_of
+from chatloom.sources.scratch import materialize
 from chatloom.sources.store import Store
 from chatloom.streaming import runner, sql
 from chatloom.streaming.browsing import stream_site_visits
 from chatloom.streaming.membership import stream_fanout, stream_membership
-from chatloom.streaming.messages import stream_ingest
+from chatloom.streaming.messages import stream_delete_cascade, stream_ingest
 from chatloom.streaming.registration import stream_user_register
 from chatloom.streaming.runner import Pace
 from tests.awkward import awkward_tables
@@ -33,7 +34,8 @@ from tests.support import (
     write_tables,
 )
 
-STREAMS = [name for name in JOBS if hasattr(sql, name.upper())]
+# A name goes to whoever has it first, so registration alone does depend on the order of arrival.
+STREAMS = [name for name in JOBS if hasattr(sql, name.upper()) and name != "stream_user_register"]
 LOG_TIMES = {
     "frames": "received_at",
     "conn_events": "ts",
@@ -53,9 +55,10 @@ def data_dir(tmp_path) -> str:
     )
 
 
-def written_rows(spark, output_dir: str, table: str) -> int:
-    """The rows in a table's files, withdrawn ones included."""
-    return spark.read.parquet(*Store(spark, output_dir).snapshot().folders(table)).count()
+def written(spark, output_dir: str, table: str, *columns: str) -> list[tuple]:
+    """The rows that a plain Parquet reader finds in a table's folders."""
+    folders = Store(spark, output_dir).snapshot().folders(table)
+    return rows_of(spark.read.parquet(*folders), *columns)
 
 
 @pytest.mark.parametrize("arrival", ["shuffled", "middle last"])
@@ -140,7 +143,7 @@ def test_members_survive_a_restart_and_nothing_is_written_twice(spark, data_dir,
         stream_fanout(spark, data_dir, deliveries_dir)
 
     assert rows_of(changes, "ts", "n_members") == [(at(0), 1), (at(1), 2), (at(5), 1)]
-    assert written_rows(spark, changes_dir, "membership_changes") == 3
+    assert len(written(spark, changes_dir, "membership_changes")) == 3
     deliveries = Store(spark, deliveries_dir).read("deliveries")
     first, second = (
         json.dumps({"message": m, "username": "ann", "room": "lobby"}) for m in ("é", "")
@@ -150,17 +153,80 @@ def test_members_survive_a_restart_and_nothing_is_written_twice(spark, data_dir,
         (1, "b", first),
         (2, "a", second),
     ]
-    assert written_rows(spark, deliveries_dir, "deliveries") == 3
+    assert len(written(spark, deliveries_dir, "deliveries")) == 3
 
 
-def test_merging_pieces_between_batches_changes_no_row(spark, data_dir, output_dir, monkeypatch):
-    monkeypatch.setattr(runner, "MERGE_EVERY", (2, 4))
-    for number in range(5):
-        add_file(data_dir, "frames", [frame(0, 0, "again"), frame(number + 1, 100 * number, "new")])
-    rates = JOBS["stream_room_rates"](spark, data_dir, output_dir, Pace(files_per_batch=1))
-    assert assert_matches_sql(rates, data_dir, sql.STREAM_ROOM_RATES) == 2
-    store = Store(spark, output_dir).snapshot()
-    assert (store.version, len(store.folders("counted_frames"))) == (6, 3)
+def test_late_events_are_corrections_and_never_a_second_copy(spark, data_dir, tmp_path):
+    changes_dir, deliveries_dir = str(tmp_path / "changes"), str(tmp_path / "deliveries")
+    add_file(data_dir, "frames", [frame(1, 6, "early"), frame(2, 20, "later")])
+    for action, second, delivered in [
+        ("connect", 10, [2]),
+        ("connect", 5, [1, 2]),
+        ("disconnect", 7, [1, 2]),
+        ("disconnect", 12, [1]),
+        ("connect", 15, [1, 2]),
+    ]:
+        add_file(data_dir, "conn_events", [event("a", action, second)])
+        changes = stream_membership(spark, data_dir, changes_dir)
+        assert_matches_sql(changes, data_dir, sql.STREAM_MEMBERSHIP)
+        deliveries = stream_fanout(spark, data_dir, deliveries_dir)
+        assert rows_of(deliveries, "frame_id") == [(frame_id,) for frame_id in delivered]
+
+    reported = written(spark, changes_dir, "membership_changes", "ts")
+    assert reported == [(at(second),) for second in (5, 7, 10, 12, 15)]
+    assert written(spark, deliveries_dir, "deliveries", "frame_id") == [(1,), (2,)]
+    corrections = written(spark, deliveries_dir, "deliveries_corrections", "frame_id", "step")
+    assert corrections == [(2, -1), (2, 1)]
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "n_keys"),
+    [
+        ("stream_membership", "membership_changes", 1),
+        ("stream_fanout", "deliveries", 2),
+        ("stream_room_rates", "room_rates", 1),
+        ("stream_flood_alerts", "flood_alerts", 6),
+        ("stream_site_visits", "visits", 1),
+        ("stream_page_to_socket", "page_sockets", 2),
+    ],
+)
+def test_a_late_row_costs_work_only_for_its_own_keys(
+    spark, data_dir, output_dir, monkeypatch, name, table, n_keys
+):
+    def log(numbers: range) -> None:
+        times = {number: number // 20 * 86400 for number in numbers}
+        add_file(data_dir, "frames", [frame(n, time, "hi") for n, time in times.items()])
+        add_file(data_dir, "conn_events", [event(str(n), "connect", t) for n, t in times.items()])
+        add_file(
+            data_dir, "requests", [(n, str(n // 2), at(t), "/rooms/a/") for n, t in times.items()]
+        )
+
+    def counted(batch, reader):
+        updates = materialize(batch, reader)
+        sizes.append(updates.count())
+        return updates
+
+    log(range(1, 80))
+    JOBS[name](spark, data_dir, output_dir)
+    before, sizes = set(Store(spark, output_dir).snapshot().folders(table)), []
+    log(range(1))
+    monkeypatch.setattr(runner, "materialize", counted)
+    result = JOBS[name](spark, data_dir, output_dir)
+    assert_matches_sql(result, data_dir, getattr(sql, name.upper()))
+    rewritten = before - set(Store(spark, output_dir).snapshot().folders(table))
+    assert sizes == [n_keys] and {Path(folder).name for folder in rewritten} <= {"day=2025-04-08"}
+
+
+def test_a_later_deletion_rewrites_only_the_days_that_it_hits(spark, data_dir, output_dir):
+    add_file(data_dir, "users", [user(2, "bob")])
+    add_file(data_dir, "messages", [(51, 1, 2, "goes", at(86400)), (52, 1, 1, "stays", at(86400))])
+    stream_delete_cascade(spark, data_dir, output_dir)
+    first_day, _ = Store(spark, output_dir).snapshot().folders("messages")
+    add_file(data_dir, "delete_requests", [(1, None, 2, at(0))])
+    stream_delete_cascade(spark, data_dir, output_dir)
+    assert first_day in Store(spark, output_dir).snapshot().folders("messages")
+    assert written(spark, output_dir, "messages", "id") == [(50,), (52,)]
+    assert written(spark, output_dir, "users", "id") == [(1,)]
 
 
 def test_a_stream_with_an_interval_keeps_taking_up_new_files(spark, data_dir, output_dir):
@@ -195,17 +261,16 @@ def test_a_late_request_unites_two_visits(spark, data_dir, output_dir):
     ]
 
 
-def test_a_name_stays_with_exactly_one_account_across_restarts(spark, data_dir, output_dir):
+def test_waiting_forms_compete_but_no_account_is_withdrawn(spark, data_dir, output_dir):
     password = "vault-Kiwi-77"  # Made up for the test.
-    for signup_id, username, second, holder in [
-        (1, "Cat", 5, "Cat"), (2, "CAT", 9, "Cat"), (3, "cat", 1, "cat")
-    ]:
-        add_file(data_dir, "signups", [(signup_id, username, password, password, at(second))])
-        stream_user_register(spark, data_dir, output_dir)
-        store = Store(spark, output_dir)
-        assert rows_of(store.read("users"), "username") == sorted([("ann",), (holder,)])
+    for waiting in ([(1, "CAT", 9), (2, "Cat", 5)], [(2, "Cat", 5), (3, "cat", 1)]):
+        for signup_id, username, second in waiting:
+            add_file(data_dir, "signups", [(signup_id, username, password, password, at(second))])
+        stream_user_register(spark, data_dir, output_dir, Pace(files_per_batch=1))
+        assert written(spark, output_dir, "users", "id", "username") == [(1, "ann"), (3, "Cat")]
+    store = Store(spark, output_dir)
     rejected = rows_of(store.read("rejected_signups"), "signup_id", "errors")
-    assert rejected == [(1, "username_taken"), (2, "username_taken")]
+    assert rejected == [(1, "username_taken"), (3, "username_taken")]
     assert all(password not in str(rows_of(store.read(table))) for table in store.snapshot())
 
 
