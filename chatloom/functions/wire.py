@@ -1,5 +1,9 @@
-"""The JSON frames that clients and the server exchange, read and written inside the JVM."""
+"""The JSON frames that clients and the server exchange."""
 
+import json
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +15,10 @@ _PLAIN_FRAME = (
     r"\A\{" + ", ?".join(rf'"{name}": ?"[^"\\\x00-\x1f]*+"' for name in FIELDS) + r"\}\z"
 )
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark's parser limits nesting and the length of numbers and keys. No shorter text can reach those.
+_WITHIN_PARSER_LIMITS = 1000
+# Cuts JSON text into strings, brackets, and the text between them.
+_STRINGS_AND_BRACKETS = r'(?s)"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++|.'
 _NOTHING_TO_ESCAPE = r'\A[ -~&&[^"\\]]*+\z'
 # Cuts JSON text into runs of \uXXXX escapes, other escapes, and the text between them.
 _ESCAPE_RUNS = r"(?:\\u[0-9A-F]{4})++|\\.|[^\\]++"
@@ -34,12 +42,51 @@ def _if_string(member: Column) -> Column:
     return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
 
 
+def _parsed_without_limits(payload: Column) -> Column:
+    """A struct of the fields that a payload holds as strings; null unless it is one strict object.
+
+    Nested values are checked from the inside out and then left empty, so any depth will do.
+    """
+
+    def strictly(parts: list[str]) -> object:
+        def refuse(constant: str) -> None:
+            raise ValueError(constant)
+
+        return json.loads("".join(parts), parse_int=len, parse_float=len, parse_constant=refuse)
+
+    def string_members(text: bytes) -> dict[str, bytes] | None:
+        levels: list[list[str]] = [[]]
+        try:
+            for part in re.findall(_STRINGS_AND_BRACKETS, text.decode()):
+                if part in ("[", "{"):
+                    levels.append([])
+                levels[-1].append(part)
+                if part in ("]", "}") and len(levels) > 2:
+                    strictly(levels.pop())
+                    levels[-1].append("[]")
+            value = strictly(levels[0] + levels[1]) if len(levels) == 2 else None
+        except ValueError:
+            return None
+        if not isinstance(value, dict):
+            return None
+        strings = [name for name in FIELDS if isinstance(value.get(name), str)]
+        return {name: value[name].encode(errors="replace") for name in strings}
+
+    @F.arrow_udf(", ".join(f"{name} string" for name in FIELDS))
+    def parse(texts: pa.Array) -> pa.Array:
+        members = [text and string_members(text) for text in texts.to_pylist()]
+        return pa.array(members, pa.struct(dict.fromkeys(FIELDS, pa.string())))
+
+    return parse(payload.cast("binary"))
+
+
 def with_parsed_payload(frames: DataFrame) -> DataFrame:
     """Add ``is_object`` and the three fields, each null unless ``payload`` holds it as a string.
 
     ``is_object`` is true if the payload is exactly one strict JSON object. A key given twice
-    takes its last value. Plain frames are simply split at their quotes. The others go through the
-    parser, as variants, because it would turn any value into a string if asked for one.
+    takes its last value. Plain frames are simply split at their quotes. The others go through
+    Spark's parser, as variants, because it would turn any value into a string if asked for one.
+    Only a long payload that this rejects is handed to Python for a second opinion.
     """
     payload, pieces, members = F.col("payload"), F.col("_pieces"), F.col("_members")
     parsed = F.from_json(payload, ", ".join(f"{name} variant" for name in FIELDS))
@@ -47,11 +94,16 @@ def with_parsed_payload(frames: DataFrame) -> DataFrame:
         name: F.coalesce(pieces[4 * index + 3], _if_string(members[name]))
         for index, name in enumerate(FIELDS)
     }
+    is_doubtful = F.concat(*FIELDS).isNull() & (F.octet_length(payload) > _WITHIN_PARSER_LIMITS)
+    second = F.col("_second")
     return (
         frames.withColumn("_pieces", F.when(payload.rlike(_PLAIN_FRAME), F.split(payload, '"')))
         .withColumn("_members", F.when(pieces.isNull() & _is_one_object(payload), parsed))
         .withColumns({"is_object": pieces.isNotNull() | members.isNotNull(), **fields})
-        .drop("_pieces", "_members")
+        .withColumn("_second", _parsed_without_limits(F.when(is_doubtful, payload)))
+        .withColumns({name: F.coalesce(name, second[name]) for name in FIELDS})
+        .withColumn("is_object", F.col("is_object") | second.isNotNull())
+        .drop("_pieces", "_members", "_second")
     )
 
 

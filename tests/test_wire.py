@@ -1,4 +1,4 @@
-"""The JVM-side frame codec against Python's json module. All payloads are made up."""
+"""The frame codec against Python's json module. All payloads are made up."""
 
 import itertools
 import json
@@ -57,6 +57,25 @@ def test_decoding_is_as_strict_as_the_standard(spark):
     assert {row[-1] for row in expected} == {"ok", "bad_field", "malformed"}
 
 
+def test_long_payloads_are_judged_as_strictly(spark):
+    numbered = list(enumerate(" " * 1000 + payload for payload in damaged_payloads(5000)))
+    decoded = decode_frames(spark.createDataFrame(numbered, "frame_id bigint, payload string"))
+    assert rows_of(decoded) == [(n, payload, *decode_plainly(payload)) for n, payload in numbered]
+
+
+def test_extra_members_of_any_size_are_ignored(spark):
+    extras = {
+        '"deep": ' + "[" * 50_000 + "]" * 50_000: "ok",
+        '"number": ' + "7" * 50_000: "ok",
+        f'"{"k" * 60_000}": 1': "ok",
+        '"room": ' + "7" * 1100: "bad_field",
+        '"deep": ' + "[" * 1100 + "1,]" + "]" * 1099: "malformed",
+    }
+    payloads = [f'{{"message": "hi", "username": "a", "room": "b", {extra}}}' for extra in extras]
+    decoded = decode_frames(spark.createDataFrame(enumerate(payloads), ["frame_id", "payload"]))
+    assert rows_of(decoded, "frame_id", "status") == list(enumerate(extras.values()))
+
+
 def test_encoding_equals_json_dumps_and_decodes_back(spark):
     texts = [chr(code) for code in (*range(300), 0x2028, 0xFFFF, 0x10000, 0x10FFFF)]
     texts += map("".join, itertools.product(["", "\\", '"', "u00AB", "«", "[", "]", "😀"], repeat=3))
