@@ -1,8 +1,8 @@
 """Recommending rooms with a nearest-neighbour model of which rooms go together.
 
-Each user's rooms are ranked by use, and rooms that stand close in someone's ranking vote for each
-other. That is a few votes per user and room, where pairing all of a user's rooms would be
-quadratic and would let a bot that posts everywhere drown out the people.
+Every room that a user has posted in exchanges a vote with that user's favourite room. So each pair
+of user and room counts, once, where pairing all of a user's rooms would be quadratic and would let
+a bot that posts everywhere drown out the people.
 """
 
 from datetime import UTC, datetime
@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatloom.operators.joins import explode_range
+from chatloom.operators.joins import explode_range, join_summary
 from chatloom.operators.ordering import first_rows, position, scan
 from chatloom.rooms.history import LOBBY
 from chatloom.sources.scratch import materialize
@@ -18,18 +18,16 @@ from chatloom.sources.tables import read_tables
 
 CUTOFF = datetime(2025, 3, 17, tzinfo=UTC)
 N_RECOMMENDATIONS = 10
-# The model: how far apart in a ranking rooms still vote for each other, and how many votes per
-# author of a room make another its neighbour. Together they allow for 300 neighbours at most.
-VOTE_REACH = 3
+# So many votes per author of a room make another its neighbour.
 MIN_AFFINITY = 0.02
 
 
 def room_usage(messages: DataFrame, rooms: DataFrame, users: DataFrame) -> DataFrame:
-    """The ``count`` of messages per existing user and existing room, the lobby aside."""
+    """The ``count`` and ``last_at`` of messages per existing user and room, the lobby aside."""
     choices = rooms.where(F.col("slug") != LOBBY).select(F.col("id").alias("room_id"))
     return (
         messages.groupBy("user_id", "room_id")
-        .count()
+        .agg(F.count("*").alias("count"), F.max("date_added").alias("last_at"))
         .join(choices, "room_id")
         .join(users.select(F.col("id").alias("user_id")), "user_id")
     )
@@ -37,14 +35,21 @@ def room_usage(messages: DataFrame, rooms: DataFrame, users: DataFrame) -> DataF
 
 def neighbouring_rooms(usage: DataFrame, audiences: DataFrame) -> DataFrame:
     """Every ``neighbour`` of each room, with its votes per author of the room as ``affinity``."""
-    ranked = materialize(scan(usage, ["user_id"], ["count", "room_id"], rank=position()))
-    offsets = [offset for offset in range(-VOTE_REACH, VOTE_REACH + 1) if offset]
-    nearby = ranked.select(
-        "user_id",
-        F.col("room_id").alias("neighbour"),
-        F.explode(F.array(*[F.col("rank") + offset for offset in offsets])).alias("rank"),
+    favourites = usage.groupBy("user_id").agg(
+        F.max_by("room_id", F.struct("count", "last_at", "room_id")).alias("favourite")
+    )
+    room_id, favourite = F.col("room_id"), F.col("favourite")
+    both_ways = F.array(
+        F.struct(room_id, favourite.alias("neighbour")),
+        F.struct(favourite.alias("room_id"), room_id.alias("neighbour")),
+    )
+    votes = (
+        join_summary(usage, favourites, "user_id")
+        .where(room_id != favourite)
+        .select(F.inline(both_ways))
+        .groupBy("room_id", "neighbour")
+        .count()
     )
-    votes = ranked.join(nearby, ["user_id", "rank"]).groupBy("room_id", "neighbour").count()
     affinity = (F.col("count") / F.col("n_authors")).alias("affinity")
     return (
         votes.join(audiences, "room_id")

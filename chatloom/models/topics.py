@@ -1,13 +1,13 @@
-"""Discovering what rooms are about, by latent Dirichlet allocation with one document per room.
+"""Discovering what rooms are about, by clustering all of them on the terms that they use.
 
 Chat comes in many languages, so there is no stop list. The vocabulary is instead made of the
-terms that gather in particular rooms, as greetings and function words do not.
+terms that gather in particular rooms, as greetings and function words do not. It stays a table, of
+any size: terms are hashed for the clustering, and get their topics by a join.
 """
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatloom.functions.text import terms
@@ -18,19 +18,15 @@ from chatloom.sources.scratch import materialize
 from chatloom.sources.tables import read_tables
 
 N_TOPICS = 32
-# Online learning takes so many steps, each on at least so many rooms, and on all rooms in total.
-N_STEPS = 15
-ROOMS_PER_STEP = 1000
+N_FEATURES = 2**14
 # A term of the vocabulary is used in so many rooms, and is so much more clustered than by chance.
-VOCABULARY_SIZE = 4096
 MIN_ROOMS = 3
 MIN_CLUSTERING = 4
 # A room is tagged with its leading topic, and with further ones that have this share of its talk.
 TAGS_PER_ROOM = 3
 MIN_SHARE = 0.15
 KEYWORDS_PER_TOPIC = 5
-
-TAGS = "room_id bigint, slug string, position int, topic int, share double, keywords string"
+UNTAGGED = {"position": 1, "topic": -1, "share": 0.0, "keywords": ""}
 
 
 def count_room_terms(messages: DataFrame) -> DataFrame:
@@ -40,8 +36,8 @@ def count_room_terms(messages: DataFrame) -> DataFrame:
     return messages.select("room_id", term).groupBy("room_id", "term").count()
 
 
-def choose_vocabulary(counts: DataFrame) -> list[str]:
-    """The most widely used of the terms that cluster in rooms.
+def choose_vocabulary(counts: DataFrame) -> DataFrame:
+    """Every ``term`` that clusters in rooms.
 
     Clustering is how much likelier two uses of a term are to share a room than the rooms' sizes
     would have it. It is about 1 for a term that everybody uses alike.
@@ -59,59 +55,67 @@ def choose_vocabulary(counts: DataFrame) -> list[str]:
     )
     clustering = F.col("closeness") * counts.agg(F.sum("count")).scalar()
     topical = spread.where((F.col("n_rooms") >= MIN_ROOMS) & (clustering >= MIN_CLUSTERING))
-    return [row.term for row in topical.orderBy(F.desc("n_rooms"), "term").take(VOCABULARY_SIZE)]
+    return topical.select("term")
 
 
-def room_documents(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """A sparse vector of ``features`` for each room that uses the vocabulary.
+def cluster_rooms(uses: DataFrame, n_topics: int) -> DataFrame:
+    """The ``topic`` of each room in rows of ``room_id, term, count``, by spherical k-means.
 
-    Counts enter by their logarithm, which bounds a document's size and keeps the busiest room
-    from deciding all topics.
+    Counts add up by feature and enter by their logarithm, which bounds the size of a room's row.
     """
     repeats = F.array_repeat("term", F.ceil(F.log2(F.col("count") + 1)).cast("int"))
     documents = (
-        counts.where(F.col("term").isin(vocabulary))
+        uses.groupBy("room_id", F.pmod(F.hash("term"), F.lit(N_FEATURES)))
+        .agg(F.min("term").alias("term"), F.sum("count").alias("count"))
         .groupBy("room_id")
         .agg(F.flatten(F.collect_list(repeats)).alias("words"))
     )
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    return vectorizer.transform(documents).drop("words")
+    hashed = HashingTF(numFeatures=N_FEATURES, inputCol="words", outputCol="counts")
+    scaled = Normalizer(inputCol="counts", outputCol="features")
+    vectors = materialize(scaled.transform(hashed.transform(documents)).drop("words", "counts"))
+    model = KMeans(k=n_topics, distanceMeasure="cosine", predictionCol="topic", seed=0).fit(vectors)
+    return model.transform(vectors).select("room_id", "topic")
+
+
+def assign_terms(uses: DataFrame, n_topics: int) -> DataFrame:
+    """Each ``term`` with the ``topic`` that it is most used in, and in how many of its rooms."""
+    if uses.isEmpty():
+        return uses.sparkSession.createDataFrame([], "term string, n_rooms bigint, topic int")
+    return (
+        uses.join(cluster_rooms(uses, n_topics), "room_id")
+        .groupBy("term", "topic")
+        .agg(F.count("*").alias("n_rooms"))
+        .groupBy("term")
+        .agg(F.max(F.struct("n_rooms", "topic")).alias("home"))
+        .select("term", "home.*")
+    )
 
 
 def tag_rooms(messages: DataFrame, rooms: DataFrame, n_topics: int = N_TOPICS) -> DataFrame:
     """The main topics of each existing room, with their share of its talk and their keywords.
 
-    A room that has used no term of the vocabulary gets no tags.
+    A room whose messages use no term of the vocabulary gets one row with the topic -1.
     """
-    spark = messages.sparkSession
     counts = materialize(count_room_terms(messages))
-    vocabulary = choose_vocabulary(counts)
-    if not vocabulary:
-        return spark.createDataFrame([], TAGS)
-    documents = materialize(room_documents(counts, vocabulary))
-    step_share = min(1.0, max(1 / N_STEPS, ROOMS_PER_STEP / documents.count()))
-    # The documents are small but costly, so their size on disk would give too few tasks.
-    n_tasks = spark.sparkContext.defaultParallelism
-    documents = documents.repartition(n_tasks, "room_id").sortWithinPartitions("room_id")
-    lda = LDA(k=n_topics, maxIter=N_STEPS, subsamplingRate=step_share, learningOffset=1.0, seed=0)
-    model = lda.fit(documents)
-    keywords = [
-        " ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in sorted(model.describeTopics(KEYWORDS_PER_TOPIC).collect())
-    ]
-    shares = model.transform(documents).select(
-        "room_id", F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
+    uses = materialize(join_summary(counts, choose_vocabulary(counts), "term", "left_semi"))
+    homes = materialize(assign_terms(uses, n_topics))
+    leading = first_rows(homes, ["topic"], [F.desc("n_rooms"), "term"], KEYWORDS_PER_TOPIC)
+    listed = F.sort_array(F.collect_list(F.struct("position", "term")))["term"]
+    keywords = leading.groupBy("topic").agg(F.array_join(listed, " ").alias("keywords"))
+    shares = (
+        uses.join(homes, "term")
+        .groupBy("room_id", "topic")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("room_id")))
     )
     tags = first_rows(shares, ["room_id"], [F.desc("share"), "topic"], TAGS_PER_ROOM).where(
         (F.col("position") == 1) | (F.col("share") >= MIN_SHARE)
     )
-    return with_slugs(tags, rooms).select(
-        "room_id",
-        "slug",
-        "position",
-        "topic",
-        "share",
-        F.lit(keywords)[F.col("topic")].alias("keywords"),
+    return (
+        with_slugs(messages.select("room_id").distinct(), rooms)
+        .join(tags.join(keywords, "topic"), "room_id", "left")
+        .select("room_id", "slug", *UNTAGGED)
+        .fillna(UNTAGGED)
     )
 
 

@@ -217,6 +217,18 @@ def test_rooms_are_tagged_with_words_that_they_use(spark, small_dir):
     assert in_own_room > 0.6 and in_any_room < 0.15 and tagged > 0.85
 
 
+def test_no_term_and_no_room_is_left_out_of_the_topics(spark, tmp_path):
+    """Each three rooms share 50 terms of their own, 5,000 in all. The last room says nothing."""
+    texts = [" ".join(f"t{room // 3}x{n}" for n in range(50)) for room in range(300)] + [""]
+    data_dir = write_tables(
+        tmp_path,
+        rooms=[(room, "Room", f"room{room}") for room in range(len(texts))],
+        messages=[(n, n // 2, 1, texts[n // 2], at(0)) for n in range(2 * len(texts))],
+    )
+    shares = rows_of(room_topics(spark, data_dir), "room_id", "share")
+    assert shares == [(room, 1.0) for room in range(300)] + [(300, 0.0)]
+
+
 def test_frames_sent_under_another_login_read_less_like_their_author(spark, large_dir):
     forged = impersonation_audit(spark, large_dir).where("verdict = 'other_user'")
     result = authorship_check(spark, large_dir).join(forged, "frame_id", "left")
