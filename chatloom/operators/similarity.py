@@ -1,6 +1,7 @@
 """Jaccard similarity joins that do not compare everything with everything."""
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
@@ -14,12 +15,14 @@ from chatloom.sources.scratch import materialize
 
 # The chance that hashing misses a pair right at the threshold. Closer pairs fare far better.
 MISS_CHANCE = 0.01
-# About the highest similarity that unrelated texts reach through everyday words.
-CHANCE_SIMILARITY = 0.2
-BAND_WIDTHS = range(4, 13)
+# Bands are as wide, and so as selective, as this many of them allow.
+MAX_BANDS = 64
 # Each wave of comparisons reaches this many times further into the buckets.
 WAVE_GROWTH = 32
 
+# Whether an overlap is enough for two sets whose sizes have a given sum.
+Sufficiency = Callable[[Column, Column], Column]
+
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_shared: int) -> DataFrame:
     """All pairs of sets with ``min_shared`` common items and a similarity of ``threshold`` or more.
@@ -28,7 +31,8 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_shared: int) -> Da
 
     This is prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate
     Detection", 2008). With items ordered rarest first, similar sets must meet on an item that has
-    enough others after it. Ubiquitous items come last everywhere, so they pair nothing up.
+    enough others after it. Where many sets do, they must also agree on the next items that they
+    share, so that ubiquitous items pair only sets that have ``min_shared`` in common.
     """
     members = materialize(members.distinct())
     frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
@@ -47,22 +51,7 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_shared: int) -> Da
     def suffices(shared: Column, sizes: Column) -> Column:
         return (shared >= min_shared) & _reaches(threshold, shared, sizes)
 
-    def side(name: str, partner_size: Column) -> DataFrame:
-        """The items on which a set could first meet a similar one of the most favourable size."""
-        prefixes = ranked.where(suffices(F.col("tail"), F.col("size") + partner_size))
-        return prefixes.toDF("item", name, f"{name}_size", f"{name}_tail")
-
-    # Sets that first meet on an item share at most its ``tail``: it and the commoner items.
-    smaller = side("small", partner_size=F.col("size"))
-    larger = side("large", partner_size=F.col("tail"))
-    both_sizes = F.col("small_size") + F.col("large_size")
-    candidates = (
-        smaller.join(larger, "item")
-        .where(F.array("small_size", "small") < F.array("large_size", "large"))
-        .where(suffices(F.least("small_tail", "large_tail"), both_sizes))
-        .select("small", "large", both_sizes.alias("sizes"))
-        .distinct()
-    )
+    candidates = _candidate_pairs(_meeting_points(ranked, suffices, min_shared), suffices)
     n_shared = F.col("n_shared")
     return (
         candidates.join(ranked.select(F.col("set_id").alias("small"), "item"), "small")
@@ -79,6 +68,53 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_shared: int) -> Da
     )
 
 
+def _meeting_points(ranked: DataFrame, suffices: Sufficiency, max_items: int) -> DataFrame:
+    """Each set under every ``key``, a hash of items, that could open its overlap with another.
+
+    Sets that meet there share ``at_most`` those items and the commoner ones. A key grows by one
+    item wherever that makes fewer rows than pairing its sets would.
+    """
+    at_most, tail = F.col("at_most"), F.col("tail")
+    could_suffice = suffices(at_most, F.col("size") + at_most)
+    points = ranked.select(
+        F.xxhash64("item").alias("key"), "set_id", "size", tail, tail.alias("at_most")
+    ).where(could_suffice)
+    following = ranked.select("set_id", "item", tail.alias("next_tail"))
+    for n_items in range(1, max_items):
+        costs = points.groupBy("key").agg((F.count("*") ** 2 > 4 * F.sum(tail)).alias("is_crowded"))
+        crowded = materialize(costs.where("is_crowded").select("key"))
+        longer = (
+            points.join(crowded, "key", "left_semi")
+            .join(following, "set_id")
+            .where(F.col("next_tail") < tail)
+            .select(
+                F.xxhash64("key", "item").alias("key"),
+                *("set_id", "size", F.col("next_tail").alias("tail")),
+                (F.col("next_tail") + n_items).alias("at_most"),
+            )
+        )
+        unchanged = points.join(crowded, "key", "left_anti")
+        points = materialize(unchanged.union(longer.where(could_suffice)))
+    return points
+
+
+def _candidate_pairs(points: DataFrame, suffices: Sufficiency) -> DataFrame:
+    """The sets ``small`` and ``large`` that meet with enough items left, and their ``sizes``."""
+
+    def side(name: str, rows: DataFrame) -> DataFrame:
+        return rows.drop("tail").toDF("key", name, f"{name}_size", f"{name}_at_most")
+
+    smaller = side("small", points.where(suffices(F.col("at_most"), 2 * F.col("size"))))
+    both_sizes = F.col("small_size") + F.col("large_size")
+    return (
+        smaller.join(side("large", points), "key")
+        .where(F.array("small_size", "small") < F.array("large_size", "large"))
+        .where(suffices(F.least("small_at_most", "large_at_most"), both_sizes))
+        .select("small", "large", both_sizes.alias("sizes"))
+        .distinct()
+    )
+
+
 def match_any(texts: DataFrame, known: DataFrame, threshold: Fraction) -> DataFrame:
     """For each text that is similar enough to a known one: one ``known_id`` and the ``similarity``.
 
@@ -87,12 +123,20 @@ def match_any(texts: DataFrame, known: DataFrame, threshold: Fraction) -> DataFr
 
     A campaign puts countless variants into the same bucket. So a text is first compared with a
     single known one, from its smallest bucket, and then with the others in growing waves. It stops
-    at its first match; a text without a match sees them all.
+    at its first match; a text without a match sees them all. Equal sets of terms go as one.
     """
-    known = materialize(
-        known.groupBy(F.sort_array("terms").alias("terms")).agg(F.min("id").alias("known_id"))
-    )
-    bucket = F.explode(_band_keys(F.col("terms"), threshold, known.count())).alias("bucket")
+
+    def distinct(rows: DataFrame, name: str) -> DataFrame:
+        return materialize(rows.groupBy(term_set).agg(F.min("id").alias(name)))
+
+    term_set = F.sort_array("terms").alias("terms")
+    firsts = distinct(texts, "id")
+    matched = _match_distinct(firsts, distinct(known, "known_id"), threshold).join(firsts, "id")
+    return texts.select("id", term_set).join(matched.drop("id"), "terms").drop("terms")
+
+
+def _match_distinct(texts: DataFrame, known: DataFrame, threshold: Fraction) -> DataFrame:
+    bucket = F.explode(_band_keys(F.col("terms"), threshold)).alias("bucket")
     filed = known.select("known_id", bucket).withColumn("draw", F.xxhash64("known_id", "bucket"))
     buckets = materialize(
         scan(materialize(filed), ["bucket"], ["draw"], place=position(), size=group_size())
@@ -139,14 +183,9 @@ def _reaches(threshold: Fraction, shared: Column, sizes: Column) -> Column:
     return shared.cast("long") * weight >= sizes.cast("long") * threshold.numerator
 
 
-def _band_keys(terms: Column, threshold: Fraction, n_known: int) -> Column:
-    """One hash per band of MinHash values.
-
-    Bands widen with the number of known texts, which keeps a text's chance meetings few, and
-    there are as many as ``MISS_CHANCE`` then calls for.
-    """
-    selective = (width for width in BAND_WIDTHS if n_known * CHANCE_SIMILARITY**width <= 1)
-    width = next(selective, BAND_WIDTHS[-1])
+def _band_keys(terms: Column, threshold: Fraction) -> Column:
+    """One hash per band of MinHash values, in as many bands as ``MISS_CHANCE`` calls for."""
+    width = max(1, math.floor(math.log(1 - MISS_CHANCE ** (1 / MAX_BANDS), threshold)))
     n_bands = math.ceil(math.log(MISS_CHANCE, 1 - float(threshold) ** width))
     multipliers = (
         np.random.default_rng(0).integers(2**64, size=(n_bands, width), dtype=np.uint64) | 1

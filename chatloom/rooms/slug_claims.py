@@ -4,13 +4,14 @@ A claim asks, at its ``turn``, for a ``slug`` on behalf of a ``room_id``. It is
 another room holds the slug just then, and a granted claim releases the room's previous slug. So
 a verdict can hang on a chain of earlier ones of any length.
 
-Each pass does two things. Timeline scans decide all claims that no open verdict can affect, which
-clears crowds on one slug or one room. And claims are split into groups that share no slug or
-room, whose earliest open claims are played through in order, a bounded number per group. Nearly
-all groups are tiny, so one pass is usually enough.
+Two kinds of pass alternate. Timeline scans decide all claims that no open verdict can affect, which
+clears crowds on one slug or one room. The contested rest is split into groups that share no slug or
+room, whose earliest claims are played through in order, a bounded number per group. Nearly all
+groups are tiny, so one pass of each kind is usually enough.
 """
 
 from collections.abc import Iterator
+from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,9 +35,10 @@ def settle_claims(claims: DataFrame) -> DataFrame:
     """
     is_open = F.col("granted").isNull()
     claims = materialize(claims.select(*_CLAIM, "granted"))
+    passes = cycle([_decide_evident, _decide_in_order])
     while not claims.where(is_open).isEmpty():
         standing = claims.where(is_open | F.col("granted"))
-        verdicts = _decide(materialize(_with_context(standing).where(is_open)))
+        verdicts = next(passes)(_with_context(standing).where(is_open))
         claims = materialize(claims.where(~is_open).unionByName(verdicts))
     return claims
 
@@ -66,14 +68,19 @@ def _with_context(claims: DataFrame) -> DataFrame:
     )
 
 
-def _decide(open_claims: DataFrame) -> DataFrame:
-    """One pass over the open claims. Those that it cannot decide keep a null ``granted``."""
+def _decide_evident(open_claims: DataFrame) -> DataFrame:
+    """Decide the claims that depend on no open one. The others keep a null ``granted``."""
     turn, room_id = F.col("turn"), F.col("room_id")
     is_blocked = F.col("holder.safe_until") > turn
     is_free = F.coalesce(F.col("contested_until") <= turn, F.lit(True))
     is_own = (F.col("lowest_rival") == room_id) & (F.col("highest_rival") == room_id)
     evident = F.when(is_blocked, False).when(is_free | is_own, True)
+    return open_claims.select(*_CLAIM, evident.alias("granted"))
 
+
+def _decide_in_order(open_claims: DataFrame) -> DataFrame:
+    """Decide the earliest claims of each group. The others keep a null ``granted``."""
+    open_claims, room_id = materialize(open_claims), F.col("room_id")
     # Rooms and slugs share one space of hashed node ids. A collision only merges two groups.
     slug_node = F.xxhash64("slug")
     room_nodes = F.array(F.xxhash64(room_id), F.xxhash64(F.coalesce("holder.room_id", room_id)))
@@ -85,7 +92,7 @@ def _decide(open_claims: DataFrame) -> DataFrame:
     )
     queued = scan(grouped, ["component"], ["turn"], place=position())
     is_next = F.col("place") <= task_rows(open_claims.sparkSession)
-    waiting = queued.where(~is_next).select(*_CLAIM, evident.alias("granted"))
+    waiting = queued.where(~is_next).select(*_CLAIM, "granted")
     return _play_through(queued.where(is_next)).unionByName(waiting)
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from chatloom.operators import joins, timeline
+from chatloom.operators import joins, similarity, timeline
 from chatloom.operators.graphs import connected_components, find_roots
 from chatloom.operators.ids import highest_id, with_new_ids
 from chatloom.operators.joins import join_summary
@@ -140,6 +140,21 @@ def test_similar_sets_are_found_exactly_despite_ubiquitous_items(spark):
     ]
 
 
+def test_busy_items_do_not_pair_sets_that_share_too_few_of_them(spark, monkeypatch):
+    """Any two of these sets share at most two of their three items, each of which is in 64 sets."""
+    triples = list(itertools.product(range(8), range(10, 18), range(20, 28)))
+    members = [(n, item) for n, items in enumerate([*triples, triples[0]]) for item in items]
+    pair_up, candidates = similarity._candidate_pairs, []
+
+    def recorded(*arguments):
+        candidates.append(pair_up(*arguments))
+        return candidates[-1]
+
+    monkeypatch.setattr(similarity, "_candidate_pairs", recorded)
+    pairs = similar_sets(spark.createDataFrame(members, ["set_id", "item"]), Fraction(1, 4), 3)
+    assert rows_of(pairs) == [(0, 512, 3, 1.0)] and candidates[0].count() < 4 * len(triples)
+
+
 def test_the_one_match_in_a_crowded_bucket_is_not_cut_off(spark):
     """Each text shares buckets with hundreds of near misses, and reaches 0.7 with just one."""
 
@@ -158,8 +173,7 @@ def test_the_one_match_in_a_crowded_bucket_is_not_cut_off(spark):
 @pytest.mark.parametrize("keys", [[5, -3, 9], [2**63 - 1, -(2**63), 0]])
 def test_new_ids_are_unique_and_rise_with_the_keys(spark, keys):
     rows = spark.createDataFrame([(key,) for key in keys], "key bigint")
-    low, middle, high = (new_id for _, new_id in rows_of(with_new_ids(rows, "key", 40)))
-    assert 40 < low < middle < high
+    assert rows_of(with_new_ids(rows, "key", 40)) == list(zip(sorted(keys), [41, 42, 43]))
 
 
 def test_running_out_of_ids_is_an_error(spark):
