@@ -9,7 +9,7 @@ from chatloom.functions.text import terms
 from chatloom.operators.ordering import first_rows
 from chatloom.sources.scratch import materialize
 from chatloom.sources.store import Store
-from chatloom.sources.tables import read_table
+from chatloom.sources.tables import files_fingerprint, read_table
 
 INDEX_SHARDS = 1024
 TRENDING_TERMS = 20
@@ -23,16 +23,27 @@ def _shard() -> Column:
 
 
 def build_term_index(messages: DataFrame) -> DataFrame:
-    """One row per occurrence of a term, laid out so that a search reads few row groups.
+    """The ``hits`` of each term in each message, laid out so that a search reads few row groups.
 
-    Terms are gathered by ``shard``, a hash, and sorted by it. Rebalancing splits the shard of a
-    very common term over several files.
+    Terms are gathered by ``shard``, a hash, and sorted. Rebalancing splits the shard of a very
+    common term over several files.
     """
+    found, starts = F.col("found"), F.col("starts")
+
+    def run_start(term: Column, place: Column) -> Column:
+        return F.when(~term.eqNullSafe(F.get(found, place - 1)), place)
+
+    def run(start: Column, place: Column) -> Column:
+        stop = F.coalesce(F.get(starts, place + 1), F.size(found))
+        return F.struct(found[start].alias("term"), (stop - start).alias("hits"))
+
     return (
-        messages.select(F.explode(terms("content")).alias("term"), "id", "date_added")
+        messages.withColumn("found", F.sort_array(terms("content")))
+        .withColumn("starts", F.array_compact(F.transform(found, run_start)))
+        .select(F.inline(F.transform(starts, run)), "id", "date_added")
         .withColumn("shard", _shard())
         .hint("rebalance", "shard")
-        .sortWithinPartitions("shard")
+        .sortWithinPartitions("shard", "term")
     )
 
 
@@ -49,7 +60,7 @@ def search_index(index: DataFrame, messages: DataFrame, query: str, limit: int)
         index.where(F.col("shard").isin([row.shard for row in wanted]))
         .where(F.col("term").isin([row.term for row in wanted]))
         .groupBy("id", "date_added")
-        .agg(F.count_distinct("term").cast("int").alias("n_terms"), F.count("*").alias("n_hits"))
+        .agg(F.count("*").cast("int").alias("n_terms"), F.sum("hits").alias("n_hits"))
         .orderBy(ranking)
         .limit(limit)
         .toArrow()
@@ -108,11 +119,17 @@ def message_search(
     query: str = "release broken tonight",
     limit: int = 100,
 ) -> DataFrame:
-    """Index all messages by term, and answer a keyword search from the written index."""
-    messages = read_table(spark, data_dir, "messages")
-    with Store(spark, output_dir).transaction() as store:
-        index = store.replace("term_index", build_term_index(messages))
-    return search_index(index, messages, query, limit)
+    """Index all messages by term, and answer a keyword search from the written index.
+
+    Further searches with the same output folder use its index until the message files change.
+    """
+    messages, output = read_table(spark, data_dir, "messages"), Store(spark, output_dir)
+    files = files_fingerprint(spark, data_dir, "messages")
+    if output.snapshot().counters.get("indexed_files") != files:
+        with output.transaction() as store:
+            store.replace("term_index", build_term_index(messages))
+            store.counters["indexed_files"] = files
+    return search_index(output.read("term_index"), messages, query, limit)
 
 
 def trending_terms(spark: SparkSession, data_dir: str, limit: int = TRENDING_TERMS) -> DataFrame:

@@ -32,13 +32,16 @@ def paginate_rooms(
     """The rooms by falling id, with their ``page`` and ``position`` in it, both from 1."""
     if size < 1 or (page is not None and page < 1):
         raise ValueError("pages count from 1 and hold at least one room")
-    skipped = F.col("rank") - 1
+    n_before = 0 if page is None else (page - 1) * size
+    if page is not None:
+        rooms = rooms.orderBy(F.desc("id")).offset(n_before).limit(size)
+    skipped = F.col("rank") + (n_before - 1)
     pages = scan(rooms, [], ["id"], descending=True, rank=position()).select(
         (quotient(skipped, size) + 1).alias("page"),
         (skipped % size + 1).cast("int").alias("position"),
         *rooms.columns,
     )
-    return pages if page is None else pages.where(F.col("page") == page).orderBy("position")
+    return pages if page is None else pages.orderBy("position")
 
 
 def with_room_activity(rooms: DataFrame, messages: DataFrame) -> DataFrame:

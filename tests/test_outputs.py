@@ -73,6 +73,7 @@ def part_files(spark, output_dir: str, table: str) -> list[Path]:
         "message_archive",
         "message_fanout",
         "message_ingest",
+        "rejected_frame_retry",
         "room_delete_cascade",
         "room_upsert",
         "transcript_export",
@@ -117,6 +118,52 @@ def test_a_frame_is_stored_in_its_payloads_room_and_delivered_in_its_sockets(
     assert [message[1] for message in contents(spark, output_dir)["messages"]] == [1, 1, 1]
 
 
+def test_a_rerun_delivers_by_the_socket_events_that_came_late(spark, data_dir, output_dir):
+    add_file(data_dir, "frames", [frame(1, 5, "hi")])
+    add_file(data_dir, "conn_events", [event("a", "connect", 0)])
+    message_fanout(spark, data_dir, output_dir)
+    add_file(data_dir, "conn_events", [event("a", "disconnect", 1), event("b", "connect", 2)])
+    deliveries = message_fanout(spark, data_dir, output_dir)
+    assert rows_of(deliveries, "frame_id", "channel_id") == [(1, "b")]
+    assert len(contents(spark, output_dir)["messages"]) == 1
+
+
+def test_a_rerun_merges_the_logins_of_users_added_since(spark, data_dir, output_dir):
+    add_file(data_dir, "sessions", [("k", 1, at(0), at(9)), ("l", 2, at(1), at(9))])
+    JOBS["last_login_merge"](spark, data_dir, output_dir)
+    add_file(data_dir, "users", [user(2, "bob")])
+    merged = JOBS["last_login_merge"](spark, data_dir, output_dir)
+    assert rows_of(merged, "id", "last_login", "changed") == [(1, at(0), False), (2, at(1), True)]
+
+
+def test_a_frame_leaves_the_quarantine_once_its_names_exist(spark, data_dir, output_dir):
+    frames = [frame(1, 0, "ok"), frame(2, 0, "", "bob"), frame(3, 0, "x", "bob", "b")]
+    add_file(data_dir, "frames", frames)
+    add_file(data_dir, "signups", [(1, "bob", PASSWORD, PASSWORD, at(5))])
+    JOBS["rejected_frame_retry"](spark, data_dir, output_dir)
+    assert contents(spark, output_dir)["rejected_frames"] == [
+        (*frame(3, 0, "x", "bob", "b"), "unknown_room")
+    ]
+    add_file(data_dir, "room_changes", [(1, None, "B", "b", at(6))])
+    assert rows_of(JOBS["rejected_frame_retry"](spark, data_dir, output_dir)) == [
+        (2, "unknown_user", "ok", 54, "bob", "lobby", "", at(0)),
+        (3, "unknown_user", "ok", 56, "bob", "b", "x", at(0)),
+    ]
+    tables = contents(spark, output_dir)
+    assert [row[0] for row in tables["messages"]] == [50, 51, 54, 56]
+    assert tables["rejected_frames"] == []
+
+
+def test_a_search_uses_the_written_index_until_the_messages_change(spark, data_dir, output_dir):
+    def found(query: str) -> tuple[list[tuple], int]:
+        result = JOBS["message_search"](spark, data_dir, output_dir, query)
+        return rows_of(result, "id", "n_hits"), Store(spark, output_dir).version()
+
+    assert (found("new"), found("old")) == (([], 1), ([(50, 1)], 1))
+    add_file(data_dir, "messages", [(51, 1, 1, "new, all new", at(0))])
+    assert found("new") == ([(51, 2)], 2)
+
+
 def test_registering_adds_users_and_sessions_and_keeps_no_password(spark, data_dir, output_dir):
     forms = [(1, "bob", PASSWORD, "typo"), (2, " Bob\n", PASSWORD, PASSWORD), (3, "BOB", "", "")]
     add_file(data_dir, "signups", [(*form, at(5)) for form in forms])
@@ -228,6 +275,8 @@ def test_the_next_batch_run_builds_on_the_last_and_reuses_no_id(spark, data_dir,
     batch_run.chat_batch_run(spark, data_dir, output_dir)
     add_file(data_dir, "delete_requests", [(1, None, 2, at(2))])
     batch_run.chat_batch_run(spark, data_dir, output_dir)
+    tables, files = contents(spark, output_dir), part_files(spark, output_dir, "messages")
+    assert "bob" not in str(tables) and tables["sessions"] == []
     add_file(data_dir, "signups", [(2, "bob", PASSWORD, PASSWORD, at(3))])
     add_file(data_dir, "frames", [frame(2, 4, "from the second bob", "bob")])
     batch_run.chat_batch_run(spark, data_dir, output_dir)
@@ -236,6 +285,7 @@ def test_the_next_batch_run_builds_on_the_last_and_reuses_no_id(spark, data_dir,
     assert [account[:2] for account in tables["users"]] == [(1, "ann"), (3, "bob")]
     assert tables["messages"] == [OLD_MESSAGE, (52, 1, 3, "from the second bob", at(4))]
     assert tables["rejected_user_deletions"] == []
+    assert set(files) < set(part_files(spark, output_dir, "messages"))
 
 
 @pytest.mark.parametrize(

@@ -8,19 +8,23 @@ from chatloom.jobs import JOBS
 from chatloom.messaging.audits import has_markup
 from chatloom.messaging.frames import decode_frames
 from chatloom.operators.incremental import unseen
+from chatloom.plans.exports import own_messages
+from chatloom.plans.history_refresh import rebuilt_histories
+from chatloom.session import settings
 from chatloom.sources.store import Store
-from chatloom.sources.tables import read_table
+from chatloom.sources.tables import read_table, read_tables
 
 
-@pytest.fixture
-def plan_of(capsys):
+@pytest.fixture(params=["10m", "-1"], ids=["broadcasts", "no broadcasts"])
+def plan_of(spark, capsys, request):
     """Gives a plan's operators in detail, from the scans upwards."""
 
     def explain(result) -> str:
         result.explain("formatted")
         return capsys.readouterr().out.partition("\n\n")[2]
 
-    return explain
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
+        yield explain
 
 
 def test_one_rooms_history_is_a_top_k_over_a_filtered_scan(spark, awkward_dir, plan_of):
@@ -34,6 +38,28 @@ def test_rooms_are_cut_to_size_before_the_shuffle(spark, awkward_dir, plan_of, n
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(JOBS[name](spark, awkward_dir)))
 
 
+def text_shuffles(plan: str) -> int:
+    return len(re.findall(r"\) Exchange\nInput .*content#", plan))
+
+
+def test_refreshed_rooms_are_cut_before_the_shuffle_and_get_their_texts_last(
+    spark, awkward_dir, plan_of
+):
+    messages, rooms = read_tables(spark, awkward_dir, "messages", "rooms")
+    plan = plan_of(rebuilt_histories(messages, rooms.select("id").toDF("room_id"), {}))
+    assert plan.index("row_number(), 25, Partial") < plan.index("hashpartitioning(room_id")
+    assert text_shuffles(plan) <= 1
+
+
+def test_exported_texts_are_shuffled_at_most_once_before_their_sort(spark, awkward_dir, plan_of):
+    exported = own_messages(*read_tables(spark, awkward_dir, "messages", "users", "rooms"))
+    assert text_shuffles(plan_of(exported.orderBy("username", "position"))) in (1, 2)
+
+
+def test_one_page_of_rooms_is_a_top_k(spark, awkward_dir, plan_of):
+    assert "TakeOrderedAndProject" in plan_of(JOBS["room_page"](spark, awkward_dir, page=2, size=3))
+
+
 @pytest.mark.parametrize("name", ["room_page_serve", "room_scrollback", "user_summary"])
 def test_texts_are_read_only_where_needed(spark, awkward_dir, plan_of, name):
     assert "content" not in plan_of(JOBS[name](spark, awkward_dir))
