@@ -3,7 +3,7 @@
 import argparse
 import dataclasses
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from typing import Any, get_args
 
@@ -58,11 +58,11 @@ def _chosen_options(function: Callable, given: dict[str, Any]) -> dict[str, Any]
     return options
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     """One subcommand per job, and ``compact`` for the upkeep of output folders."""
     parser = argparse.ArgumentParser("chatloom", description="Spark jobs for chat tables and logs.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job in sorted(JOBS.items()):
+    for name, job in sorted(jobs.items()):
         manual = inspect.getdoc(job)
         command = commands.add_parser(name, help=manual.partition("\n")[0], description=manual)
         command.add_argument("data_dir", help="the folder that holds <table>.parquet")
@@ -83,14 +83,14 @@ def compact(spark: SparkSession, output_dir: str) -> None:
     print(*output.unused_folders(), sep="\n")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command."""
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    """Run one command, by default one of the chat jobs."""
+    arguments = build_parser(jobs).parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session()
     if arguments.command == "compact":
         compact(spark, arguments.output_dir)
         return
-    job = JOBS[arguments.command]
+    job = jobs[arguments.command]
     result = job(spark, arguments.data_dir, **_chosen_options(job, vars(arguments)))
     if arguments.save:
         result.write.parquet(arguments.save)
