@@ -232,7 +232,7 @@ def _visits(texts: DataFrame, forest: MinHashForest) -> DataFrame:
 
 
 def _blocks(visits: DataFrame, forest: MinHashForest) -> DataFrame:
-    """Each text's ``block`` and ``visits``. Its block is a share of the largest node it stops at."""
+    """Each text's ``visits`` and its ``block``, a share of the largest node that it stops at."""
     homes = materialize(
         visits.groupBy("digest", "n_bytes").agg(
             F.max(F.struct("stops", "size", "node"))["node"].alias("home"),

@@ -25,7 +25,7 @@ GOOD_QUALITY = 0.7
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix the sources to their weights, and report how many words the mix takes of each document."""
+    """Mix the sources to their weights, and report how many words are taken of each document."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return plan_mix(docs, in_rotation(*SOURCE_WEIGHTS)).report()
 
@@ -121,3 +121,20 @@ def document_languages(
     return identify_language(docs, model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score"
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        source_mix,
+        near_duplicate_classes,
+        repeated_passages,
+        page_archives,
+        token_round_trip,
+        nearest_embeddings,
+        quality_scores,
+        license_findings,
+        quality_verdicts,
+        document_languages,
+    )
+}

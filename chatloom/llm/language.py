@@ -33,7 +33,7 @@ _LATTICE_BYTES = 1 << 16
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``languages``, their ``log_priors`` and a column of the pieces' ``log_probs`` for each."""
+    """The ``languages``, their ``log_priors``, and for each a column of piece ``log_probs``."""
 
     trie: PieceTrie
     languages: list[str]

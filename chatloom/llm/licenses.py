@@ -51,7 +51,8 @@ def scan_licenses(
         needed = bands_needed(width, n_shingles, min_containment, recall)
         n_bands[width] = max(needed, n_bands.get(width, 1))
 
-    found = _best_matches(_verified(_candidates(docs, templates, n_bands), templates, min_containment))
+    candidates = _candidates(docs, templates, n_bands)
+    found = _best_matches(_verified(candidates, templates, min_containment))
     scanned = annotate(docs, document_key(), found)
     matches = F.coalesce("matches", F.array())
     licenses = F.sort_array(F.array_distinct(matches["license"]))
@@ -122,9 +123,9 @@ def _with_bands(rows: DataFrame, stride: Column, n_bands: Mapping[int, int]) ->
 
     hashes = {f"shingle_{step}": shingle_hash(step) for step in range(WINDOW_SHINGLES)}
     bands = F.coalesce(*[F.when(width == w, F.lit(list(range(n)))) for w, n in n_bands.items()])
+    seeds = [band * ROWS_PER_BAND + row for row in range(ROWS_PER_BAND)]
     minima = [
-        F.least(*[F.xxhash64(F.col(name).bitwiseXOR(band * ROWS_PER_BAND + row)) for name in hashes])
-        for row in range(ROWS_PER_BAND)
+        F.least(*[F.xxhash64(seed.bitwiseXOR(F.col(name))) for name in hashes]) for seed in seeds
     ]
     starts = F.when(_n_shingles() >= width, F.sequence(F.lit(0), _n_shingles() - width, stride))
     return (
@@ -163,7 +164,10 @@ def _candidates(docs: DataFrame, templates: DataFrame, n_bands: Mapping[int, int
 
 def _verified(candidates: DataFrame, templates: DataFrame, min_containment: float) -> DataFrame:
     wanted = templates.select(
-        "template", "license", F.size("terms").alias("n_terms"), _distinct_shingles().alias("wanted")
+        "template",
+        "license",
+        F.size("terms").alias("n_terms"),
+        _distinct_shingles().alias("wanted"),
     )
     containment = F.size(F.array_intersect("wanted", _distinct_shingles())) / F.size("wanted")
     return (

@@ -38,21 +38,22 @@ def train_quality_model(
         .orderBy("draw", "doc_id")
         .limit(sample_rows)
     )
-    bytes_so_far = F.sum(F.length("data")).over(Window.orderBy("draw", "doc_id"))
+    bytes_so_far = F.sum("n_bytes").over(Window.orderBy("draw", "doc_id"))
     with scratch_scope(docs.sparkSession):
         examples = materialize(
             docs.join(F.broadcast(drawn.select("doc_id")), "doc_id", "left_semi")
             .groupBy("doc_id")
             .agg(F.min(text_bytes()).alias("data"))
         )
-        sample = (
-            examples.where(F.length("data") <= sample_bytes)
-            .join(F.broadcast(drawn), "doc_id")
+        fitting = (
+            examples.select("doc_id", F.length("data").alias("n_bytes"))
+            .where(F.col("n_bytes") <= sample_bytes)
+            .join(drawn, "doc_id")
             .withColumn("bytes_so_far", bytes_so_far)
             .where(F.col("bytes_so_far") <= sample_bytes)
-            .toArrow()
-            .sort_by([("draw", "ascending"), ("doc_id", "ascending")])
         )
+        sample = examples.join(F.broadcast(fitting), "doc_id").toArrow()
+    sample = sample.sort_by([("draw", "ascending"), ("doc_id", "ascending")])
     return convnet.fit(sample["data"].to_pylist(), np.array(sample["label"]), epochs, seed)
 
 

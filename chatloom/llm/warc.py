@@ -97,7 +97,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """The response and revisit records in a folder's ``*.warc.gz``, each file as a stream.
 
     Returns ``record_id, record_type, page_id, url, date, stated_digest, original_id`` and the
-    ``payload`` after the HTTP headers. Other record types are skipped; a damaged record is an error.
+    ``payload`` after the HTTP headers. Other types are skipped; a damaged record is an error.
     """
     fragments = spark.read.text(folder, lineSep=_MAGIC.decode(), pathGlobFilter="*.warc.gz")
     columns = F.col("_metadata.file_path"), F.col("value").cast("binary")

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatloom.cli import main
 from chatloom.llm.bpe import encode
 from chatloom.llm.documents import WORD_CHARACTER, read_corpus_table
 from chatloom.llm.jaccard import drop_near_duplicates
@@ -81,3 +82,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _as_documents(rows: DataFrame, text: Column) -> DataFrame:
     n_chars = F.length(text).cast("bigint")
     return rows.select("doc_id", text.alias("text"), "lang", "source", n_chars.alias("n_chars"))
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})

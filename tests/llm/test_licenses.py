@@ -24,7 +24,8 @@ def test_every_notice_is_told_from_the_others_wherever_it_stands(spark):
         for before, after in [(0, 0), (1, 9), (30, 0)]
     ]
     cases += [(text, []) for text in (None, "", "all rights", "licensed under the", prose(2, 999))]
-    cases.append((f"{prose(3, 100_000)} {NOTICES['MIT'][0] * 2} {NOTICES['ISC'][0]}", ["ISC", "MIT"]))
+    long_text = f"{prose(3, 100_000)} {NOTICES['MIT'][0] * 2} {NOTICES['ISC'][0]}"
+    cases.append((long_text, ["ISC", "MIT"]))
     rows = [*enumerate(cases), (None, cases[0]), (0, cases[0]), (0, cases[-2])]
     result = scan_licenses(documents(spark, [(doc_id, text) for doc_id, (text, _) in rows]))
     expected = in_order([(doc_id, names) for doc_id, (_, names) in rows])

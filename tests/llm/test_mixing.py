@@ -45,7 +45,8 @@ def test_every_source_gives_its_target_and_no_document_too_much(mix):
         (doc_id, len(words(text))) for doc_id, text, *_ in ROWS
     )
     for row in report:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 2 * row.size
         taken[row.source] += row.taken
     assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())

@@ -68,7 +68,8 @@ def test_held_out_labels_are_never_learned(spark, tmp_path, samples):
 
 
 def test_the_sample_has_defined_rows_and_keeps_its_bounds(spark, samples):
-    docs = documents(spark, [(1, "aaa"), (1, "zzz"), (2, None), (3, "ccc"), (None, "d"), (4, "eee")])
+    rows = [(1, "aaa"), (1, "zzz"), (2, None), (3, "ccc"), (None, "d"), (4, "eee")]
+    docs = documents(spark, rows)
     labels = spark.createDataFrame([(1, 1), (1, 0), (2, 0), (3, None), (None, 1), (4, 1)], LABELS)
     for bounds in ({}, {"sample_rows": 2}, {"sample_bytes": 5}):
         train_quality_model(docs, labels, **bounds)

@@ -37,7 +37,7 @@ def test_the_base_measures(spark):
 
 def test_lines_that_a_host_repeats_are_removed_and_can_deplete_a_document(spark):
     footer = prose("footer", 20)
-    variants = [f" {footer.upper()}  page {n}\r" if n % 2 else f"{footer}\tpage 7" for n in range(6)]
+    variants = [f" {footer.upper()}  p. {n}\r" if n % 2 else f"{footer}\tp. 7" for n in range(6)]
     rows = [(n, f"{prose(n, 12)}\n\n{line}\nend{'s' * n}", "en") for n, line in enumerate(variants)]
     rows += [rows[0], (6, f"{variants[0]}\nhi\n{variants[1]}"), (7, rows[0][1], "en", "elsewhere")]
     result = apply_quality_rules(documents(spark, rows))
@@ -55,7 +55,8 @@ def test_copies_and_lines_within_the_limits_stay(spark):
 
 
 def test_filtering_on_the_verdict_measures_once_and_runs_no_python(spark, small_dir, capsys):
-    apply_quality_rules(spark.read.parquet(f"{small_dir}/documents.parquet")).where("kept").explain()
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    apply_quality_rules(docs).where("kept").explain()
     plan = capsys.readouterr().out
     assert plan.count("[#*$%&|<>]") == 1 and "Python" not in plan
 

@@ -48,7 +48,8 @@ def test_revisits_resolve_to_the_response_with_the_largest_id(spark, archives):
         payload, original = (html or "").encode(), REFERS_TO.get(page_id)
         kind = "revisit" if original else "response"
         expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), kind, original))
-    assert rows_of(resolve_revisits(read_records(spark, archives)).drop("url")) == in_order(expected)
+    resolved = resolve_revisits(read_records(spark, archives))
+    assert rows_of(resolved.drop("url")) == in_order(expected)
 
 
 def test_each_record_is_a_gzip_member_and_a_large_payload_is_stored_once(spark, archives):
