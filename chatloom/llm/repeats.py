@@ -78,7 +78,8 @@ def _find_spans(texts: DataFrame, length: int, reach: int, bucket_bytes: int) ->
     )
     distinct = materialize(
         segments.groupBy("bucket", "digest", "size").agg(
-            F.count("*").alias("copies"), F.min(F.struct("key", "start")).alias("place")
+            (F.count("*") + F.count_if(F.col("echo") > 0)).alias("copies"),
+            F.min(F.struct("key", "start")).alias("place"),
         )
     )
     undecided = materialize(_undecided_bytes(distinct, texts))
@@ -93,12 +94,13 @@ def _find_spans(texts: DataFrame, length: int, reach: int, bucket_bytes: int) ->
         shorter_reach = max(1, reach // _REACH_DIVISOR)
         verdicts = verdicts.union(_find_spans(large, length, shorter_reach, bucket_bytes))
 
-    offset = F.col("offset")
-    span = F.struct((offset + F.col("start")).alias("start"), (offset + F.col("stop")).alias("stop"))
+    start, stop = F.col("offset") + F.col("start"), F.col("offset") + F.col("stop") + F.col("echo")
+    span = F.struct(start.alias("start"), stop.alias("stop"))
     return (
-        segments.select(F.col("key").alias("text"), F.col("start").alias("offset"), segment_key)
+        segments.withColumnsRenamed({"key": "text", "start": "offset"})
+        .select("text", "offset", "echo", segment_key)
         .join(verdicts, "key")
-        .select("text", offset, F.inline("spans"))
+        .select("text", "offset", "echo", F.inline("spans"))
         .groupBy(F.col("text").alias("key"))
         .agg(F.sort_array(F.collect_set(span)).alias("spans"))
     )
@@ -115,14 +117,18 @@ def _segments(texts: DataFrame, length: int, reach: int) -> DataFrame:
                 rows, columns = _cut_into_segments(stretch, offsets - first, length, reach)
                 yield pa.record_batch({"key": batch["key"].take(rows), **columns})
 
-    numbers = "start bigint, size bigint, bucket bigint, digest bigint, n_anchors bigint"
+    numbers = "start long, size long, echo long, bucket long, digest long, n_anchors long"
     return texts.mapInArrow(segment, f"key {dict(texts.dtypes)['key']}, {numbers}")
 
 
 def _cut_into_segments(
     data: np.ndarray, offsets: np.ndarray, length: int, reach: int
 ) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """The segments of a stretch of texts that begin at ``offsets``: their texts and columns."""
+    """The segments of a stretch of texts that begin at ``offsets``: their texts and columns.
+
+    Periodic text has a new anchor in each period, all of one bucket. Where their windows are equal
+    too, the segment is just the first period's, and its ``echo`` is how much further they go on.
+    """
     n_windows = len(data) - length + 1
     anchors = _anchors(data, reach)[:n_windows]
     text_bounds = np.concatenate([offsets, offsets - length + 1]).clip(0, n_windows)
@@ -134,13 +140,18 @@ def _cut_into_segments(
 
     raw = data.tobytes()
     buckets = _fingerprints(raw, anchors[starts], anchors[starts] + length - reach + 1)
-    # Periodic text has a new anchor in each period, all of one bucket.
-    firsts = np.flatnonzero(starts_run(buckets) | starts_run(rows) | (reach == 1))
+    digests = _fingerprints(raw, starts, stops)
+    is_first = starts_run(buckets) | starts_run(rows)
+    is_echo = ~is_first & ~starts_run(digests)
+    is_periodic = is_echo | np.roll(is_echo, -1)
+    firsts = np.flatnonzero(is_first | starts_run(digests * is_periodic))
     n_anchors = np.diff(firsts, append=len(rows))
-    rows, starts, stops = rows[firsts], starts[firsts], stops[firsts + n_anchors - 1]
+    rows, starts, ends = rows[firsts], starts[firsts], stops[firsts + n_anchors - 1]
+    stops = np.where(is_periodic[firsts], stops[firsts], ends)
     return rows, {
         "start": starts - offsets[rows],
         "size": stops - starts,
+        "echo": ends - stops,
         "bucket": buckets[firsts],
         "digest": _fingerprints(raw, starts, stops),
         "n_anchors": n_anchors,
