@@ -14,7 +14,7 @@ Consecutive windows of one bucket travel together as a *segment*.
    by more of its text. At a reach of one, a bucket is a single window.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -139,8 +139,11 @@ def _cut_into_segments(
     rows, starts, stops = rows[within_text], starts[within_text], stops[within_text]
 
     raw = data.tobytes()
-    buckets = _fingerprints(raw, anchors[starts], anchors[starts] + length - reach + 1)
-    digests = _fingerprints(raw, starts, stops)
+    # Two unrelated hashes, so that bucket and digest together identify a segment by 128 bits.
+    bucket_of = partial(_hash_slices, xxhash.xxh64_intdigest, raw)
+    digest_of = partial(_hash_slices, xxhash.xxh3_64_intdigest, raw)
+    buckets = bucket_of(anchors[starts], anchors[starts] + length - reach + 1)
+    digests = digest_of(starts, stops)
     is_first = starts_run(buckets) | starts_run(rows)
     is_echo = ~is_first & ~starts_run(digests)
     is_periodic = is_echo | np.roll(is_echo, -1)
@@ -153,7 +156,7 @@ def _cut_into_segments(
         "size": stops - starts,
         "echo": ends - stops,
         "bucket": buckets[firsts],
-        "digest": _fingerprints(raw, starts, stops),
+        "digest": digest_of(starts, stops),
         "n_anchors": n_anchors,
     }
 
@@ -170,9 +173,11 @@ def _anchors(data: np.ndarray, reach: int) -> np.ndarray:
     return best.astype(np.uint32).astype(np.int64)
 
 
-def _fingerprints(raw: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+def _hash_slices(
+    hash_of: Callable[[bytes], int], raw: bytes, starts: np.ndarray, stops: np.ndarray
+) -> np.ndarray:
     parts = map(raw.__getitem__, map(slice, starts.tolist(), stops.tolist()))
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, parts), np.uint64).view(np.int64)
+    return np.fromiter(map(hash_of, parts), np.uint64).view(np.int64)
 
 
 def _in_shared_buckets(segments: DataFrame) -> DataFrame:
