@@ -88,10 +88,10 @@ def run_sql(data_dir: str, sql: str, **results: DataFrame) -> pa.Table:
     """Run DuckDB over an input folder and, under their keywords, over results of jobs."""
     with duckdb.connect(config={"temp_directory": ""}) as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {table} AS FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                files = path / "*.parquet" if path.is_dir() else path
+                database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         for name, result in results.items():
             database.register(name, result.toArrow())
         return database.sql(sql).to_arrow_table()
