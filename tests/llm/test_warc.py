@@ -9,11 +9,12 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from chatloom.cli import main
 from chatloom.llm import sql
-from chatloom.llm.jobs import page_archives
+from chatloom.llm.jobs import JOBS, page_archives
 from chatloom.llm.warc import read_records, resolve_revisits, restore_pages, write_archives
 from tests.llm.corpus import in_order
-from tests.support import rows_of, run_sql
+from tests.support import assert_matches_sql, rows_of
 
 LARGE, SMALL = "é" * 500, "x" * 999
 # A made-up page that looks like the inside of an archive.
@@ -85,9 +86,12 @@ def test_a_cut_off_record_is_an_error(spark, tmp_path):
 
 
 def test_the_report_matches_its_sql(spark, small_dir):
-    pages = spark.read.parquet(f"{small_dir}/pages.parquet")
-    expected = run_sql(small_dir, sql.PAGE_ARCHIVES, pages=pages)
-    assert rows_of(page_archives(spark, small_dir)) == rows_of(expected)
+    assert assert_matches_sql(page_archives(spark, small_dir), small_dir, sql.PAGE_ARCHIVES) > 0
+
+
+def test_the_command_line_keeps_the_archives(spark, small_dir, output_dir):
+    main(["page_archives", small_dir, "--output-dir", output_dir], JOBS)
+    assert list(Path(output_dir).glob("*.warc.gz"))
 
 
 def test_an_empty_table(spark, output_dir):
