@@ -24,10 +24,13 @@ from chatloom.llm.documents import (
     words_of,
 )
 from chatloom.operators.ordering import position, scan, total
+from chatloom.session import SLICE_ROWS, settings, slice_rows
 from chatloom.sources.scratch import materialize
 
 GOLDEN_SHARE = (math.sqrt(5) - 1) / 2
 
+# Sources are few and very uneven, so even modest ones are spread over several tasks.
+_SMALLEST_SLICE = 2048
 _STEPS_TRIED = 64
 _MAX_POINTS_PER_CELL = 4096
 
@@ -120,8 +123,10 @@ def plan_mix(
     documents = materialize(
         sized.join(sources, F.col("key.source").eqNullSafe(F.col("source"))).drop("source")
     )
-    blocks = _blocks(documents, max_epochs, block_words, seed)
-    pieces = blocks.join(_schedule(sources, block_words), ["source_rank", "block"])
+    spark = docs.sparkSession
+    with settings(spark, {SLICE_ROWS: str(min(_SMALLEST_SLICE, slice_rows(spark)))}):
+        blocks = _blocks(documents, max_epochs, block_words, seed)
+        pieces = blocks.join(_schedule(sources, block_words), ["source_rank", "block"])
     return Mix(sources, documents, pieces.withColumn("doc_id", F.col("key.doc_id")))
 
 
