@@ -60,7 +60,7 @@ def _chosen_options(function: Callable, given: dict[str, Any]) -> dict[str, Any]
 
 def build_parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     """One subcommand per job, and ``compact`` for the upkeep of output folders."""
-    parser = argparse.ArgumentParser("chatloom", description="Spark jobs for chat tables and logs.")
+    parser = argparse.ArgumentParser("chatloom", description="Runs one Spark job on a folder.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in sorted(jobs.items()):
         manual = inspect.getdoc(job)

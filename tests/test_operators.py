@@ -170,6 +170,18 @@ def test_the_one_match_in_a_crowded_bucket_is_not_cut_off(spark):
     assert len(matches) >= 285
 
 
+def test_equal_texts_are_compared_once(spark, monkeypatch):
+    compare, n_pairs = similarity._closest, []
+
+    def recorded(pairs, *arguments):
+        n_pairs.append(pairs.count())
+        return compare(pairs, *arguments)
+
+    monkeypatch.setattr(similarity, "_closest", recorded)
+    copies = spark.range(500).withColumn("terms", F.array(*map(F.xxhash64, map(F.lit, "abc"))))
+    assert match_any(copies, copies, Fraction(7, 10)).count() == 500 and n_pairs == [1]
+
+
 @pytest.mark.parametrize("keys", [[5, -3, 9], [2**63 - 1, -(2**63), 0]])
 def test_new_ids_are_unique_and_rise_with_the_keys(spark, keys):
     rows = spark.createDataFrame([(key,) for key in keys], "key bigint")

@@ -9,6 +9,7 @@ from chatloom.accounts.signups import check_forms
 from chatloom.messaging.frames import decode_frames
 from chatloom.plans.event_replay import chat_event_replay
 from chatloom.rooms.changes import check_room_forms
+from chatloom.rooms import slug_claims
 from chatloom.rooms.replay import room_changes_replay
 from chatloom.session import SLICE_ROWS, TASK_ROWS, settings
 from chatloom.sources.store import Store
@@ -189,3 +190,12 @@ def test_names_pass_to_new_owners_at_the_instant_of_deletion(spark, tmp_path, ou
     assert rows_of(outcomes, "change_id", "status") == [
         (1, "slug_taken"), (2, "unknown_id"), (3, "created")
     ]
+
+
+def test_uncontested_and_blocked_claims_never_reach_python(spark, monkeypatch):
+    monkeypatch.delattr(slug_claims, "_play_through")
+    held = [(0, 0, "lobby", True)]
+    asked = [(turn, turn, "lobby" if turn % 2 else f"new{turn}", None) for turn in range(1, 400)]
+    schema = "turn bigint, room_id bigint, slug string, granted boolean"
+    settled = slug_claims.settle_claims(spark.createDataFrame(held + asked, schema))
+    assert rows_of(settled, "turn", "granted") == [(turn, turn % 2 == 0) for turn in range(400)]
