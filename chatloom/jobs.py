@@ -7,6 +7,7 @@ from chatloom.models import authorship, churn, forecast, recommendations, segmen
 from chatloom.plans import (
     batch_run,
     deletion,
+    erasure,
     event_replay,
     exports,
     frame_retry,
@@ -64,6 +65,7 @@ JOBS = {
         deletion.room_delete_cascade,
         deletion.user_delete_cascade,
         deletion.delete_impact,
+        erasure.user_log_erasure,
         event_replay.chat_event_replay,
         exports.frame_encode,
         exports.transcript_export,

@@ -2,7 +2,7 @@
 
 from chatloom.accounts.sql import USER_REGISTER
 from chatloom.functions.sql import SLUG, day, html_escaped, json_string
-from chatloom.messaging.sql import FRAME_RESOLVE, NEW_MESSAGE_IDS, resolved_against
+from chatloom.messaging.sql import DECODED, FRAME_RESOLVE, NEW_MESSAGE_IDS, resolved_against
 from chatloom.rooms.sql import ROOM_HISTORY_ALL, ROOM_UPSERT
 
 DELETED_ROOMS = "(SELECT id FROM rooms WHERE id IN (SELECT room_id FROM delete_requests))"
@@ -60,6 +60,25 @@ DELETE_IMPACT = " UNION ALL ".join(
     for kind in ("room", "user")
 )
 
+USER_LOG_ERASURE = f"""
+WITH {DECODED},
+sockets AS (SELECT DISTINCT channel_id, user_id FROM conn_events JOIN sessions USING (session_key)),
+senders AS (
+    SELECT frame_id, user_id FROM frames JOIN sockets USING (channel_id)
+    UNION SELECT frame_id, id FROM decoded JOIN users USING (username)
+)
+SELECT u.id AS user_id,
+       (SELECT count(*) FROM sessions s WHERE s.user_id = u.id) AS n_sessions,
+       (SELECT count(*) FROM requests JOIN sessions s USING (session_key)
+        WHERE s.user_id = u.id) AS n_requests,
+       (SELECT count(*) FROM conn_events JOIN sockets s USING (channel_id)
+        WHERE s.user_id = u.id) AS n_conn_events,
+       (SELECT count(*) FROM frames JOIN senders s USING (frame_id)
+        WHERE s.user_id = u.id) AS n_frames,
+       (SELECT count(*) FROM spam_labels JOIN messages m ON m.id = message_id
+        WHERE m.user_id = u.id) AS n_labels
+FROM {DELETED_USERS} u"""
+
 _POSITIONS = """
 SELECT room_id, id, row_number() OVER (PARTITION BY room_id ORDER BY date_added, id)::INT AS place
 FROM ({}) WHERE room_id IN (SELECT id FROM rooms) QUALIFY place <= 25"""
