@@ -10,6 +10,11 @@ Candidate pairs are never written out. Texts that meet in a node are packed into
 size, and two blocks that meet anywhere form one *tile*, whose exact similarities are a matrix
 product. Each text is in one block, so each pair is judged once, however many trees find it.
 
+Counting links takes every tile, but finding classes does not. A first pass along a binary tree of
+each large node's blocks finds *circles*: at least a block's worth of texts known to be of one
+class. No two texts of a circle are compared again, so a huge group of near copies costs time in
+proportion to its size. A text outside the circle still meets all its candidates.
+
 Null texts and texts without words are all copies of each other. Every row is a document, also one
 whose id is null or repeats. An empty table gives empty results.
 """
@@ -28,13 +33,17 @@ from pyspark.sql import functions as F
 from chatloom.llm.documents import annotate, text_bytes, unused_name, valid_text
 from chatloom.llm.shingles import jaccard_matrix, minhash_labels
 from chatloom.operators.graphs import connected_components
-from chatloom.operators.joins import join_summary
+from chatloom.operators.joins import join_summary, matching
 from chatloom.session import shuffle_partitions
 from chatloom.sources.scratch import materialize, materialize_result
 
 _LABEL_BYTES = 2
 # A distinct text goes by its smallest id. Texts that have no id sort last.
 _TEXT_NAME = "struct<lacks_id: boolean, doc_id: bigint, digest: binary>"
+# A circle goes by the digest of its first text.
+_NO_CIRCLE = b""
+# What the texts of a block have in common.
+_GROUP = ["home", "circle"]
 
 
 @dataclass(frozen=True)
@@ -112,9 +121,8 @@ def jaccard_classes(docs: DataFrame, forest: MinHashForest = NEAR_DUPLICATES) ->
 
 def drop_near_duplicates(docs: DataFrame, forest: MinHashForest = NEAR_DUPLICATES) -> DataFrame:
     """Keep exactly one row of each class, one with the smallest ``doc_id``."""
-    classes = materialize_result(docs.sparkSession, lambda: _classes(docs, forest))
+    leaders = materialize_result(docs.sparkSession, lambda: _class_leaders(docs, forest))
     key = unused_name(docs)
-    leaders = classes.where(F.col("name") == F.col("leader"))
     return (
         docs.withColumn(key, _row_key())
         .join(leaders.select(F.struct("name.doc_id", "name.digest").alias(key)), key, "left_semi")
@@ -128,7 +136,8 @@ def jaccard_pairs(docs: DataFrame, forest: MinHashForest = NEAR_DUPLICATES) -> D
 
     Returns ``left_id, right_id, similarity``. Their number can be the square of a class's size.
     """
-    tiles = _tiles(docs, _distinct_texts(docs, forest), forest)
+    texts = _distinct_texts(docs, forest)
+    tiles = _candidate_tiles(docs, texts, _homes(texts, forest))
     schema = "left_id bigint, right_id bigint, similarity double"
     return tiles.mapInArrow(partial(_list_links, forest=forest), schema)
 
@@ -145,24 +154,42 @@ def _row_key() -> Column:
 def _classes(docs: DataFrame, forest: MinHashForest) -> DataFrame:
     """Each distinct text's ``name``, its class's ``leader`` and the ``n_links`` of its rows."""
     texts = _distinct_texts(docs, forest)
-    links = materialize(
-        _tiles(docs, texts, forest)
-        .mapInArrow(
-            partial(_summarize_links, forest=forest),
-            f"name {_TEXT_NAME}, reaches {_TEXT_NAME}, n_near bigint",
-        )
-        .groupBy("name", "reaches")
-        .agg(F.sum("n_near").alias("n_near"))
-    )
-    leaders = connected_components(links.select("name", "reaches").toDF("a", "b"))
+    links = _links(_candidate_tiles(docs, texts, _homes(texts, forest)), forest)
     n_links = F.col("copies") - 1 + F.coalesce("n_near", F.lit(0))
     return (
         texts.join(links.groupBy("name").agg(F.sum("n_near").alias("n_near")), "name", "left")
-        .join(leaders.toDF("name", "leader"), "name", "left")
+        .join(_leaders(links), "name", "left")
         .select("name", F.coalesce("leader", "name").alias("leader"), n_links.alias("n_links"))
     )
 
 
+def _class_leaders(docs: DataFrame, forest: MinHashForest) -> DataFrame:
+    """The ``name`` of the first text of each class."""
+    texts = _distinct_texts(docs, forest)
+    homes = _homes(texts, forest)
+    crowded = _blocks(_near_large_homes(homes))
+    first_links = _links(_tiles(docs, texts, crowded, _blocks_and_parents(crowded)), forest)
+    homes = _with_circles(homes, _leaders(first_links))
+    links = first_links.union(_links(_candidate_tiles(docs, texts, homes), forest))
+    followers = _leaders(links).where(F.col("name") != F.col("leader"))
+    return texts.select("name").join(followers, "name", "left_anti")
+
+
+def _links(tiles: DataFrame, forest: MinHashForest) -> DataFrame:
+    """Enough links ``name, reaches`` to connect the classes, and counts ``n_near`` to add up."""
+    schema = f"name {_TEXT_NAME}, reaches {_TEXT_NAME}, n_near bigint"
+    return materialize(
+        tiles.mapInArrow(partial(_summarize_links, forest=forest), schema)
+        .groupBy("name", "reaches")
+        .agg(F.sum("n_near").alias("n_near"))
+    )
+
+
+def _leaders(links: DataFrame) -> DataFrame:
+    edges = links.select("name", "reaches").toDF("a", "b")
+    return connected_components(edges).toDF("name", "leader")
+
+
 def _distinct_texts(docs: DataFrame, forest: MinHashForest) -> DataFrame:
     """One row per text: ``name, copies, n_bytes`` and the ``labels`` of all its paths."""
 
@@ -231,40 +258,101 @@ def _visits(texts: DataFrame, forest: MinHashForest) -> DataFrame:
     return join_summary(visits.hint("merge"), meeting, "node")
 
 
-def _blocks(visits: DataFrame, forest: MinHashForest) -> DataFrame:
-    """Each text's ``visits`` and its ``block``, a share of the largest node that it stops at."""
-    homes = materialize(
-        visits.groupBy("digest", "n_bytes").agg(
+def _homes(texts: DataFrame, forest: MinHashForest) -> DataFrame:
+    """Each text's ``visits``, the largest node that it stops at, and its ``load`` on a block."""
+    load = F.greatest(F.col("n_bytes") / forest.block_bytes, F.lit(1 / forest.block_texts))
+    homes = (
+        _visits(texts, forest)
+        .groupBy("digest", "n_bytes")
+        .agg(
             F.max(F.struct("stops", "size", "node"))["node"].alias("home"),
             F.collect_list(F.struct("node", "stops")).alias("visits"),
         )
     )
-    load = F.greatest(F.col("n_bytes") / forest.block_bytes, F.lit(1 / forest.block_texts))
-    shares = homes.groupBy("home").agg(F.ceil(F.sum(load)).alias("n_blocks"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("digest"), "n_blocks"))
-    return materialize(
-        join_summary(homes, shares, "home").select("digest", block.alias("block"), "visits")
+    return materialize(homes).withColumns({"load": load, "circle": F.lit(_NO_CIRCLE)})
+
+
+def _block_counts(homes: DataFrame) -> DataFrame:
+    return homes.groupBy(*_GROUP).agg(F.ceil(F.sum("load")).alias("n_blocks"))
+
+
+def _share_of(name: str) -> Column:
+    return F.pmod(F.xxhash64(name), "n_blocks")
+
+
+def _block_at(share: Column) -> Column:
+    return F.xxhash64(*_GROUP, share)
+
+
+def _blocks(homes: DataFrame) -> DataFrame:
+    """Deal the texts of each home and circle into blocks: adds their ``share`` and ``block``."""
+    share = _share_of("digest")
+    counted = join_summary(homes, _block_counts(homes), _GROUP)
+    return materialize(counted.withColumns({"share": share, "block": _block_at(share)}))
+
+
+def _near_large_homes(homes: DataFrame) -> DataFrame:
+    """The texts in whose home a home of several blocks is present. One of those is ``anchor``."""
+    largest = (
+        join_summary(homes, _block_counts(homes).where(F.col("n_blocks") > 1), _GROUP)
+        .select(F.explode("visits.node").alias("node"), F.struct("n_blocks", *_GROUP).alias("of"))
+        .groupBy("node")
+        .agg(F.max("of").alias("of"))
+        .select("node", "of.*")
     )
+    anchors = largest.select("node", _block_at(_share_of("node"))).toDF("home", "anchor")
+    return join_summary(homes, anchors, "home")
+
+
+def _with_circles(homes: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Name the ``circle`` of the texts that share a leader and together fill a block."""
+    homes = homes.drop("circle")
+    led = leaders.select("name.digest", F.col("leader.digest").alias("circle"))
+    known = homes.join(led, "digest")
+    large = known.groupBy("circle").agg(F.sum("load").alias("load")).where(F.col("load") > 1)
+    members = materialize(join_summary(known, large, "circle", "left_semi").select(led.columns))
+    circle = F.coalesce("circle", F.lit(_NO_CIRCLE))
+    return homes.join(members, "digest", "left").withColumn("circle", circle)
+
+
+def _unordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    ends = F.least(one, other).alias("low"), F.greatest(one, other).alias("high")
+    return pairs.select(*ends).distinct()
+
+
+def _blocks_and_parents(blocks: DataFrame) -> DataFrame:
+    """Each block and its parent, if that has texts. A home's first block hangs from the anchor."""
+    parent = F.when(F.col("share") > 0, _block_at(F.shiftright("share", 1)))
+    pairs = blocks.select("block", F.coalesce(parent, "anchor").alias("parent")).distinct()
+    return _unordered(matching(pairs, blocks.select("block").toDF("parent")), "block", "parent")
 
 
 def _meeting_blocks(blocks: DataFrame) -> DataFrame:
-    """The blocks ``low`` and ``high``, perhaps the same, of which one stops above the other."""
-    present = (
-        blocks.select("block", F.inline("visits"))
-        .groupBy("node", "block")
+    """The blocks ``low`` and ``high``, perhaps the same, of which one stops above the other.
+
+    A block asks for the other circles at a node, so the pairs within its own never become rows.
+    """
+    present = materialize(
+        blocks.select("block", "circle", F.inline("visits"))
+        .groupBy("node", "circle", "block")
         .agg(F.max("stops").alias("stops"))
     )
-    asking = present.where("stops").select("node", F.col("block").alias("asker"))
-    return (
-        asking.join(present.hint("merge"), "node")
-        .select(F.least("asker", "block").alias("low"), F.greatest("asker", "block").alias("high"))
-        .distinct()
+    asking = (
+        present.where("stops")
+        .select("node", F.col("block").alias("asker"), F.col("circle").alias("own_circle"))
+        .transform(join_summary, present.select("node", "circle").distinct(), "node")
+        .where((F.col("circle") != F.col("own_circle")) | (F.col("circle") == F.lit(_NO_CIRCLE)))
     )
+    return _unordered(asking.join(present.hint("merge"), ["node", "circle"]), "asker", "block")
+
+
+def _candidate_tiles(docs: DataFrame, texts: DataFrame, homes: DataFrame) -> DataFrame:
+    blocks = _blocks(homes)
+    return _tiles(docs, texts, blocks, _meeting_blocks(blocks))
 
 
-def _tiles(docs: DataFrame, texts: DataFrame, forest: MinHashForest) -> DataFrame:
-    """The ``texts`` of each tile's blocks, in one row for a block alone or two adjacent rows."""
-    blocks = _blocks(_visits(texts, forest), forest)
+def _tiles(docs: DataFrame, texts: DataFrame, blocks: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``texts`` of each pair of blocks, in one row for a block alone or two adjacent rows."""
     wanted = blocks.join(texts, "digest").select(
         F.struct("name.doc_id", "digest").alias("key"), "block", "name", "copies"
     )
@@ -276,7 +364,7 @@ def _tiles(docs: DataFrame, texts: DataFrame, forest: MinHashForest) -> DataFram
         .agg(F.collect_list(F.struct("name", "copies", "text")).alias("texts"))
     )
     own_blocks = F.explode(F.array_distinct(F.array("low", "high")))
-    sides = _meeting_blocks(blocks).withColumn("block", own_blocks)
+    sides = pairs.withColumn("block", own_blocks)
     return (
         join_summary(sides.hint("merge"), contents, "block")
         .repartition(shuffle_partitions(docs.sparkSession), "low", "high")

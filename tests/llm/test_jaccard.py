@@ -72,6 +72,26 @@ def test_one_row_of_each_class_stays(spark):
     assert rows_of(kept, "doc_id", "text") == [rows[5], rows[1], rows[3]]
 
 
+def test_circles_lose_no_class_and_join_none_wrongly(spark):
+    rows = similar_rows()
+    kept = drop_near_duplicates(documents(spark, rows), CRAMPED)
+    leaders = {class_id for _, class_id, _ in classes_plainly(rows)}
+    assert rows_of(kept, "doc_id") == in_order([(doc_id,) for doc_id in leaders])
+
+
+def test_a_huge_group_of_near_copies_is_dropped_in_linear_work(spark, monkeypatch):
+    n_texts, n_tiles, make_tiles = 600, [], jaccard._tiles
+
+    def counting_tiles(docs, texts, blocks, pairs):
+        n_tiles.append(pairs.count())
+        return make_tiles(docs, texts, blocks, pairs)
+
+    monkeypatch.setattr(jaccard, "_tiles", counting_tiles)
+    rows = [(n, edited(prose("base", 200), n, 1)) for n in range(n_texts)]
+    assert rows_of(drop_near_duplicates(documents(spark, rows), CRAMPED), "doc_id") == [(0,)]
+    assert sum(n_tiles) < 2 * n_texts / CRAMPED.block_texts
+
+
 def test_prefixes_shorten_as_more_trees_are_crowded():
     forest = MinHashForest()
     depths = [forest.stop_depth(n) for n in range(forest.n_trees + 1)]
@@ -91,3 +111,4 @@ def test_shared_boilerplate_brings_few_texts_together(spark):
 
 def test_an_empty_table(spark):
     assert jaccard_classes(documents(spark, [])).collect() == []
+    assert drop_near_duplicates(documents(spark, [])).collect() == []
