@@ -11,7 +11,7 @@ from chatloom.functions.clock import shifted
 from chatloom.functions.wire import FIELDS, outbound_payload
 from chatloom.messaging.connections import OPEN_PERIOD, SOCKET, read_connections
 from chatloom.messaging.frames import read_accepted_frames
-from chatloom.messaging.ingest import store_frames, unseen_frames
+from chatloom.messaging.ingest import admit_frames, as_messages, unseen_frames
 from chatloom.operators.joins import join_summary
 from chatloom.operators.ordering import highest, tally, total
 from chatloom.operators.timeline import as_of, at_bounds, join_spans, within_span
@@ -73,25 +73,26 @@ def screen_lines(
     """The lines that each connection showed: its room's history on joining, then live messages."""
     accepted = materialize(accepted.select(SENT_COLUMNS))
     connections = connections.select(*SOCKET, *OPEN_PERIOD)
-    histories = materialize(
+    line = F.struct("position", "username", "content", "date_added")
+    histories = (
         extend_histories(stored_histories(messages, rooms, users), accepted)
-    ).withColumnRenamed("slug", "url_room")
+        .groupBy(F.col("slug").alias("url_room"))
+        .agg(F.collect_list(line).alias("lines"))
+    )
 
     # What a room showed at any time is a leading part of its final history.
-    on_joining = (
-        connections.join(histories, "url_room")
-        .where(F.col("date_added") < F.col("joined_at"))
-        .select(*SOCKET, "position", F.lit("history").alias("origin"), "username", "content")
+    listeners = materialize(
+        join_summary(connections, histories, "url_room", "left")
+        .withColumn("lines", F.filter("lines", lambda line: line.date_added < F.col("joined_at")))
+        .withColumn("n_history", F.zeroifnull(F.array_size("lines")))
     )
-    history_times = histories.groupBy("url_room").agg(F.collect_list("date_added").alias("times"))
-    n_history = F.array_size(F.filter("times", lambda time: time < F.col("joined_at")))
-    listeners = join_summary(connections, history_times, "url_room", "left").select(
-        *connections.columns, F.zeroifnull(n_history).alias("n_history")
+    on_joining = listeners.select(*SOCKET, F.inline("lines")).select(
+        *SOCKET, "position", F.lit("history").alias("origin"), "username", "content"
     )
     visible = accepted.where(F.col("message") != "").select(
         "frame_id", "url_room", F.col("received_at").alias("at"), "username", "message"
     )
-    live = join_spans(materialize(listeners), visible, ["url_room"], OPEN_PERIOD, "frame_id")
+    live = join_spans(listeners.drop("lines"), visible, ["url_room"], OPEN_PERIOD, "frame_id")
     return on_joining.union(
         live.select(
             *SOCKET, F.col("n_history") + F.col("nth"), F.lit("live"), "username", "message"
@@ -136,8 +137,9 @@ def message_fanout(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     frames, users, rooms = read_tables(spark, data_dir, "frames", "users", "rooms")
     with Store(spark, output_dir).transaction() as store:
-        accepted = store_frames(store, unseen_frames(store, frames), users, rooms)
-        store.append("sent_frames", accepted.select(SENT_COLUMNS))
+        accepted = admit_frames(store, unseen_frames(store, frames), users, rooms)
+        sent = store.append("sent_frames", accepted[[*SENT_COLUMNS, "id", "room_id", "user_id"]])
+        store.append("messages", as_messages(sent))
         deliveries = deliver(store.read("sent_frames"), read_connections(spark, data_dir))
         return store.replace("deliveries", deliveries).drop("payload")
 

@@ -30,13 +30,13 @@ def unseen_frames(store: Snapshot, frames: DataFrame) -> DataFrame:
     return unseen(store, LEDGER, frames, ["frame_id"], "received_at")
 
 
-def store_frames(
+def admit_frames(
     store: Transaction, frames: DataFrame, users: DataFrame, rooms: DataFrame, ledger: str = LEDGER
 ) -> DataFrame:
-    """Append distinct, new frames to the ledger, and each to the messages or the quarantine.
+    """Append distinct, new frames to the ledger, and the rejected ones to the quarantine.
 
     Names are resolved and ids given on narrow rows, and the text is attached last. Returns the
-    accepted frames, decoded.
+    accepted frames, decoded, which the caller must add to the messages.
     """
     decoded = materialize(with_decoded_fields(frames))
     claims = decoded.select("frame_id", "received_at", "status", "username", "room")
@@ -48,11 +48,19 @@ def store_frames(
     def frames_where(condition: Column) -> DataFrame:
         return outcomes.where(condition).join(decoded.drop("received_at", "status"), "frame_id")
 
-    store.append("messages", as_messages(frames_where(is_accepted)))
     store.append(QUARANTINE, frames_where(~is_accepted).select(*columns_of("frames"), "status"))
     return frames_where(is_accepted)
 
 
+def store_frames(
+    store: Transaction, frames: DataFrame, users: DataFrame, rooms: DataFrame, ledger: str = LEDGER
+) -> DataFrame:
+    """Admit distinct, new frames, append the accepted ones to the messages and return them."""
+    accepted = admit_frames(store, frames, users, rooms, ledger)
+    store.append("messages", as_messages(accepted))
+    return accepted
+
+
 def frames_as_stored(store: Snapshot, ledger: str = LEDGER) -> DataFrame:
     """Each ``frame_id`` of a ledger with its ``status`` and, if it was accepted, its message."""
     outcomes = store.read(ledger)
