@@ -17,13 +17,26 @@ from chatloom.operators.ordering import highest, tally, total
 from chatloom.operators.timeline import as_of, at_bounds, join_spans, within_span
 from chatloom.rooms.history import HISTORY_LENGTH, extend_histories, stored_histories
 from chatloom.sources.scratch import materialize
-from chatloom.sources.store import Store
+from chatloom.sources.store import Store, Transaction
 from chatloom.sources.tables import read_tables
 
 SENT_COLUMNS = ["frame_id", "url_room", "received_at", *FIELDS]
 DELIVERY_COLUMNS = ["frame_id", "channel_id", "received_at", *FIELDS]
 
 
+def store_sent_frames(
+    store: Transaction, frames: DataFrame, users: DataFrame, rooms: DataFrame
+) -> DataFrame:
+    """Admit distinct, new frames, and append the accepted ones to ``sent_frames`` and the messages.
+
+    Their text is attached once for both tables. Returns the new sent frames as written.
+    """
+    accepted = admit_frames(store, frames, users, rooms)
+    sent = store.append("sent_frames", accepted.select(*SENT_COLUMNS, "id", "room_id", "user_id"))
+    store.append("messages", as_messages(sent))
+    return sent
+
+
 def deliver(accepted: DataFrame, connections: DataFrame) -> DataFrame:
     """One row per frame and receiving ``channel_id``, the sender's included.
 
@@ -137,9 +150,7 @@ def message_fanout(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     frames, users, rooms = read_tables(spark, data_dir, "frames", "users", "rooms")
     with Store(spark, output_dir).transaction() as store:
-        accepted = admit_frames(store, unseen_frames(store, frames), users, rooms)
-        sent = store.append("sent_frames", accepted[[*SENT_COLUMNS, "id", "room_id", "user_id"]])
-        store.append("messages", as_messages(sent))
+        store_sent_frames(store, unseen_frames(store, frames), users, rooms)
         deliveries = deliver(store.read("sent_frames"), read_connections(spark, data_dir))
         return store.replace("deliveries", deliveries).drop("payload")
 

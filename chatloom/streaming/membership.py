@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from chatloom.functions.clock import or_forever, utc_day
 from chatloom.messaging.connections import SOCKET
-from chatloom.messaging.delivery import DELIVERY_COLUMNS, SENT_COLUMNS, deliver
-from chatloom.messaging.ingest import store_frames
+from chatloom.messaging.delivery import DELIVERY_COLUMNS, deliver, store_sent_frames
 from chatloom.operators.incremental import Period, correct, corrected, upsert
 from chatloom.operators.joins import join_summary
 from chatloom.operators.ordering import scan, total
@@ -125,8 +124,7 @@ def store_and_deliver(
     store: Transaction, frames: DataFrame, users: DataFrame, rooms: DataFrame
 ) -> None:
     """Store new frames as messages, and add their ``deliveries`` to the members at their time."""
-    accepted = store_frames(store, frames, users, rooms)
-    sent = store.append("sent_frames", accepted.select(SENT_COLUMNS))
+    sent = store_sent_frames(store, frames, users, rooms)
     since = Period.of(sent, "received_at").onwards()
     members = store.read("stays").where(F.col("left_at").isNull() | since.holds("left_at"))
     store.append("deliveries", deliver(sent, members))
