@@ -205,11 +205,21 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _reassembled(fragments: Iterator[tuple[str, bytes]]) -> Iterator[tuple[dict[str, str], bytes]]:
     """The fields and block of each record, from files that were split wherever the magic stands.
 
-    A payload may hold the magic too. Its record's stated length shows which fragments belong to it.
+    An address or a payload may hold the magic too. The blank line after a record's header and its
+    stated length show which fragments belong to it.
     """
+
+    def continuation(path: str) -> bytes:
+        next_path, more = next(fragments, (None, b""))
+        if next_path != path:
+            raise ValueError(f"{path} ends inside a record")
+        return _MAGIC + more
+
     for path, fragment in fragments:
         if not fragment:
             continue
+        while _BLANK_LINE not in fragment:
+            fragment += continuation(path)
         head, _, rest = fragment.partition(_BLANK_LINE)
         lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
         fields = {name.lower(): value.strip() for name, _, value in lines}
@@ -217,10 +227,7 @@ def _reassembled(fragments: Iterator[tuple[str, bytes]]) -> Iterator[tuple[dict[
             raise ValueError(f"{path} has a record without a length")
         length, block = int(fields["content-length"]), bytearray(rest)
         while len(block) < length + len(_BLANK_LINE):
-            next_path, more = next(fragments, (None, b""))
-            if next_path != path:
-                raise ValueError(f"{path} ends inside a record")
-            block += _MAGIC + more
+            block += continuation(path)
         if block[length:].strip(_BLANK_LINE):
             raise ValueError(f"{path} has a record that is longer than it states")
         yield fields, bytes(block[:length])

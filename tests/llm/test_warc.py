@@ -78,8 +78,17 @@ def test_archives_can_be_restored_and_deduplicated_anew(spark, archives, output_
     assert (10, "revisit") in rows_of(records.select("page_id", "record_type"))
 
 
-def test_a_cut_off_record_is_an_error(spark, tmp_path):
-    corrupted = b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 99\r\n\r\ntoo short"
+def test_an_address_may_hold_the_start_of_a_record(spark, output_dir):
+    url = "http://example.org/WARC/1.1/WARC/1.WARC/1."
+    write_archives(pages_of(spark, [(1, url, LARGE), (2, url, LARGE)]), output_dir)
+    resolved = resolve_revisits(read_records(spark, output_dir))
+    assert rows_of(resolved, "page_id", "refers_to", "url") == [(1, 2, url), (2, None, url)]
+
+
+@pytest.mark.parametrize("rest", [b"", b"\r\n\r\ntoo short"])
+def test_a_cut_off_record_is_an_error(spark, tmp_path, rest):
+    # A made-up record that breaks off in its header or in its block.
+    corrupted = b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 99" + rest
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(corrupted))
     with pytest.raises(PythonException, match="ends inside a record"):
         read_records(spark, str(tmp_path)).collect()
