@@ -3,7 +3,8 @@
 Each language has its own probabilities for the same pieces. The probability of a text is the sum
 over all its segmentations, which the forward algorithm computes. Texts are read in lower case with
 one blank before each word. No piece spans two words, so that sum is a product over the words, and
-each distinct word of a batch is worked out once.
+each distinct word of a batch is worked out once. Words factor further wherever no piece can span
+two bytes, which keeps the lattices of scripts without spaces short.
 
 Training is expectation maximisation over the word counts of all labelled documents. Spark sums the
 expected piece counts, and only those, at most languages times pieces, are collected.
@@ -99,13 +100,13 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({**names, "n": counts})
 
 
-def _lattices(trie: PieceTrie, words: pa.Array) -> Iterator[tuple[slice, Lattice]]:
-    """The lattices of the words, each with a blank before it, in parts of bounded size."""
-    spaced = pc.binary_replace_slice(words, 0, 0, " ")
-    offsets = offsets_of(pc.binary_length(spaced).to_numpy())
+def _lattices(trie: PieceTrie, words: pa.Array) -> Iterator[tuple[np.ndarray, Lattice]]:
+    """The stretches of the words, each word after a blank, in parts: their words and lattice."""
+    stretches, word_of = trie.stretches(pc.binary_replace_slice(words, 0, 0, " "))
+    offsets = offsets_of(pc.binary_length(stretches).to_numpy())
     firsts = np.flatnonzero(starts_run(offsets[:-1] // _LATTICE_BYTES)).tolist()
-    for part in map(slice, firsts, [*firsts[1:], len(words)]):
-        yield part, Lattice(trie, spaced[part])
+    for part in map(slice, firsts, [*firsts[1:], len(stretches)]):
+        yield word_of[part], Lattice(trie, stretches[part])
 
 
 def _reestimated(model: LanguageModel, word_counts: DataFrame) -> LanguageModel:
@@ -117,8 +118,8 @@ def _reestimated(model: LanguageModel, word_counts: DataFrame) -> LanguageModel:
             for language, name in enumerate(model.languages):
                 rows = batch.filter(pc.equal(batch["lang"], name))
                 log_probs, weights = model.log_probs[:, language], rows["n"].to_numpy()
-                for part, lattice in _lattices(model.trie, rows["word"]):
-                    counts[:, language] += lattice.expected_counts(log_probs, weights[part])
+                for word_of, lattice in _lattices(model.trie, rows["word"]):
+                    counts[:, language] += lattice.expected_counts(log_probs, weights[word_of])
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts.flat[cells]})
 
@@ -134,9 +135,10 @@ def _reestimated(model: LanguageModel, word_counts: DataFrame) -> LanguageModel:
 def _posteriors(model: LanguageModel, texts: pa.Array) -> np.ndarray:
     """For each text the probability of each language."""
     words, occurrences, rows = split_words(pc.utf8_lower(texts))
-    by_word = np.empty((len(model.languages), len(words)))
-    for part, lattice in _lattices(model.trie, words):
-        by_word[:, part] = lattice.log_likelihoods(model.log_probs).T
+    by_word = np.zeros((len(model.languages), len(words)))
+    for word_of, lattice in _lattices(model.trie, words):
+        firsts, by_stretch = starts_run(word_of), lattice.log_likelihoods(model.log_probs)
+        by_word[:, word_of[firsts]] += np.add.reduceat(by_stretch, np.flatnonzero(firsts)).T
     joint = np.tile(model.log_priors, (len(texts), 1))
     for language, likelihoods in enumerate(by_word):
         joint[:, language] += np.bincount(rows, likelihoods[occurrences], len(texts))

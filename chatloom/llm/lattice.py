@@ -25,6 +25,22 @@ class PieceTrie:
         self._steps = np.array([-1] + [states[p[:-1]] << 8 | p[-1] for p in levelled[1:]])
         self._piece_at = np.full(len(states), -1, np.int32)
         self._piece_at[[states[piece] for piece in pieces]] = np.arange(len(pieces))
+        self._in_some_piece = np.zeros((256, 256), bool)
+        self._in_some_piece.flat[[p[-2] << 8 | p[-1] for p in levelled if len(p) > 1]] = True
+
+    def stretches(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Cut words between all pairs of bytes that no piece holds, as every segmentation must.
+
+        Returns the stretches and each one's word, whose probability is the product of theirs.
+        """
+        data, offsets = flat_bytes(words)
+        is_bound = np.zeros(len(data) + 1, bool)
+        is_bound[1:-1] = ~self._in_some_piece[data[:-1], data[1:]]
+        is_bound[offsets] = True
+        bounds = np.flatnonzero(is_bound)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+        word_of = np.searchsorted(offsets, bounds[:-1], "right") - 1
+        return pa.Array.from_buffers(pa.large_binary(), len(word_of), buffers), word_of
 
     def occurrences(self, data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, ...]:
         """The start, stop and number of every piece in ``data`` that stops by its start's limit."""
@@ -74,8 +90,10 @@ class Lattice:
         distances = np.abs(targets - origins[self._word_of])
         order = np.argsort(distances << 32 | targets)
         sources, targets, pieces = sources[order], targets[order], self._pieces[order]
-        for first, stop in pairwise(np.cumsum(np.bincount(distances))):
-            paths = totals[sources[first:stop]] + log_probs[pieces[first:stop]]
-            groups = np.flatnonzero(starts_run(targets[first:stop]))
-            totals[targets[first + groups]] = np.logaddexp.reduceat(paths, groups)
+        # The edges into one node are a group, and the groups at one distance a level.
+        groups, levels = np.flatnonzero(starts_run(targets)), np.cumsum(np.bincount(distances))
+        nodes, places = targets[groups], groups - levels[distances[order[groups]] - 1]
+        for (first, low), (stop, high) in pairwise(zip(levels, np.searchsorted(groups, levels))):
+            paths = totals.take(sources[first:stop], 0) + log_probs.take(pieces[first:stop], 0)
+            totals[nodes[low:high]] = np.logaddexp.reduceat(paths, places[low:high])
         return totals

@@ -39,6 +39,19 @@ def test_the_lattice_sums_over_all_segmentations():
     assert lattice.expected_counts(np.log(probabilities), weights) == pytest.approx(counts)
 
 
+def test_cutting_words_where_no_piece_spans_changes_no_sum():
+    trie, words = PieceTrie(PIECES), pa.array(["abaaébbbbxab", "a", "baab"])
+    stretches, word_of = trie.stretches(words)
+    assert b"|".join(stretches.to_pylist()).decode() == "aba|a|é|bbbb|x|ab|a|ba|ab"
+    log_probs = np.log(np.random.default_rng(0).dirichlet(np.ones(len(PIECES))))
+    whole, cut, weights = Lattice(trie, words), Lattice(trie, stretches), np.array([1, 2, 3])
+    likelihoods = np.bincount(word_of, cut.log_likelihoods(log_probs))
+    assert likelihoods == pytest.approx(whole.log_likelihoods(log_probs))
+    counts = cut.expected_counts(log_probs, weights[word_of])
+    assert counts == pytest.approx(whole.expected_counts(log_probs, weights))
+    assert len(trie.stretches(words.filter([False] * 3))[0]) == 0
+
+
 def test_held_out_accuracy(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     held_out = document_languages(spark, small_dir).where("held_out").join(docs, "doc_id")
