@@ -64,15 +64,24 @@ def predict(network: Network, texts: Sequence[bytes]) -> np.ndarray:
     return ForwardPass(network, texts).probabilities
 
 
-def fit(texts: Sequence[bytes], labels: np.ndarray, epochs: int, seed: int = 0) -> Network:
-    """Minimise the cross-entropy with AdamW. A small sample gets more than ``epochs`` passes."""
+def fit(
+    texts: Sequence[bytes], labels: np.ndarray, epochs: int, turn_bytes: int, seed: int = 0
+) -> Network:
+    """Minimise the cross-entropy with AdamW. A small sample gets more than ``epochs`` passes.
+
+    A text of n times ``turn_bytes`` takes only one in n of its turns, and is then read whole.
+    """
     network, random = untrained(seed), np.random.default_rng(seed)
     if not texts:
         return network
+    lengths, (turns,) = np.array([len(text) for text in texts]), random.spawn(1)
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
     n_steps = max(_MIN_STEPS, epochs * len(texts) // _TEXTS_PER_STEP)
     for step in range(1, n_steps + 1):
         batch = random.integers(len(texts), size=_TEXTS_PER_STEP)
+        batch = batch[lengths[batch] * turns.random(len(batch)) <= turn_bytes]
+        if not len(batch):
+            continue
         gradients = ForwardPass(network, [texts[i] for i in batch]).gradients(labels[batch])
         rate = _LEARNING_RATE * (1 - step / n_steps)
         for weights, gradient, mean, square in zip(network, gradients, means, squares):
@@ -91,8 +100,7 @@ class ForwardPass:
         lengths = np.array([len(text) for text in texts])
         self._chunks, self._text_of, self._shares = _cut_into_chunks(texts, lengths)
         firsts = np.searchsorted(self._text_of, np.arange(len(texts)))
-        blocks = np.split(self._chunks, range(_CHUNKS_AT_ONCE, len(self._chunks), _CHUNKS_AT_ONCE))
-        pooled = np.concatenate([self._max_pooled(block) for block in blocks])
+        pooled = np.concatenate([self._max_pooled(block) for block in _in_blocks(self._chunks)])
         self._features = np.maximum(0, pooled + network.filter_bias)
         self._peaks = np.maximum.reduceat(self._features, firsts)
         means = np.add.reduceat(self._features * self._shares, firsts)
@@ -114,15 +122,7 @@ class ForwardPass:
         d_features = d_means * self._shares + d_peaks * is_peak / n_peaks[self._text_of]
         d_pooled = d_features * (self._features > 0)
 
-        # Only the bytes under each filter's best place in a chunk matter. Their gradients are
-        # summed by byte value, place in the filter and filter.
-        responses = network.filters.T @ self._windows(self._chunks).transpose(0, 2, 1).copy()
-        places = responses.argmax(axis=2)[:, None, :] + np.arange(FILTER_WIDTH)[:, None]
-        seen = np.take_along_axis(self._chunks, places.reshape(len(places), -1), axis=1)
-        cells = seen.astype(np.int64) * seen.shape[1] + np.arange(seen.shape[1])
-        d_cells = np.bincount(
-            cells.ravel(), np.tile(d_pooled, FILTER_WIDTH).ravel(), 256 * seen.shape[1]
-        ).reshape(256, FILTER_WIDTH, N_FILTERS)
+        d_cells = sum(map(self._by_byte, _in_blocks(self._chunks), _in_blocks(d_pooled)))
         filters = network.filters.reshape(FILTER_WIDTH, EMBEDDING_SIZE, N_FILTERS)
         return Network(
             embedding=np.tensordot(d_cells, filters, ([1, 2], [0, 2])),
@@ -134,6 +134,19 @@ class ForwardPass:
             output_bias=d_logits.sum(keepdims=True),
         )
 
+    def _by_byte(self, chunks: np.ndarray, d_pooled: np.ndarray) -> np.ndarray:
+        """Gradients of pooled features, summed by byte value, place in the filter and filter.
+
+        Only the bytes under each filter's best place in a chunk matter.
+        """
+        responses = self._network.filters.T @ self._windows(chunks).transpose(0, 2, 1).copy()
+        places = responses.argmax(axis=2)[:, None, :] + np.arange(FILTER_WIDTH)[:, None]
+        seen = np.take_along_axis(chunks, places.reshape(len(places), -1), axis=1)
+        cells = seen.astype(np.int64) * seen.shape[1] + np.arange(seen.shape[1])
+        return np.bincount(
+            cells.ravel(), np.tile(d_pooled, FILTER_WIDTH).ravel(), 256 * seen.shape[1]
+        ).reshape(256, FILTER_WIDTH, N_FILTERS)
+
     def _windows(self, chunks: np.ndarray) -> np.ndarray:
         """For each chunk and place, the embeddings of the bytes under a filter, side by side."""
         embedded = self._network.embedding.take(chunks, axis=0).reshape(len(chunks), -1)
@@ -147,6 +160,10 @@ class ForwardPass:
         return best
 
 
+def _in_blocks(rows: np.ndarray) -> list[np.ndarray]:
+    return np.split(rows, range(_CHUNKS_AT_ONCE, len(rows), _CHUNKS_AT_ONCE))
+
+
 def _cut_into_chunks(texts: Sequence[bytes], lengths: np.ndarray) -> tuple[np.ndarray, ...]:
     """All chunks as rows of bytes, with the index of each one's text and its share of that text."""
     chunk_bytes = CHUNK_STRIDE + FILTER_WIDTH - 1

@@ -21,14 +21,17 @@ def train_quality_model(
     sample_rows: int = 4096,
     sample_bytes: int = 32 << 20,
     epochs: int = 4,
+    turn_bytes: int = 64 << 10,
     seed: int = 0,
 ) -> Network:
     """Fit the network to the ``quality``, 0 or 1, that ``labels`` gives by ``doc_id``.
 
     The sample is a repeatable draw of at most ``sample_rows`` labelled ids, whose whole texts may
-    add up to at most ``sample_bytes``. Several labels of one id count as their mean, and of several
-    texts the smallest counts. Null ids and labels are ignored. Without any labelled text, the
-    network scores everything one half.
+    add up to at most ``sample_bytes``. The fit visits a text longer than ``turn_bytes`` less often,
+    in proportion, so that a few huge texts cannot take up all its time.
+
+    Several labels of one id count as their mean, and of several texts the smallest counts. Null ids
+    and labels are ignored. Without any labelled text, the network scores everything one half.
     """
     drawn = (
         labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
@@ -54,7 +57,8 @@ def train_quality_model(
         )
         sample = examples.join(F.broadcast(fitting), "doc_id").toArrow()
     sample = sample.sort_by([("draw", "ascending"), ("doc_id", "ascending")])
-    return convnet.fit(sample["data"].to_pylist(), np.array(sample["label"]), epochs, seed)
+    texts, targets = sample["data"].to_pylist(), np.array(sample["label"])
+    return convnet.fit(texts, targets, epochs, turn_bytes, seed)
 
 
 def score_quality(docs: DataFrame, network: Network) -> DataFrame:

@@ -32,7 +32,9 @@ def samples(monkeypatch) -> list[dict[bytes, float]]:
     return seen
 
 
-def test_gradients_equal_finite_differences(network):
+@pytest.mark.parametrize("chunks_at_once", [2, 512])
+def test_gradients_equal_finite_differences(network, monkeypatch, chunks_at_once):
+    monkeypatch.setattr(convnet, "_CHUNKS_AT_ONCE", chunks_at_once)
     texts, labels = [b"", b"ab" * 300, prose(0, 99).encode()], np.array([0, 0.5, 1])
 
     def loss(weights: Network) -> float:
@@ -52,6 +54,20 @@ def test_every_place_of_a_long_text_counts(network):
     assert all(abs(score - base) > 1e-6 for score in others)
 
 
+def test_a_huge_text_is_learned_whole_without_taking_over_the_fit(monkeypatch):
+    lengths, texts = [], [b"good words", b"#" * 100_000]
+
+    def recorded(network: Network, batch: list[bytes]) -> ForwardPass:
+        lengths.extend(map(len, batch))
+        return ForwardPass(network, batch)
+
+    monkeypatch.setattr(convnet, "ForwardPass", recorded)
+    network = convnet.fit(texts, np.array([1, 0]), epochs=1, turn_bytes=1000)
+    assert set(lengths) == {10, 100_000} and np.mean(lengths) < 2000
+    good, bad = predict(network, texts)
+    assert bad < 0.5 < good
+
+
 def test_held_out_accuracy(spark, large_dir):
     labels = spark.read.parquet(f"{large_dir}/labels.parquet")
     held_out = quality_scores(spark, large_dir).where("held_out").join(labels, "doc_id")
