@@ -61,14 +61,15 @@ class Mix:
     def apply(self, docs: DataFrame) -> DataFrame:
         """The rows that the mix was planned for, once per use, with their ``epoch`` and ``slot``.
 
-        The one document in which a source reaches its target is cut after that word. Rows that
-        agree in id, source and text all take their other columns from one of them.
+        They come in the order of the mix, each where its first word stands, so every file written
+        from them is a stretch that holds the weights. The one document in which a source reaches
+        its target is cut after that word. Rows that agree in id, source and text all take their
+        other columns from one of them.
         """
         key = unused_name(docs)
         name = f"{key}use"
-        figures = F.struct(
-            "epoch", "size", F.min("slot").alias("slot"), F.sum("n_words").alias("n_words")
-        )
+        start = F.min("slot").alias("slot"), F.min_by("place", "slot").alias("place")
+        figures = F.struct("epoch", "size", *start, F.sum("n_words").alias("n_words"))
         uses = (
             self.pieces.groupBy("key", "row_id", "epoch", "size")
             .agg(figures.alias(name))
@@ -82,6 +83,7 @@ class Mix:
             docs.withColumn(key, document_key("source"))
             .dropDuplicates([key])
             .join(uses, key)
+            .orderBy(use["slot"], use["place"])
             .withColumns({"text": text, "epoch": use["epoch"], "slot": use["slot"]})
             .drop(key, name)
         )

@@ -80,6 +80,13 @@ def test_the_mixed_texts_hold_exactly_the_words_taken(spark, mix):
     assert held == +taken
 
 
+def test_the_mixed_texts_follow_the_schedule(spark, mix):
+    starts = mix.pieces.where("first_word = 0")
+    scheduled = [row[2:] for row in rows_of(starts, "slot", "place", "doc_id", "epoch")]
+    mixed = mix.apply(documents(spark, ROWS)).select("doc_id", "epoch")
+    assert [tuple(row) for row in mixed.collect()] == scheduled
+
+
 def test_a_source_without_weight_gives_nothing_even_if_the_budget_is_not_met(spark):
     docs = documents(spark, [(1, "a b c", "en", "good"), (2, prose(0, 50), "en", "bad")])
     mixed = plan_mix(docs, F.when(F.col("source") == "good", 1))
