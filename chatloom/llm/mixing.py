@@ -61,10 +61,10 @@ class Mix:
     def apply(self, docs: DataFrame) -> DataFrame:
         """The rows that the mix was planned for, once per use, with their ``epoch`` and ``slot``.
 
-        They come in the order of the mix, each where its first word stands, so every file written
-        from them is a stretch that holds the weights. The one document in which a source reaches
-        its target is cut after that word. Rows that agree in id, source and text all take their
-        other columns from one of them.
+        Each partition holds a random share of the documents in the order of the mix, so the text is
+        shuffled only once. Sort by ``slot`` for one order over all. The one document in which a
+        source reaches its target is cut after that word. Rows that agree in id, source and text all
+        take their other columns from one of them.
         """
         key = unused_name(docs)
         name = f"{key}use"
@@ -83,7 +83,7 @@ class Mix:
             docs.withColumn(key, document_key("source"))
             .dropDuplicates([key])
             .join(uses, key)
-            .orderBy(use["slot"], use["place"])
+            .sortWithinPartitions(use["slot"], use["place"])
             .withColumns({"text": text, "epoch": use["epoch"], "slot": use["slot"]})
             .drop(key, name)
         )

@@ -49,7 +49,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """List the documents in the order of the mix, each as often as it is used: up to twice."""
+    """Give each document a row per use, up to two, with every file in the order of the mix."""
     apply_defaults(spark)
     return _as_documents(plan_mix(docs, in_rotation(*SOURCE_WEIGHTS)).apply(docs), F.col("text"))
 

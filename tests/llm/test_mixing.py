@@ -2,12 +2,15 @@
 
 import math
 from collections import Counter
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from chatloom.llm.mixing import golden_step, in_rotation, plan_mix
+from chatloom.session import settings
 from tests.llm.corpus import documents, prose, words
 from tests.support import rows_of
 
@@ -80,11 +83,14 @@ def test_the_mixed_texts_hold_exactly_the_words_taken(spark, mix):
     assert held == +taken
 
 
-def test_the_mixed_texts_follow_the_schedule(spark, mix):
+def test_every_partition_of_the_mixed_texts_follows_the_schedule(spark, mix):
     starts = mix.pieces.where("first_word = 0")
     scheduled = [row[2:] for row in rows_of(starts, "slot", "place", "doc_id", "epoch")]
-    mixed = mix.apply(documents(spark, ROWS)).select("doc_id", "epoch")
-    assert [tuple(row) for row in mixed.collect()] == scheduled
+    mixed = mix.apply(documents(spark, ROWS)).select(F.spark_partition_id(), "doc_id", "epoch")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        parts = [[row[1:] for row in rows] for _, rows in groupby(mixed.collect(), itemgetter(0))]
+    assert len(parts) > 1 and sum(map(len, parts)) == len(scheduled)
+    assert all(part == [use for use in scheduled if use in part] for part in parts)
 
 
 def test_a_source_without_weight_gives_nothing_even_if_the_budget_is_not_met(spark):
