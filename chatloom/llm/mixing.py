@@ -79,8 +79,10 @@ class Mix:
         spaced_words = F.split("text", f"(?<={WORD_CHARACTER})(?={SPACE})")
         shortened = F.array_join(F.slice(spaced_words, 1, use["n_words"].cast("int")), "")
         text = F.when(use["n_words"] < use["size"], shortened).otherwise(F.col("text"))
+        # If the join had to cast this key to the stored one's type, it would shuffle the text anew.
+        like_stored = document_key("source").cast(uses.schema[key].dataType)
         return (
-            docs.withColumn(key, document_key("source"))
+            docs.withColumn(key, like_stored)
             .dropDuplicates([key])
             .join(uses, key)
             .orderBy(use["slot"], use["place"])

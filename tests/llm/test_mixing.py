@@ -2,12 +2,14 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from chatloom.llm.mixing import golden_step, in_rotation, plan_mix
+from chatloom.sources.scratch import materialize
 from tests.llm.corpus import documents, prose, words
 from tests.support import rows_of
 
@@ -87,6 +89,13 @@ def test_the_mixed_texts_follow_the_schedule(spark, mix):
     assert [tuple(row) for row in mixed.collect()] == scheduled
 
 
+def test_the_text_is_shuffled_once_to_join_and_once_to_sort(spark, mix, as_if_huge, capsys):
+    stored = replace(mix, pieces=materialize(mix.pieces))
+    stored.apply(materialize(documents(spark, ROWS))).explain()
+    # The two others gather the pieces into uses and bring those to the join.
+    assert capsys.readouterr().out.count("Exchange") == 4
+
+
 def test_a_source_without_weight_gives_nothing_even_if_the_budget_is_not_met(spark):
     docs = documents(spark, [(1, "a b c", "en", "good"), (2, prose(0, 50), "en", "bad")])
     mixed = plan_mix(docs, F.when(F.col("source") == "good", 1))
