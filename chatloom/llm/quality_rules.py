@@ -2,7 +2,8 @@
 
 Two kinds of rule apply. The base rules look at one text: it must have enough words and not repeat
 itself too much. The line rule looks across documents: a line that many documents of one host share
-is boilerplate and is removed, and a document that has little left is rejected.
+is boilerplate and is removed, and a document that has little left is rejected. Near copies share
+their lines too, so the rule leaves at least one of them its text.
 """
 
 from collections.abc import Callable
@@ -24,14 +25,24 @@ from chatloom.sources.scratch import materialize, materialize_result
 
 SYMBOL = "[#*$%&|<>]"
 WINDOW_WORDS = 5
+# Near copies share more than the first part of their windows, unrelated texts at most the second.
+NEAR_COPY_OVERLAP = 0.8
+UNRELATED_OVERLAP = 0.5
+# The overlap of texts with more windows than this is estimated from their smallest hashes.
+SKETCH_WINDOWS = 128
+
+_LINE = ["host", "line_hash"]
+_TEXT = ["host", "text_hash"]
+_WORD_COUNTS = ["n_words", "word_chars", "n_repeat_words"]
 
 
 @dataclass(frozen=True)
 class QualityLimits:
     """The limits of the rules.
 
-    A line is boilerplate if more than ``max_line_documents`` of a host's documents have it, and
-    more than ``max_line_share`` of them. Exact copies count as one document: they are a matter for
+    A line is boilerplate if more than ``max_line_documents`` of a host's documents have it,
+    however large the host is. A caller may exempt the lines in at most ``max_line_share`` of them;
+    by default none is exempt. Exact copies count as one document: they are a matter for
     deduplication, which keeps one. A document is depleted if boilerplate makes up more than
     ``max_removed_share`` of the characters in its words.
     """
@@ -39,7 +50,7 @@ class QualityLimits:
     min_words: int = 10
     max_repeat_percent: int = 20
     max_line_documents: int = 5
-    max_line_share: float = 0.01
+    max_line_share: float = 0.0
     max_removed_share: float = 0.8
 
 
@@ -56,21 +67,24 @@ def apply_quality_rules(
     ``base_failed`` or ``depleted``. Lines are compared in lower case, with runs of white space
     and of digits each taken as one.
 
+    A line that is frequent only because of a group of near copies is their content. It stays in
+    the group's first document, and in those that losing it would cut to a fragment without
+    depleting them, so that deduplication still finds them alike. The others are depleted.
+
     A null text has no words and fails the base rules. Null is a host of its own. Rows whose id is
     null or repeats are judged like any other. An empty table gives an empty table.
     """
     text = text_or_empty()
     key = F.struct("doc_id", F.xxhash64(host).alias("host"), F.xxhash64(text).alias("text_hash"))
-    removals = materialize_result(docs.sparkSession, lambda: _removals(docs, key, limits))
-    judged = annotate(with_fields(docs, text_measures(text)), key, removals).withColumns(
+    findings = materialize_result(docs.sparkSession, lambda: _findings(docs, key, limits))
+    measures = _measures(text, *map(F.col, _WORD_COUNTS))
+    judged = with_fields(annotate(docs, key, findings), measures).withColumns(
         {
             "removed_lines": F.coalesce("removed_lines", F.array()),
             "removed_chars": F.coalesce("removed_chars", F.lit(0)),
         }
     )
-    n_words = F.col("n_words")
-    repeats_itself = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
-    base_failed = (n_words < limits.min_words) | repeats_itself
+    base_failed = _fails_base_rules(F.col("n_words"), F.col("n_repeat_words"), limits)
     depleted = F.col("removed_chars") > limits.max_removed_share * F.col("word_chars")
     return judged.withColumns(
         {
@@ -89,21 +103,35 @@ def text_measures(text: Column) -> Column:
     characters, ``n_dup_lines`` the lines with a word that equal an earlier line, and
     ``n_repeat_words`` the words inside any run of five that occurs twice.
     """
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_CHARACTER))
 
     def measures(words: Column) -> Column:
-        counts = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_dup_lines": _let(lines, _n_duplicates),
-            "n_repeat_words": _n_repeat_words(words),
-        }
-        return F.struct(*[count.cast("bigint").alias(name) for name, count in counts.items()])
+        word_chars = F.length(F.concat_ws("", words))
+        return _measures(text, F.size(words), word_chars, _n_repeat_words(words))
 
     return _let(words_of(text), measures)
 
 
+def _measures(text: Column, n_words: Column, word_chars: Column, n_repeat_words: Column) -> Column:
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_CHARACTER))
+    counts = {
+        "n_words": n_words,
+        "word_chars": word_chars,
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
+        "n_dup_lines": _let(lines, _n_duplicates),
+        "n_repeat_words": n_repeat_words,
+    }
+    return F.struct(*[count.cast("bigint").alias(name) for name, count in counts.items()])
+
+
+def _fails_base_rules(n_words: Column, n_repeat_words: Column, limits: QualityLimits) -> Column:
+    repeats_itself = 100 * n_repeat_words > limits.max_repeat_percent * n_words
+    return (n_words < limits.min_words) | repeats_itself
+
+
+def _folded(text: Column) -> Column:
+    return F.regexp_replace(F.lower(text), "[0-9]+", "0")
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, even where it is used inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
@@ -145,23 +173,31 @@ def _n_repeat_words(words: Column) -> Column:
     )
 
 
-def _removals(docs: DataFrame, key: Column, limits: QualityLimits) -> DataFrame:
+def _findings(docs: DataFrame, key: Column, limits: QualityLimits) -> DataFrame:
+    """Each document's word counts and removals. One pass over its windows serves both."""
+    texts = docs.select(key.alias("key"), "text")
+    profiles = materialize(with_fields(texts, _profile(text_or_empty())).drop("text"))
+    counts = profiles.select("key", *_WORD_COUNTS).distinct()
+    return counts.join(_removals(texts, profiles, limits), "key", "left")
+
+
+def _removals(texts: DataFrame, profiles: DataFrame, limits: QualityLimits) -> DataFrame:
     """The ``removed_lines`` and ``removed_chars`` of each document that has boilerplate."""
     spaced = F.col("spaced")
     # Single blanks, which are most of the white space, need no replacing.
     odd_spacing = rf"{SPACE}{{2,}}|[\x09-\x0D]"
     lines = materialize(
-        docs.select(key.alias("key"), F.split(text_or_empty(), "\n").alias("lines"))
+        texts.select("key", F.split(text_or_empty(), "\n").alias("lines"))
         .select("key", F.posexplode_outer("lines").alias("number", "line"))
         .where(F.col("line").rlike(WORD_CHARACTER))
         .select("key", "number", F.trim(F.regexp_replace("line", odd_spacing, " ")).alias("spaced"))
         .select(
             "key",
             "number",
-            F.xxhash64(F.regexp_replace(F.lower(spaced), "[0-9]+", "0")).alias("line_hash"),
+            F.xxhash64(_folded(spaced)).alias("line_hash"),
             F.length(F.replace(spaced, F.lit(" "))).alias("n_chars"),
         )
-    ).withColumn("host", F.col("key.host"))
+    ).select("*", "key.host", "key.text_hash")
 
     n_documents = F.count_distinct("key.text_hash")
     hosts = lines.groupBy("host").agg(n_documents.alias("on_host"))
@@ -173,9 +209,11 @@ def _removals(docs: DataFrame, key: Column, limits: QualityLimits) -> DataFrame:
     boilerplate = join_summary(common, hosts, "host").where(
         F.col("with_line") > limits.max_line_share * F.col("on_host")
     )
+    frequent = materialize(join_summary(lines, boilerplate, _LINE, "left_semi"))
+    spared = _spared_lines(materialize(_holders(frequent, profiles, limits)), limits)
     no_chars = F.lit(0).cast("bigint")
     return (
-        join_summary(lines, boilerplate, ["host", "line_hash"], "left_semi")
+        join_summary(frequent, spared, [*_TEXT, "line_hash"], "left_anti")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("number", "n_chars"))).alias("removed"))
         .select(
@@ -186,6 +224,95 @@ def _removals(docs: DataFrame, key: Column, limits: QualityLimits) -> DataFrame:
     )
 
 
+def _profile(text: Column) -> Column:
+    """A struct of the word counts and, as ``sketch``, the smallest hashes of folded windows."""
+
+    def window_hashes(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - WINDOW_WORDS + 1))
+        hashes = F.transform(starts, lambda start: F.hash(F.slice(words, start, WINDOW_WORDS)))
+        return F.struct(
+            F.size(words).cast("bigint").alias("n_words"), F.array_distinct(hashes).alias("hashes")
+        )
+
+    def fields(found: Column) -> Column:
+        n_words, hashes = found["n_words"], found["hashes"]
+        all_differ = F.size(hashes) > n_words - WINDOW_WORDS
+        n_repeat_words = F.when(all_differ, 0).otherwise(_let(words_of(text), _n_repeat_words))
+        return F.struct(
+            n_words.alias("n_words"),
+            F.length(F.regexp_replace(F.replace(text, F.lit(" ")), SPACE, "")).alias("word_chars"),
+            n_repeat_words.alias("n_repeat_words"),
+            F.slice(F.sort_array(hashes), 1, SKETCH_WINDOWS).alias("sketch"),
+        )
+
+    return _let(_let(words_of(_folded(text)), window_hashes), fields)
+
+
+def _holders(frequent: DataFrame, profiles: DataFrame, limits: QualityLimits) -> DataFrame:
+    """One row per frequent line and distinct text, with the line's ``n_chars`` in all its places.
+
+    ``rank`` puts the texts that pass the base rules first, and then those with the smallest id.
+    """
+    uses = (
+        frequent.groupBy(*_TEXT, "line_hash", "number", "n_chars")
+        .agg(F.min("key.doc_id").alias("doc_id"))
+        .groupBy(*_TEXT, "line_hash")
+        .agg(F.min("doc_id").alias("doc_id"), F.sum("n_chars").alias("n_chars"))
+    )
+    texts = profiles.select("key.host", "key.text_hash", *_WORD_COUNTS, "sketch")
+    fails = _fails_base_rules(F.col("n_words"), F.col("n_repeat_words"), limits).alias("fails")
+    rank = F.struct(fails, F.isnull("doc_id").alias("lacks_id"), "doc_id", "text_hash")
+    return uses.join(texts.dropDuplicates(_TEXT), _TEXT).select(
+        *_TEXT, "line_hash", "n_chars", "word_chars", "sketch", rank.alias("rank")
+    )
+
+
+def _compared_with_models(holders: DataFrame) -> DataFrame:
+    """Each holder's ``overlap`` with its line's model, and whether it ``leads`` or is the model.
+
+    The model is the first of the holders that have the most common smallest hash. It is thus a
+    typical one, and a group of any size takes one comparison per member and line.
+    """
+    models = (
+        holders.groupBy(*_LINE, F.col("sketch")[0])
+        .agg(F.count("*").alias("votes"), F.min(F.struct("rank", "sketch")).alias("model"))
+        .groupBy(*_LINE)
+        .agg(F.min(F.struct(-F.col("votes"), "model"))["model"].alias("model"))
+    )
+    n_shared = F.size(F.array_intersect("sketch", "model.sketch"))
+    return join_summary(holders, models, _LINE).select(
+        *_TEXT,
+        "line_hash",
+        (n_shared / F.greatest(F.size("sketch"), F.size("model.sketch"))).alias("overlap"),
+        (F.col("rank") <= F.col("model.rank")).alias("leads"),
+    )
+
+
+def _spared_lines(holders: DataFrame, limits: QualityLimits) -> DataFrame:
+    """The frequent lines that a text keeps because they are the content of its near copies.
+
+    Most holders of such a line are near copies, and too few are unrelated to make it boilerplate.
+    """
+    compared = materialize(_compared_with_models(holders))
+    is_near = F.col("overlap") > NEAR_COPY_OVERLAP
+    n_unrelated = F.count_if(F.col("overlap") <= UNRELATED_OVERLAP)
+    mostly_near = 2 * F.count_if(is_near) > F.count("*")
+    content = (
+        compared.groupBy(*_LINE)
+        .agg((mostly_near & (n_unrelated <= limits.max_line_documents)).alias("is_content"))
+        .where("is_content")
+    )
+    depleted = F.sum("n_chars") > limits.max_removed_share * F.max("word_chars")
+    return (
+        join_summary(compared.where(is_near), content, _LINE, "left_semi")
+        .groupBy(*_TEXT)
+        .agg(F.collect_list("line_hash").alias("lines"), F.bool_and("leads").alias("leads"))
+        .join(holders.groupBy(*_TEXT).agg(depleted.alias("depleted")), _TEXT)
+        .where(F.col("leads") | ~F.col("depleted"))
+        .select(*_TEXT, F.explode("lines").alias("line_hash"))
+    )
+
+
 def _without_lines(text: Column, numbers: Column) -> Column:
     def remainder(lines: Column) -> Column:
         others = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)

@@ -4,7 +4,7 @@ import random
 from collections import Counter
 
 from chatloom.llm.quality_rules import QualityLimits, apply_quality_rules
-from tests.llm.corpus import documents, in_order, prose, words
+from tests.llm.corpus import documents, edited, in_order, prose, words
 from tests.support import rows_of
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -54,6 +54,35 @@ def test_copies_and_lines_within_the_limits_stay(spark):
     assert set(rows_of(result, "removed_chars", "kept", "host")) == {(0, True, "host")}
 
 
+def test_a_large_host_loses_its_rare_footers_but_keeps_one_near_copy(spark):
+    footer, rare, too_rare = (prose(name, 20) for name in ("footer", "rare", "too rare"))
+    body = f"{prose('first', 80)}\n{prose('second', 80)}"
+    clean = {n: prose(n, 30) for n in range(8000)}
+    clean |= {n: f"{clean[n]}\n{too_rare}" for n in range(200, 205)}
+    texts = clean | {n: f"{clean[n]}\n{footer}" for n in range(20)}
+    texts |= {n: f"{clean[n]}\n{rare}" for n in range(100, 106)}
+    texts |= {n: f"{body}\n{prose(n, 3)}\n{footer}" for n in range(9000, 9040)}
+    texts |= {9999: f"{footer}\nhi"}
+    result = apply_quality_rules(documents(spark, list(texts.items()))).where("kept")
+    expected = clean | {9000: f"{body}\n{prose(9000, 3)}"}
+    assert set(rows_of(result, "doc_id", "clean_text")) ^ set(expected.items()) == set()
+
+
+def test_the_near_copy_that_stays_passes_the_base_rules(spark):
+    body = prose("body", 200)
+    rows = [(0, f"{body}\n{'a ' * 60}")]
+    rows += [(n, f"{body}\n{prose(n, 3)}") for n in (None, *range(1, 9))]
+    result = apply_quality_rules(documents(spark, rows)).where("kept")
+    assert rows_of(result, "doc_id", "clean_text") == [rows[2]]
+
+
+def test_near_copies_are_not_cut_to_their_edited_lines(spark):
+    base = "\n".join(prose(n, 60) + " " for n in range(3))
+    rows = [(n, edited(base, n, 1)) for n in range(30)]
+    result = apply_quality_rules(documents(spark, rows)).where("kept")
+    assert rows_of(result, "doc_id", "clean_text") == rows
+
+
 def test_filtering_on_the_verdict_measures_once_and_runs_no_python(spark, small_dir, capsys):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     apply_quality_rules(docs).where("kept").explain()
