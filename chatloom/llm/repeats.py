@@ -12,6 +12,9 @@ Consecutive windows of one bucket travel together as a *segment*.
    suits them: the segments of a bucket are nearly alike.
 4. A bucket too large for a task goes through the same steps with a shorter reach, which splits it
    by more of its text. At a reach of one, a bucket is a single window.
+
+A minimum in words adds the few runs of that many words that are shorter than a window. These need
+no sorting: equal runs are found by their fingerprints.
 """
 
 from collections.abc import Callable, Iterator
@@ -41,6 +44,7 @@ def remove_repeats(
     docs: DataFrame,
     min_bytes: int = 400,
     *,
+    min_words: int | None = None,
     whole_characters: bool = False,
     bucket_bytes: int = 1 << 20,
 ) -> DataFrame:
@@ -50,16 +54,28 @@ def remove_repeats(
     remaining bytes. Every occurrence goes, also overlapping ones in a single text, and a match
     never crosses texts. With ``whole_characters`` the spans grow to character boundaries, so that
     ``kept`` is valid UTF-8. ``bucket_bytes`` bounds what a task sorts at once, not the result.
+    With ``min_words``, a repeated run of that many whole words goes too, however few its bytes.
 
-    A null text is empty, and a text shorter than ``min_bytes`` stays whole. Ids may be null or
+    A null text is empty, and a text shorter than every minimum stays whole. Ids may be null or
     repeat; a repeated row is a copy like any other. An empty table gives an empty table.
     """
     if min_bytes < 3 * TRIGGER_BYTES:
         raise ValueError(f"min_bytes must be at least {3 * TRIGGER_BYTES}")
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be at least 1")
     texts = docs.select(document_key().alias("key"), text_bytes().alias("data"))
-    found = materialize_result(
-        docs.sparkSession, lambda: _find_spans(texts, min_bytes, 2 * min_bytes // 3, bucket_bytes)
-    )
+
+    def find() -> DataFrame:
+        spans = _find_spans(texts, min_bytes, 2 * min_bytes // 3, bucket_bytes)
+        if min_words is None:
+            return spans
+        return (
+            spans.union(_repeated_short_runs(texts, min_words, min_bytes))
+            .groupBy("key")
+            .agg(F.sort_array(F.flatten(F.collect_set("spans"))).alias("spans"))
+        )
+
+    found = materialize_result(docs.sparkSession, find)
 
     @F.arrow_udf(f"spans {_SPANS}, kept binary")
     def cut(data: pa.Array, spans: pa.Array) -> pa.Array:
@@ -246,6 +262,47 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int
         yield share
 
 
+def _repeated_short_runs(texts: DataFrame, n_words: int, length: int) -> DataFrame:
+    """As ``key, spans``, each repeated run of ``n_words`` words in fewer than ``length`` bytes."""
+
+    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = flat_bytes(batch["data"])
+            rows, starts, stops = _short_runs(data, offsets, n_words, length)
+            raw = data.tobytes()
+            yield pa.record_batch(
+                {
+                    "key": batch["key"].take(rows),
+                    "start": starts - offsets[rows],
+                    "stop": stops - offsets[rows],
+                    "bucket": _hash_slices(xxhash.xxh64_intdigest, raw, starts, stops),
+                    "digest": _hash_slices(xxhash.xxh3_64_intdigest, raw, starts, stops),
+                }
+            )
+
+    numbers = "start long, stop long, bucket long, digest long"
+    runs = materialize(texts.mapInArrow(fingerprint, f"key {dict(texts.dtypes)['key']}, {numbers}"))
+    repeated = runs.groupBy("bucket", "digest").count().where(F.col("count") > 1)
+    return join_summary(runs, repeated, ["bucket", "digest"], "left_semi").select(
+        "key", F.array(F.struct("start", "stop")).alias("spans")
+    )
+
+
+def _short_runs(
+    data: np.ndarray, offsets: np.ndarray, n_words: int, length: int
+) -> tuple[np.ndarray, ...]:
+    """The text, start and stop of each run of ``n_words`` words in fewer than ``length`` bytes."""
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    goes_on = np.zeros(len(data) + 1, bool)
+    goes_on[1:-1] = in_word[:-1] & in_word[1:]
+    goes_on[offsets] = False
+    stops = np.flatnonzero(in_word & ~goes_on[1:])[n_words - 1 :] + 1
+    starts = np.flatnonzero(in_word & ~goes_on[:-1])[: len(stops)]
+    rows = np.searchsorted(offsets, starts, "right") - 1
+    is_short = (stops - starts < length) & (stops <= offsets[rows + 1])
+    return rows[is_short], starts[is_short], stops[is_short]
+
+
 def _cut_out(text: bytes, covered: list[dict[str, int]], whole_characters: bool) -> dict:
     """Merge sorted spans that touch, and join what lies between them."""
     spans, kept, done = [], [], 0

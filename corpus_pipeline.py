@@ -22,8 +22,9 @@ from chatloom.llm.vocabulary import read_ranks, vocabulary_file
 from chatloom.session import apply_defaults
 from chatloom.sources.scratch import materialize_result
 
-# About fifty words. A repeat of this length is a copied passage and not a turn of phrase.
+# A repeat of either length is a copied passage and not a turn of phrase.
 PASSAGE_BYTES = 250
+PASSAGE_WORDS = 51
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     apply_defaults(spark)
     rest = F.col("kept").cast("string")
     is_untouched = F.size("spans") == 0
-    cut = remove_repeats(docs, PASSAGE_BYTES, whole_characters=True)
+    cut = remove_repeats(docs, PASSAGE_BYTES, min_words=PASSAGE_WORDS, whole_characters=True)
     left = cut.where(is_untouched | rest.rlike(WORD_CHARACTER))
     return _as_documents(left, F.when(is_untouched, F.col("text")).otherwise(rest))
 

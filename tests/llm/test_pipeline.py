@@ -39,6 +39,20 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert [(n, b"".join(pieces[i] for i in ids).decode()) for n, ids in encoded] == mixed
 
 
+def test_a_passage_of_over_fifty_words_goes_however_few_its_bytes(spark, tmp_path):
+    def letters(seed: str, n_words: int) -> str:
+        return " ".join(word[0] for word in words(prose(seed, n_words, "abcdefgh")))
+
+    over, fifty, long = letters("over", 51), letters("fifty", 50), prose("long", 60, "abc")
+    long = long.replace(" ", "-")
+    texts = [f"één {over}\ntwo", f"three\t{over} four", over, f"<{long}>", f"[{long}]"]
+    whole = [f"five {fifty} six", f"seven {fifty} eight", over[:50], over[50:], f"x{over}"]
+    docs = documents(spark, list(enumerate(texts + whole))).coalesce(1)
+    result = STAGES["suffix_array_dedup"](spark, docs, str(tmp_path))
+    cut = [(0, "één \ntwo"), (1, "three\t four"), (3, "<>"), (4, "[]")]
+    assert rows_of(result, "doc_id", "text") == [*cut, *enumerate(whole, len(texts))]
+
+
 @pytest.mark.parametrize(
     ("name", "ids"),
     [
