@@ -6,10 +6,12 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatloom.operators.joins import join_summary
+from chatloom.operators.bloom import bloom_filter, might_contain
+from chatloom.operators.joins import join_summary, matching
 from chatloom.operators.ordering import group_size, position, scan
 from chatloom.sources.scratch import materialize
 
@@ -124,27 +126,79 @@ def match_any(texts: DataFrame, known: DataFrame, threshold: Fraction) -> DataFr
     A campaign puts countless variants into the same bucket. So a text is first compared with a
     single known one, from its smallest bucket, and then with the others in growing waves. It stops
     at its first match; a text without a match sees them all. Equal sets of terms go as one.
+
+    Most texts resemble no known one. They are ruled out first, by tests that lose no match, so
+    that neither all their band keys nor their chance pairs with known texts are shuffled.
     """
 
     def distinct(rows: DataFrame, name: str) -> DataFrame:
         return materialize(rows.groupBy(term_set).agg(F.min("id").alias(name)))
 
     term_set = F.sort_array("terms").alias("terms")
+    known = distinct(known, "known_id")
+    filed = materialize(
+        known.withColumns(_outline("known_")).select(
+            "known_id", "known_n_terms", "known_parity", _bucket(threshold)
+        )
+    )
+    texts = _plausible(texts.select("id", "terms"), filed, threshold)
     firsts = distinct(texts, "id")
-    matched = _match_distinct(firsts, distinct(known, "known_id"), threshold).join(firsts, "id")
+    matched = _match_distinct(firsts, known, filed, threshold).join(firsts, "id")
     return texts.select("id", term_set).join(matched.drop("id"), "terms").drop("terms")
 
 
-def _match_distinct(texts: DataFrame, known: DataFrame, threshold: Fraction) -> DataFrame:
-    bucket = F.explode(_band_keys(F.col("terms"), threshold)).alias("bucket")
-    filed = known.select("known_id", bucket).withColumn("draw", F.xxhash64("known_id", "bucket"))
+def _plausible(texts: DataFrame, filed: DataFrame, threshold: Fraction) -> DataFrame:
+    """The texts that share a bucket with a known one whose outline allows a match."""
+    outlined = texts.withColumns(_outline())
+    occupied = texts.sparkSession.sparkContext.broadcast(bloom_filter(filed, "bucket"))
+    meets = (F.col("bucket") == F.col("known_bucket")) & _could_reach(threshold)
+    outlines = materialize(
+        outlined.select("n_terms", "parity", _bucket(threshold, occupied))
+        .distinct()
+        .join(filed.withColumnRenamed("bucket", "known_bucket"), meets, "left_semi")
+        .select("n_terms", "parity")
+        .distinct()
+    )
+    occupied.unpersist()
+    return materialize(matching(outlined, outlines).select(texts.columns))
+
+
+def _outline(prefix: str = "") -> dict[str, Column]:
+    """A set in brief: ``n_terms``, and a ``parity`` of 64 bits, of which each term flips one."""
+
+    def flip(bits: Column, term: Column) -> Column:
+        place = term.bitwiseAND(63).cast("int")
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+
+    parity = F.aggregate("terms", F.lit(0).cast("long"), flip)
+    return {f"{prefix}n_terms": F.size("terms"), f"{prefix}parity": parity}
+
+
+def _could_reach(threshold: Fraction) -> Column:
+    """Whether the outlines of a text and a known one allow them to be similar enough.
+
+    Shared terms flip both parities alike, so each bit that differs takes a term of just one set.
+    """
+    n_terms, known_n_terms = F.col("n_terms"), F.col("known_n_terms")
+    differing_bits = F.bit_count(F.col("parity").bitwiseXOR(F.col("known_parity")))
+    unshared = F.greatest(differing_bits, F.abs(n_terms - known_n_terms))
+    sizes = n_terms + known_n_terms
+    return _reaches(threshold, F.shiftright(sizes - unshared, 1), sizes)
+
+
+def _match_distinct(
+    texts: DataFrame, known: DataFrame, filed: DataFrame, threshold: Fraction
+) -> DataFrame:
+    drawn = filed.withColumn("draw", F.xxhash64("known_id", "bucket"))
     buckets = materialize(
-        scan(materialize(filed), ["bucket"], ["draw"], place=position(), size=group_size())
+        scan(drawn, ["bucket"], ["draw"], place=position(), size=group_size()).drop("draw")
     )
     heads = buckets.where(F.col("place") == 1).select(
         "bucket", "size", F.col("known_id").alias("head")
     )
-    pending = materialize(texts.select("id", bucket).join(materialize(heads), "bucket"))
+    probes = texts.withColumns(_outline()).select("id", "n_terms", "parity", _bucket(threshold))
+    # Spark's size estimates ignore explodes, so without the hint it might broadcast the probes.
+    pending = materialize(probes.hint("merge").join(heads, "bucket"))
 
     likeliest = pending.groupBy("id").agg(
         F.min_by("head", F.struct("size", "head")).alias("known_id")
@@ -152,11 +206,12 @@ def _match_distinct(texts: DataFrame, known: DataFrame, threshold: Fraction) ->
     matches = materialize(_closest(likeliest, texts, known, threshold))
     tried, reach = 0, WAVE_GROWTH
     while True:
-        unmatched = pending.where(F.col("size") > tried).join(matches, "id", "left_anti")
-        if unmatched.isEmpty():
+        pending = materialize(pending.where(F.col("size") > tried).join(matches, "id", "left_anti"))
+        if pending.isEmpty():
             return matches
         wave = buckets.where(F.col("place").between(tried + 1, reach))
-        pairs = unmatched.join(wave, "bucket").select("id", "known_id").distinct()
+        met = pending.join(wave, "bucket").where(_could_reach(threshold))
+        pairs = met.select("id", "known_id").distinct()
         matches = matches.union(materialize(_closest(pairs, texts, known, threshold)))
         tried, reach = reach, reach * WAVE_GROWTH
 
@@ -183,8 +238,11 @@ def _reaches(threshold: Fraction, shared: Column, sizes: Column) -> Column:
     return shared.cast("long") * weight >= sizes.cast("long") * threshold.numerator
 
 
-def _band_keys(terms: Column, threshold: Fraction) -> Column:
-    """One hash per band of MinHash values, in as many bands as ``MISS_CHANCE`` calls for."""
+def _bucket(threshold: Fraction, occupied: Broadcast | None = None) -> Column:
+    """One ``bucket`` per band of MinHash values, in as many bands as ``MISS_CHANCE`` calls for.
+
+    Given a Bloom filter of the ``occupied`` buckets, those that it lacks make no row.
+    """
     width = max(1, math.floor(math.log(1 - MISS_CHANCE ** (1 / MAX_BANDS), threshold)))
     n_bands = math.ceil(math.log(MISS_CHANCE, 1 - float(threshold) ** width))
     multipliers = (
@@ -200,7 +258,9 @@ def _band_keys(terms: Column, threshold: Fraction) -> Column:
         for key, band in zip(keys, multipliers):
             for multiplier in band:
                 key += np.minimum.reduceat(hashes * multiplier, starts)
-        offsets = np.arange(0, keys.size + 1, n_bands, dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
+        keys = keys.T.view(np.int64)
+        wanted = might_contain(occupied.value, keys) if occupied else np.ones(keys.shape, bool)
+        offsets = np.append(0, np.cumsum(wanted.sum(axis=1))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, keys[wanted])
 
-    return band_keys(terms)
+    return F.explode(band_keys("terms")).alias("bucket")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from chatloom.operators import joins, similarity, timeline
+from chatloom.operators import bloom, joins, similarity, timeline
 from chatloom.operators.graphs import connected_components, find_roots
 from chatloom.operators.ids import highest_id, with_new_ids
 from chatloom.operators.joins import join_summary
@@ -182,6 +182,51 @@ def test_equal_texts_are_compared_once(spark, monkeypatch):
     assert match_any(copies, copies, Fraction(7, 10)).count() == 500 and n_pairs == [1]
 
 
+def term_sets(spark, sets):
+    rows = spark.createDataFrame(list(enumerate(sets)), "id bigint, terms array<bigint>")
+    return rows.withColumn("terms", F.transform("terms", lambda term: F.xxhash64(term)))
+
+
+def test_texts_that_only_share_buckets_make_no_pairs(spark, monkeypatch):
+    """All texts have 12 of their 20 terms in common, and just one is also a known one."""
+    compare, n_pairs = similarity._closest, []
+
+    def recorded(pairs, *arguments):
+        n_pairs.append(pairs.count())
+        return compare(pairs, *arguments)
+
+    monkeypatch.setattr(similarity, "_closest", recorded)
+    sets = [[*range(-12, 0), *range(8 * n, 8 * n + 8)] for n in range(599)]
+    matches = match_any(term_sets(spark, sets[:300]), term_sets(spark, sets[299:]), Fraction(7, 10))
+    assert rows_of(matches) == [(299, 0, 1.0)] and sum(n_pairs) < 100
+
+
+def test_buckets_without_a_known_text_make_hardly_any_rows(spark):
+    texts = term_sets(spark, [list(range(10 * n, 10 * n + 10)) for n in range(1000)])
+    filed = texts.where("id < 50").select("id", similarity._bucket(Fraction(7, 10)))
+    occupied = spark.sparkContext.broadcast(bloom.bloom_filter(filed, "bucket"))
+    probes = texts.select("id", similarity._bucket(Fraction(7, 10), occupied))
+    assert rows_of(probes.where("id < 50")) == rows_of(filed)
+    assert probes.where("id >= 50").count() < 950
+
+
+def test_outlines_allow_every_pair_right_at_the_threshold(spark):
+    shapes = [(n, own) for n in (1, 2, 3, 10, 40) for own in range(3 * n + 1)]
+    texts = term_sets(spark, [list(range(7 * n + own)) for n, own in shapes])
+    known = term_sets(spark, [list(range(own, 10 * n)) for n, own in shapes])
+    pairs = texts.withColumns(similarity._outline()).join(
+        known.withColumns(similarity._outline("known_")), "id"
+    )
+    assert pairs.where(similarity._could_reach(Fraction(7, 10))).count() == len(shapes)
+
+
+def test_an_overfull_bloom_filter_stays_bounded_and_loses_no_key(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "MAX_WORDS", 100)
+    keys = spark.range(2000).select(F.xxhash64("id").alias("key"))
+    words = bloom.bloom_filter(keys, "key")
+    assert len(words) == 100 and bloom.might_contain(words, keys.toArrow()["key"].to_numpy()).all()
+
+
 @pytest.mark.parametrize("keys", [[5, -3, 9], [2**63 - 1, -(2**63), 0]])
 def test_new_ids_are_unique_and_rise_with_the_keys(spark, keys):
     rows = spark.createDataFrame([(key,) for key in keys], "key bigint")
