@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatloom.llm import bpe, neighbours, warc
-from chatloom.llm.documents import in_fold, read_corpus_table, text_bytes
+from chatloom.llm.documents import document_key, in_fold, read_corpus_table, text_bytes
 from chatloom.llm.jaccard import jaccard_classes
 from chatloom.llm.language import identify_language, train_language_model
 from chatloom.llm.licenses import scan_licenses
@@ -16,12 +16,16 @@ from chatloom.llm.quality_model import score_quality, train_quality_model
 from chatloom.llm.quality_rules import apply_quality_rules
 from chatloom.llm.repeats import remove_repeats
 from chatloom.llm.vocabulary import read_ranks, vocabulary_file
-from chatloom.sources.scratch import scratch_path
+from chatloom.operators.joins import join_summary
+from chatloom.sources.scratch import materialize_result, scratch_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKEN_VOCABULARY = "byte_bpe_50k.tiktoken"
 LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 GOOD_QUALITY = 0.7
+# A repeat of either length is a copied passage and not a turn of phrase.
+PASSAGE_BYTES = 250
+PASSAGE_WORDS = 51
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,16 +41,29 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 400) -> DataFrame:
-    """Remove every long string that occurs twice, and report what is left of each document."""
+    """Remove every long string that occurs twice, and report what is left of each document.
+
+    A copied passage of short words may be under ``min_bytes`` and stay. So ``n_passage_bytes`` also
+    counts what repeats of ``PASSAGE_WORDS`` words or ``PASSAGE_BYTES`` bytes cover, removed or not.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
     n_bytes = F.length(text_bytes()).cast("bigint")
-    return remove_repeats(docs, min_bytes).select(
+    key, n_covered = document_key().alias("key"), n_bytes - F.length("kept")
+
+    def measure_passages() -> DataFrame:
+        cut = remove_repeats(docs, PASSAGE_BYTES, min_words=PASSAGE_WORDS)
+        return cut.select(key, n_covered.alias("n_passage_bytes")).distinct()
+
+    passages = materialize_result(spark, measure_passages)
+    report = remove_repeats(docs, min_bytes).select(
+        key,
         "doc_id",
         n_bytes.alias("n_bytes"),
-        (n_bytes - F.length("kept")).alias("n_removed"),
+        n_covered.alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    return join_summary(report, passages, "key").drop("key")
 
 
 def page_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from chatloom.cli import main
 from chatloom.llm.bpe import encode
 from chatloom.llm.documents import WORD_CHARACTER, read_corpus_table
 from chatloom.llm.jaccard import drop_near_duplicates
-from chatloom.llm.jobs import SOURCE_WEIGHTS, TOKEN_VOCABULARY
+from chatloom.llm.jobs import PASSAGE_BYTES, PASSAGE_WORDS, SOURCE_WEIGHTS, TOKEN_VOCABULARY
 from chatloom.llm.mixing import in_rotation, plan_mix
 from chatloom.llm.quality_rules import apply_quality_rules
 from chatloom.llm.repeats import remove_repeats
@@ -22,10 +22,6 @@ from chatloom.llm.vocabulary import read_ranks, vocabulary_file
 from chatloom.session import apply_defaults
 from chatloom.sources.scratch import materialize_result
 
-# A repeat of either length is a copied passage and not a turn of phrase.
-PASSAGE_BYTES = 250
-PASSAGE_WORDS = 51
-
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, and the boilerplate lines of the others."""

@@ -1,6 +1,7 @@
 """Suffix sorting against ``sorted``, and the removal of repeats against counting every window."""
 
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chatloom.llm.arrays import offsets_of
+from chatloom.llm.jobs import repeated_passages
 from chatloom.llm.prefix_free import suffix_array
 from chatloom.llm.repeats import _segments, remove_repeats
 from tests.llm.corpus import documents, edited, in_order, prose
@@ -86,5 +88,22 @@ def test_spans_can_grow_to_whole_characters(spark):
     assert rows_of(result, "kept", "data") == [(b"ab", "data"), (b"cd", "data")]
 
 
+def test_the_report_counts_copied_passages_that_are_too_short_to_remove(spark, tmp_path):
+    def numbered(letter: str, n_words: int) -> str:
+        return " ".join(f"{letter}{n:02}" for n in range(n_words))
+
+    passages = [numbered("a", 50), numbered("b", 51), numbered("c", 90), numbered("d", 101)]
+    rows = [(n, f"{edge} {text} {edge}") for n, text in enumerate(passages) for edge in "<>"]
+    docs = spark.createDataFrame([*rows, (None, None), (None, None)], "doc_id bigint, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    report = repeated_passages(spark, str(tmp_path))
+
+    counts = [(0, 203, 0, 0, 0), (1, 207, 0, 0, 203), (2, 363, 0, 0, 361), (3, 408, 406, 1, 406)]
+    assert rows_of(report.drop("kept_sha256")) == in_order([*counts, (None, 0, 0, 0, 0)] * 2)
+    kept = [*rows[:6], (3, "<<"), (3, ">>"), (None, ""), (None, "")]
+    digests = [(doc_id, sha256(text.encode()).hexdigest()) for doc_id, text in kept]
+    assert rows_of(report, "doc_id", "kept_sha256") == in_order(digests)
+
+
 def test_an_empty_table(spark):
     assert removed(documents(spark, [])) == []
