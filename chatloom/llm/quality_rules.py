@@ -77,8 +77,8 @@ def apply_quality_rules(
     text = text_or_empty()
     key = F.struct("doc_id", F.xxhash64(host).alias("host"), F.xxhash64(text).alias("text_hash"))
     findings = materialize_result(docs.sparkSession, lambda: _findings(docs, key, limits))
-    measures = _measures(text, *map(F.col, _WORD_COUNTS))
-    judged = with_fields(annotate(docs, key, findings), measures).withColumns(
+    # Measured before the join, the texts are shuffled only for a caller that goes on to use them.
+    judged = annotate(docs.withColumns(_measures(text)), key, findings).withColumns(
         {
             "removed_lines": F.coalesce("removed_lines", F.array()),
             "removed_chars": F.coalesce("removed_chars", F.lit(0)),
@@ -105,22 +105,24 @@ def text_measures(text: Column) -> Column:
     """
 
     def measures(words: Column) -> Column:
-        word_chars = F.length(F.concat_ws("", words))
-        return _measures(text, F.size(words), word_chars, _n_repeat_words(words))
+        counts = {
+            "n_words": F.size(words),
+            "word_chars": F.length(F.concat_ws("", words)),
+            **_measures(text),
+            "n_repeat_words": _n_repeat_words(words),
+        }
+        return F.struct(*[count.cast("bigint").alias(name) for name, count in counts.items()])
 
     return _let(words_of(text), measures)
 
 
-def _measures(text: Column, n_words: Column, word_chars: Column, n_repeat_words: Column) -> Column:
+def _measures(text: Column) -> dict[str, Column]:
+    """The counts for which a text need not be split into words."""
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_CHARACTER))
-    counts = {
-        "n_words": n_words,
-        "word_chars": word_chars,
-        "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-        "n_dup_lines": _let(lines, _n_duplicates),
-        "n_repeat_words": n_repeat_words,
+    return {
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOL)).cast("bigint"),
+        "n_dup_lines": _let(lines, _n_duplicates).cast("bigint"),
     }
-    return F.struct(*[count.cast("bigint").alias(name) for name, count in counts.items()])
 
 
 def _fails_base_rules(n_words: Column, n_repeat_words: Column, limits: QualityLimits) -> Column:
@@ -192,29 +194,30 @@ def _removals(texts: DataFrame, profiles: DataFrame, limits: QualityLimits) -> D
         .where(F.col("line").rlike(WORD_CHARACTER))
         .select("key", "number", F.trim(F.regexp_replace("line", odd_spacing, " ")).alias("spaced"))
         .select(
-            "key",
+            "key.*",
             "number",
             F.xxhash64(_folded(spaced)).alias("line_hash"),
             F.length(F.replace(spaced, F.lit(" "))).alias("n_chars"),
         )
-    ).select("*", "key.host", "key.text_hash")
+    )
 
-    n_documents = F.count_distinct("key.text_hash")
-    hosts = lines.groupBy("host").agg(n_documents.alias("on_host"))
-    common = (
+    n_documents = F.count_distinct("text_hash")
+    boilerplate = (
         lines.groupBy("host", "line_hash")
         .agg(n_documents.alias("with_line"))
         .where(F.col("with_line") > limits.max_line_documents)
     )
-    boilerplate = join_summary(common, hosts, "host").where(
-        F.col("with_line") > limits.max_line_share * F.col("on_host")
-    )
+    if limits.max_line_share:
+        hosts = lines.groupBy("host").agg(n_documents.alias("on_host"))
+        boilerplate = join_summary(boilerplate, hosts, "host").where(
+            F.col("with_line") > limits.max_line_share * F.col("on_host")
+        )
     frequent = materialize(join_summary(lines, boilerplate, _LINE, "left_semi"))
     spared = _spared_lines(materialize(_holders(frequent, profiles, limits)), limits)
     no_chars = F.lit(0).cast("bigint")
     return (
         join_summary(frequent, spared, [*_TEXT, "line_hash"], "left_anti")
-        .groupBy("key")
+        .groupBy(F.struct("doc_id", *_TEXT).alias("key"))
         .agg(F.sort_array(F.collect_set(F.struct("number", "n_chars"))).alias("removed"))
         .select(
             "key",
@@ -238,10 +241,11 @@ def _profile(text: Column) -> Column:
         n_words, hashes = found["n_words"], found["hashes"]
         all_differ = F.size(hashes) > n_words - WINDOW_WORDS
         n_repeat_words = F.when(all_differ, 0).otherwise(_let(words_of(text), _n_repeat_words))
+        word_chars = F.length(F.regexp_replace(F.replace(text, F.lit(" ")), SPACE, ""))
         return F.struct(
             n_words.alias("n_words"),
-            F.length(F.regexp_replace(F.replace(text, F.lit(" ")), SPACE, "")).alias("word_chars"),
-            n_repeat_words.alias("n_repeat_words"),
+            word_chars.cast("bigint").alias("word_chars"),
+            n_repeat_words.cast("bigint").alias("n_repeat_words"),
             F.slice(F.sort_array(hashes), 1, SKETCH_WINDOWS).alias("sketch"),
         )
 
@@ -255,7 +259,7 @@ def _holders(frequent: DataFrame, profiles: DataFrame, limits: QualityLimits) ->
     """
     uses = (
         frequent.groupBy(*_TEXT, "line_hash", "number", "n_chars")
-        .agg(F.min("key.doc_id").alias("doc_id"))
+        .agg(F.min("doc_id").alias("doc_id"))
         .groupBy(*_TEXT, "line_hash")
         .agg(F.min("doc_id").alias("doc_id"), F.sum("n_chars").alias("n_chars"))
     )
