@@ -85,7 +85,8 @@ def join_spans(
     The ``derived`` columns are computed once per event, after the sort and before the join.
     """
     merged = _merged(_edges(spans, bounds), events, events_first=False, event_order=F.col(event_id))
-    timeline = materialize(scan(merged, by, _ORDER, _seen=tally(~F.col(_IS_PROBE))))
+    counted = scan(merged, by, _ORDER, _seen=tally(~F.col(_IS_PROBE)))
+    timeline = materialize(counted, split_by=_IS_PROBE)
     seen, skipped, last = F.col("_seen"), F.col("_seen_at_start"), F.col("_seen_at_end")
     numbered = (
         timeline.where(~F.col(_IS_PROBE))

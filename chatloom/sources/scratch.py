@@ -20,6 +20,10 @@ _WRITE_OPTIONS = {
 }
 # Once a table is written, the shuffles behind it need not wait for a garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A task sorts its rows by folder once it has this many files open, which a flag never leads to.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+# Half of Parquet's default, so that two open files buffer no more than one otherwise does.
+_SPLIT_ROW_GROUP_BYTES = 64 * 2**20
 
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
@@ -62,13 +66,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, reader: SparkSession | None = None, *, split_by: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once into a scratch table, and read that in their own or another session.
 
     This cuts the lineage, like a checkpoint. Being Parquet, the result also prunes columns,
     is counted from its footers, and tells the planner its true size.
+
+    ``split_by`` names a boolean column. A filter on it then reads only the rows that it keeps.
     """
-    return _written(rows, scratch_path(rows.sparkSession), reader or rows.sparkSession)
+    path, reader = scratch_path(rows.sparkSession), reader or rows.sparkSession
+    if split_by is None:
+        return _written(rows, path, reader)
+    return _written_split(rows, path, reader, split_by)
 
 
 def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -82,3 +93,10 @@ def _written(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
     with settings(rows.sparkSession, _FREE_SHUFFLES):
         rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return reader.read.schema(rows.schema).parquet(path)
+
+
+def _written_split(rows: DataFrame, path: str, reader: SparkSession, flag: str) -> DataFrame:
+    writer = rows.write.options(**_WRITE_OPTIONS).partitionBy(flag)
+    with settings(rows.sparkSession, _FREE_SHUFFLES | _WRITE_UNSORTED):
+        writer.option("parquet.block.size", _SPLIT_ROW_GROUP_BYTES).parquet(path)
+    return reader.read.schema(rows.schema).parquet(path).select(rows.columns)

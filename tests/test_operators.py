@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from fractions import Fraction
 
 import pytest
@@ -15,6 +16,7 @@ from chatloom.operators.joins import join_summary
 from chatloom.operators.ordering import group_size, highest, lowest, position, previous, scan, total
 from chatloom.operators.similarity import match_any, similar_sets
 from chatloom.session import settings
+from chatloom.sources.scratch import materialize
 from tests.support import at, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
@@ -110,6 +112,31 @@ def test_spans_meet_exactly_their_events(spark, monkeypatch):
     assert rows_of(joined, "span", "nth", "event") == expected
 
 
+def test_each_side_of_a_span_join_reads_only_its_own_rows(spark, capsys):
+    spans = [("a", 1, at(0), None), ("a", 1, at(0), None), ("a", None, at(2), at(3))]
+    spans += [(None, 2, at(0), None), ("a", 3, at(1), at(1)), ("", 4, at(0), None)]
+    events = [("a", at(1), 1), ("a", at(2), 2), ("a", at(2), 2), (None, at(1), 3), ("", at(1), 4)]
+    joined = timeline.join_spans(
+        spark.createDataFrame(spans, "key string, span int, start timestamp, end timestamp"),
+        spark.createDataFrame(events, "key string, at timestamp, event bigint"),
+        ["key"],
+        ("start", "end"),
+        "event",
+    )
+    joined.explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"PartitionFilters: .*_is_probe", plan)) == plan.count("ReadSchema") == 2
+    expected = [(None, 1, 2), (None, 2, 2), (1, 1, 1), (1, 2, 2), (1, 3, 2), (4, 1, 4)]
+    assert rows_of(joined, "span", "nth", "event") == expected
+
+
+@pytest.mark.parametrize("rows", [[], [(True, 1)], [(None, 1), (False, None), (True, 3)]])
+def test_a_split_table_keeps_its_rows_and_columns(spark, rows):
+    table = spark.createDataFrame(rows, "_flag boolean, value int")
+    split = materialize(table, split_by="_flag")
+    assert split.dtypes == table.dtypes and rows_of(split) == rows
+
+
 def test_roots_of_a_long_chain_and_a_star(spark):
     chain = [(node, node - 1) for node in range(1, 700)]
     star = [(node, -1) for node in range(1000, 1100)]
