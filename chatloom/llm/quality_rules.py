Shuffle sketches per text, not per line (op9_quality_rules)

Symptom: the quality rules shuffled more data than they read.
Evidence: every frequent line carried its text's sketch of up to 128 hashes through two aggregations and a join.
Fix: choose each line's model on narrow rows, then attach sketches and compare once per text and model.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1119 -> 1148 s, shuffle 0.80 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.43 GB, longest task 48 -> 48 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 6910 -> 6612 s, shuffle 15.56 -> 6.64 GB, spill 0.00 -> 0.00 GB, read 23.92 -> 24.27 GB, longest task 111 -> 109 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 0.6 GB of input CPU 674 -> 724 s, shuffle 0.52 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.02 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -20,7 +20,7 @@ from chatloom.llm.documents import (
     with_fields,
     words_of,
 )
-from chatloom.operators.joins import join_summary
+from chatloom.operators.joins import join_summary, matching
 from chatloom.sources.scratch import materialize, materialize_result
 
 SYMBOL = "[#*$%&|<>]"
@@ -213,7 +213,7 @@ def _removals(texts: DataFrame, profiles: DataFrame, limits: QualityLimits) -> D
             F.col("with_line") > limits.max_line_share * F.col("on_host")
         )
     frequent = materialize(join_summary(lines, boilerplate, _LINE, "left_semi"))
-    spared = _spared_lines(materialize(_holders(frequent, profiles, limits)), limits)
+    spared = _spared_lines(materialize(_holders(frequent, profiles, limits)), profiles, limits)
     no_chars = F.lit(0).cast("bigint")
     return (
         join_summary(frequent, spared, [*_TEXT, "line_hash"], "left_anti")
@@ -263,41 +263,54 @@ def _holders(frequent: DataFrame, profiles: DataFrame, limits: QualityLimits) ->
         .groupBy(*_TEXT, "line_hash")
         .agg(F.min("doc_id").alias("doc_id"), F.sum("n_chars").alias("n_chars"))
     )
-    texts = profiles.select("key.host", "key.text_hash", *_WORD_COUNTS, "sketch")
+    min_hash = F.col("sketch")[0].alias("min_hash")
+    texts = profiles.select("key.host", "key.text_hash", *_WORD_COUNTS, min_hash)
     fails = _fails_base_rules(F.col("n_words"), F.col("n_repeat_words"), limits).alias("fails")
     rank = F.struct(fails, F.isnull("doc_id").alias("lacks_id"), "doc_id", "text_hash")
     return uses.join(texts.dropDuplicates(_TEXT), _TEXT).select(
-        *_TEXT, "line_hash", "n_chars", "word_chars", "sketch", rank.alias("rank")
+        *_TEXT, "line_hash", "n_chars", "word_chars", "min_hash", rank.alias("rank")
     )
 
 
-def _compared_with_models(holders: DataFrame) -> DataFrame:
+def _compared_with_models(holders: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each holder's ``overlap`` with its line's model, and whether it ``leads`` or is the model.
 
     The model is the first of the holders that have the most common smallest hash. It is thus a
-    typical one, and a group of any size takes one comparison per member and line.
+    typical one, and a group of any size takes one comparison per member. Sketches are wide, so
+    they are attached last, once for all the lines on which a text meets the same model.
     """
-    models = (
-        holders.groupBy(*_LINE, F.col("sketch")[0])
-        .agg(F.count("*").alias("votes"), F.min(F.struct("rank", "sketch")).alias("model"))
+    models = materialize(
+        holders.groupBy(*_LINE, "min_hash")
+        .agg(F.count("*").alias("votes"), F.min("rank").alias("model"))
         .groupBy(*_LINE)
         .agg(F.min(F.struct(-F.col("votes"), "model"))["model"].alias("model"))
     )
-    n_shared = F.size(F.array_intersect("sketch", "model.sketch"))
-    return join_summary(holders, models, _LINE).select(
-        *_TEXT,
-        "line_hash",
-        (n_shared / F.greatest(F.size("sketch"), F.size("model.sketch"))).alias("overlap"),
-        (F.col("rank") <= F.col("model.rank")).alias("leads"),
+    leads = (F.col("rank") <= F.col("model")).alias("leads")
+    pairs = (
+        join_summary(holders, models, _LINE)
+        .groupBy(*_TEXT, F.col("model.text_hash").alias("model_hash"), leads)
+        .agg(F.collect_list("line_hash").alias("lines"))
+    )
+    sketches = profiles.select("key.host", "key.text_hash", "sketch").dropDuplicates(_TEXT)
+    model_sketches = matching(sketches, models.select("host", "model.text_hash")).select(
+        "host", F.col("text_hash").alias("model_hash"), F.col("sketch").alias("model_sketch")
+    )
+    n_shared = F.size(F.array_intersect("sketch", "model_sketch"))
+    sketched = pairs.join(sketches, _TEXT)
+    return (
+        # Broadcast, the models would add to the memory of tasks that already sort two tables.
+        join_summary(sketched.hint("merge"), model_sketches, ["host", "model_hash"])
+        .withColumn("overlap", n_shared / F.greatest(F.size("sketch"), F.size("model_sketch")))
+        .select(*_TEXT, F.explode("lines").alias("line_hash"), "overlap", "leads")
     )
 
 
-def _spared_lines(holders: DataFrame, limits: QualityLimits) -> DataFrame:
+def _spared_lines(holders: DataFrame, profiles: DataFrame, limits: QualityLimits) -> DataFrame:
     """The frequent lines that a text keeps because they are the content of its near copies.
 
     Most holders of such a line are near copies, and too few are unrelated to make it boilerplate.
     """
-    compared = materialize(_compared_with_models(holders))
+    compared = materialize(_compared_with_models(holders, profiles))
     is_near = F.col("overlap") > NEAR_COPY_OVERLAP
     n_unrelated = F.count_if(F.col("overlap") <= UNRELATED_OVERLAP)
     mostly_near = 2 * F.count_if(is_near) > F.count("*")
